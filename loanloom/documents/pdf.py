@@ -13,7 +13,10 @@ from loanloom.functions.draws import DEFAULT_SEED, Draws
 from loanloom.functions.text import printed
 
 HANDS = ("Times-Italic", "Times-BoldItalic", "Helvetica-Oblique", "Courier-Oblique")
+_TILTS = ("-0.006", "-0.003", "0", "0.003", "0.006")
 _PLAIN, _BOLD = "Helvetica", "Helvetica-Bold"
+_INK = "0.05 0.1 0.55"
+_NOT_IN_FONTS = r"[^\x20-\x7E\xA0-\xFF]"
 
 # Measures in points on a letter page, whose origin is its lower left corner.
 _PAGE = (612, 792)
@@ -49,22 +52,19 @@ def _blank_form() -> tuple[str, dict[str, int]]:
 
 def _inked(text: Column) -> Column:
     """The text in the characters that the standard fonts have; any other becomes '?'."""
-    return F.regexp_replace(text, r"[^\x20-\x7E\xA0-\xFF]", "?")
+    return F.regexp_replace(text, _NOT_IN_FONTS, "?")
 
 
 def _handwritten(text: Column, lines: Column, size: Column, top: int) -> Column:
-    """Drawing commands for lines in a box. The exact text is attached for search and copying."""
-    escaped = F.regexp_replace(lines, r"[\\()]", r"\\$0")
-    shown = F.replace(escaped, F.lit("\n"), F.lit(")' ("))
-    size = size.cast("decimal(8,5)")
+    """Drawing commands for lines in a box. Text that a font can't show can still be copied."""
+    for old, new in (("\\", "\\\\"), ("(", "\\("), (")", "\\)"), ("\n", ")' (")):
+        lines = F.replace(lines, F.lit(old), F.lit(new))
+    exact = printed("/ActualText <FEFF", F.hex(F.encode(text, "UTF-16BE")), "> ")
+    size = F.floor(size * 1000) / 1000
     return printed(
-        "/Span <</ActualText <FEFF",
-        F.hex(F.encode(text, "UTF-16BE")),
-        ">>> BDC BT ",
-        printed("/", F.col("hand"), " ", size, " Tf "),
-        printed((size * _LINE_HEIGHT).cast("decimal(8,5)"), " TL "),
-        printed("1 ", F.col("tilt"), f" 0 1 {_LEFT + _PADDING} {top} Tm "),
-        printed("(", shown, ")' ET EMC\n"),
+        printed("q 1 ", F.col("tilt"), f" 0 1 {_LEFT + _PADDING} {top} cm "),
+        printed("/Span << ", F.when(text.rlike(_NOT_IN_FONTS), exact), ">> BDC "),
+        printed("BT ", size, " 0 0 ", size, " 0 0 Tm (", lines, ")' ET EMC Q\n"),
     )
 
 
@@ -104,24 +104,26 @@ def _pdf_file(drawing: Column) -> Column:
     index = "".join(f"{offset:010d} 00000 n \n" for offset in [*offsets, len(head)])
     trailer = f"xref\n0 5\n0000000000 65535 f \n{index}trailer\n<</Size 5 /Root 1 0 R>>\nstartxref\n"
     opening, middle, closing = f"{head}4 0 obj\n<</Length ", ">>\nstream\n", "\nendstream\nendobj\n"
-    length = F.length(drawing)
+    length = F.octet_length(drawing)
     index_offset = length + F.length(length.cast("string")) + len(opening + middle + closing)
-    text = printed(opening, length, middle, drawing, closing, trailer, index_offset, "\n%%EOF\n")
-    return F.encode(text, "ISO-8859-1")
+    before = printed(opening, length, middle).cast("binary")
+    after = printed(closing, trailer, index_offset, "\n%%EOF\n").cast("binary")
+    return F.concat(before, drawing, after)
 
 
 def pdf_forms(entries: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each form as a `pdf`. A customer's handwriting is the same on all their forms."""
     blank, box_tops = _blank_form()
     draws = Draws(seed, "customer_id")
-    tilt = (draws.between("tilt", -4, 4) / 1000).cast("decimal(4,3)")
+    pen = printed(f"{_INK} rg {_LINE_HEIGHT} TL /", draws.one_of("hand", HANDS), " 1 Tf\n")
     written = [
         (_wrapped if name == "description" else _one_line)(F.col(name), top)
         for name, top in box_tops.items()
     ]
+    drawing = F.concat(F.lit(blank).cast("binary"), F.encode(printed(pen, *written), "ISO-8859-1"))
     return (
-        entries.withColumns({"hand": draws.one_of("hand", HANDS), "tilt": tilt})
-        .withColumn("drawing", printed(blank, "0.05 0.1 0.55 rg\n", *written))
+        entries.withColumn("tilt", draws.one_of("tilt", _TILTS))
+        .withColumn("drawing", drawing)
         .withColumn("pdf", _pdf_file(F.col("drawing")))
         .select("application_id", "customer_id", file_name("pdf"), "pdf")
     )

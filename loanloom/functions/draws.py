@@ -18,6 +18,9 @@ DEFAULT_SEED = 42
 
 _DOUBLE_BITS = 53
 
+# The fixed text before each group of a version 4 UUID, and the group's number of random digits.
+_UUID_GROUPS = (("", 8), ("-", 4), ("-4", 3), ("-a", 3), ("-", 12))
+
 
 class Draws:
     """Independent draws for the row that `identity` names; each draw has a name of its own."""
@@ -69,4 +72,8 @@ class Draws:
         """Text shaped like a version 4 UUID, with 120 random bits."""
         texts = [part.cast("string") for part in self._identity]
         digest = F.md5(F.concat_ws("/", self._label(name), *texts))
-        return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-a$4-$5")
+        parts, start = [], 1
+        for lead_in, length in _UUID_GROUPS:
+            parts += [F.lit(lead_in), F.substring(digest, start, length)]
+            start += length
+        return F.concat(*parts)

@@ -1,54 +1,54 @@
 """People who were registered twice: the same birth date and almost the same name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.text import ascii_lower
 from loanloom.operators.loans import having
 
-_PERSON = ["date_of_birth", "name"]
 
+def _key(name: Column) -> Column:
+    return F.xxhash64("date_of_birth", name)
 
-def _names_one_edit_apart(names: DataFrame) -> DataFrame:
-    """Each `name` with every greater `other_name` of its birth date that is one edit away.
 
-    Two such names become equal when at most one character is deleted from each, so names meet on
-    those shortened forms. A form has only a handful of names, however common its birth date is.
+def _candidates(people: DataFrame) -> DataFrame:
+    """Pairs of `key` and `other_key` under which two rows may match; none that do are missed.
+
+    Names that are one edit apart become equal when at most one character is deleted from each, so
+    names meet on those shortened forms. A form has only a handful of distinct names, however many
+    people share a birth date, and only two hashes per form are shuffled.
     """
     name, cut = F.col("name"), F.col("cut")
+    names = people.select("key", "date_of_birth", "name").distinct()
     shortened = F.concat(F.left(name, cut), F.substr(name, cut + 2))
-    forms = names.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name)))).select(
-        F.xxhash64("date_of_birth", shortened).alias("form"), *_PERSON
-    )
-    return (
-        forms.join(forms.withColumnRenamed("name", "other_name"), ["form", "date_of_birth"])
-        .where((name < F.col("other_name")) & (F.levenshtein(name, "other_name", 1) == 1))
-        .drop("form")
-        .distinct()
-    )
+    cuts = names.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name))))
+    forms = cuts.select(_key(shortened).alias("form"), "key")
+    similar = forms.join(forms.toDF("form", "other_key"), "form").where("key < other_key")
+    equal = people.groupBy("key").count().where("count > 1").select("key", "key")
+    return similar.select("key", "other_key").distinct().union(equal)
 
 
 def duplicate_pairs(customers: DataFrame) -> DataFrame:
     """Pairs of ids with one birth date and names at most one edit apart, ignoring ASCII case."""
     first, last = F.trim("first_name"), F.trim("last_name")
+    name = ascii_lower(F.concat(first, F.lit(" "), last)).alias("name")
     people = (
         having(customers, "customer_id", "date_of_birth")
         .where((first != "") & (last != ""))
-        .withColumn("name", ascii_lower(F.concat(first, F.lit(" "), last)))
-        .select(*_PERSON, "customer_id")
+        .select("customer_id", "date_of_birth", name)
         .distinct()
+        .withColumn("key", _key(F.col("name")))
     )
-    names = people.groupBy(_PERSON).count()
-    shared = names.where(F.col("count") > 1).select(*_PERSON, F.col("name").alias("other_name"))
-    alike = shared.unionByName(_names_one_edit_apart(names.select(_PERSON)))
-    others = people.toDF("date_of_birth", "other_name", "other_id")
+    others = people.toDF("other_id", "date_of_birth", "other_name", "other_key")
     return (
-        alike.join(people, _PERSON)
-        .join(others, ["date_of_birth", "other_name"])
-        .where(F.col("customer_id") != F.col("other_id"))
+        _candidates(people)
+        .join(people, "key")
+        .join(others, ["other_key", "date_of_birth"])
+        .withColumn("distance", F.levenshtein("name", "other_name", threshold=1))
+        .where((F.col("customer_id") != F.col("other_id")) & (F.col("distance") >= 0))
         .groupBy(
             F.least("customer_id", "other_id").alias("customer_a"),
             F.greatest("customer_id", "other_id").alias("customer_b"),
         )
-        .agg(F.min((F.col("name") != F.col("other_name")).cast("int")).alias("name_distance"))
+        .agg(F.min("distance").alias("name_distance"))
     )

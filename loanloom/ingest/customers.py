@@ -43,7 +43,7 @@ def upsert_customers(customers: DataFrame, lines: DataFrame, folder: str) -> Dat
     rejected = records.where(F.col("outcome") != LOADED).select(*QUARANTINE_COLUMNS)
     VersionedTable(spark, f"{folder}/quarantine").publish(rejected)
     table = VersionedTable(spark, f"{folder}/customers")
-    return table.publish(upserted(table.latest(customers), _versions(records)))
+    return table.publish(upserted(table.latest() or customers, _versions(records)))
 
 
 def validity_periods(sightings: DataFrame) -> DataFrame:

@@ -16,6 +16,6 @@ def merge_repayments(repayments: DataFrame, change_log: DataFrame, folder: str)
     """
     table = VersionedTable(repayments.sparkSession, folder)
     changes = change_log.select(*layouts.REPAYMENTS.names, *CHANGE_ORDER, "op")
-    merged = table.publish(merge_changes(table.latest(repayments), changes, "repayment_id"))
+    merged = table.publish(merge_changes(table.latest() or repayments, changes, "repayment_id"))
     last_change = F.col("change_id").alias("last_change_id")
     return merged.where(is_live()).select(*layouts.REPAYMENTS.names, last_change)

@@ -142,7 +142,7 @@ def sync_applications(source: DataFrame, target: DataFrame, folder: str) -> Data
     result is published only after it has been found equal to the source.
     """
     table = VersionedTable(source.sparkSession, folder)
-    source, before = layouts.conform(source, LAYOUT), table.latest(target)
+    source, before = layouts.conform(source, LAYOUT), table.latest() or target
     actions = materialize(_sync_actions(source, before), "sync_actions")
     kept = _keyed(before).join(actions, "id", "anti")
     renewed = _keyed(source).join(actions, "id", "semi")

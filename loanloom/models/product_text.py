@@ -2,39 +2,41 @@
 
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.text import is_blank
 from loanloom.operators.loans import having
 
-_HASHED_WORDS = 2**15
-
-# The model has a weight per product and word. Spellings rarer than this many others aren't predicted.
+# The model has a weight per word and product, for the most frequent of each.
+_MAX_WORDS = 2**15
 _MAX_PRODUCTS = 100
 
 
 def predict_products(applications: DataFrame, trained_before: date) -> DataFrame:
     """A `predicted_product` for every described application that the model didn't learn from.
 
-    Naive Bayes learns in one pass from the words of whole descriptions, each word counting once.
+    Naive Bayes learns from the words of whole descriptions, each word counting once.
     """
-    described = applications.where(~is_blank(F.col("description")))
-    words = F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True)
-    examples = hashing.transform(described.withColumn("words", words))
-    is_earlier = F.coalesce(F.col("application_date") < trained_before, F.lit(False))
-    training = having(examples.where(is_earlier), "product_type")
-    others = examples.where(~is_earlier | F.col("product_type").isNull())
+    words = F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{N}]+|\S"), 0)
+    described = applications.where(~is_blank(F.col("description"))).withColumn("words", words)
+    is_earlier = F.col("application_date") < trained_before
+    training = having(described.where(is_earlier), "product_type")
+    others = described.where(~is_earlier.eqNullSafe(True) | F.col("product_type").isNull())
 
     by_frequency = training.groupBy("product_type").count().orderBy(F.desc("count"), "product_type")
     products = [row.product_type for row in by_frequency.take(_MAX_PRODUCTS)]
     predicted = F.lit(None).cast("string")
     if products:
         label = F.array_position(F.lit(products), F.col("product_type")) - 1
-        model = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="")
-        others = model.fit(training.withColumn("label", label)).transform(others)
+        stages = [
+            CountVectorizer(inputCol="words", outputCol="features", vocabSize=_MAX_WORDS, binary=True),
+            NaiveBayes(probabilityCol="", rawPredictionCol=""),
+        ]
+        model = Pipeline(stages=stages).fit(training.withColumn("label", label).where("label >= 0"))
+        others = model.transform(others)
         predicted = F.get(F.lit(products), F.col("prediction").cast("int"))
     return others.select("application_id", "product_type", predicted.alias("predicted_product"))

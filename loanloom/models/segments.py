@@ -59,7 +59,9 @@ def _centres(rows: DataFrame, point: list[Column], count: int, seed: int) -> lis
     )
 
     def run(start: int) -> tuple[float, list[list[float]]]:
-        model = KMeans(k=count, weightCol="count", seed=seed + start, maxIter=50, tol=0.01).fit(cells)
+        # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+        kmeans = KMeans(k=count, weightCol="count", maxIter=50, tol=0.01, solver="row")
+        model = kmeans.setSeed(seed + start).fit(cells)
         centres = sorted(centre.round(6).tolist() for centre in model.clusterCenters())
         return round(model.summary.trainingCost, 3), centres
 

@@ -19,9 +19,11 @@ def running_totals(
     other ranges hold. `order` must not have ties within a group, and measures must not be null.
     """
     ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
+    if not groups:
+        ranged, groups = ranged.withColumn("_everything", F.lit(0)), ["_everything"]
     # Range bounds are sampled, so the ranges are stored before two branches rely on them.
     ranged = materialize(ranged, "ranges")
-    group_key = F.struct(F.col("_range").isNull().alias("_any"), *groups)
+    group_key = F.struct(*groups)
 
     whole_group = Window.partitionBy("_group")
     earlier = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 
 RATES_TABLE = "delinquency_rates"
 CELL = ("product_type", "delinquency_bucket")
+COUNTED_COLUMNS = ("loan_id", "days_past_due")
 TOP_CUSTOMERS = 3
 SLOTS = range(1, TOP_CUSTOMERS + 1)
 

@@ -9,14 +9,12 @@ from loanloom.functions.dates import month_start, utc_day
 from loanloom.operators.changes import CHANGE_ORDER, movements
 from loanloom.operators.reshape import last_per_key, union_all
 from loanloom.operators.skew import lookup_join
-from loanloom.reports.delinquency import CELL, bucket_counts
+from loanloom.reports.delinquency import CELL, COUNTED_COLUMNS, bucket_counts
 from loanloom.sources.tables import LoanBook
 from loanloom.sources.versions import VersionedTable
 
 MONTH = "refresh_month"
 
-_COUNTED = ("loan_id", "days_past_due")
-
 
 class DelinquencyRefresh:
     """Delinquency counts as they stood at the end of each month in which changes were received.
@@ -62,16 +60,16 @@ class DelinquencyRefresh:
             change_log = change_log.where(F.col("received_at") >= since)
         month = month_start(utc_day("received_at")).alias(MONTH)
         dated = change_log.select(
-            "repayment_id", month, "received_at", *CHANGE_ORDER, "op", *_COUNTED
+            "repayment_id", month, "received_at", *CHANGE_ORDER, "op", *COUNTED_COLUMNS
         )
         return last_per_key(dated, ["repayment_id", MONTH], CHANGE_ORDER)
 
 
 def _count_steps(book: LoanBook, fresh: DataFrame, applied: DataFrame | None) -> DataFrame:
     """How each month's changes move each cell's count; a first run adds the extract, undated."""
-    moved = movements(fresh, applied, "repayment_id", _COUNTED, step=MONTH)
+    moved = movements(fresh, applied, "repayment_id", COUNTED_COLUMNS, step=MONTH)
     first_changes = moved.where("is_first").select("repayment_id", MONTH)
-    extract = book.repayments.select("repayment_id", *_COUNTED)
+    extract = book.repayments.select("repayment_id", *COUNTED_COLUMNS)
     parts = [
         moved,
         lookup_join(extract, first_changes, "repayment_id").withColumn("weight", F.lit(-1)),

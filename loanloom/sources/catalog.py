@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -44,7 +45,7 @@ class Database:
         else:
             spark.sql(statement + " LOCATION {path}", path=folders.absolute(spark, location))
         details = dict(spark.sql(f"DESCRIBE DATABASE {identifier}").collect())
-        return cls(spark, name, details["Location"], table_format)
+        return cls(spark, name, unquote(details.get("Location", "")), table_format)
 
     def _identifier(self, *table: str) -> str:
         return _quoted(*self.name.split("."), *table)

@@ -55,7 +55,7 @@ def read_deliveries(spark: SparkSession, folder: str, lines_table: str) -> DataF
     return read_csv_lines(spark, folder)
 
 
-def stream_csv_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_csv_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The lines of CSV files as they land, without headers, blank lines and line numbers."""
     # A separator that can't occur within a line makes the CSV reader hand over whole lines.
     reader = spark.readStream.schema("line string").options(

@@ -54,7 +54,7 @@ def read_loans(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, table: str, files_per_batch: int
 ) -> DataFrame:
     """Read a table as a stream of its files, including those that are added later."""
     parent, _, name = table_path(spark, folder, table).rpartition("/")

@@ -37,10 +37,10 @@ class VersionedTable:
         schema = loads(folders.read_note(self.spark, f"{paths[-1]}/{_MARKER}"))
         return self.spark.read.schema(T.StructType.fromJson(schema)).parquet(*paths)
 
-    def latest(self, default: DataFrame | None = None) -> DataFrame | None:
-        """The rows of the newest finished version, or `default` if there is none yet."""
+    def latest(self) -> DataFrame | None:
+        """The rows of the newest finished version; None if there is none yet."""
         versions = self.versions()
-        return self.read(versions[-1:]) if versions else default
+        return self.read(versions[-1:]) if versions else None
 
     def write(
         self, version: int, rows: DataFrame, check: Callable[[DataFrame], None] | None = None

@@ -25,6 +25,7 @@ def _micros(span: timedelta) -> int:
 class DecisionTimes(PerKeyTable):
     """Each submitted application with its first decision within the deadline, if it has one."""
 
+    source = "application_changes"
     key = "application_id"
 
     def events(self, changes: DataFrame) -> DataFrame:
@@ -58,6 +59,7 @@ class DecisionTimes(PerKeyTable):
 class ApplicationBursts(PerKeyTable):
     """Sessions in which a customer submitted several applications without a long pause."""
 
+    source = "application_changes"
     key = "customer_id"
 
     def events(self, changes: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ class LandedRepayments(LiveTable):
     Spark's file sink records the files of each batch, which makes the append exactly-once.
     """
 
+    source = "legacy_csv_lines"
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         records = legacy_records(stream, _TABLE).select(_LAYOUT.names)
         return records.writeStream.format("parquet").option("path", f"{self.folder}/table")

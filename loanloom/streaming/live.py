@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loanloom import layouts
 from loanloom.operators.reshape import union_all
 from loanloom.operators.skew import lookup_join
 from loanloom.sources.versions import VersionedTable
@@ -21,6 +22,10 @@ BATCHES_PER_COMPACTION = 16
 class LiveTable(ABC):
     """A table in a folder, together with the checkpoint of the stream that feeds it."""
 
+    # The table that is streamed, and those that the constructor takes after the folder.
+    source: str
+    standing_tables: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -33,6 +38,10 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table after the last finished micro-batch."""
 
+    def _no_input(self) -> DataFrame:
+        """What the table is made from before its first micro-batch."""
+        return self.spark.createDataFrame([], layouts.TABLES[self.source])
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the stream from where it was left: at an interval, or until it has run dry."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -131,11 +140,7 @@ class PerKeyTable(LiveTable):
         return self.events(stream).writeStream.foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
-        return require_started(self._rows.read()).where("_live").drop("_live", "_batch")
-
-
-def require_started(rows: DataFrame | None) -> DataFrame:
-    """Pass on a stored table, or explain why there is none."""
-    if rows is None:
-        raise LookupError("the stream has not finished a micro-batch yet")
-    return rows
+        rows = self._rows.read()
+        if rows is None:
+            return self.derive(self.events(self._no_input()))
+        return rows.where("_live").drop("_live", "_batch")

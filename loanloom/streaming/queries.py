@@ -2,54 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.sources.deliveries import data_lines
 from loanloom.sources.scratch import scratch_folder
-from loanloom.sources.tables import read_table, stream_table
-from loanloom.streaming import applications, landing, repayments
+from loanloom.streaming.feeds import open_feed
+
+
+def _caught_up(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    table, stream = open_feed(spark, feed, folder, scratch_folder(spark, feed))
+    return table.catch_up(stream)
 
 
 def stream_csv_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered legacy repayment line, loaded exactly once."""
-    table = landing.LandedRepayments(spark, scratch_folder(spark, "landed_repayments"))
-    return table.catch_up(data_lines(stream_table(spark, folder, "legacy_csv_lines")))
+    return _caught_up(spark, folder, "csv_landing")
 
 
 def stream_repayment_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The latest state of each repayment in the change log."""
-    table = repayments.LatestRepayments(spark, scratch_folder(spark, "latest_repayments"))
-    return table.catch_up(stream_table(spark, folder, "repayment_changes"))
+    return _caught_up(spark, folder, "repayment_upsert")
 
 
 def stream_delinquency_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Delinquency rates per product as repayments are posted, corrected and reversed."""
-    table = repayments.LiveDelinquencyRates(
-        spark,
-        scratch_folder(spark, "live_rates"),
-        read_table(spark, folder, "customers"),
-        read_table(spark, folder, "loan_applications"),
-    )
-    return table.catch_up(stream_table(spark, folder, "repayment_changes"))
+    return _caught_up(spark, folder, "delinquency_rates")
 
 
 def stream_daily_collections(spark: SparkSession, folder: str) -> DataFrame:
     """Newly posted repayments totalled per day, despite resent and late messages."""
-    table = repayments.DailyCollections(spark, scratch_folder(spark, "daily_collections"))
-    return table.catch_up(stream_table(spark, folder, "repayment_changes"))
+    return _caught_up(spark, folder, "daily_collections")
 
 
 def stream_default_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Loans that posted two or more consecutive instalments 30 or more days past due."""
-    table = repayments.DefaultAlerts(spark, scratch_folder(spark, "default_alerts"))
-    return table.catch_up(stream_table(spark, folder, "repayment_changes"))
+    return _caught_up(spark, folder, "default_alerts")
 
 
 def stream_decision_times(spark: SparkSession, folder: str) -> DataFrame:
     """Each submitted application with its first decision within 30 days, if any."""
-    table = applications.DecisionTimes(spark, scratch_folder(spark, "decision_times"))
-    return table.catch_up(stream_table(spark, folder, "application_changes"))
+    return _caught_up(spark, folder, "decision_times")
 
 
 def stream_application_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Customers who submitted several applications in quick succession."""
-    table = applications.ApplicationBursts(spark, scratch_folder(spark, "application_bursts"))
-    return table.catch_up(stream_table(spark, folder, "application_changes"))
+    return _caught_up(spark, folder, "application_bursts")

@@ -13,10 +13,10 @@ from loanloom.operators.loans import having
 from loanloom.operators.ordering import running_totals
 from loanloom.operators.reshape import last_per_key
 from loanloom.policy import DEFAULT_DAYS
-from loanloom.reports.delinquency import CELL, bucket_counts, with_rates
+from loanloom.reports.delinquency import CELL, COUNTED_COLUMNS, bucket_counts, with_rates
 from loanloom.sources.tables import LoanBook
 from loanloom.sources.versions import VersionedTable
-from loanloom.streaming.live import BatchLog, LiveTable, PerKeyTable, require_started
+from loanloom.streaming.live import BatchLog, LiveTable, PerKeyTable
 
 LATE_ARRIVAL_SECONDS = 3600
 
@@ -32,6 +32,8 @@ def _postings(changes: DataFrame) -> DataFrame:
 class LatestRepayments(LiveTable):
     """Each repayment as its last change left it. Deletes are stored, so nothing older revives it."""
 
+    source = "repayment_changes"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._changes = BatchLog(spark, f"{folder}/changes", _last_changes)
@@ -43,7 +45,7 @@ class LatestRepayments(LiveTable):
         return stream.drop("received_at").writeStream.foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
-        live = require_started(self._changes.read()).where(is_live())
+        live = (self._changes.read() or self._no_input()).where(is_live())
         return live.select(*layouts.REPAYMENTS.names, "change_id", "changed_at")
 
 
@@ -53,7 +55,8 @@ class LiveDelinquencyRates(LiveTable):
     A micro-batch adds its winning changes to the counts and takes back those they supersede.
     """
 
-    _COUNTED = ("loan_id", "days_past_due")
+    source = "repayment_changes"
+    standing_tables = ("customers", "loan_applications")
 
     def __init__(
         self, spark: SparkSession, folder: str, customers: DataFrame, applications: DataFrame
@@ -65,7 +68,7 @@ class LiveDelinquencyRates(LiveTable):
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
         fresh = self._changes.append(batch, _last_changes(changes)).withColumn("batch", F.lit(batch))
-        moved = movements(fresh, self._changes.read(batch), "repayment_id", self._COUNTED, "batch")
+        moved = movements(fresh, self._changes.read(batch), "repayment_id", COUNTED_COLUMNS, "batch")
         counts = bucket_counts(LoanBook(*self._standing, moved), F.col("weight"))
         previous = [version for version in self._rates.versions() if version < batch][-1:]
         if previous:
@@ -75,11 +78,36 @@ class LiveDelinquencyRates(LiveTable):
         self._rates.write(batch, with_rates(counts))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        changes = stream.select("repayment_id", *CHANGE_ORDER, "op", *self._COUNTED)
+        changes = stream.select("repayment_id", *CHANGE_ORDER, "op", *COUNTED_COLUMNS)
         return changes.writeStream.foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
-        return require_started(self._rates.latest())
+        stored = self._rates.latest()
+        return stored or with_rates(bucket_counts(LoanBook(*self._standing, self._no_input())))
+
+
+def _daily_totals(changes: DataFrame) -> DataFrame:
+    delay = micros_between("changed_at", "received_at")
+    return (
+        _postings(changes)
+        .select(
+            "change_id",
+            utc_day("changed_at").alias("day"),
+            "amount_due",
+            "amount_paid",
+            is_overdue().alias("overdue"),
+            (delay > LATE_ARRIVAL_SECONDS * MICROS_PER_SECOND).alias("came_late"),
+        )
+        .dropDuplicates(["change_id"])
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("postings"),
+            money_total("amount_due").alias("amount_due"),
+            money_total("amount_paid").alias("amount_paid"),
+            F.count_if("overdue").alias("delinquent"),
+            F.count_if("came_late").alias("late_arrivals"),
+        )
+    )
 
 
 class DailyCollections(LiveTable):
@@ -89,46 +117,28 @@ class DailyCollections(LiveTable):
     forgotten, so give a long-running stream the RocksDB store, as `build_session` does.
     """
 
+    source = "repayment_changes"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._totals = VersionedTable(spark, f"{folder}/totals")
 
     def _store(self, totals: DataFrame, batch: int) -> None:
-        # Publishing always computes the batch, as the state store needs also when it is replayed.
+        # The state store needs a replayed batch to be computed again, so it isn't skipped here.
         self._totals.publish(totals)
         self._totals.expire(self._totals.versions()[-1] - 1)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        delay = micros_between("changed_at", "received_at")
-        totals = (
-            _postings(stream)
-            .select(
-                "change_id",
-                utc_day("changed_at").alias("day"),
-                "amount_due",
-                "amount_paid",
-                is_overdue().alias("overdue"),
-                (delay > LATE_ARRIVAL_SECONDS * MICROS_PER_SECOND).alias("came_late"),
-            )
-            .dropDuplicates(["change_id"])
-            .groupBy("day")
-            .agg(
-                F.count("*").alias("postings"),
-                money_total("amount_due").alias("amount_due"),
-                money_total("amount_paid").alias("amount_paid"),
-                F.count_if("overdue").alias("delinquent"),
-                F.count_if("came_late").alias("late_arrivals"),
-            )
-        )
-        return totals.writeStream.outputMode("complete").foreachBatch(self._store)
+        return _daily_totals(stream).writeStream.outputMode("complete").foreachBatch(self._store)
 
     def read(self) -> DataFrame:
-        return require_started(self._totals.latest())
+        return self._totals.latest() or _daily_totals(self._no_input())
 
 
 class DefaultAlerts(PerKeyTable):
     """An alert for every run of two or more consecutive postings of a loan that are in default."""
 
+    source = "repayment_changes"
     key = "loan_id"
 
     def events(self, changes: DataFrame) -> DataFrame:

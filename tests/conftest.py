@@ -5,8 +5,8 @@ import pytest
 
 from loanloom.session import build_session
 from loanloom.sources.catalog import scratch_database
-
-pytest.register_assert_rewrite("tests.support")
+from tests.messy import messy_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +36,18 @@ def data_dir() -> Path:
 @pytest.fixture
 def database(spark):
     return scratch_database(spark, "test")
+
+
+@pytest.fixture(scope="session")
+def sample(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))

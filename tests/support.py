@@ -1,8 +1,9 @@
 """Building small tables, and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -106,3 +107,32 @@ def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def evaluate(spark: SparkSession, kind: str, values: Iterable, expression: Callable) -> list:
+    """Apply a column function to each of the values."""
+    rows = spark.createDataFrame([(value,) for value in values], f"value {kind}")
+    return [row[0] for row in rows.select(expression(rows.value)).collect()]
+
+
+def delivery(table: str, *lines: str, day: int = 1, name: str = "") -> list[dict]:
+    """A delivered file: a header, and then the lines."""
+    file = {"file_name": name or f"{table}_{day}.csv", "delivered_at": f"2025-07-{day:02}"}
+    numbered = enumerate(["header", *lines], start=1)
+    return [{**file, "table_name": table, "line_no": n, "line": line} for n, line in numbered]
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the rows, and return the plan as adaptive execution left it."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+class Interrupted(Exception):
+    """Stands for a crash at a chosen point."""
+
+
+def interrupt(*_arguments, **_options):
+    raise Interrupted
