@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import month_number, month_start
+from loanloom.functions.dates import month_number
 from loanloom.functions.lending import payment_is
 from loanloom.functions.numbers import ceil_quotient, money_total, ratio
 from loanloom.functions.sketches import distinct_sketch, sketch_key
@@ -28,9 +28,8 @@ def exposure_concentration(applications: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(money_total("loan_amount").alias("exposure"))
     )
-    ranked = running_totals(
-        exposures, [], [F.desc("exposure"), "customer_id"], position=F.lit(1), held=F.col("exposure")
-    )
+    order = [F.desc("exposure"), "customer_id"]
+    ranked = running_totals(exposures, [], order, position=F.lit(1), held=F.col("exposure"))
     return ranked.select(
         "customer_id",
         "exposure",
@@ -123,10 +122,17 @@ def active_borrowers(applications: DataFrame, repayments: DataFrame) -> DataFram
     """
     loans = approved(applications, "customer_id", "product_type")
     loans = loans.withColumn("borrower", sketch_key(F.col("customer_id")))
-    due = having(repayments, "repayment_date").select("loan_id", "repayment_date")
+    # A loan's months travel through the join as the bits of one number per year.
+    due_months = (
+        having(repayments, "repayment_date")
+        .groupBy("loan_id", F.year("repayment_date").alias("year"))
+        .agg(F.bit_or(F.expr("shiftleft(1, month(repayment_date))")).alias("months"))
+    )
     sketches = (
-        salted_join(due, loan_copies(loans, "product_type", "borrower"), "loan_id")
-        .groupBy("product_type", month_start("repayment_date").alias("month"))
+        lookup_join(loan_copies(loans, "product_type", "borrower"), due_months, "loan_id")
+        .withColumn("month_no", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .where(F.bit_get("months", "month_no") == 1)
+        .groupBy("product_type", F.make_date("year", "month_no", F.lit(1)).alias("month"))
         .agg(distinct_sketch("borrower").alias("sketch"))
     )
     year = Window.partitionBy("product_type").orderBy(month_number("month")).rangeBetween(-11, 0)

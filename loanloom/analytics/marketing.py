@@ -15,7 +15,7 @@ def application_funnel(applications: DataFrame) -> DataFrame:
     """Decisions, approved amount, time to approval and cost per approval, by month and channel."""
     is_approved = application_is(APPROVED)
     counts = {"applications": F.count("*")}
-    counts |= {status.lower(): F.count_if(application_is(status)) for status in APPLICATION_STATUSES}
+    counts |= {word.lower(): F.count_if(application_is(word)) for word in APPLICATION_STATUSES}
     days = F.when(is_approved, F.datediff("approval_date", "application_date"))
     # Grouping by the days too leaves a small histogram from which the median is exact.
     per_delay = applications.groupBy(

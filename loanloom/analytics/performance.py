@@ -171,8 +171,8 @@ def lateness_quantiles(
         .agg(F.sum("copies").alias("frequency"))
     )
     rows = [
-        F.struct(F.lit(share).alias("percentile"), "value_count", F.col(f"p{share}").alias("estimate"))
-        for share in percentiles
+        F.struct(F.lit(p).alias("percentile"), "value_count", F.col(f"p{p}").alias("estimate"))
+        for p in percentiles
     ]
     found = exact_percentiles(frequencies, group, percentiles)
     return found.select(*group, F.inline(F.array(*rows)))

@@ -57,7 +57,9 @@ def project_buckets(
 
     start, end = F.col("start"), F.col("end")
     this_month = F.col("month") == as_of.replace(day=1)
-    moves = [F.array(*[loans_where((start == a) & (end == b)) for b in _POSITIONS]) for a in _POSITIONS]
+    moves = [
+        F.array(*[loans_where((start == a) & (end == b)) for b in _POSITIONS]) for a in _POSITIONS
+    ]
     observed = _monthly_moves(repayments.where(F.col("repayment_date") <= as_of)).agg(
         F.array(*[loans_where(this_month & (start == a)) for a in _POSITIONS]).alias("today"),
         F.array(*moves).alias("moves"),
@@ -65,7 +67,8 @@ def project_buckets(
 
     def chances_from(row: Column, origin: Column) -> Column:
         total = add_up(row[b] for b in _POSITIONS)
-        return F.transform(row, lambda n, b: F.coalesce(ratio(n, total), (b == origin).cast("double")))
+        staying = F.transform(row, lambda _, b: (b == origin).cast("double"))
+        return F.when(total == 0, staying).otherwise(F.transform(row, lambda n: ratio(n, total)))
 
     def one_more_month(mixes: Column, _: Column) -> Column:
         mix, chances = F.element_at(mixes, -1), F.col("chances")

@@ -102,12 +102,12 @@ def _pdf_file(drawing: Column) -> Column:
         offsets.append(len(head))
         head += f"{number} 0 obj\n{body}\nendobj\n"
     index = "".join(f"{offset:010d} 00000 n \n" for offset in [*offsets, len(head)])
-    trailer = f"xref\n0 5\n0000000000 65535 f \n{index}trailer\n<</Size 5 /Root 1 0 R>>\nstartxref\n"
+    trailer = f"xref\n0 5\n0000000000 65535 f \n{index}trailer\n<</Size 5 /Root 1 0 R>>\n"
     opening, middle, closing = f"{head}4 0 obj\n<</Length ", ">>\nstream\n", "\nendstream\nendobj\n"
     length = F.octet_length(drawing)
     index_offset = length + F.length(length.cast("string")) + len(opening + middle + closing)
     before = printed(opening, length, middle).cast("binary")
-    after = printed(closing, trailer, index_offset, "\n%%EOF\n").cast("binary")
+    after = printed(closing, trailer, "startxref\n", index_offset, "\n%%EOF\n").cast("binary")
     return F.concat(before, drawing, after)
 
 

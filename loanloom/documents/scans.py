@@ -55,7 +55,7 @@ def form_coverage(
     recorded = having(applications, "application_id").select(
         "application_id", expected.alias("expected")
     )
-    scans = _forms(files).select("application_id", F.struct("updated_at", "file_path").alias("scan"))
+    scan = F.struct("updated_at", "file_path").alias("scan")
     finding = (
         F.when(F.col("file_count") == 0, "missing")
         .when(F.col("expected").isNull(), "unknown_application")
@@ -63,7 +63,7 @@ def form_coverage(
         .otherwise("ok")
     )
     return (
-        union_all([recorded, scans])
+        union_all([recorded, _forms(files).select("application_id", scan)])
         .groupBy("application_id")
         .agg(
             F.bool_or("expected").alias("expected"),

@@ -1,4 +1,4 @@
-"""The loaders as one-call queries over a table folder. Whatever they store goes to scratch space."""
+"""The loaders as one-call queries over a table folder. What they store goes to scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 

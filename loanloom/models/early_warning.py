@@ -34,7 +34,8 @@ def next_instalment_scores(repayments: DataFrame, scored_from: date) -> DataFram
         "last_in_default": F.lag(days).over(in_time) >= DEFAULT_DAYS,
         "second_last_overdue": F.lag(days, 2).over(in_time) > 0,
     }
-    cases = instalments.withColumns({"earlier_instalments": earlier, "overdue": days > 0, **features})
+    cases = instalments.withColumns({"earlier_instalments": earlier, "overdue": days > 0})
+    cases = cases.withColumns(features)
     cases = materialize(cases.where(F.col("earlier_instalments") > 0), "features")
     is_earlier = F.col("repayment_date") < scored_from
     scorecard = fit_scorecard(cases.where(is_earlier), "overdue", list(features))

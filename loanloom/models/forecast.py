@@ -37,7 +37,8 @@ def _following_months(day: date, count: int) -> dict[date, list[date]]:
 
 def _loans(applications: DataFrame, cut_off: date) -> DataFrame:
     """Each loan and product; `paid_out_on` and `instalment` are null without a usable schedule."""
-    usable = (F.col("disbursement_date") <= cut_off) & F.col("loan_amount").between(*LOAN_AMOUNT_RANGE)
+    plausible_amount = F.col("loan_amount").between(*LOAN_AMOUNT_RANGE)
+    usable = plausible_amount & (F.col("disbursement_date") <= cut_off)
     return (
         approved(applications, "application_id", "product_type")
         .groupBy(F.col("application_id").alias("loan_id"), "product_type")

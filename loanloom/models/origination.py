@@ -15,6 +15,7 @@ from loanloom.sources.tables import LoanBook
 
 NEW_CUSTOMER_DAYS = 90
 
+_TYPICAL_AGE = 42
 _ON_THE_FORM = (
     "application_date",
     "customer_id",
@@ -26,33 +27,35 @@ _NUMBERS = ("relative_amount", "age", "is_new_customer")
 _CATEGORIES = ("product_type", "application_channel", "life_event")
 
 
-def _scored(
-    cases: DataFrame, customers: DataFrame, applications: DataFrame, label: str, trains: Column
-) -> DataFrame:
-    """Learn the label from the cases for which `trains` holds, and score the other cases."""
+def _with_customer(cases: DataFrame, customers: DataFrame, applications: DataFrame) -> DataFrame:
+    """Add one customer's details to each case, also where the id is stored with several."""
     details = F.max(F.struct("date_of_birth", "registration_date", "life_event")).alias("details")
     people = customers.groupBy("customer_id").agg(details).select("customer_id", "details.*")
-    years = F.datediff("application_date", "date_of_birth") / 365.25
+    return lookup_join(cases, people, "customer_id", "left", hot_keys(applications, "customer_id"))
+
+
+def _scored(cases: DataFrame, label: str, trains: Column) -> DataFrame:
+    """Learn the label from the cases for which `trains` holds, and score the other cases."""
     amount = F.col("loan_amount")
+    years = F.datediff("application_date", "date_of_birth") / 365.25
+    days_known = F.datediff("application_date", "registration_date")
     # Impossible ages and amounts are typing errors, and are treated as unknown.
-    features = lookup_join(cases, people, "customer_id", "left", hot_keys(applications, "customer_id"))
-    features = features.select(
+    features = cases.select(
         "application_id",
         label,
         trains.alias("trains"),
         *_CATEGORIES,
-        F.when(amount.between(*LOAN_AMOUNT_RANGE), F.log(amount)).alias("log_amount"),
-        F.when(years.between(16, 100), (years - 42) / 15).alias("age"),
-        (F.datediff("application_date", "registration_date") < NEW_CUSTOMER_DAYS).alias(
-            "is_new_customer"
-        ),
+        F.when(amount.between(*LOAN_AMOUNT_RANGE), F.rint(10 * F.log(amount))).alias("magnitude"),
+        F.when(years.between(16, 100), F.rint((years - _TYPICAL_AGE) / 3) / 5).alias("age"),
+        (days_known < NEW_CUSTOMER_DAYS).alias("is_new_customer"),
     )
     features = materialize(features, "features")
-    usual = features.where("trains").groupBy("product_type")
-    usual = usual.agg(F.avg(F.col("log_amount").cast("decimal(8,4)")).alias("usual"))
-    features = features.join(usual, "product_type", "left")
-    features = materialize(
-        features.withColumn("relative_amount", F.col("log_amount") - F.col("usual")), "features"
+    usual = F.rint(F.avg("magnitude")).alias("usual_magnitude")
+    per_product = features.where("trains").groupBy("product_type").agg(usual)
+    # Once stored, its size is known, so that Spark can broadcast it without first shuffling cases.
+    per_product = materialize(per_product, "usual_amounts")
+    features = features.join(per_product, "product_type", "left").withColumn(
+        "relative_amount", (F.col("magnitude") - F.col("usual_magnitude")) / 10
     )
     scorecard = fit_scorecard(features.where("trains"), label, _NUMBERS, _CATEGORIES)
     return features.where("NOT trains").select("application_id", label, scorecard.probability())
@@ -70,7 +73,7 @@ def approval_scores(customers: DataFrame, applications: DataFrame, scored_from:
         .select("application_id", "approved", "form.*")
         .where(~is_earlier | (is_earlier & F.col("approved").isNotNull()))
     )
-    return _scored(cases, customers, applications, "approved", is_earlier)
+    return _scored(_with_customer(cases, customers, applications), "approved", is_earlier)
 
 
 def default_scores(
@@ -93,4 +96,4 @@ def default_scores(
         .withColumn("defaulted", F.coalesce(in_time, F.lit(False)))
     )
     is_older = F.col("disbursement_date") < scored_from
-    return _scored(cases, book.customers, book.applications, "defaulted", is_older)
+    return _scored(_with_customer(cases, book.customers, book.applications), "defaulted", is_older)

@@ -32,10 +32,8 @@ def predict_products(applications: DataFrame, trained_before: date) -> DataFrame
     predicted = F.lit(None).cast("string")
     if products:
         label = F.array_position(F.lit(products), F.col("product_type")) - 1
-        stages = [
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=_MAX_WORDS, binary=True),
-            NaiveBayes(probabilityCol="", rawPredictionCol=""),
-        ]
+        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_MAX_WORDS)
+        stages = [counter.setBinary(True), NaiveBayes(probabilityCol="", rawPredictionCol="")]
         model = Pipeline(stages=stages).fit(training.withColumn("label", label).where("label >= 0"))
         others = model.transform(others)
         predicted = F.get(F.lit(products), F.col("prediction").cast("int"))

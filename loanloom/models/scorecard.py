@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import add_up
-from loanloom.operators.profile import value_frequencies
 from loanloom.operators.reshape import top_per_group
+from loanloom.sources.scratch import materialize
 
 # Rarer values of a category, like unknown and missing ones, score as its average.
 _LEVELS_PER_CATEGORY = 30
 
-# The pull of each weight towards 0. It doesn't grow with the data, so it steadies small samples only.
+# The pull of each weight towards 0. It is fixed, so it steadies small samples and fades in large.
 _PRIOR_PRECISION = 5.0
 
 # Weights are rounded so that the order in which tasks add up their parts can't show in a score.
@@ -44,34 +44,43 @@ class Scorecard:
         return (1 / (1 + F.exp(-add_up([F.lit(self.intercept), *points])))).alias("probability")
 
 
-def _common_levels(training: DataFrame, categories: Sequence[str]) -> list[Term]:
+def _common_levels(cells: DataFrame, categories: Sequence[str]) -> list[Term]:
     if not categories:
         return []
-    frequencies = value_frequencies(training.select(*categories), "string")
-    order = [F.desc("frequency"), "value"]
-    common = top_per_group(frequencies, ["column_name"], order, _LEVELS_PER_CATEGORY)
-    return sorted((row.column_name, row.value) for row in common.collect())
+    frequencies = (
+        cells.unpivot("count", list(categories), "category", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("category", "value")
+        .agg(F.sum("count").alias("count"))
+    )
+    order = [F.desc("count"), "value"]
+    common = top_per_group(frequencies, ["category"], order, _LEVELS_PER_CATEGORY)
+    return sorted((row.category, row.value) for row in common.collect())
 
 
 def fit_scorecard(
     training: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str] = ()
 ) -> Scorecard:
-    """Fit a boolean label to numeric columns, centred near 0 so that null can mean 0, and to text.
+    """Fit a boolean label to text columns and to numeric ones, in which null stands for 0.
 
-    Reweighted least squares needs about six passes over `training`, far fewer than gradient
-    methods. Without both outcomes there is nothing to tell apart, and all rows score alike.
+    Equal cases are counted first and the iterations run over those counts, so with coarsely rounded
+    numbers the table is read once. Without both outcomes, all rows score alike.
     """
-    rows, positives = training.agg(F.count("*"), F.count_if(label)).first()
-    if positives in (0, rows):
-        return Scorecard(log((positives + 1) / (rows - positives + 1)), {})
-    terms = [*numbers, *_common_levels(training, categories)]
-    examples = training.select(
+    cells = materialize(training.groupBy(label, *numbers, *categories).count(), "training")
+    outcomes = dict(cells.groupBy(label).sum("count").collect())
+    positives, negatives = outcomes.get(True, 0), outcomes.get(False, 0)
+    if not positives or not negatives:
+        return Scorecard(log((positives + 1) / (negatives + 1)), {})
+    terms = [*numbers, *_common_levels(cells, categories)]
+    # Weights are shares, as large ones start the solver at extreme odds from which it diverges.
+    examples = cells.select(
         F.col(label).cast("double").alias("label"),
         array_to_vector(F.array(*map(_term_value, terms))).alias("features"),
+        (F.col("count") / (positives + negatives)).alias("share"),
     )
-    information = positives * (1 - positives / rows)
+    information = positives * negatives / (positives + negatives)
     model = GeneralizedLinearRegression(
-        family="binomial", regParam=_PRIOR_PRECISION / information, tol=1e-3
+        family="binomial", weightCol="share", regParam=_PRIOR_PRECISION / information, tol=1e-3
     ).fit(examples)
     weights = [round(float(weight), _WEIGHT_DIGITS) for weight in model.coefficients]
     return Scorecard(round(model.intercept, _WEIGHT_DIGITS), dict(zip(terms, weights)))

@@ -1,6 +1,6 @@
 """Applying change logs in which changes come late, out of order and more than once.
 
-A row's state is always its last change by `CHANGE_ORDER`, so arrival order and repeats can't matter.
+A row's state is always its last change by `CHANGE_ORDER`, so arrival and repeats can't matter.
 """
 
 from collections.abc import Sequence

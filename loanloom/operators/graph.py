@@ -79,7 +79,9 @@ def _step(edges: DataFrame, frontier: DataFrame, visited: DataFrame) -> DataFram
     )
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, block: int = EDGES_PER_BLOCK) -> DataFrame:
+def nearest_sources(
+    edges: DataFrame, sources: DataFrame, block: int = EDGES_PER_BLOCK
+) -> DataFrame:
     """`hops` to the nearest `source` (the smallest, of equally near ones) for each reached `node`.
 
     `sources` has one column of distinct nodes. Components that fit a block are searched inside
@@ -89,7 +91,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, block: int = EDGES_PER
     frontier = materialize(sources.toDF("node").withColumn("source", F.col("node")), "frontier")
     found, hops = [frontier.withColumn("hops", F.lit(0))], 0
     while True:
-        grouped = lookup_join(edges, connected_components(edges, block).toDF("src", "component"), "src")
+        components = connected_components(edges, block).toDF("src", "component")
+        grouped = lookup_join(edges, components, "src")
         large = grouped.groupBy("component").count().where(F.col("count") > block)
         any_large = not large.isEmpty()
         small = lookup_join(grouped, large, "component", "anti") if any_large else grouped

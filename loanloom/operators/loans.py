@@ -51,7 +51,7 @@ def with_product(repayments: DataFrame, applications: DataFrame) -> DataFrame:
 
 
 def payout_days(applications: DataFrame) -> DataFrame:
-    """The day on which each approved `loan_id` was `paid_out_on`; the earliest, if rows disagree."""
+    """The day each approved `loan_id` was `paid_out_on`; the earliest, if its rows disagree."""
     loans = approved(applications, "application_id", "disbursement_date")
     per_loan = loans.groupBy(F.col("application_id").alias("loan_id"))
     return per_loan.agg(F.min("disbursement_date").alias("paid_out_on"))

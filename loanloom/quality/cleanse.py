@@ -7,6 +7,7 @@ from loanloom import layouts
 from loanloom.functions.lending import application_is
 from loanloom.functions.numbers import null_cells
 from loanloom.operators.loans import having
+from loanloom.operators.reshape import union_all
 from loanloom.operators.skew import hot_keys, lookup_join
 from loanloom.policy import APPROVED
 from loanloom.session import for_each
@@ -18,16 +19,25 @@ CLEAN_TABLE = "repayments_clean"
 QUARANTINE_TABLE = "repayments_quarantine"
 
 
-def repayment_verdicts(applications: DataFrame, repayments: DataFrame) -> DataFrame:
-    """Each distinct repayment with its number of `copies` and the first `verdict` that applies."""
-    columns = layouts.REPAYMENTS.names
-    distinct = repayments.groupBy(columns).agg(F.count("*").alias("copies"))
-    # Counting through `copies` lets Spark reuse the shuffle behind `distinct`.
+def _with_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(layouts.REPAYMENTS.names).agg(F.count("*").alias("copies"))
+
+
+def _distinct_repayments(repayments: DataFrame) -> DataFrame:
+    """Distinct rows with their `copies`; `conflicting` is true where another has the same id."""
+    identified = _with_copies(having(repayments, "repayment_id"))
+    # Asking through `copies` lets Spark use one shuffle of the table for both sides of the join.
     conflicts = (
-        distinct.groupBy("repayment_id")
+        identified.groupBy("repayment_id")
         .agg((F.sum("copies") > F.max("copies")).alias("conflicting"))
         .where("conflicting")
     )
+    unidentified = _with_copies(repayments.where(F.col("repayment_id").isNull()))
+    return union_all([lookup_join(identified, conflicts, "repayment_id", "left"), unidentified])
+
+
+def repayment_verdicts(applications: DataFrame, repayments: DataFrame) -> DataFrame:
+    """Each distinct repayment with its number of `copies` and the first `verdict` that applies."""
     loans = (
         having(applications, "application_id")
         .groupBy(F.col("application_id").alias("loan_id"))
@@ -40,9 +50,9 @@ def repayment_verdicts(applications: DataFrame, repayments: DataFrame) -> DataFr
         .when(~F.col("approved"), "not_approved")
         .otherwise(CLEAN)
     )
-    flagged = lookup_join(distinct, conflicts, "repayment_id", "left")
-    flagged = lookup_join(flagged, loans, "loan_id", "left", hot_keys(repayments, "loan_id"))
-    return flagged.select(*columns, "copies", verdict.alias("verdict"))
+    hot_loans = hot_keys(repayments, "loan_id")
+    matched = lookup_join(_distinct_repayments(repayments), loans, "loan_id", "left", hot_loans)
+    return matched.select(*layouts.REPAYMENTS.names, "copies", verdict.alias("verdict"))
 
 
 def cleanse_repayments(

@@ -30,7 +30,18 @@ COUNTED_COLUMNS = ("loan_id", "days_past_due")
 TOP_CUSTOMERS = 3
 SLOTS = range(1, TOP_CUSTOMERS + 1)
 
-_SLOT_FIELDS = {"name": "customer_name", "id": "customer_id", "days_past_due": "days_past_due"}
+
+def slot_columns(slot: int) -> dict[str, str]:
+    """What the wide results call the name, id and days of the payment in a slot."""
+    return {
+        "customer_name": f"customer_{slot}_name",
+        "customer_id": f"customer_{slot}_id",
+        "days_past_due": f"customer_{slot}_days_past_due",
+    }
+
+
+def _customer_copies(customers: DataFrame) -> DataFrame:
+    return customers.groupBy("customer_id").agg(F.count("*").alias("copies"))
 
 
 def _reported_loans(applications: DataFrame) -> DataFrame:
@@ -49,12 +60,11 @@ def bucket_counts(book: LoanBook, weight: Column | int = 1, by: Sequence[str] =
     per_loan = book.repayments.groupBy("loan_id", *by).agg(
         *[F.sum(F.when(number == at, weight)).alias(name) for at, name in enumerate(BUCKETS)]
     )
-    known_customers = book.customers.groupBy("customer_id").agg(F.count("*").alias("copies"))
     return (
         lookup_join(_reported_loans(book.applications), per_loan, "loan_id")
         .groupBy("customer_id", "product_type", *by)
         .agg(*weighted_sums(*BUCKETS))
-        .join(known_customers, "customer_id")
+        .join(_customer_copies(book.customers), "customer_id")
         .groupBy(*by, "product_type")
         .agg(*weighted_sums(*BUCKETS))
         .unpivot([*by, "product_type"], list(BUCKETS), "delinquency_bucket", "count")
@@ -75,22 +85,31 @@ def delinquency_rates(book: LoanBook) -> DataFrame:
 
 
 def _payments_per_customer(book: LoanBook) -> DataFrame:
-    """The `count` of joined repayments per cell, named customer and number of days overdue."""
+    """Repayment `count` per cell, customer and days overdue, with the customer's `copies`."""
     days = F.greatest("days_past_due", F.lit(0)).alias("days_past_due")
     per_loan = book.repayments.groupBy("loan_id", days).count()
-    people = book.customers.groupBy("customer_id", full_name().alias("customer_name"))
-    per_customer = (
+    return (
         lookup_join(_reported_loans(book.applications), per_loan, "loan_id")
         .groupBy("customer_id", "product_type", "days_past_due")
         .agg(*weighted_sums("count"))
+        .join(_customer_copies(book.customers), "customer_id")
+        .withColumn("delinquency_bucket", delinquency_bucket(F.col("days_past_due")))
     )
-    named = lookup_join(people.agg(F.count("*").alias("copies")), per_customer, "customer_id")
-    return named.select(
-        "product_type",
-        delinquency_bucket(F.col("days_past_due")).alias("delinquency_bucket"),
-        *_SLOT_FIELDS.values(),
-        (F.col("count") * F.col("copies")).alias("count"),
-    )
+
+
+def _worst_payments(payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each cell's three most overdue payments, one row each, with `rank` and `customer_name`.
+
+    The field is narrowed to three before every step that multiplies it: by the rows that a
+    customer has, and by the number of their equal payments.
+    """
+    order = [F.desc("days_past_due"), F.asc("customer_id")]
+    names = customers.select("customer_id", full_name().alias("customer_name"))
+    named = top_per_group(payments, CELL, order, TOP_CUSTOMERS).join(names, "customer_id")
+    order.append(F.asc_nulls_last("customer_name"))
+    once_per_payment = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(TOP_CUSTOMERS))))
+    repeated = top_per_group(named, CELL, order, TOP_CUSTOMERS).withColumn("nth", once_per_payment)
+    return top_per_group(repeated, CELL, order, TOP_CUSTOMERS)
 
 
 def rates_with_worst_payments(book: LoanBook) -> DataFrame:
@@ -99,19 +118,15 @@ def rates_with_worst_payments(book: LoanBook) -> DataFrame:
     Payments are ranked, not customers, so one customer can fill several slots.
     """
     payments = _payments_per_customer(book)
-    order = [F.desc("days_past_due"), F.asc("customer_id"), F.asc_nulls_last("customer_name")]
-    once_per_payment = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(TOP_CUSTOMERS))))
-    leaders = top_per_group(payments, CELL, order, TOP_CUSTOMERS).withColumn("n", once_per_payment)
+    # Blanking the current bucket, rather than filtering it, lets both halves share one scan.
     overdue = F.col("delinquency_bucket") != CURRENT
     slots = [
-        F.max(F.when(overdue & (F.col("rank") == slot), F.col(source))).alias(
-            f"customer_{slot}_{field}"
-        )
+        F.max(F.when(overdue & (F.col("rank") == slot), F.col(source))).alias(name)
         for slot in SLOTS
-        for field, source in _SLOT_FIELDS.items()
+        for source, name in slot_columns(slot).items()
     ]
-    worst = top_per_group(leaders, CELL, order, TOP_CUSTOMERS).groupBy(*CELL).agg(*slots)
-    rates = with_rates(payments.groupBy(*CELL).agg(F.sum("count").alias("count")))
+    worst = _worst_payments(payments, book.customers).groupBy(*CELL).agg(*slots)
+    rates = with_rates(payments.groupBy(*CELL).agg(*weighted_sums("count")))
     return rates.join(worst, list(CELL))
 
 

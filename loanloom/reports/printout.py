@@ -6,17 +6,15 @@ from pyspark.sql import functions as F
 from loanloom.functions.text import printed
 from loanloom.operators.reshape import union_all
 from loanloom.policy import CURRENT
-from loanloom.reports.delinquency import SLOTS, TOP_CUSTOMERS
+from loanloom.reports.delinquency import SLOTS, TOP_CUSTOMERS, slot_columns
 
 TITLE = "Delinquency Rates by Product Type:"
 
 
 def _slot_line(slot: int) -> Column:
-    name, customer, days = (
-        F.col(f"customer_{slot}_{field}") for field in ("name", "id", "days_past_due")
-    )
-    text = printed(f"    {slot}. ", name, " (Customer ID: ", customer, ", ", days, " days past due)")
-    return F.when(customer.isNotNull(), text)
+    name, customer, days = map(F.col, slot_columns(slot).values())
+    details = printed(" (Customer ID: ", customer, ", ", days, " days past due)")
+    return F.when(customer.isNotNull(), printed(f"    {slot}. ", name, details))
 
 
 def report_lines(results: DataFrame) -> DataFrame:

@@ -73,6 +73,9 @@ class Database:
 
     def register(self, table: str, path: str, schema: T.StructType | None = None) -> DataFrame:
         """Create or replace an external table over Parquet files, which stay where they are."""
+        # Spark would take a mistyped path for an empty table.
+        if not folders.exists(self.spark, path):
+            raise FileNotFoundError(f"there are no files for {table} at {path}")
         self._drop(table)
         location = folders.absolute(self.spark, path)
         return self.spark.catalog.createTable(self._identifier(table), location, "parquet", schema)

@@ -6,6 +6,7 @@ Everything put here can be read by every executor and outlives the loss of any o
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from loanloom.sources.folders import OwnFolders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Set while a `tidy_scratch` block runs: the subfolder that holds that block's scratch data.
-_SCOPE_SETTING = "spark.loanloom.scratchScope"
+# The subfolder for scratch data. Each `tidy_scratch` block has its own, unseen by other threads.
+_SUBFOLDER = ContextVar("scratch_subfolder", default="loanloom")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,8 +38,7 @@ def unique_name(label: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder; the label only helps whoever browses it."""
-    scope = spark.conf.get(_SCOPE_SETTING, "loanloom")
-    return f"{shared_folder(spark)}/{scope}/{unique_name(label)}"
+    return f"{shared_folder(spark)}/{_SUBFOLDER.get()}/{unique_name(label)}"
 
 
 def write_folder(rows: DataFrame, folder: str) -> DataFrame:
@@ -58,17 +58,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def tidy_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch data that the session makes during the block when the block ends.
+    """Remove the scratch data that the block makes when it ends.
 
     DataFrames that jobs returned inside the block may depend on it, so use them there.
     """
-    outer = spark.conf.get(_SCOPE_SETTING, "loanloom")
-    scope = unique_name("loanloom")
-    own = OwnFolders(spark)
-    folder = own.make(f"{shared_folder(spark)}/{scope}")
-    spark.conf.set(_SCOPE_SETTING, scope)
+    subfolder, own = unique_name("loanloom"), OwnFolders(spark)
+    folder = own.make(f"{shared_folder(spark)}/{subfolder}")
+    outer = _SUBFOLDER.set(subfolder)
     try:
         yield
     finally:
-        spark.conf.set(_SCOPE_SETTING, outer)
+        _SUBFOLDER.reset(outer)
         own.remove(folder)

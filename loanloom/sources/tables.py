@@ -21,15 +21,22 @@ class LoanBook(NamedTuple):
         return dict(zip(layouts.BOOK, self))
 
 
-def table_path(spark: SparkSession, folder: str, table: str) -> str:
-    """Where a table lies: `<table>.parquet`, or `<table>` as in a warehouse folder."""
-    path = f"{str(folder).rstrip('/')}/{table}"
-    return f"{path}.parquet" if folders.exists(spark, f"{path}.parquet") else path
+def _find(spark: SparkSession, folder: str, table: str) -> str | None:
+    bare = f"{str(folder).rstrip('/')}/{table}"
+    return next((path for path in (f"{bare}.parquet", bare) if folders.exists(spark, path)), None)
 
 
 def has_table(spark: SparkSession, folder: str, table: str) -> bool:
     """Whether the folder holds the table."""
-    return folders.exists(spark, table_path(spark, folder, table))
+    return _find(spark, folder, table) is not None
+
+
+def table_path(spark: SparkSession, folder: str, table: str) -> str:
+    """Where a table lies: `<table>.parquet`, or `<table>` as in a warehouse folder."""
+    path = _find(spark, folder, table)
+    if path is None:
+        raise FileNotFoundError(f"{folder} holds no table called {table}")
+    return path
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.dates import MICROS_PER_SECOND, micros_between
@@ -12,7 +12,7 @@ from loanloom.operators.changes import CHANGE_ORDER
 from loanloom.operators.loans import having
 from loanloom.operators.skew import lookup_join
 from loanloom.policy import APPLICATION_STATUSES, PENDING
-from loanloom.streaming.live import PerKeyTable
+from loanloom.streaming.live import PerKeyTable, event_position
 
 DECISION_DEADLINE = timedelta(days=30)
 BURST_GAP = timedelta(minutes=30)
@@ -32,6 +32,9 @@ class DecisionTimes(PerKeyTable):
         status = F.coalesce(*[F.when(application_is(word), word) for word in APPLICATION_STATUSES])
         return having(changes.select(self.key, *CHANGE_ORDER, status.alias("status")), "status")
 
+    def row_position(self) -> Column:
+        return event_position(F.col("submitted_at"))
+
     def derive(self, events: DataFrame) -> DataFrame:
         is_submission = F.col("status") == PENDING
         submitted = (
@@ -39,13 +42,13 @@ class DecisionTimes(PerKeyTable):
             .groupBy(self.key)
             .agg(F.min("changed_at").alias("submitted_at"))
         )
-        in_time = micros_between("submitted_at", "changed_at").between(0, _micros(DECISION_DEADLINE))
-        first = F.min(F.when(~is_submission & in_time, F.struct(*CHANGE_ORDER, "status")))
+        delay = micros_between("submitted_at", "changed_at")
+        decides = ~is_submission & delay.between(0, _micros(DECISION_DEADLINE))
         waited = micros_between("submitted_at", "first.changed_at")
         return (
             lookup_join(events, submitted, self.key)
             .groupBy(self.key, "submitted_at")
-            .agg(first.alias("first"))
+            .agg(F.min(F.when(decides, F.struct(*CHANGE_ORDER, "status"))).alias("first"))
             .select(
                 self.key,
                 "submitted_at",
@@ -56,6 +59,27 @@ class DecisionTimes(PerKeyTable):
         )
 
 
+def _slot() -> Column:
+    instant = F.unix_micros("changed_at")
+    return (instant - F.pmod(instant, F.lit(_micros(BURST_GAP)))).alias("slot")
+
+
+def _busy_slots(submissions: DataFrame) -> DataFrame:
+    """The time slots in which each customer submitted, each with the number of its `session`.
+
+    No session can end within a slot that is as long as the gap. Sessions can therefore be found
+    among the slots, of which even the busiest customer fills only two an hour.
+    """
+    in_time = Window.partitionBy("customer_id").orderBy("slot")
+    pause = micros_between(F.lag("last_at").over(in_time), "first_at")
+    return (
+        submissions.groupBy("customer_id", _slot())
+        .agg(F.min("changed_at").alias("first_at"), F.max("changed_at").alias("last_at"))
+        .withColumn("after_pause", pause > _micros(BURST_GAP))
+        .withColumn("session", F.count_if("after_pause").over(in_time))
+    )
+
+
 class ApplicationBursts(PerKeyTable):
     """Sessions in which a customer submitted several applications without a long pause."""
 
@@ -66,22 +90,17 @@ class ApplicationBursts(PerKeyTable):
         submissions = having(changes.where(application_is(PENDING)), self.key)
         return submissions.select(self.key, *CHANGE_ORDER, "application_id", "loan_amount")
 
+    def row_position(self) -> Column:
+        return event_position(F.col("first_at"))
+
+    def breaks(self, events: DataFrame) -> DataFrame:
+        session_starts = _busy_slots(events).where("after_pause")
+        return session_starts.select(self.key, self.row_position().alias("position"))
+
     def derive(self, events: DataFrame) -> DataFrame:
-        # Within a time slot as long as the gap no session can end. Sessions are therefore found
-        # among the slots, of which even the busiest customer fills only two an hour.
-        gap = _micros(BURST_GAP)
-        instant = F.unix_micros("changed_at")
-        slotted = events.distinct().withColumn("slot", instant - F.pmod(instant, F.lit(gap)))
-        in_time = Window.partitionBy(self.key).orderBy("slot")
-        pause = micros_between(F.lag("last_at").over(in_time), "first_at")
-        sessions = (
-            slotted.groupBy(self.key, "slot")
-            .agg(F.min("changed_at").alias("first_at"), F.max("changed_at").alias("last_at"))
-            .withColumn("after_pause", pause > gap)
-            .select(self.key, "slot", F.count_if("after_pause").over(in_time).alias("session"))
-        )
+        sessions = _busy_slots(events).select(self.key, "slot", "session")
         return (
-            lookup_join(slotted, sessions, [self.key, "slot"])
+            lookup_join(events.distinct().select("*", _slot()), sessions, [self.key, "slot"])
             .groupBy(self.key, "session")
             .agg(
                 F.min("changed_at").alias("first_at"),

@@ -7,13 +7,14 @@ replay the last micro-batch after a stop, so every write is numbered by its batc
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanloom import layouts
 from loanloom.operators.reshape import union_all
 from loanloom.operators.skew import lookup_join
+from loanloom.sources.scratch import materialize, tidy_scratch
 from loanloom.sources.versions import VersionedTable
 
 BATCHES_PER_COMPACTION = 16
@@ -86,7 +87,7 @@ class BatchLog:
         return frames[0] if frames else None
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows, which must be merged among themselves, and return them as stored."""
+        """Store a batch's rows, already merged among themselves, and return them as stored."""
         base, recent = self._parts(batch)
         if len(recent) >= BATCHES_PER_COMPACTION:
             self._compacted.write(recent[-1], self.read(batch))
@@ -97,12 +98,21 @@ class BatchLog:
         return self._batches.write(batch, rows)
 
 
+def event_position(changed_at: Column, change_id: Column | None = None) -> Column:
+    """A place in the order of events. Without an id, it comes before all events of its time."""
+    return F.struct(
+        changed_at.cast("timestamp").alias("changed_at"),
+        F.lit(change_id).cast("bigint").alias("change_id"),
+    )
+
+
 class PerKeyTable(LiveTable):
-    """A table whose rows for a key follow from all events of that key.
+    """A table whose rows for a key follow from that key's events in their order.
 
-    A late event may change any of a key's rows, so each micro-batch derives the rows of the keys
-    it touches afresh. That is an ordinary Spark job and can spread a hot key over many tasks,
-    which a state store that holds each key in one place can't.
+    A late event may change rows that were stored long ago. Each micro-batch therefore reopens the
+    keys it touches, from the last break in their history before its own events, and derives their
+    rows from there on afresh. That is an ordinary Spark job and can spread a hot key over many
+    tasks, which a state store that holds each key in one place can't.
     """
 
     key: str
@@ -110,31 +120,59 @@ class PerKeyTable(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._events = BatchLog(spark, f"{folder}/events")
-        self._rows = BatchLog(spark, f"{folder}/rows", self._newest_per_key)
+        # Besides the table's rows, a batch stores one marker per key: the place it `_reopened` at.
+        self._rows = BatchLog(spark, f"{folder}/rows", self._not_reopened)
 
     @abstractmethod
     def events(self, changes: DataFrame) -> DataFrame:
-        """The changes and columns that matter, with a non-null key."""
+        """The changes that matter, with a non-null key, `changed_at` and `change_id`."""
 
     @abstractmethod
     def derive(self, events: DataFrame) -> DataFrame:
         """The rows that follow from the events, among which there may be copies."""
 
-    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy(self.key).agg(F.max("_batch").alias("_batch"))
-        return lookup_join(rows, newest, newest.columns, "semi").select(rows.columns)
+    @abstractmethod
+    def row_position(self) -> Column:
+        """The `event_position` at which a derived row stands."""
+
+    def breaks(self, events: DataFrame) -> DataFrame:
+        """Key and `position` of places that no row reaches across, whatever events follow."""
+        return events.select(self.key, event_position(F.lit(None)).alias("position")).limit(0)
+
+    def _reopened(self, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+        touched = fresh.groupBy(self.key).agg(F.min("changed_at").alias("first_fresh"))
+        settled = lookup_join(earlier, touched, self.key).where("changed_at < first_fresh")
+        beginnings = touched.withColumn("position", event_position(F.lit(None)))
+        places = union_all([beginnings, self.breaks(settled)])
+        return places.groupBy(self.key).agg(F.max("position").alias("_reopened"))
+
+    def _new_rows(self, fresh: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        if earlier is None:
+            no_marker = F.when(F.lit(False), event_position(F.lit(None)))
+            return self.derive(fresh).withColumn("_reopened", no_marker)
+        markers = materialize(self._reopened(fresh, earlier), "reopened")
+        is_open = event_position(F.col("changed_at"), F.col("change_id")) >= F.col("_reopened")
+        open_events = lookup_join(earlier, markers, self.key).where(is_open).drop("_reopened")
+        return union_all([self.derive(fresh.unionByName(open_events)), markers])
+
+    def _not_reopened(self, rows: DataFrame) -> DataFrame:
+        """The rows that stand before every place at which a later batch reopened their key."""
+        later = Window.partitionBy(self.key).orderBy(F.desc("_batch"))
+        later = later.rowsBetween(Window.unboundedPreceding, -1)
+        limits = (
+            rows.groupBy(self.key, "_batch")
+            .agg(F.min("_reopened").alias("_reopened"))
+            .select(self.key, "_batch", F.min("_reopened").over(later).alias("_limit"))
+        )
+        limited = lookup_join(rows.where("_reopened IS NULL"), limits, [self.key, "_batch"])
+        stands = F.col("_limit").isNull() | (self.row_position() < F.col("_limit"))
+        return limited.where(stands).select(rows.columns)
 
     def _apply(self, events: DataFrame, batch: int) -> None:
-        history = fresh = self._events.append(batch, events)
-        earlier = self._events.read(before=batch)
-        touched = fresh.select(self.key).distinct()
-        if earlier is not None:
-            history = fresh.unionByName(lookup_join(earlier, touched, self.key, "semi"))
-        rows = self.derive(history).withColumn("_live", F.lit(True))
-        if earlier is not None:
-            # A marker per key retires its older rows even if no new ones take their place.
-            rows = union_all([rows, touched])
-        self._rows.append(batch, rows.withColumn("_batch", F.lit(batch).cast("bigint")))
+        fresh = self._events.append(batch, events)
+        with tidy_scratch(self.spark):
+            rows = self._new_rows(fresh, self._events.read(before=batch))
+            self._rows.append(batch, rows.withColumn("_batch", F.lit(batch).cast("bigint")))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.events(stream).writeStream.foreachBatch(self._apply)
@@ -143,4 +181,4 @@ class PerKeyTable(LiveTable):
         rows = self._rows.read()
         if rows is None:
             return self.derive(self.events(self._no_input()))
-        return rows.where("_live").drop("_live", "_batch")
+        return rows.where("_reopened IS NULL").drop("_reopened", "_batch")

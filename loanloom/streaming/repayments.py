@@ -1,6 +1,6 @@
 """Tables that follow the repayment change log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,7 +16,7 @@ from loanloom.policy import DEFAULT_DAYS
 from loanloom.reports.delinquency import CELL, COUNTED_COLUMNS, bucket_counts, with_rates
 from loanloom.sources.tables import LoanBook
 from loanloom.sources.versions import VersionedTable
-from loanloom.streaming.live import BatchLog, LiveTable, PerKeyTable
+from loanloom.streaming.live import BatchLog, LiveTable, PerKeyTable, event_position
 
 LATE_ARRIVAL_SECONDS = 3600
 
@@ -30,7 +30,7 @@ def _postings(changes: DataFrame) -> DataFrame:
 
 
 class LatestRepayments(LiveTable):
-    """Each repayment as its last change left it. Deletes are stored, so nothing older revives it."""
+    """Each repayment as its last change left it. Deletes are kept, so nothing older undoes them."""
 
     source = "repayment_changes"
 
@@ -67,8 +67,9 @@ class LiveDelinquencyRates(LiveTable):
         self._rates = VersionedTable(spark, f"{folder}/rates")
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
-        fresh = self._changes.append(batch, _last_changes(changes)).withColumn("batch", F.lit(batch))
-        moved = movements(fresh, self._changes.read(batch), "repayment_id", COUNTED_COLUMNS, "batch")
+        fresh = self._changes.append(batch, _last_changes(changes)).withColumn("step", F.lit(batch))
+        applied = self._changes.read(before=batch)
+        moved = movements(fresh, applied, "repayment_id", COUNTED_COLUMNS, "step")
         counts = bucket_counts(LoanBook(*self._standing, moved), F.col("weight"))
         previous = [version for version in self._rates.versions() if version < batch][-1:]
         if previous:
@@ -146,6 +147,13 @@ class DefaultAlerts(PerKeyTable):
         postings = having(_postings(changes), "loan_id")
         return postings.select("loan_id", *CHANGE_ORDER, serious.alias("serious"))
 
+    def row_position(self) -> Column:
+        return event_position(F.col("alert_at"), F.col("change_id"))
+
+    def breaks(self, events: DataFrame) -> DataFrame:
+        position = event_position(F.col("changed_at"), F.col("change_id"))
+        return events.where("NOT serious").select(self.key, position.alias("position"))
+
     def derive(self, events: DataFrame) -> DataFrame:
         # Serious postings belong to one run when equally many harmless ones came before them.
         harmless = (~F.col("serious")).cast("int")

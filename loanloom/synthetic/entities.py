@@ -83,6 +83,7 @@ def make_customers(
     """Adults who registered in the last five years, in the export layout after `customer_no`."""
     draws = Draws(seed, "customer_no")
     youngest, oldest = AGE_RANGE
+    latest_birth = _years_before(today, youngest)
     email = F.format_string("%s.%s.%d@example.com", "first_name", "last_name", "customer_no")
     phone = F.format_string(
         "+999-555-%03d-%04d", draws.between("exchange", 0, 999), draws.between("line", 0, 9999)
@@ -92,7 +93,7 @@ def make_customers(
         draws.uuid("customer_id").alias("customer_id"),
         _name(draws, "first_name", _FIRST_NAME_PARTS),
         _name(draws, "last_name", _LAST_NAME_PARTS),
-        _within_years(draws, "date_of_birth", oldest - youngest + 1, _years_before(today, youngest)),
+        _within_years(draws, "date_of_birth", oldest - youngest + 1, latest_birth),
         phone.alias("phone_number"),
         _within_years(draws, "creation_date", 5, today),
         draws.weighted("life_event", LIFE_EVENT_CHANCES).alias("life_event"),
@@ -113,7 +114,7 @@ def make_marketing_costs(price_list: DataFrame, seed: int = DEFAULT_SEED) -> Dat
 
 
 def number_customers(customers: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct customer ids with a `customer_no` from 1 without gaps, and how many there are."""
+    """The distinct customer ids with a `customer_no` from 1 without gaps, and their number."""
     ids = having(customers, "customer_id").select("customer_id").distinct()
     numbered = running_totals(ids, [], ["customer_id"], customer_no=F.lit(1))
     return numbered.select("customer_no", "customer_id"), numbered.count()
@@ -127,7 +128,7 @@ def make_applications(
     seed: int = DEFAULT_SEED,
     today: date = policy.EXTRACT_DATE,
 ) -> DataFrame:
-    """Last year's applications, without descriptions, by customers numbered 1 to `customer_count`."""
+    """Last year's applications, without descriptions, of customers 1 to `customer_count`."""
     draws = Draws(seed, "application_no")
     count = -(-customer_count // CUSTOMERS_PER_APPLICATION)
     offered = sub_products.groupBy("product_type").agg(

@@ -15,14 +15,14 @@ CUSTOMER_IDS = [f"c{n}" for n in range(40)] + ["c0"] * 6 + ["C1", "", "é", "\U0
 LOAN_IDS = [f"a{n}" for n in range(90)] + ["a0"] * 4 + ["A1", "", "a1 "]
 FIRST_NAMES = ["Ann", "ann", " Ann ", "Anne", "An", "Änn", "änn", "", " ", "A\U0001f600n", "A,n"]
 LAST_NAMES = ["Lee", "LEE", "Le", "Lea", "Eel", 'O"Lee', "", "Lee\t", "L" * 300]
-PRODUCTS = ["Auto Loan"] * 3 + ["Home Loan"] * 3 + ["auto loan", "Auto Loan ", "Prêt \U0001f697", ""]
+PRODUCTS = ["Auto Loan"] * 3 + ["Home Loan"] * 3 + ["auto loan", "Auto Loan ", "Prêt 🚗", ""]
 SUB_PRODUCTS = ["New", "Used", "Refinancing", "100% off", ""]
 CHANNELS = ["Email", "Search", "Partner", "email", ""]
 LIFE_EVENTS = ["Retirement", "RETIREMENT", "Retirement ", "Marriage", "Mother's \\ Day", ""]
 DECISIONS = ["Approved"] * 6 + ["APPROVED", "aPPRoved", "Approved ", "Rejected", "pending", "Gone"]
 PAYMENTS = ["Paid", "Paid", "Late", "LATE", " Late", "Defaulted", "defaulted", "Waived", ""]
 DAYS = [0] * 6 + [-5, 1, 29, 30, 31, 59, 60, 89, 90, 91, 999]
-AMOUNTS = ["0", "0.06", "-0.06", "-20", "999.99", "1000", "1200", "1234.50", "100000", "99999999.99"]
+AMOUNTS = "0 0.06 -0.06 -20 999.99 1000 1200 1234.50 100000 99999999.99".split()
 INSTALMENT_AMOUNTS = ["100"] * 4 + ["0", "-20", "50", "102.88", "250.01"]
 DESCRIPTIONS = [
     "For a car.",
@@ -119,7 +119,8 @@ class _Maker:
         }
 
     def lines(self, layout_of: dict, quoted: bool) -> list[dict]:
-        makers = dict(zip(layouts.PORTFOLIO, (self.customer, self.application, self.repayment, self.price)))
+        makers = (self.customer, self.application, self.repayment, self.price)
+        makers = dict(zip(layouts.PORTFOLIO, makers))
         own_name = {exported: own for own, exported in layouts.EXPORT_NAMES.items()}
         rows = []
         for table, layout in layout_of.items():
@@ -155,7 +156,8 @@ class _Maker:
             csv.writer(buffer, quoting=style, lineterminator="").writerow(fields)
             text = buffer.getvalue()
         cut = self.random.randrange(len(text))
-        return self.random.choice([text] * 12 + [text[:cut], text + ",x", f'{text[:cut]}"{text[cut:]}'])
+        broken = [text[:cut], text + ",x", f'{text[:cut]}"{text[cut:]}']
+        return self.random.choice([text] * 12 + broken)
 
     def migrated(self, application: dict) -> dict:
         row = {name: application[name] for name in layouts.MANAGED["loan_applications"].names}
@@ -180,8 +182,10 @@ class _Maker:
         amount = f"${float(application['loan_amount'] or 0):,.2f}"
         product = application["product_type"] or ""
         lines = [
-            "Requested Amount:" + self.pick([f" {amount} ", amount, amount, " $1O.00", " $5.00"], 0),
-            "Product Type:" + self.pick([f" {product} ", product.upper(), " Other", f"\t{product}"], 0),
+            "Requested Amount:"
+            + self.pick([f" {amount} ", amount, amount, " $1O.00", " $5.00"], 0),
+            "Product Type:"
+            + self.pick([f" {product} ", product.upper(), " Other", f"\t{product}"], 0),
             self.pick(["Signed: né", " Product Type: x", "Product Type: Home Loan"], 0),
         ]
         lines = self.random.sample(lines, self.random.choice([0, 2, 3, 3, 3, 3]))
@@ -231,7 +235,10 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         "legacy_csv_lines": make.lines(layouts.LEGACY, quoted=False),
         "export_csv_lines": make.lines(layouts.EXPORT, quoted=True),
         "warehouse_applications": make.with_repeats(
-            [make.migrated(row) for row in applications[15:] + [make.application() for _ in range(9)]]
+            [
+                make.migrated(row)
+                for row in applications[15:] + [make.application() for _ in range(9)]
+            ]
         ),
         "repayment_changes": make.with_repeats(repayment_changes),
         "application_changes": make.with_repeats(application_changes),

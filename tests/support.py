@@ -87,9 +87,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(got) == len(wanted)
 
 
-def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, folder: str | Path) -> None:
     expected = run_sql(folder, statement(name))
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     assert_same_rows(result, expected)
 
 

@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from loanloom.analytics import arrears, borrowers, queries, schedule, transitions
+from loanloom.analytics import arrears, borrowers, queries, transitions
 from tests.support import final_plan, frame, records, run_sql, tuples
 
 
@@ -14,7 +14,8 @@ def repayments(spark, columns: str, *values):
 def test_an_overpayment_clears_arrears_but_earns_no_credit(spark):
     paid = [40, 100, 500, 90, None, 210]
     days = [(date(2025, 1, day), 100, amount) for day, amount in enumerate(paid, start=1)]
-    result = arrears.running_arrears(repayments(spark, "repayment_date amount_due amount_paid", *days))
+    history = repayments(spark, "repayment_date amount_due amount_paid", *days)
+    result = arrears.running_arrears(history)
     assert [(amount, since and since.day) for *_, amount, since in tuples(result)] == [
         (60, 1), (60, 1), (0, None), (10, 4), (110, 4), (0, None),
     ]
@@ -23,7 +24,8 @@ def test_an_overpayment_clears_arrears_but_earns_no_credit(spark):
 def test_spells_end_at_the_next_punctual_date(spark):
     overdue = [(1, 5), (2, 0), (2, 40), (3, None), (4, -1), (9, 7)]
     days = [(date(2025, 1, day), late) for day, late in overdue]
-    assert tuples(arrears.delinquency_spells(repayments(spark, "repayment_date days_past_due", *days))) == [
+    history = repayments(spark, "repayment_date days_past_due", *days)
+    assert tuples(arrears.delinquency_spells(history)) == [
         ("a1", date(2025, 1, 1), date(2025, 1, 2), 2, 40, date(2025, 1, 3)),
         ("a1", date(2025, 1, 9), date(2025, 1, 9), 1, 7, None),
     ]
@@ -57,7 +59,8 @@ def test_stacking_looks_back_one_to_thirty_days(spark):
         for key, day in days.items()
     ]
     stacked = borrowers.loan_stacking(frame(spark, "loan_applications", rows + rows))
-    assert tuples(stacked.drop("customer_id", "application_date")) == [("a3", 2, 20, 30), ("a4", 1, 10, 1)]
+    figures = stacked.drop("customer_id", "application_date")
+    assert tuples(figures) == [("a3", 2, 20, 30), ("a4", 1, 10, 1)]
 
 
 def test_credit_history_knows_nothing_of_the_application_day(spark):
@@ -74,7 +77,7 @@ def test_credit_history_knows_nothing_of_the_application_day(spark):
 
 
 def test_the_schedule_reads_four_columns_and_shuffles_nothing(spark, sample):
-    plan = final_plan(schedule.instalment_schedule(spark.read.parquet(f"{sample}/loan_applications.parquet")))
+    plan = final_plan(queries.instalment_schedule(spark, sample))
     assert "Exchange" not in plan
     assert "description" not in plan
 
@@ -86,7 +89,8 @@ def test_active_borrower_estimates_are_close(spark, request, tables):
         run_sql(
             folder,
             """
-            SELECT DISTINCT product_type, year(repayment_date) * 12 + month(repayment_date), customer_id
+            SELECT DISTINCT
+                product_type, year(repayment_date) * 12 + month(repayment_date), customer_id
             FROM loan_repayments JOIN loan_applications ON loan_id = application_id
             WHERE lower(application_status) = 'approved' AND product_type IS NOT NULL
                 AND customer_id IS NOT NULL AND repayment_date IS NOT NULL
@@ -98,5 +102,9 @@ def test_active_borrower_estimates_are_close(spark, request, tables):
     for row in estimates:
         month = row["month"].year * 12 + row["month"].month
         for column, months in (("borrowers", 1), ("borrowers_12m", 12)):
-            truth = {who for product, at, who in active if product == row["product_type"] and 0 <= month - at < months}
+            truth = {
+                customer
+                for product, due, customer in active
+                if product == row["product_type"] and 0 <= month - due < months
+            }
             assert row[column] == pytest.approx(len(truth), rel=0.03)

@@ -2,6 +2,7 @@ from itertools import groupby
 
 import pytest
 
+from loanloom import layouts
 from loanloom.cli import main
 from loanloom.commands import COMMANDS
 from loanloom.registry import all_queries
@@ -54,7 +55,7 @@ def test_from_delivered_files_to_the_reports(run, sample, tmp_path):
 
     source = [unique_name("cli"), tmp_path / "copies", "--source-location", legacy]
     assert "differing_rows" in run("migrate", *source, *unseen_database(migrated))
-    managed = ["--tables", "customers_managed", "loan_applications_managed", "loan_repayments_managed"]
+    managed = ["--tables", *(f"{table}_managed" for table in layouts.BOOK)]
     assert "90+ Days" in run("delinquency-rates", *managed, *unseen_database(migrated))
     run("customer-report", *managed, "--into", "ratings", *unseen_database(migrated))
     assert "Excellent" in run("preview", "ratings", *unseen_database(migrated))
@@ -78,11 +79,12 @@ def test_from_delivered_files_to_the_reports(run, sample, tmp_path):
 )
 def test_jobs_store_their_output_where_they_are_told(run, messy, tmp_path, line, shown):
     database = f"--database {unique_name('cli')} --location {tmp_path}/database"
-    assert shown in run(*line.format(tables=messy, store=tmp_path / "store", database=database).split())
+    arguments = line.format(tables=messy, store=tmp_path / "store", database=database).split()
+    assert shown in run(*arguments)
     assert list(tmp_path.rglob("part-*"))
 
 
 def test_forms_written_as_single_files_can_be_listed(run, messy, tmp_path):
     run("write-forms", messy, tmp_path / "forms", "--pdf", "--single-files")
     assert (tmp_path / "forms" / "loan_application_a0.pdf").read_bytes().startswith(b"%PDF")
-    assert ".pdf" in run("list-documents", tmp_path / "forms", *unseen_database(tmp_path / "database"))
+    assert ".pdf" in run("list-documents", tmp_path / "forms", *unseen_database(tmp_path / "db"))

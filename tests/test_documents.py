@@ -14,16 +14,20 @@ from tests.support import assert_same_rows, frame, records, tuples
 def entries(spark, **application):
     customer = {"customer_id": "c1", "first_name": "Zoë 😀", "phone": "(555) 0100\\"}
     rows = [{"application_id": "a1", "customer_id": "c1", **application}]
-    return forms.form_entries(frame(spark, "customers", [customer]), frame(spark, "loan_applications", rows))
+    applications = frame(spark, "loan_applications", rows)
+    return forms.form_entries(frame(spark, "customers", [customer]), applications)
 
 
 def test_a_stored_form_is_found_by_name_and_replaced_by_a_rerun(spark, tmp_path):
     folder = str(tmp_path / "forms")
     forms.store_documents(forms.text_forms(entries(spark, application_id="old")), folder)
-    filled = entries(spark, loan_amount="-1234.5", description=" a\n\tb ", application_date="2025-01-02")
+    filled = entries(
+        spark, loan_amount="-1234.5", description=" a\n\tb ", application_date="2025-01-02"
+    )
     forms.store_documents(forms.text_forms(filled), folder)
     assert forms.fetch_document(spark, folder, "loan_application_old.txt").count() == 0
-    assert forms.fetch_document(spark, folder, "loan_application_a1.txt").first().form.split("\n") == [
+    (found,) = forms.fetch_document(spark, folder, "loan_application_a1.txt").collect()
+    assert found.form.split("\n") == [
         "LOAN APPLICATION FORM",
         "Personal Information",
         "Full Name: Zoë 😀 ",
@@ -41,7 +45,7 @@ def test_a_stored_form_is_found_by_name_and_replaced_by_a_rerun(spark, tmp_path)
 
 
 def page_drawing(pdf: bytes) -> str:
-    """Follow the file's own index to its objects, as a viewer does, and return the page's drawing."""
+    """Follow the file's own index to its objects, as a viewer does, and return the drawing."""
     text = pdf.decode("latin-1")
     assert text.startswith("%PDF-") and "/Count 1>>" in text
     index = text[int(re.search(r"startxref\n(\d+)\n%%EOF\n\Z", text)[1]) :]
@@ -55,8 +59,9 @@ def page_drawing(pdf: bytes) -> str:
 
 def handwriting(drawing: str) -> list[tuple[float, list[str]]]:
     """The font size and lines of each entry."""
+    shown = re.compile(r"\(((?:[^\\()]|\\.)*)\)'")
     return [
-        (float(size), [re.sub(r"\\(.)", r"\1", line) for line in re.findall(r"\(((?:[^\\()]|\\.)*)\)'", body)])
+        (float(size), [re.sub(r"\\(.)", r"\1", line) for line in shown.findall(body)])
         for size, body in re.findall(r"BT (\S+) 0 0 \S+ 0 0 Tm (.*) ET EMC", drawing)
     ]
 

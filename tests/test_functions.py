@@ -44,7 +44,8 @@ def test_status_ignores_case_but_not_white_space(spark):
 
 
 def test_instalments_round_half_away_from_zero(spark):
-    cases = {"0.06": "0.01", "-0.06": "-0.01", "0.05": "0", "1000": "83.33", "99999999.99": "8333333.33"}
+    cases = {"0.06": "0.01", "-0.06": "-0.01", "0.05": "0", "1000": "83.33"}
+    cases["99999999.99"] = "8333333.33"
     expected = {Decimal(amount): Decimal(due) for amount, due in cases.items()}
     check(spark, "decimal(10,2)", lending.instalment_amount, expected)
 

@@ -8,7 +8,10 @@ from tests.support import settings, tuples
 
 # With one large block each component is solved in a task; with tiny ones almost nothing is.
 BLOCKS = [100_000, 25]
-MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 3}
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 3,
+}
 
 
 def make_graph() -> tuple[list[tuple[str, str]], list[str]]:
@@ -65,4 +68,5 @@ def test_nearest_sources_equal_a_search_from_each_source(spark, block):
             spark.createDataFrame(sources, "string"),
             block,
         )
-        assert tuples(found) == sorted((node, *best) for node, best in search(edges, sources).items())
+        expected = [(node, *best) for node, best in search(edges, sources).items()]
+        assert tuples(found) == sorted(expected)

@@ -43,7 +43,8 @@ def test_links_chain_through_mail_and_phone_but_not_through_placeholders(spark):
         {"customer_id": key, "loan_amount": 10, "application_status": "Approved"}
         for key in ("c1", "c3", "c3", "c4")
     ]
-    groups = link_groups(frame(spark, "customers", customers), frame(spark, "loan_applications", loans))
+    applications = frame(spark, "loan_applications", loans)
+    groups = link_groups(frame(spark, "customers", customers), applications)
     assert tuples(groups) == [
         ("c1", "c1", 3, 30),
         ("c2", "c1", 3, 30),

@@ -81,7 +81,8 @@ def test_the_last_delivered_customer_wins_and_bad_lines_are_kept_aside(spark, tm
     ]
     assert_same_rows(upsert_customers(*inputs, str(tmp_path)).drop("action"), first.drop("action"))
     quarantine = VersionedTable(spark, f"{tmp_path}/quarantine").latest()
-    assert tuples(quarantine.select("line", "bad_column")) == [("c2,Undated,,,,,,", "creation_date")]
+    reasons = quarantine.select("line", "bad_column")
+    assert tuples(reasons) == [("c2,Undated,,,,,,", "creation_date")]
 
 
 def test_a_late_delivery_splits_a_period_of_unchanged_details(spark, tmp_path):

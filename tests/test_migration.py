@@ -58,7 +58,7 @@ def test_migration_clears_stale_files_and_tables(spark, messy, database, tmp_pat
 
 def test_migration_fails_when_repeats_are_lost(spark, messy, database, tmp_path, monkeypatch):
     replace = Database.replace
-    monkeypatch.setattr(Database, "replace", lambda db, name, rows: replace(db, name, rows.distinct()))
+    monkeypatch.setattr(Database, "replace", lambda db, name, df: replace(db, name, df.distinct()))
     source = database_over(spark, messy, layouts.BOOK)
     with pytest.raises(ReconciliationError, match="managed"):
         warehouse.migrate_warehouse(source, database, str(tmp_path))
@@ -116,8 +116,12 @@ def test_the_whole_migration_resumes_after_every_stage(spark, messy, tmp_path, m
         with monkeypatch.context() as patch, pytest.raises(Interrupted):
             patch.setattr(migration, stopping, interrupt)
             run_with_a_catalog_that_knows_nothing()
-        monkeypatch.setattr(migration, finished, lambda *_: pytest.fail("a finished stage ran again"))
+        monkeypatch.setattr(migration, finished, lambda *_: pytest.fail("a stage ran twice"))
     assert_matches_sql(run_with_a_catalog_that_knows_nothing(), "migration_end_to_end", messy)
-    scans = {migration.PROFILE_TABLE: 16, migration.QUALITY_TABLE: 7, migration.RECONCILIATION_TABLE: 9}
+    scans = {
+        migration.PROFILE_TABLE: 16,
+        migration.QUALITY_TABLE: 7,
+        migration.RECONCILIATION_TABLE: 9,
+    }
     for table, rows in scans.items():
         assert spark.read.parquet(f"{tmp_path}/warehouse/{table}").count() == rows

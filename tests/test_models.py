@@ -73,7 +73,10 @@ def test_approval_scores_ignore_the_scored_decisions(spark, sample):
         approval_date=None,
         disbursement_date=None,
     )
-    scores = [origination.approval_scores(book.customers, rows, day) for rows in (book.applications, undecided)]
+    scores = [
+        origination.approval_scores(book.customers, rows, day)
+        for rows in (book.applications, undecided)
+    ]
     assert_same_rows(*(result.drop("approved") for result in scores))
 
 
@@ -88,10 +91,20 @@ def test_default_scores_ignore_the_repayments_of_scored_loans(spark, sample):
 def test_an_instalments_score_ignores_its_own_outcome_and_later_ones(spark, sample):
     repayments, due = read_loans(spark, sample)[1], F.col("repayment_date")
     worse = changed_where(repayments, due >= "2025-05-15", days_past_due=99)
-    scores = [early_warning.next_instalment_scores(rows, date(2025, 4, 1)) for rows in (repayments, worse)]
+    day = date(2025, 4, 1)
+    scores = [early_warning.next_instalment_scores(rows, day) for rows in (repayments, worse)]
     assert_same_rows(*(result.where(due <= "2025-05-15").drop("overdue") for result in scores))
 
 
+def test_a_scorecard_recovers_the_rates_of_very_large_equal_groups(spark):
+    training = spark.range(1_000_000).selectExpr(
+        "id % 10 = 0 AS risky", "id div 10 % 100 < if(id % 10 = 0, 60, 5) AS outcome"
+    )
+    scorecard = fit_scorecard(training, "outcome", ["risky"])
+    scores = training.select("risky", F.round(scorecard.probability(), 3)).distinct()
+    assert tuples(scores) == [(False, 0.05), (True, 0.6)]
+
+
 def test_one_sided_training_data_gives_one_score(spark):
     training = spark.createDataFrame([(True, 1.0), (True, 2.0)], ["outcome", "size"])
     scorecard = fit_scorecard(training, "outcome", ["size"])
@@ -101,7 +114,7 @@ def test_one_sided_training_data_gives_one_score(spark):
 def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, sample):
     result = queries.borrower_segments(spark, sample).toArrow()
     rows = result.to_pandas()
-    points = np.column_stack([np.log(rows.loans), np.log(rows.amount.astype(float)), rows.late_share])
+    points = np.c_[np.log(rows.loans), np.log(rows.amount.astype(float)), rows.late_share]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     means = np.array([points[rows.segment == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
@@ -112,7 +125,8 @@ def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, sample):
 
 
 def test_identical_borrowers_share_one_segment(spark):
-    rows = [{"customer_id": key, "loan_amount": 7, "application_status": "Approved"} for key in "abc"]
+    loan = {"loan_amount": 7, "application_status": "Approved"}
+    rows = [{"customer_id": key, **loan} for key in "abc"]
     tables = frame(spark, "loan_applications", rows), frame(spark, "loan_repayments", [])
     assert tuples(segments.segment_borrowers(*tables)) == [(key, 1, 7, 0.0, 0) for key in "abc"]
 
@@ -131,7 +145,8 @@ def test_the_last_word_of_a_long_description_counts_in_any_case(spark):
         {"application_id": "a1", "description": "filler " * 5000 + "\n\tHOUSE"},
         {"application_id": "a2", "description": "Car!"},
     ]
-    predicted = product_text.predict_products(frame(spark, "loan_applications", rows), date(2025, 1, 1))
+    applications = frame(spark, "loan_applications", rows)
+    predicted = product_text.predict_products(applications, date(2025, 1, 1))
     assert tuples(predicted) == [("a1", None, "Home"), ("a2", None, "Auto")]
 
 
@@ -149,5 +164,6 @@ def test_the_forecast_ignores_everything_after_the_cut_off(spark, sample):
         changed_where(applications, F.col("disbursement_date") > day, loan_amount=None),
         repayments.where(F.col("repayment_date") <= day),
     )
-    results = [forecast.forecast_collections(*tables, day) for tables in ((applications, repayments), blind)]
+    informed = applications, repayments
+    results = [forecast.forecast_collections(*tables, day) for tables in (informed, blind)]
     assert_same_rows(*(result.drop("actual") for result in results))

@@ -27,7 +27,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salting_changes_no_row(spark, skewed, how):
-    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key long, v string")
+    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (2, "c"), (None, "d")], ["key", "value"])
     with settings(spark, {**SHUFFLED, HOT_KEY_ROWS_SETTING: 100}):
         assert len(hot_keys(skewed, "key")) == 2
         assert_same_rows(salted_join(skewed, lookup, "key", how), skewed.join(lookup, "key", how))

@@ -51,7 +51,8 @@ def test_quick_profile_is_close_to_the_truth(spark, request, tables):
         values = sorted(cell for cell in cells if cell is not None)
         assert (row["row_count"], row["null_count"]) == (len(cells), len(cells) - len(values))
         assert row["distinct_estimate"] == pytest.approx(len(set(values)), rel=0.03)
-        if layouts.BOOK[row["table_name"]][row["column_name"]].dataType in (layouts.TEXT, layouts.DATE):
+        kind = layouts.BOOK[row["table_name"]][row["column_name"]].dataType
+        if kind in (layouts.TEXT, layouts.DATE):
             assert row["mean"] is row["median_estimate"] is row["min_value"] is None
             continue
         values = [float(value) for value in values]
@@ -63,7 +64,8 @@ def test_quick_profile_is_close_to_the_truth(spark, request, tables):
 
 def test_a_key_just_over_the_share_is_found_among_unique_ones(spark):
     number = F.col("id")
-    key = F.when(number % 99 == 0, "over").when(number % 101 == 1, "under").when(number % 7 > 0, F.hex(number))
+    key = F.when(number % 99 == 0, "over").when(number % 101 == 1, "under")
+    key = key.when(number % 7 > 0, F.hex(number))
     rows = spark.range(99_000, numPartitions=11).select(key.alias("loan_id"))
     assert tuples(profiling.heavy_keys(rows, "loan_id")) == [("loan_id", "over", 1_000, 99_000)]
 
@@ -86,7 +88,9 @@ def test_audit_sample_draws_the_lowest_tickets_of_each_stratum(spark, messy):
 
 def test_audit_sample_of_a_large_stratum_is_exact_even_and_reproducible(spark):
     applications = spark.range(100_001).selectExpr(
-        "string(id) AS application_id", "'Auto' AS product_type", "string(NULL) AS application_channel"
+        "string(id) AS application_id",
+        "'Auto' AS product_type",
+        "string(NULL) AS application_channel",
     )
     drawn = audit_sample(applications).toArrow()
     assert sorted(drawn["draw_no"].to_pylist()) == list(range(1, 2_002))

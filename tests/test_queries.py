@@ -1,5 +1,7 @@
 """Every query against its plain SQL statement, on realistic, hostile and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loanloom.operators.skew import HOT_KEY_ROWS_SETTING
@@ -19,20 +21,25 @@ AS_ON_A_CLUSTER = {
 }
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_the_sample(spark, sample, name):
-    assert_matches_sql(QUERIES[name](spark, sample), name, sample)
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def outcomes(request, spark):
+    """A table folder and the results of the selected queries, which run side by side."""
+    folder = request.getfixturevalue(request.param)
+    tests = [test for test in request.session.items if "outcomes" in test.fixturenames]
 
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_messy_tables(spark, messy, name):
-    with settings(spark, AS_ON_A_CLUSTER):
-        assert_matches_sql(QUERIES[name](spark, messy), name, messy)
+    changed = AS_ON_A_CLUSTER if request.param == "messy" else {}
+    with settings(spark, changed), ThreadPoolExecutor(4) as pool:
+        selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+        return folder, {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_empty_tables(spark, empty, name):
-    assert_matches_sql(QUERIES[name](spark, empty), name, empty)
+def test_matches_its_sql(outcomes, name):
+    folder, results = outcomes
+    assert_matches_sql(results[name].result(), name, folder)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

@@ -112,7 +112,8 @@ def test_rebuilding_a_month_touches_no_other(spark, messy, database):
     book = read_book(spark, messy)
     facts.store_facts(database, book)
     before = other_files()
-    emptied = facts.rebuild_month(database, book._replace(repayments=book.repayments.limit(0)), "2025-05")
+    reversed_book = book._replace(repayments=book.repayments.limit(0))
+    emptied = facts.rebuild_month(database, reversed_book, "2025-05")
     assert emptied.where("repayment_month = '2025-05'").count() == 0
     for month in ("2025-05", "2025-05", "unknown"):
         rebuilt = facts.rebuild_month(database, book, month)
@@ -145,7 +146,8 @@ def test_every_suggested_query_runs_and_finds_rows(spark, messy):
     guide = records(report_insights(database.replace("part", report), f"{database.name}.part"))
     described = {row["subject"]: row["text"] for row in guide if row["kind"] == "column"}
     assert sorted(described) == sorted(report.columns)
-    assert f"{report.agg(F.count_distinct('life_event')).first()[0]} distinct" in described["life_event"]
+    life_events = report.agg(F.count_distinct("life_event")).first()[0]
+    assert f"{life_events} distinct" in described["life_event"]
     questions = [row for row in guide if row["kind"] == "question"]
     assert any("Mother's" in row["text"] for row in questions)
     for question in questions:

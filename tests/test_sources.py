@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanloom import layouts
+from loanloom.session import for_each
 from loanloom.sources import folders, objects, scratch
 from loanloom.sources.catalog import Database
 from loanloom.sources.csv_tables import read_csv, write_csv
 from loanloom.sources.deliveries import read_csv_lines
+from loanloom.sources.tables import stream_table
 from loanloom.sources.versions import VersionedTable
 from tests.support import Interrupted, assert_same_rows, frame, interrupt, settings, tuples
 
@@ -42,8 +46,12 @@ def test_tidying_removes_only_what_the_block_made(spark):
     with scratch.tidy_scratch(spark):
         inside = scratch.scratch_folder(spark, "inside")
         scratch.write_folder(spark.range(3), inside)
-    assert not Path(inside).exists()
-    assert earlier.count() == 3
+        (delegated,) = for_each(spark, ["job"], partial(scratch.scratch_folder, spark)).values()
+        with ThreadPoolExecutor() as unrelated:
+            meanwhile = unrelated.submit(scratch.materialize, spark.range(4), "meanwhile").result()
+    assert Path(delegated).parent == Path(inside).parent
+    assert not Path(inside).parent.exists()
+    assert (earlier.count(), meanwhile.count()) == (3, 4)
 
 
 def test_a_folder_that_was_already_there_is_never_removed(spark, tmp_path):
@@ -83,6 +91,13 @@ def test_tables_are_replaced_and_appended_to_by_column_name(spark, database):
     assert database.table_location("pairs") == f"{database.location}/pairs"
 
 
+def test_missing_files_are_an_error_and_not_an_empty_table(spark, database, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        database.register("customers", f"{tmp_path}/mistyped", layouts.CUSTOMERS)
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, str(tmp_path), "repayment_changes", files_per_batch=1)
+
+
 def test_a_new_catalog_finds_and_replaces_the_tables_of_an_old_one(spark, tmp_path):
     location = str(tmp_path / "it's a folder")
     rows = spark.createDataFrame([(1, "2025-01"), (2, "unknown")], ["n", "month"])
@@ -94,7 +109,8 @@ def test_a_new_catalog_finds_and_replaces_the_tables_of_an_old_one(spark, tmp_pa
 
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
-    texts = [" a ", "a,b", '"', 'a""b', "a\nb", "a\r\nb", "\r", "\n", "\t", "\\", '\\"', "#", "é😀", "\\N"]
+    texts = [" a ", "a,b", '"', 'a""b', "a\nb", "a\r\nb", "\r", "\n", "\t"]
+    texts += ["\\", '\\"', "#", "é😀", "\\N"]
     rows = [{"product_type": text, "sub_product": text} for text in [*texts, None]]
     written = frame(spark, "sub_products", rows)
     write_csv(written, str(tmp_path / "csv"))

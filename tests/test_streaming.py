@@ -1,23 +1,24 @@
 """Live tables end up right whatever the arrival order, the batches and the stops in between."""
 
-import random
 import shutil
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanloom.sources import folders
+from loanloom.sources.tables import read_table
 from loanloom.streaming import live
 from loanloom.streaming.feeds import FEEDS, open_feed
 from tests.support import Interrupted, assert_matches_sql, tuples
 
 
 class Arrivals:
-    """A table folder to which one table's rows come in shuffled files."""
+    """A table folder to which one table's rows come in files: shuffled, or nearly `in_order`."""
 
-    def __init__(self, source_folder: str, feed: str, folder: Path, files: int):
+    def __init__(self, source_folder: str, feed: str, folder: Path, files: int, in_order=False):
         kind = FEEDS[feed]
         self.folder = str(folder)
         self._landing = folder / kind.source
@@ -25,8 +26,11 @@ class Arrivals:
         for table in kind.standing_tables:
             shutil.copy(f"{source_folder}/{table}.parquet", folder)
         rows = pq.read_table(f"{source_folder}/{kind.source}.parquet")
-        order = random.Random(5).sample(range(len(rows)), len(rows))
-        self._waiting = [rows.take(order[start::files]) for start in range(files)]
+        if in_order:
+            rows = rows.sort_by("changed_at")
+        delays = np.random.default_rng(5).exponential(10 if in_order else 1e9, len(rows))
+        order = np.argsort(np.arange(len(rows)) + delays)
+        self._waiting = [rows.take(part) for part in reversed(np.array_split(order, files))]
 
     def land(self, files: int) -> None:
         for _ in range(files):
@@ -39,7 +43,7 @@ def restart(spark, feed: str, folder: str, store: Path):
 
 
 @pytest.mark.parametrize("feed", FEEDS)
-def test_shuffled_batches_and_a_replay_give_the_same_table(spark, messy, tmp_path, monkeypatch, feed):
+def test_shuffled_batches_and_a_replay_change_nothing(spark, messy, tmp_path, monkeypatch, feed):
     monkeypatch.setattr(live, "BATCHES_PER_COMPACTION", 2)
     arrivals, store = Arrivals(messy, feed, tmp_path / "input", files=4), tmp_path / "store"
     assert restart(spark, feed, arrivals.folder, store).count() == 0
@@ -52,11 +56,28 @@ def test_shuffled_batches_and_a_replay_give_the_same_table(spark, messy, tmp_pat
     assert_matches_sql(restart(spark, feed, arrivals.folder, store), f"stream_{feed}", messy)
 
 
+@pytest.mark.parametrize("feed", ["default_alerts", "application_bursts"])
+def test_slightly_late_events_reopen_only_recent_history(spark, messy, tmp_path, monkeypatch, feed):
+    derive, sizes = FEEDS[feed].derive, []
+
+    def measured(table, events):
+        sizes.append(events.count())
+        return derive(table, events)
+
+    monkeypatch.setattr(FEEDS[feed], "derive", measured)
+    arrivals = Arrivals(messy, feed, tmp_path / "input", files=5, in_order=True)
+    arrivals.land(5)
+    table, stream = open_feed(spark, feed, arrivals.folder, f"{tmp_path}/store", files_per_batch=1)
+    assert_matches_sql(table.catch_up(stream), f"stream_{feed}", messy)
+    all_events = table.events(read_table(spark, messy, table.source)).count()
+    assert len(sizes) == 5 and sizes[-1] < all_events / 2
+
+
 @pytest.mark.parametrize(
     "feed, last_write",
     [("delinquency_rates", "rates"), ("default_alerts", "rows"), ("daily_collections", "totals")],
 )
-def test_a_stop_in_the_middle_of_a_batch_loses_nothing(spark, messy, tmp_path, monkeypatch, feed, last_write):
+def test_a_stop_within_a_batch_loses_nothing(spark, messy, tmp_path, monkeypatch, feed, last_write):
     arrivals, store = Arrivals(messy, feed, tmp_path / "input", files=2), tmp_path / "store"
     arrivals.land(1)
     before = tuples(restart(spark, feed, arrivals.folder, store))
@@ -68,7 +89,8 @@ def test_a_stop_in_the_middle_of_a_batch_loses_nothing(spark, messy, tmp_path, m
             raise Interrupted
         write_note(session, path, text)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    stopped = pytest.raises(StreamingQueryException, match="Interrupted")
+    with monkeypatch.context() as patch, stopped:
         patch.setattr(folders, "write_note", stop_before_finishing)
         restart(spark, feed, arrivals.folder, store)
     assert tuples(open_feed(spark, feed, arrivals.folder, str(store))[0].read()) == before
@@ -94,7 +116,8 @@ def test_real_csv_files_are_loaded_once_as_they_land(spark, tmp_path):
     restart(spark, "csv_landing", str(landing), tmp_path / "store")
     (landing / "loan_repayments_2.csv").write_text("id\r\nr3,\\N\r\n")
     loaded = restart(spark, "csv_landing", str(landing), tmp_path / "store")
-    assert tuples(loaded.selectExpr("file_name", "repayment_id", "loan_id", "string(amount_due)")) == [
+    shown = loaded.selectExpr("file_name", "repayment_id", "loan_id", "string(amount_due)")
+    assert tuples(shown) == [
         ("loan_repayments_1.csv", " #r2", None, None),
         ("loan_repayments_1.csv", "id", "loan", None),
         ("loan_repayments_1.csv", "r1", '"a', "1.01"),

@@ -1,8 +1,8 @@
 import math
-import re
 from collections import Counter
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from uuid import UUID
 
 import pytest
 
@@ -18,7 +18,8 @@ def assert_shares(values, chances: dict) -> None:
     total = counts.total()
     assert set(counts) == set(chances)
     for value, chance in chances.items():
-        assert abs(counts[value] - total * chance) <= 5 * math.sqrt(total * chance * (1 - chance)) + 1
+        standard_error = math.sqrt(total * chance * (1 - chance))
+        assert abs(counts[value] - total * chance) <= 5 * standard_error + 1
 
 
 def assert_uniform(values, choices) -> None:
@@ -27,7 +28,7 @@ def assert_uniform(values, choices) -> None:
 
 def assert_distinct_uuids(rows: list[dict], column: str) -> None:
     assert len({row[column] for row in rows}) == len(rows)
-    assert all(re.fullmatch(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", row[column]) for row in rows)
+    assert all(str(UUID(row[column], version=4)) == row[column] for row in rows)
 
 
 def cents(amount: Decimal) -> Decimal:
@@ -49,12 +50,14 @@ def test_customers_follow_their_laws(spark):
     assert (min(created), max(created)) == (date(2020, 7, 1), date(2025, 6, 30))
     ages = [2025 - row["date_of_birth"].year - (row["date_of_birth"].month > 6) for row in rows]
     assert_uniform(ages, range(18, 91))
-    both = [(row["date_of_birth"].toordinal() % 2, row["creation_date"].toordinal() % 2) for row in rows]
+    both = [
+        (row["date_of_birth"].toordinal() % 2, row["creation_date"].toordinal() % 2) for row in rows
+    ]
     assert_uniform(both, [(0, 0), (0, 1), (1, 0), (1, 1)])
 
 
 def test_another_seed_gives_other_customers(spark):
-    first, second = (entities.make_customers(spark, 50, seed).drop("customer_no") for seed in (1, 2))
+    first, second = (entities.make_customers(spark, 50, seed) for seed in (1, 2))
     assert first.join(second, "customer_id").count() == 0
     assert first.join(second, ["first_name", "date_of_birth"]).count() == 0
 
@@ -65,8 +68,10 @@ def test_applications_follow_their_laws(spark, catalogues):
     rows = records(entities.make_applications(customers, 400_001, prices, offers))
     assert sorted(row["application_no"] for row in rows) == list(range(1, 20_002))
     assert_distinct_uuids(rows, "application_id")
-    assert_shares((row["application_status"] for row in rows), {"Approved": 0.7, "Rejected": 0.2, "Pending": 0.1})
-    assert_uniform((row["application_channel"] for row in rows), {row.channel for row in prices.collect()})
+    decisions = {"Approved": 0.7, "Rejected": 0.2, "Pending": 0.1}
+    assert_shares((row["application_status"] for row in rows), decisions)
+    channels = {row.channel for row in prices.collect()}
+    assert_uniform((row["application_channel"] for row in rows), channels)
     per_product = Counter(product for product, _ in tuples(offers))
     assert_shares(
         ((row["product_type"], row["sub_product"]) for row in rows),
@@ -76,8 +81,9 @@ def test_applications_follow_their_laws(spark, catalogues):
     assert_uniform((int(row["loan_amount"] - 1_000) // 9_901 for row in rows), range(10))
     assert all(50 <= row["marketing_cost"] <= 500 for row in rows)
     for column, delays in (("approval_date", range(1, 30)), ("disbursement_date", range(31, 45))):
-        assert all((row[column] is None) == (row["application_status"] != "Approved") for row in rows)
-        assert_uniform(((row[column] - row["application_date"]).days for row in rows if row[column]), delays)
+        dated = [row for row in rows if row[column] is not None]
+        assert dated == [row for row in rows if row["application_status"] == "Approved"]
+        assert_uniform(((row[column] - row["application_date"]).days for row in dated), delays)
 
 
 def test_applications_use_existing_customers_however_the_work_is_split(spark, sample):
@@ -85,15 +91,23 @@ def test_applications_use_existing_customers_however_the_work_is_split(spark, sa
     known = {row.customer_id for row in read_table(spark, sample, "customers").collect()} - {None}
     assert len(made) == math.ceil(len(known) / 20)
     assert set(made["customer_id"].to_pylist()) <= known
-    split = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 5}
+    split = {
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.shuffle.partitions": 5,
+    }
     with settings(spark, split):
         assert_same_rows(queries.synth_applications(spark, sample), made)
 
 
 def test_repayments_follow_their_laws(spark):
-    terms = [("2025-01-02", "5"), ("2025-01-01", "2000"), ("2025-01-01", "1000.02"), ("2024-01-01", None)]
+    terms = [("2025-01-02", 5), ("2025-01-01", 2000), ("2025-01-01", 1000.02), ("2024-01-01", None)]
     loans = [
-        {"application_id": f"a{n}", "application_status": "APPROVED", "disbursement_date": day, "loan_amount": amount}
+        {
+            "application_id": f"a{n}",
+            "application_status": "APPROVED",
+            "disbursement_date": day,
+            "loan_amount": amount,
+        }
         for n in range(2_000)
         for day, amount in terms
     ]
@@ -104,8 +118,13 @@ def test_repayments_follow_their_laws(spark):
     for row in rows:
         assert row["repayment_date"] == date(2025, 1, 1) + timedelta(days=30 * row["instalment_no"])
         assert row["amount_due"] == due
-    assert_shares((row["payment_status"] for row in rows), {"Paid": 0.8, "Late": 0.15, "Defaulted": 0.05})
-    laws = {"Paid": ([due], [0]), "Late": ([due, cents(due / 2)], range(1, 30)), "Defaulted": ([0], range(30, 90))}
+    outcomes = {"Paid": 0.8, "Late": 0.15, "Defaulted": 0.05}
+    assert_shares((row["payment_status"] for row in rows), outcomes)
+    laws = {
+        "Paid": ([due], [0]),
+        "Late": ([due, cents(due / 2)], range(1, 30)),
+        "Defaulted": ([0], range(30, 90)),
+    }
     for status, (amounts, days) in laws.items():
         own = [row for row in rows if row["payment_status"] == status]
         assert_uniform((row["amount_paid"] for row in own), amounts)
@@ -135,7 +154,10 @@ def test_integrity_figures_notice_each_kind_of_damage(spark):
         "loan_repayments": [],
         "marketing_costs": [],
     }
-    tables = {name: frame(spark, name, rows[name]).withColumnsRenamed(layouts.EXPORT_NAMES) for name in rows}
+    tables = {
+        name: frame(spark, name, rows[name]).withColumnsRenamed(layouts.EXPORT_NAMES)
+        for name in rows
+    }
     assert tuples(portfolio.integrity_figures(tables))[:2] == [
         ("customers", 2, 1, 0, 0),
         ("loan_applications", 1, 0, 1, 6),
