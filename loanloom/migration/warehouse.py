@@ -31,12 +31,11 @@ def migrate_table(
 
     Every step replaces what it finds, so stale files and a stopped run leave no trace.
     """
-    spark = source.spark
+    spark, rows = source.spark, source.read(table)
     origin = folders.absolute(spark, source.table_location(table))
     copy = folders.absolute(spark, f"{copy_folder}/{table}")
     if source.name.lower() == target.name.lower() or _overlap(origin, copy):
         raise ValueError(f"migrating {table} would overwrite its source at {origin}")
-    rows = source.read(table)
     rows.write.mode("overwrite").parquet(copy)
     external = target.register(table, copy, rows.schema)
     managed = target.replace(managed_name(table), layouts.conform(external, layouts.MANAGED[table]))

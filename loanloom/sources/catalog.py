@@ -55,10 +55,16 @@ class Database:
         listed = self.spark.sql(f"SHOW TABLES IN {self._identifier()}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
+    def _details(self, table: str) -> dict[str, str]:
+        """What the catalog says about a table; nothing if it doesn't know it."""
+        if not self.spark.catalog.tableExists(self._identifier(table)):
+            return {}
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._identifier(table)}")
+        return {row.col_name: row.data_type for row in described.collect()}
+
     def table_location(self, table: str) -> str | None:
         """Where the catalog says that a table's files are; None for a view."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._identifier(table)}").collect()
-        return {row.col_name: row.data_type for row in details}.get("Location")
+        return self._details(table).get("Location")
 
     def read(self, table: str) -> DataFrame:
         """A table by its name."""
@@ -68,28 +74,23 @@ class Database:
         """Customers, applications and repayments from the tables with these three names."""
         return LoanBook(*map(self.read, tables))
 
-    def _drop(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(table)}")
-
     def register(self, table: str, path: str, schema: T.StructType | None = None) -> DataFrame:
         """Create or replace an external table over Parquet files, which stay where they are."""
         # Spark would take a mistyped path for an empty table.
         if not folders.exists(self.spark, path):
             raise FileNotFoundError(f"there are no files for {table} at {path}")
-        self._drop(table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(table)}")
         location = folders.absolute(self.spark, path)
         return self.spark.catalog.createTable(self._identifier(table), location, "parquet", schema)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create or replace a table with the rows, and read them from it."""
         writer = rows.write.format(self.table_format).mode("overwrite").partitionBy(*partition_by)
-        if self.table_format in _FOLDER_FORMATS:
-            self._drop(table)
-            home = f"{self.location}/{table.lower()}"
-            # Spark refuses to create a table over the files of a stopped or earlier session's
-            # run unless it is told their path.
-            if folders.exists(self.spark, home):
-                writer = writer.option("path", home)
+        home = f"{self.location}/{table.lower()}"
+        has_files = self.table_format in _FOLDER_FORMATS and folders.exists(self.spark, home)
+        # Spark replaces the files of a stopped run or an earlier session only if told their path.
+        if has_files and self._details(table).get("Type") != "MANAGED":
+            writer = writer.option("path", home)
         writer.saveAsTable(self._identifier(table))
         return self.read(table)
 
@@ -115,7 +116,7 @@ class Database:
             identifier = self._identifier(table)
             catalog = self.spark.catalog
             catalog.createTable(identifier, f"{self.location}/{table}", self.table_format)
-            if any(column.isPartition for column in catalog.listColumns(identifier)):
+            if "# Partition Information" in self._details(table):
                 catalog.recoverPartitions(identifier)
 
 

@@ -1,4 +1,4 @@
-"""Models are judged on outcomes that they have not seen."""
+"""Models are measured on outcomes that they have not seen."""
 
 from datetime import date
 

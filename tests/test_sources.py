@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from loanloom import layouts
@@ -91,6 +92,13 @@ def test_tables_are_replaced_and_appended_to_by_column_name(spark, database):
     assert database.table_location("pairs") == f"{database.location}/pairs"
 
 
+def test_a_table_cannot_be_replaced_by_rows_that_are_read_from_it(spark, database):
+    stored = database.replace("numbers", spark.range(9))
+    with pytest.raises(AnalysisException, match="UNSUPPORTED_OVERWRITE"):
+        database.replace("numbers", stored.where("id > 4"))
+    assert database.read("numbers").count() == 9
+
+
 def test_missing_files_are_an_error_and_not_an_empty_table(spark, database, tmp_path):
     with pytest.raises(FileNotFoundError):
         database.register("customers", f"{tmp_path}/mistyped", layouts.CUSTOMERS)
