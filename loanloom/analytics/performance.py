@@ -136,7 +136,7 @@ def portfolio_ageing(
         .groupBy("loan_id")
         .agg(F.sum("amount_paid").alias("paid"), latest_bucket.alias("bucket"))
     )
-    bucket = bucket_name(F.coalesce("bucket", F.lit(0))).alias("delinquency_bucket")
+    bucket = bucket_name(F.col("bucket")).alias("delinquency_bucket")
     return (
         lookup_join(loans, history, "loan_id", "left")
         .withColumn("balance", F.col("loan_amount") - F.coalesce("paid", F.lit(0)))

@@ -56,6 +56,11 @@ def export_csv(spark: SparkSession, table_folder: str, csv_folder: str) -> DataF
     return exports.export_figures(exports.export_tables(tables, csv_folder))
 
 
+def import_csv(database: Database, csv_folder: str) -> DataFrame:
+    """Replace the four typed tables from the files of export-csv, and show control figures."""
+    return exports.export_figures(exports.import_tables(database, csv_folder))
+
+
 def upsert_customers(
     spark: SparkSession, table_folder: str, input_folder: str, store: str
 ) -> DataFrame:
@@ -205,6 +210,7 @@ COMMANDS = (
     load_legacy,
     load_exports,
     export_csv,
+    import_csv,
     upsert_customers,
     extend_history,
     merge_repayments,

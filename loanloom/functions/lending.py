@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loanloom.layouts import MONEY
-from loanloom.policy import BUCKETS, DAYS_BETWEEN_INSTALMENTS, INSTALMENTS, OVERDUE_BUCKETS
+from loanloom.policy import BUCKETS, CURRENT, DAYS_BETWEEN_INSTALMENTS, INSTALMENTS, OVERDUE_BUCKETS
 
 
 def is_word(column: str, *words: str) -> Column:
@@ -39,8 +39,8 @@ def bucket_number(days_past_due: Column) -> Column:
 
 
 def bucket_name(number: Column) -> Column:
-    """The name of the bucket at a position in `BUCKETS`."""
-    return F.get(F.lit(list(BUCKETS)), number)
+    """The name of the bucket at a position in `BUCKETS`; without a position, the current one."""
+    return F.coalesce(F.get(F.lit(list(BUCKETS)), number), F.lit(CURRENT))
 
 
 def delinquency_bucket(days_past_due: Column) -> Column:

@@ -72,6 +72,19 @@ def export_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Dat
     return for_each(next(iter(tables.values())).sparkSession, tables, export)
 
 
+def import_tables(database: Database, folder: str) -> dict[str, DataFrame]:
+    """Replace the four typed tables from a folder that `export_tables` wrote.
+
+    Unlike `load_exports`, this accepts line breaks within fields and fails on any bad value.
+    """
+
+    def load(table: str) -> DataFrame:
+        files = read_csv(database.spark, f"{folder}/{table}", layouts.EXPORT[table])
+        return database.replace(table, files)
+
+    return for_each(database.spark, layouts.EXPORT, load)
+
+
 def export_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Control figures per column by which the receiver of an export can verify it."""
 

@@ -17,7 +17,7 @@ from loanloom.sources.scratch import materialize
 
 EDGES_PER_BLOCK = 500_000
 
-_STEPS_BEFORE_REGROUPING = 4
+_FIRST_STEPS_BY_JOINS = 4
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -69,59 +69,68 @@ def connected_components(edges: DataFrame, block: int = EDGES_PER_BLOCK) -> Data
     return labels.toDF("node", "component")
 
 
-def _step(edges: DataFrame, frontier: DataFrame, visited: DataFrame) -> DataFrame:
-    """The unvisited neighbours of the frontier, each with its smallest `source`."""
+def _search_in_tasks(edges: DataFrame, frontier: DataFrame, block: int) -> DataFrame:
+    """The nodes beyond the frontier with their `hops` from it, in components that fit a block."""
+    backwards = edges.select("component", F.col("dst").alias("src"), F.col("src").alias("dst"))
     return (
-        lookup_join(_both_ways(edges), frontier.withColumnRenamed("node", "src"), "src")
-        .groupBy(F.col("dst").alias("node"))
-        .agg(F.min("source").alias("source"))
-        .join(visited, "node", "anti")
+        edges.unionByName(backwards)
+        .join(frontier.toDF("src", "source"), "src", "left")
+        .repartition("component")
+        .sortWithinPartitions("component")
+        .mapInArrow(partial(search_blocks, size=block), "node string, hops int, source string")
+        .where(F.col("hops") > 0)
     )
 
 
+def _search_by_joins(edges: DataFrame, frontier: DataFrame, steps: int) -> list[DataFrame]:
+    """The rings of nodes one, two, ... hops beyond the frontier; fewer if the graph runs out."""
+    rings = [frontier]
+    for _ in range(steps):
+        # Edges go both ways, so a ring's neighbours lie in it, the one before, or the next.
+        ring = (
+            lookup_join(_both_ways(edges), rings[-1].toDF("src", "source"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min("source").alias("source"))
+            .join(union_all(rings[-2:]), "node", "anti")
+        )
+        ring = materialize(ring, "ring")
+        if ring.isEmpty():
+            break
+        rings.append(ring)
+    return rings[1:]
+
+
+def _without(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    for end in ("src", "dst"):
+        edges = lookup_join(edges, nodes.select(F.col("node").alias(end)), end, "anti")
+    return materialize(edges.select("src", "dst"), "edges")
+
+
 def nearest_sources(
     edges: DataFrame, sources: DataFrame, block: int = EDGES_PER_BLOCK
 ) -> DataFrame:
     """`hops` to the nearest `source` (the smallest, of equally near ones) for each reached `node`.
 
     `sources` has one column of distinct nodes. Components that fit a block are searched inside
-    tasks, in one stage however deep they are. Larger ones are searched by joins, a hop at a time;
-    every few hops the visited part is cut away, which breaks what is left into smaller components.
+    tasks, in one stage however deep they are. Larger ones are searched by joins for some hops.
+    Then the visited part is cut away, which breaks what is left into smaller components.
     """
-    frontier = materialize(sources.toDF("node").withColumn("source", F.col("node")), "frontier")
+    frontier = materialize(sources.toDF("node").withColumn("source", F.col("node")), "ring")
     found, hops = [frontier.withColumn("hops", F.lit(0))], 0
-    while True:
+    for attempt in count():
         components = connected_components(edges, block).toDF("src", "component")
-        grouped = lookup_join(edges, components, "src")
-        large = grouped.groupBy("component").count().where(F.col("count") > block)
-        any_large = not large.isEmpty()
-        small = lookup_join(grouped, large, "component", "anti") if any_large else grouped
-        found.append(_search_in_tasks(small, frontier, hops, block))
-        if not any_large:
-            return union_all(found).select("node", "hops", "source")
-
-        edges = materialize(lookup_join(grouped, large, "component", "semi"), "edges")
-        visited = frontier.select("node")
-        for _ in range(_STEPS_BEFORE_REGROUPING):
-            passed = visited
-            frontier, hops = materialize(_step(edges, frontier, visited), "frontier"), hops + 1
-            if frontier.isEmpty():
-                return union_all(found).select("node", "hops", "source")
-            found.append(frontier.withColumn("hops", F.lit(hops)))
-            visited = visited.union(frontier.select("node"))
-        for end in ("src", "dst"):
-            edges = lookup_join(edges, passed.toDF(end), end, "anti")
-        edges = materialize(edges.select("src", "dst"), "edges")
-
-
-def _search_in_tasks(edges: DataFrame, frontier: DataFrame, hops: int, block: int) -> DataFrame:
-    """Everything beyond the frontier, which lies `hops` away, in components that fit a block."""
-    backwards = edges.select("component", F.col("dst").alias("src"), F.col("src").alias("dst"))
-    seeded = edges.unionByName(backwards).join(frontier.toDF("src", "source"), "src", "left")
-    return (
-        seeded.repartition("component")
-        .sortWithinPartitions("component")
-        .mapInArrow(partial(search_blocks, size=block), "node string, hops int, source string")
-        .where(F.col("hops") > 0)
-        .withColumn("hops", F.col("hops") + hops)
-    )
+        edges = lookup_join(edges, components, "src")
+        large = materialize(edges.groupBy("component").count().where(f"count > {block}"), "large")
+        in_small = _search_in_tasks(edges.join(large, "component", "anti"), frontier, block)
+        found.append(in_small.withColumn("hops", F.col("hops") + hops))
+        if large.isEmpty():
+            break
+        edges = materialize(edges.join(large, "component", "semi"), "edges")
+        steps = _FIRST_STEPS_BY_JOINS * 2**attempt
+        rings = _search_by_joins(edges, frontier, steps)
+        found += [ring.withColumn("hops", F.lit(at)) for at, ring in enumerate(rings, hops + 1)]
+        if len(rings) < steps:
+            break
+        edges = _without(edges, union_all([frontier, *rings[:-1]]))
+        frontier, hops = rings[-1], hops + steps
+    return union_all(found).select("node", "hops", "source")

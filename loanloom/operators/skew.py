@@ -63,15 +63,17 @@ def lookup_join(
     keys = _as_list(on)
     if rows.select(keys).dtypes != lookup.select(keys).dtypes:
         raise TypeError(f"the types of {keys} differ between the two sides")
+    # Slice numbers are never null, or Spark would push a filter on them down to the scans.
     key_hash = F.xxhash64(*keys)
     if hot:
         pairs = ", ".join(f"{hashed}L, {slices}L" for hashed, slices in hot.items())
         slices = F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), key_hash), F.lit(1))
-        row_slice = F.when(slices > 1, F.pmod(F.xxhash64(*rows.columns), slices)).otherwise(0)
+        salt = F.when(slices > 1, F.pmod(F.xxhash64(*rows.columns), slices))
+        row_slice = F.coalesce(salt, F.lit(0))
         lookup_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     else:
         # Always 0, but not a literal, which Spark would drop from the join keys.
-        row_slice = lookup_slice = F.pmod(key_hash, F.lit(1))
+        row_slice = lookup_slice = key_hash.bitwiseAND(0)
     sliced_lookup = lookup.withColumn(_SLICE, lookup_slice)
     return rows.withColumn(_SLICE, row_slice).join(sliced_lookup, [*keys, _SLICE], how).drop(_SLICE)
 

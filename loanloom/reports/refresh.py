@@ -36,21 +36,23 @@ class DelinquencyRefresh:
         finished = self._counts.versions()
         fresh = self._changes.publish(self._received_since(finished, change_log))
         months = sorted(row[0] for row in fresh.select(MONTH).distinct().collect())
-        if finished and not months:
-            return self._counts.latest()
-
-        applied = self._changes.read(finished) if finished else None
-        steps = _count_steps(book, fresh, applied)
-        if not finished:
-            counts = _accumulate(steps, months)
+        if finished:
+            counts = self._continued(book, fresh, months, finished)
         else:
-            stored = self._counts.latest()
-            last_month = self._changes.read(finished[-1:]).agg(F.max(MONTH)).scalar()
-            opening = stored.where(F.col(MONTH) == last_month).select(steps.columns)
-            closed = stored.where(F.col(MONTH) < months[0])
-            counts = closed.unionByName(_accumulate(steps.unionByName(opening), months))
+            counts = _accumulate(_count_steps(book, fresh, applied=None), months)
         return self._counts.write(self._changes.versions()[-1], counts) if months else counts
 
+    def _continued(
+        self, book: LoanBook, fresh: DataFrame, months: list[date], finished: list[int]
+    ) -> DataFrame:
+        """The stored counts, carried on from their last month through the given ones."""
+        stored = self._counts.latest()
+        last_month = self._changes.read(finished[-1:]).agg(F.max(MONTH)).scalar()
+        steps = _count_steps(book, fresh, applied=self._changes.read(finished))
+        opening = stored.where(F.col(MONTH) == last_month).select(steps.columns)
+        closed = stored.where(~F.col(MONTH).isin(months))
+        return closed.unionByName(_accumulate(steps.unionByName(opening), months))
+
     def _received_since(self, finished: list[int], change_log: DataFrame) -> DataFrame:
         """Each repayment's last change per month of arrival, among those not yet applied."""
         if finished:

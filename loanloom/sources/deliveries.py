@@ -36,6 +36,8 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     # The counter runs consecutively through a block; storing it fixes it for both uses below.
     scanned = materialize(scanned, "delivered_lines")
+    if scanned.isEmpty():
+        raise FileNotFoundError(f"{folder} holds no CSV lines; loading it would empty the tables")
     so_far = Window.partitionBy("file_name").orderBy("block")
     offset = F.sum("lines").over(so_far) - F.col("last_counter")
     offsets = (

@@ -9,10 +9,9 @@ from loanloom import layouts
 from loanloom.documents.descriptions import drafted_description
 from loanloom.functions.draws import DEFAULT_SEED
 from loanloom.functions.numbers import count_total, null_cells
-from loanloom.ingest.exports import export_tables
+from loanloom.ingest.exports import export_tables, import_tables
 from loanloom.operators.reshape import stack, union_all
 from loanloom.quality.constraints import orphans
-from loanloom.session import for_each
 from loanloom.sources.catalog import Database
 from loanloom.sources.scratch import materialize
 from loanloom.synthetic import entities
@@ -36,8 +35,8 @@ def build_portfolio(
         "loan_repayments": entities.make_repayments(applications, seed),
         "marketing_costs": entities.make_marketing_costs(price_list, seed),
     }
-    files = export_tables(made, csv_folder)
-    return for_each(database.spark, files, lambda table: database.replace(table, files[table]))
+    export_tables(made, csv_folder)
+    return import_tables(database, csv_folder)
 
 
 def integrity_figures(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -65,7 +65,6 @@ def test_from_delivered_files_to_the_reports(run, sample, tmp_path):
     "line, shown",
     [
         ("load-exports {tables} {database}", "missing_value"),
-        ("export-csv {tables} {store}", "phone_number"),
         ("upsert-customers {tables} {tables} {store}", "action"),
         ("extend-history {tables} {store}", "valid_from"),
         ("merge-repayments {tables} {store}", "last_change_id"),
@@ -84,6 +83,12 @@ def test_jobs_store_their_output_where_they_are_told(run, messy, tmp_path, line,
     assert list(tmp_path.rglob("part-*"))
 
 
+def test_an_imported_export_shows_the_same_control_figures(run, messy, tmp_path):
+    sent = run("export-csv", messy, tmp_path / "csv")
+    assert "phone_number" in sent
+    assert run("import-csv", tmp_path / "csv", *unseen_database(tmp_path / "db")) == sent
+
+
 def test_forms_written_as_single_files_can_be_listed(run, messy, tmp_path):
     run("write-forms", messy, tmp_path / "forms", "--pdf", "--single-files")
     assert (tmp_path / "forms" / "loan_application_a0.pdf").read_bytes().startswith(b"%PDF")

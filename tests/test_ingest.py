@@ -3,6 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from loanloom import layouts
@@ -34,6 +35,13 @@ def test_legacy_load_keeps_every_line_of_real_files(spark, database, tmp_path):
     assert not [view for view in spark.catalog.listTables() if view.name.startswith("staging")]
 
 
+def test_a_folder_without_deliveries_leaves_the_warehouse_alone(spark, database, tmp_path):
+    database.replace("customers", spark.range(3))
+    with pytest.raises(FileNotFoundError):
+        load_legacy_warehouse(spark, str(tmp_path), database.name)
+    assert database.read("customers").count() == 3
+
+
 def test_export_load_gives_the_first_reason_and_replaces_its_tables(spark, database):
     lines = delivery(
         "marketing_costs",
