@@ -44,48 +44,45 @@ def roll_rates(repayments: DataFrame) -> DataFrame:
     )
 
 
-def project_buckets(
-    repayments: DataFrame, as_of: date = EXTRACT_DATE, months: int = 12
-) -> DataFrame:
-    """Expected loans per bucket in the coming months, if the pooled roll rates keep holding.
+def _mix_and_moves(repayments: DataFrame, as_of: date) -> DataFrame:
+    """One row: the loans per bucket in the day's month as `mix`, and a matrix of all `moves`."""
 
-    A bucket from which no move was ever seen keeps its loans.
-    """
+    def per_bucket(bucket: str, among: Column) -> Column:
+        counted = [F.when(among & (F.col(bucket) == at), F.col("loans")) for at in _POSITIONS]
+        return F.array(*[count_total(loans).cast("double") for loans in counted])
 
-    def loans_where(condition: Column) -> Column:
-        return count_total(F.when(condition, F.col("loans"))).cast("double")
-
-    start, end = F.col("start"), F.col("end")
-    this_month = F.col("month") == as_of.replace(day=1)
-    moves = [
-        F.array(*[loans_where((start == a) & (end == b)) for b in _POSITIONS]) for a in _POSITIONS
-    ]
-    observed = _monthly_moves(repayments.where(F.col("repayment_date") <= as_of)).agg(
-        F.array(*[loans_where(this_month & (start == a)) for a in _POSITIONS]).alias("today"),
-        F.array(*moves).alias("moves"),
+    return _monthly_moves(repayments.where(F.col("repayment_date") <= as_of)).agg(
+        per_bucket("start", F.col("month") == as_of.replace(day=1)).alias("mix"),
+        F.array(*[per_bucket("end", F.col("start") == at) for at in _POSITIONS]).alias("moves"),
     )
 
-    def chances_from(row: Column, origin: Column) -> Column:
-        total = add_up(row[b] for b in _POSITIONS)
-        staying = F.transform(row, lambda _, b: (b == origin).cast("double"))
-        return F.when(total == 0, staying).otherwise(F.transform(row, lambda n: ratio(n, total)))
 
-    def one_more_month(mixes: Column, _: Column) -> Column:
-        mix, chances = F.element_at(mixes, -1), F.col("chances")
-        rolled = F.transform(mix, lambda _, b: add_up(mix[a] * chances[a][b] for a in _POSITIONS))
-        return F.array_append(mixes, rolled)
+def _chances(moves: Column, start: Column) -> Column:
+    """The chances of going from one bucket to each; without any moves, its loans stay."""
+    total = add_up(moves[end] for end in _POSITIONS)
+    staying = F.transform(moves, lambda _, end: (end == start).cast("double"))
+    return F.when(total == 0, staying).otherwise(F.transform(moves, lambda n: ratio(n, total)))
+
+
+def _with_next_month(mixes: Column, _month: Column) -> Column:
+    mix, chances = F.element_at(mixes, -1), F.col("chances")
+    rolled = F.transform(mix, lambda _, to: add_up(mix[at] * chances[at][to] for at in _POSITIONS))
+    return F.array_append(mixes, rolled)
 
-    first_mix = F.array("today").cast("array<array<double>>")
-    mixes = F.aggregate(F.array_repeat(F.lit(0), months), first_mix, one_more_month)
+
+def project_buckets(
+    repayments: DataFrame, as_of: date = EXTRACT_DATE, months: int = 12
+) -> DataFrame:
+    """Expected loans per bucket in the coming months, if the pooled roll rates keep holding."""
+    first_mix = F.array("mix").cast("array<array<double>>")
+    mixes = F.aggregate(F.array_repeat(F.lit(0), months), first_mix, _with_next_month)
+    bucket = bucket_name(F.col("bucket")).alias("delinquency_bucket")
     return (
-        observed.withColumn("chances", F.transform("moves", chances_from))
+        _mix_and_moves(repayments, as_of)
+        .withColumn("chances", F.transform("moves", _chances))
         .select(F.posexplode(mixes).alias("months_ahead", "mix"))
         .select("months_ahead", F.posexplode("mix").alias("bucket", "expected_loans"))
-        .select(
-            "months_ahead",
-            bucket_name(F.col("bucket")).alias("delinquency_bucket"),
-            "expected_loans",
-        )
+        .select("months_ahead", bucket, "expected_loans")
     )
 
 

@@ -55,25 +55,25 @@ def _inked(text: Column) -> Column:
     return F.regexp_replace(text, _NOT_IN_FONTS, "?")
 
 
-def _handwritten(text: Column, lines: Column, size: Column, top: int) -> Column:
+def _handwritten(text: Column, lines: Column, size: Column, top: Column) -> Column:
     """Drawing commands for lines in a box. Text that a font can't show can still be copied."""
     for old, new in (("\\", "\\\\"), ("(", "\\("), (")", "\\)"), ("\n", ")' (")):
         lines = F.replace(lines, F.lit(old), F.lit(new))
     exact = printed("/ActualText <FEFF", F.hex(F.encode(text, "UTF-16BE")), "> ")
     size = F.floor(size * 1000) / 1000
     return printed(
-        printed("q 1 ", F.col("tilt"), f" 0 1 {_LEFT + _PADDING} {top} cm "),
+        printed("q 1 ", F.col("tilt"), f" 0 1 {_LEFT + _PADDING} ", top, " cm "),
         printed("/Span << ", F.when(text.rlike(_NOT_IN_FONTS), exact), ">> BDC "),
         printed("BT ", size, " 0 0 ", size, " 0 0 Tm (", lines, ")' ET EMC Q\n"),
     )
 
 
-def _one_line(text: Column, top: int) -> Column:
+def _one_line(text: Column, top: Column) -> Column:
     fitting = _TEXT_WIDTH / (_CHARACTER_WIDTH * (F.length(text) + 1))
     return _handwritten(text, _inked(text), F.least(fitting, F.lit(_ENTRY_SIZE)), top)
 
 
-def _wrapped(text: Column, top: int) -> Column:
+def _wrapped(text: Column, top: Column) -> Column:
     """Wrap the whole text at spaces, writing smaller until it fits its box."""
     height = _DESCRIPTION_BOX - _PADDING
     needed = _CHARACTER_WIDTH * _LINE_HEIGHT * _WRAP_LOSS * (F.length(text) + 1)
@@ -116,13 +116,14 @@ def pdf_forms(entries: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     blank, box_tops = _blank_form()
     draws = Draws(seed, "customer_id")
     pen = printed(f"{_INK} rg {_LINE_HEIGHT} TL /", draws.one_of("hand", HANDS), " 1 Tf\n")
-    written = [
-        (_wrapped if name == "description" else _one_line)(F.col(name), top)
-        for name, top in box_tops.items()
-    ]
-    drawing = F.concat(F.lit(blank).cast("binary"), F.encode(printed(pen, *written), "ISO-8859-1"))
+    description = _wrapped(F.col("description"), F.lit(box_tops.pop("description")))
+    one_liners = F.zip_with(F.array(*box_tops), F.lit(list(box_tops.values())), _one_line)
+    written = printed(pen, F.array_join(one_liners, ""), description)
+    drawing = F.concat(F.lit(blank).cast("binary"), F.encode(written, "ISO-8859-1"))
+    # A file is many times larger than its compressed row, so a scan's task would get too many.
     return (
-        entries.withColumn("tilt", draws.one_of("tilt", _TILTS))
+        entries.hint("rebalance", "application_id")
+        .withColumn("tilt", draws.one_of("tilt", _TILTS))
         .withColumn("drawing", drawing)
         .withColumn("pdf", _pdf_file(F.col("drawing")))
         .select("application_id", "customer_id", file_name("pdf"), "pdf")

@@ -10,14 +10,13 @@ from pyspark.sql import types as T
 
 from loanloom.layouts import DATE, INT, MONEY, TEXT
 
-_ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_SHAPES = {MONEY: r"-?\d+(?:\.\d*)?", INT: r"-?\d+", DATE: _ISO_DATE}
+_SHAPES = {MONEY: r"-?\d+(?:\.\d*)?", INT: r"-?\d+", DATE: r"(?!0000)\d{4}-\d\d-\d\d"}
 
-_US_DATE = r"\A(\d{2})/(\d{2})/(\d{4})\z"
-_DATE_WITH_TIME = rf"\A({_ISO_DATE}) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
-
-# Calendars disagree about earlier years, so such dates can't be converted faithfully.
-FIRST_GREGORIAN_YEAR = 1583
+# Years from 1583 on. Calendars disagree about earlier ones, which can't be converted faithfully.
+_YEAR = r"(158[3-9]|159\d|1[6-9]\d\d|[2-9]\d{3})"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_YEAR_FIRST = rf"{_YEAR}-(\d\d)-(\d\d)(?: {_TIME})?"
+_MONTH_FIRST = rf"(\d\d)/(\d\d)/{_YEAR}"
 
 # Possessive loops keep matching linear and off the stack, however long a field is.
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -35,12 +34,9 @@ def parse(text: Column, kind: T.DataType) -> Column:
 
 def parse_migrated_date(text: Column) -> Column:
     """A date written as yyyy-MM-dd, MM/dd/yyyy or yyyy-MM-dd HH:mm:ss; else null."""
-    iso = (
-        F.when(text.contains("/"), F.regexp_replace(text, _US_DATE, "$3-$1-$2"))
-        .when(text.contains(" "), F.regexp_extract(text, _DATE_WITH_TIME, 1))
-        .otherwise(text)
-    )
-    return F.when(iso >= str(FIRST_GREGORIAN_YEAR), parse(iso, DATE))
+    # Only one spelling's groups are filled. Any other text fills none and leaves just the dashes.
+    spellings = rf"(?s)\A(?:{_YEAR_FIRST}|{_MONTH_FIRST}|.*)\z"
+    return F.regexp_replace(text, spellings, "$1$6-$2$4-$3$5").try_cast(DATE)
 
 
 def split_plain(line: Column) -> Column:

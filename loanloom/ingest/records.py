@@ -39,9 +39,10 @@ def export_records(lines: DataFrame, table: str) -> DataFrame:
     convert, a required value that is missing, or none of these.
     """
     layout = layouts.EXPORT[table]
-    texts = {f"{n}_text": quoted_value(F.get("fields", at)) for at, n in enumerate(layout.names)}
+    fields = {f"{name}_field": F.get("fields", at) for at, name in enumerate(layout.names)}
+    texts = {f"{name}_text": quoted_value(F.col(f"{name}_field")) for name in layout.names}
     values = {field.name: parse(F.col(f"{field.name}_text"), field.dataType) for field in layout}
-    unquoted = computed_once(_with_fields(lines, table, split_quoted), **texts)
+    unquoted = computed_once(_with_fields(lines, table, split_quoted).withColumns(fields), **texts)
     converted = [field.name for field in layout if field.dataType != layouts.TEXT]
     unreadable = F.coalesce(
         *[F.when(F.col(n).isNull() & F.col(f"{n}_text").isNotNull(), n) for n in converted]

@@ -9,6 +9,7 @@ A month's forecast has three parts:
 The first two are scaled by how much of what was scheduled recently did come in.
 """
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -49,70 +50,87 @@ def _loans(applications: DataFrame, cut_off: date) -> DataFrame:
     )
 
 
-def forecast_collections(
-    applications: DataFrame, repayments: DataFrame, cut_off: date, months: int = 3
-) -> DataFrame:
-    """The `forecast` per product for the months after the cut-off, beside the `actual` so far."""
-    horizon = _following_months(cut_off, months)
-    day = F.col("day")
-    is_recent = F.datediff(F.lit(cut_off), day).between(0, RECENT_DAYS - 1)
+def _is_recent(day: str, cut_off: date) -> Column:
+    return F.datediff(F.lit(cut_off), day).between(0, RECENT_DAYS - 1)
 
-    def total(condition: Column) -> Column:
-        return money_total(F.when(condition, F.col("amount")))
 
-    def monthly_totals() -> Column:
-        return F.array(*[total(month_start(day) == month) for month in horizon])
+def _total(condition: Column) -> Column:
+    return money_total(F.when(condition, F.col("amount")))
 
-    loans = _loans(applications, cut_off)
-    payments = repayments.select(
-        "loan_id", F.col("repayment_date").alias("day"), F.col("amount_paid").alias("amount")
-    )
-    on_schedule = F.coalesce(F.datediff(day, "paid_out_on") <= _TERM_DAYS, F.lit(False))
-    collected = (
+
+def _monthly_totals(day: str, months: Iterable[date]) -> Column:
+    return F.array(*[_total(month_start(day) == month) for month in months])
+
+
+def _collected(
+    loans: DataFrame, repayments: DataFrame, cut_off: date, months: Iterable[date]
+) -> DataFrame:
+    """Per product with a history: what came in recently, on and off schedule, and in each month."""
+    payments = repayments.select("loan_id", "repayment_date", F.col("amount_paid").alias("amount"))
+    is_recent = _is_recent("repayment_date", cut_off)
+    on_schedule = (F.datediff("repayment_date", "paid_out_on") <= _TERM_DAYS).eqNullSafe(True)
+    return (
         salted_join(payments, loans, "loan_id")
         .groupBy("product_type")
         .agg(
-            F.min(day).alias("first_day"),
-            total(is_recent & on_schedule).alias("recently_paid"),
-            total(is_recent & ~on_schedule).alias("recently_unscheduled"),
-            monthly_totals().alias("actuals"),
+            F.min("repayment_date").alias("first_day"),
+            _total(is_recent & on_schedule).alias("recently_paid"),
+            _total(is_recent & ~on_schedule).alias("recently_unscheduled"),
+            _monthly_totals("repayment_date", months).alias("actuals"),
         )
         .where(F.col("first_day") <= cut_off)
     )
-    newly_lent = F.datediff(F.lit(cut_off), "paid_out_on") < RECENT_DAYS
-    scheduled = (
+
+
+def _scheduled(loans: DataFrame, cut_off: date, months: Iterable[date]) -> DataFrame:
+    """Per product: what fell due recently, what recent payouts add, and what each month holds."""
+    newly_lent = _is_recent("paid_out_on", cut_off) & (F.col("instalment_no") == 1)
+    return (
         having(loans, "paid_out_on")
         .groupBy("product_type", "paid_out_on")
         .agg(F.sum("instalment").alias("amount"))
         .withColumn("instalment_no", each_instalment())
-        .withColumn("day", due_date("paid_out_on", F.col("instalment_no")))
+        .withColumn("due_date", due_date("paid_out_on", F.col("instalment_no")))
         .groupBy("product_type")
         .agg(
-            total(is_recent).alias("recently_due"),
-            total(newly_lent & (F.col("instalment_no") == 1)).alias("recently_added"),
-            monthly_totals().alias("due"),
+            _total(_is_recent("due_date", cut_off)).alias("recently_due"),
+            _total(newly_lent).alias("recently_added"),
+            _monthly_totals("due_date", months).alias("due"),
         )
     )
 
+
+def _forecast(already_due: Column, days: list[date], cut_off: date) -> Column:
+    """The three parts of the forecast for a month with these days, added up."""
+
     def known(amount: Column) -> Column:
         return F.coalesce(amount.cast("double"), F.lit(0.0))
 
+    # On a day, one instalment falls due for each future payout day 30, 60, ... days before it.
+    payout_days = sum(
+        min(((day - cut_off).days - 1) // DAYS_BETWEEN_INSTALMENTS, INSTALMENTS) for day in days
+    )
+    new_loans = known(F.col("recently_added")) * (payout_days / RECENT_DAYS)
+    unscheduled = known(F.col("recently_unscheduled")) * (len(days) / RECENT_DAYS)
     rate = F.coalesce(ratio(F.col("recently_paid"), F.col("recently_due")), F.lit(1.0))
-    rows = []
-    for at, (month, days) in enumerate(horizon.items()):
-        # On a day, one instalment falls due for each payout day 30, 60, ... days before it.
-        payout_days = sum(
-            min(((due - cut_off).days - 1) // DAYS_BETWEEN_INSTALMENTS, INSTALMENTS) for due in days
-        )
-        new_loans = known(F.col("recently_added")) * (payout_days / RECENT_DAYS)
-        unscheduled = known(F.col("recently_unscheduled")) * (len(days) / RECENT_DAYS)
-        forecast = rate * (known(F.col("due")[at]) + new_loans) + unscheduled
-        rows.append(
-            F.struct(
-                F.lit(month).alias("month"),
-                F.col("actuals")[at].alias("actual"),
-                F.greatest(forecast, F.lit(0.0)).alias("forecast"),
-            )
+    return F.greatest(rate * (known(already_due) + new_loans) + unscheduled, F.lit(0.0))
+
+
+def forecast_collections(
+    applications: DataFrame, repayments: DataFrame, cut_off: date, months: int = 3
+) -> DataFrame:
+    """The `forecast` per product for the months after the cut-off, beside the `actual` so far."""
+    horizon, loans = _following_months(cut_off, months), _loans(applications, cut_off)
+    rows = [
+        F.struct(
+            F.lit(month).alias("month"),
+            F.col("actuals")[at].alias("actual"),
+            _forecast(F.col("due")[at], days, cut_off).alias("forecast"),
         )
-    both = collected.join(scheduled, "product_type", "left")
-    return both.select("product_type", F.inline(F.array(*rows)))
+        for at, (month, days) in enumerate(horizon.items())
+    ]
+    return (
+        _collected(loans, repayments, cut_off, horizon)
+        .join(_scheduled(loans, cut_off, horizon), "product_type", "left")
+        .select("product_type", F.inline(F.array(*rows)))
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,13 +69,12 @@ def heavy_keys(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     summary = keys.stat.freqItems(["key"], share / 2)
     candidates = summary.select(F.explode("key_freqItems").alias("key_value"))
     counted = (
-        keys.join(F.broadcast(candidates), F.col("key") == F.col("key_value"), "left")
+        keys.join(F.broadcast(candidates), F.col("key") == F.col("key_value"))
         .groupBy(F.lit(column).alias("key_column"), "key_value")
         .agg(F.count("*").alias("estimated_rows"))
-        .withColumn("table_rows", F.sum("estimated_rows").over(Window.partitionBy("key_column")))
+        .withColumn("table_rows", rows.agg(F.count("*")).scalar())
     )
-    is_heavy = F.col("estimated_rows") > F.col("table_rows") * share
-    return counted.where(F.col("key_value").isNotNull() & is_heavy)
+    return counted.where(F.col("estimated_rows") > F.col("table_rows") * share)
 
 
 def spellings(rows: DataFrame, column: str, words: Sequence[str]) -> DataFrame:

@@ -79,7 +79,7 @@ def test_a_pdf_is_well_formed_and_holds_the_whole_description_in_its_box(spark,
     assert [lines for _, lines in written[:3]] == [["Zoë ? "], [""], ["(555) 0100\\"]]
     assert "Zoë 😀 ".encode("utf-16-be").hex().upper() in drawing
     assert written[6][1] == ["$1,234.00"]
-    size, lines = written[7]
+    size, lines = written[-1]
     assert "".join(lines).replace(" ", "") == description.replace(" ", "")
     assert size > 0 and size * 1.25 * len(lines) < 190 and size * 0.6 * max(map(len, lines)) <= 468
 

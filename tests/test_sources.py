@@ -92,6 +92,13 @@ def test_tables_are_replaced_and_appended_to_by_column_name(spark, database):
     assert database.table_location("pairs") == f"{database.location}/pairs"
 
 
+def test_a_database_stores_its_tables_in_the_chosen_format(spark, tmp_path):
+    database = Database.open(spark, scratch.unique_name("orc"), str(tmp_path), table_format="orc")
+    stored = database.replace("numbers", spark.range(3))
+    assert stored.count() == 3
+    assert all(file.endswith(".orc") for file in stored.inputFiles())
+
+
 def test_a_table_cannot_be_replaced_by_rows_that_are_read_from_it(spark, database):
     stored = database.replace("numbers", spark.range(9))
     with pytest.raises(AnalysisException, match="UNSUPPORTED_OVERWRITE"):
