@@ -23,5 +23,6 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, layout: T.StructType) -> DataFrame:
     """Read files from `write_csv`, failing on a header or value that doesn't fit the layout."""
-    reader = spark.read.schema(layout).options(**_DIALECT)
+    # Left unset, the second escape character is NUL, which would garble text that holds one.
+    reader = spark.read.schema(layout).options(**_DIALECT, charToEscapeQuoteEscaping='"')
     return reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST").csv(folder)

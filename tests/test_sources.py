@@ -125,7 +125,7 @@ def test_a_new_catalog_finds_and_replaces_the_tables_of_an_old_one(spark, tmp_pa
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
     texts = [" a ", "a,b", '"', 'a""b', "a\nb", "a\r\nb", "\r", "\n", "\t"]
-    texts += ["\\", '\\"', "#", "é😀", "\\N"]
+    texts += ["\\", '\\"', "#", "é😀", "\\N", '"\0', "\0\n"]
     rows = [{"product_type": text, "sub_product": text} for text in [*texts, None]]
     written = frame(spark, "sub_products", rows)
     write_csv(written, str(tmp_path / "csv"))
