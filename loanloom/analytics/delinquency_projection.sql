@@ -2,7 +2,9 @@ WITH RECURSIVE buckets AS (
     SELECT unnest(['Current', '1-29 Days', '30-59 Days', '60-89 Days', '90+ Days']) AS bucket
 ),
 observed AS (
-    SELECT from_bucket, to_bucket, sum(loans) / sum(sum(loans)) OVER (PARTITION BY from_bucket) AS chance
+    SELECT
+        from_bucket, to_bucket,
+        sum(loans) / sum(sum(loans)) OVER (PARTITION BY from_bucket) AS chance
     FROM {{roll_rate_matrix}}
     WHERE month < DATE '2025-06-01'
     GROUP BY from_bucket, to_bucket

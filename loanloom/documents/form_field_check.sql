@@ -1,7 +1,8 @@
 WITH scans AS (
     SELECT
         file_path, application_id, string_split_regex(content, '\r?\n') AS lines,
-        trim(list_filter(lines, lambda l: starts_with(l, 'Product Type:'))[1][14:], ' ') AS form_product,
+        trim(list_filter(lines, lambda l: starts_with(l, 'Product Type:'))[1][14:], ' ')
+            AS form_product,
         replace(trim(list_filter(lines, lambda l: starts_with(l, 'Requested Amount:'))[1][18:], ' '),
             ',', '') AS written
     FROM {{application_file_listing}} JOIN application_files USING (file_path)

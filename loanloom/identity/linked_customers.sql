@@ -1,7 +1,8 @@
 WITH contacts AS (
     SELECT
         customer_id,
-        translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS contact
+        translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS contact
     FROM customers WHERE email LIKE '%@%'
     UNION
     SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits

@@ -14,8 +14,9 @@ from loanloom.sources.tables import read_book, read_loans, read_table
 
 def approval_model(spark: SparkSession, folder: str) -> DataFrame:
     """The chance of approval of each application made in 2025 or later."""
-    book = read_book(spark, folder)
-    return origination.approval_scores(book.customers, book.applications, date(2025, 1, 1))
+    customers = read_table(spark, folder, "customers")
+    applications = read_table(spark, folder, "loan_applications")
+    return origination.approval_scores(customers, applications, date(2025, 1, 1))
 
 
 def default_risk_model(spark: SparkSession, folder: str) -> DataFrame:

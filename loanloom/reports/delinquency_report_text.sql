@@ -1,6 +1,7 @@
 WITH results AS {{delinquency_results_wide}},
 blocks AS (
-    SELECT DISTINCT product_type, '' AS bucket, [product_type, repeat('-', length(product_type))] AS texts
+    SELECT DISTINCT
+        product_type, '' AS bucket, [product_type, repeat('-', length(product_type))] AS texts
     FROM results
     UNION ALL
     SELECT product_type, delinquency_bucket, [

@@ -16,8 +16,8 @@ def _stored_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_loan_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Applications, amounts and marketing cost per customer, without reading repayments."""
-    book = read_book(spark, folder)
-    return customers.loan_summary(book.customers, book.applications)
+    applications = read_table(spark, folder, "loan_applications")
+    return customers.loan_summary(read_table(spark, folder, "customers"), applications)
 
 
 def customer_repayment_metrics(spark: SparkSession, folder: str) -> DataFrame:

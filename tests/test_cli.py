@@ -1,4 +1,6 @@
+import re
 from itertools import groupby
+from pathlib import Path
 
 import pytest
 
@@ -28,6 +30,12 @@ def test_list_describes_every_query(run):
     assert [line.split()[0] for line in run("list").splitlines()] == list(all_queries())
 
 
+def test_the_query_guide_is_up_to_date():
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    listed = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", guide, re.MULTILINE))
+    assert listed == {name: query.__doc__ for name, query in all_queries().items()}
+
+
 @pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_has_help(command, capsys):
     with pytest.raises(SystemExit, match="0"):
