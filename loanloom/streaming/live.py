@@ -1,7 +1,7 @@
 """Stored tables that follow a stream.
 
 None of them uses a watermark: a change may arrive any time later and must still count. Spark may
-replay the last micro-batch after a stop, so every write is numbered by its batch and happens once.
+replay the last micro-batch after a stop, so every write is safe to repeat.
 """
 
 from abc import ABC, abstractmethod
@@ -88,10 +88,13 @@ class BatchLog:
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, already merged among themselves, and return them as stored."""
+        # Only the last batch is ever replayed. An older number would have its rows skipped.
+        if batch < max(self._batches.versions(), default=0):
+            raise RuntimeError(f"{self._batches.folder} is ahead of its stream's checkpoint")
         base, recent = self._parts(batch)
         if len(recent) >= BATCHES_PER_COMPACTION:
             self._compacted.write(recent[-1], self.read(batch))
-            # What the previous compaction made needless goes now; no reader still uses it.
+            # What the previous compaction made needless goes only now, so readers can finish.
             for previous in base:
                 self._compacted.expire(previous)
                 self._batches.expire(previous + 1)

@@ -9,7 +9,7 @@ from loanloom.cli import main
 from loanloom.commands import COMMANDS
 from loanloom.registry import all_queries
 from loanloom.sources.scratch import unique_name
-from tests.support import assert_matches_sql, run_sql, tuples
+from tests.support import assert_matches_sql, run_sql, tuples, write_tables
 
 
 @pytest.fixture
@@ -97,6 +97,23 @@ def test_an_imported_export_shows_the_same_control_figures(run, messy, tmp_path)
     assert run("import-csv", tmp_path / "csv", *unseen_database(tmp_path / "db")) == sent
 
 
+def test_a_later_session_can_rebuild_one_month_of_facts(spark, run, tmp_path):
+    def book(paid: int) -> str:
+        loan = {"application_id": "a1", "customer_id": "c1", "application_status": "Approved"}
+        repayments = [
+            {"loan_id": "a1", "repayment_date": day, "amount_paid": paid}
+            for day in ("2025-01-31", "2025-02-01")
+        ]
+        tables = {"loan_applications": [loan], "loan_repayments": repayments}
+        return write_tables(tmp_path, customers=[{"customer_id": "c1"}], **tables)
+
+    run("build-facts", book(paid=1), *unseen_database(tmp_path / "db"))
+    run("build-facts", book(paid=2), "--month", "2025-02", *unseen_database(tmp_path / "db"))
+    stored = spark.read.parquet(f"{tmp_path}/db/repayment_facts")
+    months = stored.select("repayment_month", "amount_paid")
+    assert tuples(months) == [("2025-01", 1), ("2025-02", 2)]
+
+
 def test_forms_written_as_single_files_can_be_listed(run, messy, tmp_path):
     run("write-forms", messy, tmp_path / "forms", "--pdf", "--single-files")
     assert (tmp_path / "forms" / "loan_application_a0.pdf").read_bytes().startswith(b"%PDF")

@@ -34,7 +34,9 @@ class Arrivals:
 
     def land(self, files: int) -> None:
         for _ in range(files):
-            pq.write_table(self._waiting.pop(), self._landing / f"{len(self._waiting)}.parquet")
+            unfinished = self._landing / "_unfinished"
+            pq.write_table(self._waiting.pop(), unfinished)
+            unfinished.rename(self._landing / f"{len(self._waiting)}.parquet")
 
 
 def restart(spark, feed: str, folder: str, store: Path):
@@ -97,6 +99,21 @@ def test_a_stop_within_a_batch_loses_nothing(spark, messy, tmp_path, monkeypatch
     assert_matches_sql(restart(spark, feed, arrivals.folder, store), f"stream_{feed}", messy)
 
 
+def test_a_running_stream_takes_in_files_as_they_land(spark, messy, tmp_path):
+    arrivals = Arrivals(messy, "repayment_upsert", tmp_path / "input", files=2)
+    table, stream = open_feed(spark, "repayment_upsert", arrivals.folder, f"{tmp_path}/store")
+    arrivals.land(1)
+    running = table.start(stream, interval="1 second")
+    try:
+        running.processAllAvailable()
+        assert table.read().count() > 0
+        arrivals.land(1)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(table.read(), "stream_repayment_upsert", messy)
+
+
 def test_a_long_log_is_compacted_into_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(live, "BATCHES_PER_COMPACTION", 2)
     log = live.BatchLog(spark, str(tmp_path))
@@ -107,6 +124,15 @@ def test_a_long_log_is_compacted_into_few_folders(spark, tmp_path, monkeypatch):
     assert len(list(tmp_path.glob("*/*"))) == 5
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_rows(spark, tmp_path):
+    log = live.BatchLog(spark, str(tmp_path))
+    for batch in (0, 1, 1):
+        log.append(batch, spark.range(1))
+    with pytest.raises(RuntimeError, match="ahead of its stream's checkpoint"):
+        log.append(0, spark.range(5))
+    assert log.read().count() == 2
+
+
 def test_real_csv_files_are_loaded_once_as_they_land(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
