@@ -32,7 +32,7 @@ def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return nodes, src, dst
 
 
-def _lowest_connected(count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+def lowest_connected(count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """For each of `count` nodes, the lowest node that the edges connect it with."""
     root = np.arange(count)
     while (root[src] != root[dst]).any():
@@ -52,7 +52,7 @@ def label_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
         by_priority = np.argsort(priority, kind="stable")
         place = np.argsort(by_priority)
         sources = np.unique(src)
-        labels = by_priority[_lowest_connected(len(nodes), place[src], place[dst])[place[sources]]]
+        labels = by_priority[lowest_connected(len(nodes), place[src], place[dst])[place[sources]]]
         yield pa.record_batch({"node": nodes.take(sources), "label": nodes.take(labels)})
 
 

@@ -64,13 +64,14 @@ def _write_contents(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield pa.record_batch({"written": [len(batch)]})
 
 
-def _uri(spark: SparkSession, folder: str) -> str:
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """A path that Spark accepts, spelled so that Arrow's file systems find the same place."""
     return quote(folders.absolute(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """The relative `file_path`, `updated_at` and binary `content` of every file under a folder."""
-    uri, parallelism = _uri(spark, folder), spark.sparkContext.defaultParallelism
+    uri, parallelism = arrow_uri(spark, folder), spark.sparkContext.defaultParallelism
     levels, waiting = [], spark.range(1).select(F.lit("").alias("file_path"))
     while not waiting.isEmpty():
         entries = waiting.repartition(parallelism).mapInArrow(
