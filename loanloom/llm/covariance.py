@@ -78,7 +78,9 @@ def squared_distance(dimensions: int) -> Column:
 def _estimate(scope: str, center: np.ndarray, scatter: np.ndarray, before: float) -> pd.DataFrame:
     whitening = np.linalg.inv(np.linalg.cholesky(scatter))
     volume = np.linalg.slogdet(scatter)[1]
-    return pd.DataFrame([[scope, center, whitening.ravel(), volume, before - volume < _SETTLED_GAIN]])
+    return pd.DataFrame(
+        [[scope, center, whitening.ravel(), volume, before - volume < _SETTLED_GAIN]]
+    )
 
 
 def _best_start(subset: pd.DataFrame, method: Concentration) -> pd.DataFrame:
@@ -126,12 +128,14 @@ def _refit(shells: pd.DataFrame, method: Concentration) -> pd.DataFrame:
 def robust_estimates(vectors: DataFrame, method: Concentration, min_rows: int) -> DataFrame:
     """The `center`, `whitening` matrix and `log_determinant` of each scope with enough rows.
 
-    `vectors` has a text `scope`, a `vector` of finite numbers and a `lot` that is uniform in [0, 1).
-    It is scanned once per step, until no scope's determinant falls by a further 2%.
+    `vectors` has a text `scope`, a `vector` of finite numbers and a `lot` that is uniform in [0,
+    1). It is scanned once per step, until no scope's determinant falls by a further 2%.
     """
     counts = materialize(vectors.groupBy("scope").count().where(f"count >= {min_rows}"), "scopes")
     subsets = sample_per_class(vectors, counts, "scope", F.col("lot"), _START_ROWS)
-    starts = subsets.groupBy("scope").applyInPandas(lambda rows: _best_start(rows, method), _ESTIMATE)
+    starts = subsets.groupBy("scope").applyInPandas(
+        lambda rows: _best_start(rows, method), _ESTIMATE
+    )
     estimates = materialize(starts, "estimates")
     while not (moving := estimates.where("NOT settled")).isEmpty():
         shells = _shell_moments(vectors, moving, len(method.floors)).groupBy("scope")

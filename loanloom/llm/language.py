@@ -55,7 +55,7 @@ class Contest:
     weights: np.ndarray
 
     def winner(self, features: Features) -> tuple[int, float]:
-        """The candidate with most votes, and the confidence of its closest duel, which breaks ties."""
+        """The winner by votes, and the confidence of its closest duel, which breaks ties."""
         if not len(self.pairs):
             return 0, 1.0
         margins = features.values @ self.weights[features.slots]
@@ -169,8 +169,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn every `lang` from its documents, leaving out null and `und` and texts without letters.
 
-    Each side of a machine is trained on about `examples_per_side` whole documents at most, chosen by
-    their hash. The model takes 64 KB per machine, whatever the size of the corpus.
+    Each side of a machine is trained on about `examples_per_side` whole documents at most, chosen
+    by their hash. The model takes 64 KB per machine, whatever the size of the corpus.
     """
     usable = (F.col("lang") != UNDETERMINED) & F.col("text").rlike(_LETTER)
     labelled = docs.select("doc_id", "text", "lang").where(usable)

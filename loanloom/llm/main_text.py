@@ -1,7 +1,8 @@
 """Reading a page's article out of the slots of its host's wrapper.
 
-The article is in the element whose own paragraphs hold most varying text, on average over the host's
-pages. So a short article is found where the long ones are, and a long comment doesn't displace it.
+The article is in the element whose own paragraphs hold most varying text, on average over the
+host's pages. So a short article is found where the long ones are, and a long comment doesn't
+displace it.
 """
 
 from collections.abc import Iterator
@@ -13,10 +14,10 @@ from loanloom.llm.wrappers import Term
 _SURROUNDING_TAGS = frozenset("aside button dialog footer header menu nav".split())
 _SURROUNDING_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright disclaimer discussion foot "
-    "footer form gdpr header hidden masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply respond responses share sharing side "
-    "sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
+    "comments complementary consent contentinfo cookie cookies copyright disclaimer discussion "
+    "foot footer form gdpr header hidden masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo recommended related replies reply respond responses "
+    "share sharing side sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _PROSE_TAGS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 p pre".split())
 _LIST_TAGS = frozenset("dl li ol ul".split())
@@ -24,7 +25,7 @@ _LIST_TAGS = frozenset("dl li ol ul".split())
 # Text counts this much more in an element that is marked as the article or holds the title, and
 # this much less for each box between it and the element.
 _MARKED_FACTOR = 4
-_NESTED_FACTOR = 0.5
+_NESTED_FACTOR = 0.4
 # A box with the title and this much varying text wraps the article, whatever its name suggests.
 _WRAPPING_CHARS = 250
 
@@ -46,6 +47,7 @@ class _Region:
         self.chars = own + sum(part.chars for part in parts)
         self.weight = own + sum(self._share(part) * part.weight for part in parts)
         self.has_title = any(part.tag == "h1" and part.chars for part in parts)
+        self.records = {inner.label for inner in term.repeated_alone() if self._is_record(inner)}
 
         wraps_article = "main" in self.inside or (
             "h1" in self.inside
@@ -55,40 +57,56 @@ class _Region:
         self.surrounds = self.tag in _SURROUNDING_TAGS or (named_apart and not wraps_article)
 
     def _share(self, part: "_Region") -> float:
-        """How much of a part's weight is this element's. A list of records counts as one of them."""
+        """How much of a part's weight is this element's. A list of boxes counts as one of them."""
         return 1.0 if part.is_paragraph else _NESTED_FACTOR * min(1.0, self.seen / part.seen)
 
+    def _is_record(self, term: Term) -> bool:
+        """Whether a repeated box is like a comment or teaser: several fields, and no section."""
+        part = self.parts[term.label]
+        has_fields = len(part.parts) > 1 and not all(each.is_prose for each in part.parts.values())
+        is_section = not part.inside.isdisjoint(("h1", "h2", "h3"))
+        return part.tag in ("article", "div") and has_fields and not is_section
+
     def matches(self, page: Term) -> Iterator[tuple["_Region", Term]]:
-        """The page's terms that may hold the article. One that is unknown here speaks for itself."""
+        """The page's terms that may hold the article. An unknown one speaks for itself."""
         for term in page.terms:
             part = self.parts.get(term.label) or _Region(term)
             if not part.surrounds:
                 yield part, term
 
 
-_Found = tuple[_Region, Term]
+# The way from the top of a page down to one of its elements.
+_Path = tuple[tuple[_Region, Term], ...]
 
 
-def _candidates(
-    region: _Region, page: Term, article: _Found | None, marked: bool
-) -> Iterator[tuple[float, _Found]]:
-    """Each box's claim to the article, and what to read if it wins: its article, or else itself."""
-    if region.tag == "article" or (region.has_title and region.tag and not article):
-        article = region, page
-    marked |= article is not None or region.tag == "main"
+def _candidates(path: _Path, marked: bool) -> Iterator[tuple[float, _Path]]:
+    """The claim of each box to be the body of the article."""
+    region, page = path[-1]
+    marked |= region.tag in ("article", "main") or (region.has_title and len(path) > 1)
     claim = region.weight / region.seen
-    yield (claim + 1) * _MARKED_FACTOR if marked else claim, article or (region, page)
+    yield (claim + 1) * _MARKED_FACTOR if marked else claim, path
     for part, term in region.matches(page):
         if part.is_box:
-            yield from _candidates(part, term, article, marked)
+            yield from _candidates((*path, (part, term)), marked)
+
 
+def _article(body: _Path) -> tuple[_Region, Term]:
+    """The nearest element around the body that is an article, or has a title; or else the body."""
+    tagged = [step for step in body if step[0].tag == "article"]
+    return (tagged or [step for step in body[1:] if step[0].has_title] or body)[-1]
 
-def _slot_values(region: _Region, page: Term, in_prose: bool) -> Iterator[tuple[int, str]]:
+
+def _slot_values(
+    region: _Region, page: Term, body: set[int], in_prose: bool
+) -> Iterator[tuple[int, str]]:
     """The texts that aren't the template's. Links count only in prose, where they are no menu."""
     if in_prose or page.label != LINKS:
-        yield from ((at, text) for at, checksum, text in page.blocks if checksum not in region.fixed)
+        yield from (
+            (at, text) for at, checksum, text in page.blocks if checksum not in region.fixed
+        )
     for part, term in region.matches(page):
-        yield from _slot_values(part, term, in_prose or region.is_prose)
+        if term.label not in region.records or id(term) in body:
+            yield from _slot_values(part, term, body, in_prose or region.is_prose)
 
 
 class Extractor:
@@ -99,6 +117,7 @@ class Extractor:
 
     def main_text(self, page: Term) -> str:
         """The blocks of the page's article, in page order and joined by spaces."""
-        candidates = _candidates(self._root or _Region(page), page, None, False)
-        _, article = max(candidates, key=lambda candidate: candidate[0])
-        return " ".join(text for _, text in sorted(_slot_values(*article, False)))
+        candidates = _candidates(((self._root or _Region(page), page),), False)
+        _, body = max(candidates, key=lambda candidate: candidate[0])
+        blocks = _slot_values(*_article(body), {id(term) for _, term in body}, False)
+        return " ".join(text for _, text in sorted(blocks))

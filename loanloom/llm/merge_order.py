@@ -1,9 +1,9 @@
 """Which pieces of a byte-pair vocabulary may follow which.
 
-Byte-pair encoding (BPE) merges the neighbours that make the best-ranked piece, leftmost first, until
-none make a piece. A sequence is such an encoding exactly if every two adjacent pieces in it are
-(Berglund and van der Merwe, 2023). That makes BPE a finite automaton whose state is the last piece.
-Its arcs would number the vocabulary squared, so they are worked out when asked for.
+Byte-pair encoding (BPE) merges the neighbours that make the best-ranked piece, leftmost first,
+until none make a piece. A sequence is such an encoding exactly if every two adjacent pieces in it
+are (Berglund and van der Merwe, 2023). That makes BPE a finite automaton whose state is the last
+piece. Its arcs would number the vocabulary squared, so they are worked out when asked for.
 """
 
 from collections.abc import Iterator, Mapping
@@ -46,7 +46,7 @@ class MergeOrder:
         self._head, self._tail = np.array(outermost, np.int32)
 
     def _merges(self, text: str) -> Iterator[tuple[float, list[str]]]:
-        """The parts of a text before each merge, with that merge's rank; infinite after the last."""
+        """A text's parts before each merge, with that merge's rank; infinite after the last."""
         parts = list(text)
         while True:
             ranks = [self._ranks.get(left + right, inf) for left, right in pairwise(parts)]
@@ -66,7 +66,7 @@ class MergeOrder:
         return parts == texts
 
     def allows(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """`allows_pair` for many reachable pieces: both are built up, and no merge may join them."""
+        """`allows_pair` for many reachable pieces: as they are built, no merge may join them."""
         codes, pairs = pd.factorize(left.astype(np.int64) * self._base + right)
         allowed, undecided = np.ones(len(pairs), bool), np.arange(len(pairs))
         first, second = (self._first_stage[piece] for piece in np.divmod(pairs, self._base))

@@ -137,6 +137,8 @@ def mix_documents(docs: DataFrame, weights: DataFrame, budget: Budget, seed: int
     mixed = repeated(rows.where(~divided), F.col("ticket") <= F.col("last.ticket"))
     if ends.where(~F.col("last.whole")).isEmpty():
         return mixed
-    tied = materialize(rows.where(divided).withColumn("tie", F.monotonically_increasing_id()), "tied")
+    tied = materialize(
+        rows.where(divided).withColumn("tie", F.monotonically_increasing_id()), "tied"
+    )
     numbered = running_totals(tied, ["flow"], ["tie"], place=F.lit(1))
     return mixed.union(repeated(numbered, F.col("place") <= F.col("last.taken")))

@@ -38,13 +38,13 @@ class Features(NamedTuple):
 
 def ngram_features(text: str) -> Features:
     """The square roots of the shares of a whole text's n-grams, in lower case."""
-    letters = b" " + text.lower().encode().translate(_LETTERS_ONLY) + b"   "
+    words = text.lower().encode().translate(_LETTERS_ONLY).split()
+    letters = b" %s   " % b" ".join(words)
     windows = np.ndarray(len(letters) - 3, "<u4", letters, strides=(1,))
     counts = np.zeros(DIMENSIONS, np.intp)
     for start in range(0, len(windows), _WINDOWS_AT_ONCE):
         part = windows[start : start + _WINDOWS_AT_ONCE].copy()
-        worded = part[part & 0xFFFF != 0x2020]
-        slots = (worded & _ORDERS) * _SCATTER >> (32 - _SLOT_BITS)
+        slots = (part & _ORDERS) * _SCATTER >> (32 - _SLOT_BITS)
         counts += np.bincount(slots.ravel(), minlength=DIMENSIONS)
     present = np.flatnonzero(counts > 0)
     found = counts[present].astype(np.float32)

@@ -24,10 +24,12 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 # The statistics of a vector, and the least standard deviation of each after its transformation.
-# Most prose has no symbols, digits or repeats at all; the floors say how little of them is harmless.
+# Most prose has no symbols, digits or repeats at all; the floors say how little of them is
+# harmless.
 DEVIATION_FLOORS = {
     "n_words": 1.0,
     "word_length": 0.1,
+    "variety": 0.025,
     "symbol_share": 0.04,
     "capital_share": 0.08,
     "digit_share": 0.12,
@@ -39,7 +41,9 @@ DEVIATION_FLOORS = {
 
 def _vector() -> Column:
     """The statistics on scales of even variance: shares as angles, and the others as logarithms."""
-    values = {"n_words": F.col("n_words"), **text_ratios()}
+    # Unlike the share of distinct words, this quotient hardly falls as prose gets longer.
+    variety = F.log1p("n_distinct_words") / F.log1p(F.greatest("n_words", F.lit(1)))
+    values = {"n_words": F.col("n_words"), "variety": variety, **text_ratios()}
     return F.array(
         *[
             F.asin(F.sqrt(values[name])) if name.endswith("_share") else F.log1p(values[name])
@@ -71,7 +75,8 @@ def robust_outliers(
     A group with fewer than `min_group_rows` such documents is judged with the last grouping column
     left out, and so on up to the whole corpus. If even that is too small, the distance is null and
     only the base rules apply. Null is a group value like any other. Null and empty texts fail the
-    base rules. Repeated rows all count, other columns are ignored, and an empty table gives no rows.
+    base rules. Repeated rows all count, other columns are ignored, and an empty table gives no
+    rows.
     """
     counted = materialize(text_counts(docs, ["doc_id", *groups]), "counts")
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")

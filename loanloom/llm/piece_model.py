@@ -62,7 +62,9 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         if wire == _VARINT:
             value, at = _varint(message, at)
         else:
-            size, at = _varint(message, at) if wire == _SIZED else (4 if wire == _FIXED_32 else 8, at)
+            size, at = _varint(message, at) if wire == _SIZED else (
+                4 if wire == _FIXED_32 else 8, at
+            )
             value, at = message[at : at + size], at + size
         yield number, value
 
@@ -75,11 +77,13 @@ def _piece(message: bytes) -> Piece:
 
 
 def read_piece_model(path: str) -> PieceModel:
-    """Read a unigram or BPE model with byte fallback. Raises ValueError for what isn't supported."""
+    """Read a unigram or BPE model with byte fallback. Raises ValueError for any other."""
     fields = list(_fields(Path(path).read_bytes()))
     pieces = [_piece(value) for number, value in fields if number == _PIECE]
     trainer, normaliser, denormaliser = (
-        dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALISER, _DENORMALISER)
+        dict(
+            _fields(dict(fields).get(part, b""))
+        ) for part in (_TRAINER, _NORMALISER, _DENORMALISER)
     )
     algorithm = trainer.get(_ALGORITHM, _UNIGRAM)
     unsupported = {
@@ -93,5 +97,7 @@ def read_piece_model(path: str) -> PieceModel:
     }
     if found := [feature for feature, present in unsupported.items() if present]:
         raise ValueError(f"{path} can't be compiled, since it has {' and '.join(found)}")
-    prefix, squeeze = (bool(normaliser.get(flag, True)) for flag in (_DUMMY_PREFIX, _SQUEEZE_SPACES))
+    prefix, squeeze = (
+        bool(normaliser.get(flag, True)) for flag in (_DUMMY_PREFIX, _SQUEEZE_SPACES)
+    )
     return PieceModel(pieces, algorithm == _BPE, prefix, squeeze)

@@ -54,7 +54,9 @@ def _cells(fingerprints: DataFrame, max_distance: int, cell_size: int) -> DataFr
     while True:
         placed = materialize(placed, "cells")
         sizes = placed.groupBy("cell").agg(F.count("*").alias("size"), varying)
-        crowded = materialize(sizes.where(F.col("size") > cell_size).select("cell", masks), "crowded")
+        crowded = materialize(
+            sizes.where(F.col("size") > cell_size).select("cell", masks), "crowded"
+        )
         if crowded.isEmpty():
             return union_all([*settled, placed])
         marked = attach(placed, crowded, "cell", "left")

@@ -25,7 +25,7 @@ def _held_out(folds: int, remainder: int) -> Column:
 
 
 def quality_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which documents are too short, too repetitive, or unlike others of their language and source."""
+    """Which documents are too short, too repetitive, or unusual for their language and source."""
     judged = robust_outliers(read_corpus(spark, sf_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance", "scope")

@@ -106,7 +106,7 @@ def prior_log_odds(labels: np.ndarray) -> float:
 def lasso_logistic(
     holds: np.ndarray, labels: np.ndarray, penalties: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """The intercept and weights of true-or-false columns that minimise mean log loss plus penalties.
+    """The intercept and weights of true-or-false columns with the least penalised log loss.
 
     Solved by accelerated proximal gradient steps over the distinct rows of `holds`.
     """
@@ -144,7 +144,8 @@ def learn_rules(
         return prior_log_odds(labels), {}
     forest = _Forest(names, values, labels)
     proposed = [node for _ in range(trees) for node in forest.grow_tree(depth)]
-    # Rules that part the sample alike are one column of the regression; the shortest stands for all.
+    # Rules that part the sample alike are one column of the regression; the shortest stands for
+    # all.
     distinct = {}
     for rule, inside in sorted(proposed, key=lambda node: (len(node[0]), node[1].sum())):
         distinct.setdefault(np.packbits(inside ^ inside[0]).tobytes(), (rule, inside))

@@ -4,8 +4,9 @@ Keys are drawn with a chance in proportion to their records' sizes, and quantile
 the key space into ranges. The ranges are then measured exactly. One that is too large for a task,
 or that overfills its shard, is subdivided by a sample of its own. Shards are runs of whole ranges.
 
-Samples, splitters and measurements grow with the number of ranges, which is sixteen per shard or one
-per million records at first. Nothing but a few totals reaches the Spark application's own process.
+Samples, splitters and measurements grow with the number of ranges, which is sixteen per shard or
+one per million records at first. Nothing but a few totals reaches the Spark application's own
+process.
 """
 
 from itertools import count
@@ -123,17 +124,23 @@ def _find_ranges(keyed: DataFrame, shards: int, slack: float) -> tuple[DataFrame
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, *, size: Column, group: Column, member: Column, slack: float = 0.01
+    rows: DataFrame,
+    shards: int,
+    *,
+    size: Column,
+    group: Column,
+    member: Column,
+    slack: float = 0.01,
 ) -> DataFrame:
     """Add a `shard` from 0 to `shards` - 1, and a `slot` that counts from 0 within it.
 
     Records are ordered by the hashes of `group` and then `member`, which shuffles them. A group
     stays in one shard unless it exceeds both the largest record and `slack` times a shard, and a
-    shard's total `size` is off the mean by at most the greater of these two. The samples decide only
-    how soon the boundaries are found, so reruns agree.
+    shard's total `size` is off the mean by at most the greater of these two. The samples decide
+    only how soon the boundaries are found, so reruns agree.
 
-    A null group or member is a value like any other, and a size that is null or below 1 counts as 1.
-    Repeated rows get consecutive slots. With fewer records than shards, some shards stay empty.
+    A null group or member is a value like any other, and a size that is null or below 1 counts as
+    1. Repeated rows get consecutive slots. With fewer records than shards, some shards stay empty.
     Columns called `shard` or `slot` are replaced, and all others are carried along.
     """
     if shards < 1:

@@ -1,8 +1,9 @@
 """Document lengths in flat token files, which have no index but an end-of-document id after each.
 
 The files are read in blocks, so one huge file is spread like many small ones. A task compares its
-block with the separator in one vector operation. A prefix sum over the blocks' separator counts then
-tells each block which document it begins in, and the parts of documents that cross blocks are added.
+block with the separator in one vector operation. A prefix sum over the blocks' separator counts
+then tells each block which document it begins in, and the parts of documents that cross blocks are
+added.
 """
 
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.numbers import whole_quotient
 from loanloom.operators.ordering import running_totals
 from loanloom.sources.objects import arrow_uri
 from loanloom.sources.scratch import materialize
@@ -32,7 +34,9 @@ def _scan_blocks(
     for batch in batches:
         for row, block in enumerate(batch.to_pylist()):
             with system.open_input_file(f"{root}/{block['file_path']}") as file:
-                raw = file.read_at(block["tokens"] * dtype.itemsize, block["first"] * dtype.itemsize)
+                raw = file.read_at(
+                    block["tokens"] * dtype.itemsize, block["first"] * dtype.itemsize
+                )
             found = np.flatnonzero(np.frombuffer(raw, dtype, block["tokens"]) == separator)
             separators = pa.array([found.astype(np.int32)], pa.list_(pa.int32()))
             yield batch.slice(row, 1).append_column("separators", separators)
@@ -42,8 +46,9 @@ def _blocks(files: DataFrame, token_bytes: int, block_tokens: int) -> DataFrame:
     """One row per block, dealt over as many tasks as the tokens need."""
     length, first = F.col("length"), F.col("first")
     torn = F.raise_error(F.concat("file_path", F.lit(" ends in the middle of a token")))
-    in_tokens = F.when(F.col("size") % token_bytes == 0, F.expr(f"size div {token_bytes}"))
-    files = files.select("file_path", "size").dropna().where("size > 0").distinct()
+    size = F.col("size_bytes")
+    in_tokens = F.when(size % token_bytes == 0, whole_quotient(size, token_bytes))
+    files = files.select("file_path", size).dropna().where(size > 0).distinct()
     files = materialize(files.withColumn("length", in_tokens.otherwise(torn)), "token_files")
     tasks = (files.agg(F.sum(length)).first()[0] or 0) // _TOKENS_PER_TASK
     return (
@@ -55,7 +60,7 @@ def _blocks(files: DataFrame, token_bytes: int, block_tokens: int) -> DataFrame:
 
 
 def _segments(blocks: DataFrame) -> DataFrame:
-    """The stretches between the separators and edges of each block, with their document's number."""
+    """The stretches between each block's separators and edges, with their document's number."""
     found = F.size("separators")
     numbered = running_totals(blocks, ["file_path"], ["first"], seen=found.cast("long"))
     place = F.col("place")
@@ -78,7 +83,7 @@ def scan_token_files(
     dtype: str = "<u2",
     block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
-    """One row per document of the `files`, which have a `file_path` within `folder` and a `size`.
+    """One row per document of the `files`, each with `file_path` in `folder` and `size_bytes`.
 
     Returns `file_path`, the document's `ordinal` in it from 0, the position of its first token as
     `start`, `n_tokens` without the separator, and whether a separator `terminated` it. Adjacent

@@ -25,7 +25,8 @@ from loanloom.llm.piece_model import SPACE_MARK, Kind, Piece, PieceModel
 
 _CODE_POINT_BITS = 21
 _LATTICE_BYTES = 1 << 18
-# Stretches of the lattice are searched side by side up to this many characters, and then one by one.
+# Stretches of the lattice are searched side by side up to this many characters, and then one by
+# one.
 _SIDE_BY_SIDE = 96
 _ARCS_AT_ONCE = 1 << 16
 _UNKNOWN_SURFACE = " ⁇ "

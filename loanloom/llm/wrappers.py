@@ -13,16 +13,19 @@ Two wrappers align just as a page and a wrapper do, so tasks can infer them apar
 import json
 import re
 from dataclasses import dataclass, field
+from itertools import pairwise
 from zlib import crc32
 
 from loanloom.llm.html_tokens import CLOSE, LINKS, OPEN, TEXT, block_tokens
 
-# A text is the template's once this many pages with different content have had it, and none has not.
+# A text is the template's once this many pages with different content have had it, and none has
+# not.
 WITNESSES = 4
 
 # Elements nested deeper than this are read as if their text lay at this depth.
 _MAX_DEPTH = 100
-# A host's wrapper stops taking in new terms beyond this size. Pages then speak for these themselves.
+# A host's wrapper stops taking in new terms beyond this size. Pages then speak for these
+# themselves.
 _MAX_TERMS = 5_000
 
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
@@ -59,6 +62,11 @@ class Term:
         """The constants, if enough different pages vouch for them."""
         return self.constants if len(self.witnesses) >= WITNESSES else {}
 
+    def repeated_alone(self) -> list["Term"]:
+        """Those of its terms that are a repeated group by themselves."""
+        pairs = pairwise([*self.terms, Term("")])
+        return [term for term, after in pairs if term.repeated and not (term.tied or after.tied)]
+
     def size(self) -> int:
         """The number of terms, this one included."""
         return 1 + sum(term.size() for term in self.terms)
@@ -87,7 +95,7 @@ class Term:
         if self.is_text:
             return "#slot" if self.chars > sum(self.constants.values()) else "#const"
         inner = ""
-        for term, following in zip(self.terms, [*self.terms[1:], Term("")]):
+        for term, following in pairwise([*self.terms, Term("")]):
             inner += "(" * (term.repeated and not term.tied) + str(term) + "?" * term.optional
             inner += ")+" * (term.repeated and not following.tied)
         return f"<{self.label}>{inner}</>" if self.label else inner
@@ -106,7 +114,6 @@ class _Alignment:
     def merge(self, known: Term, other: Term) -> None:
         known.seen += other.seen
         known.optional |= other.optional
-        known.repeated |= other.repeated
         if known.is_text:
             self._merge_texts(known, other)
         else:
@@ -124,46 +131,51 @@ class _Alignment:
 
     def align(self, known: list[Term], others: list[Term], seen_before: bool) -> None:
         """Read `others` along `known`, resolving each mismatch."""
-        labels, cursor = [term.label for term in known], 0
+        labels, cursor, groups = [term.label for term in known], 0, []
         for other in others:
-            if other.label not in labels:
-                if self.across_pages:
-                    self.room -= other.size()
-                if self.room >= 0:
-                    self._insert(known, cursor, other, seen_before)
-                    labels.insert(cursor, other.label)
-                    cursor += 1
-                continue
-            found = labels.index(other.label)
-            if found < cursor or (other.tied and cursor):
-                self._repeat(known, min(found, cursor - 1), max(found, cursor - 1))
-            for skipped in known[cursor:found]:
-                skipped.optional = True
-            self.merge(known[found], other)
-            cursor = found + 1
+            if other.repeated and not other.tied:
+                groups.append([])
+            if other.repeated:
+                groups[-1].append(other.label)
+            if other.label in labels:
+                found = labels.index(other.label)
+                if found < cursor:
+                    _repeat(known, found, cursor - 1)
+                for skipped in known[cursor:found]:
+                    skipped.optional = True
+                self.merge(known[found], other)
+                cursor = found + 1
+            elif self._has_room(other):
+                other.repeated = other.tied = cursor < len(known) and known[cursor].tied
+                other.optional |= seen_before or other.tied or cursor < len(known)
+                known.insert(cursor, other)
+                labels.insert(cursor, other.label)
+                cursor += 1
         for skipped in known[cursor:]:
             skipped.optional = True
-
-    @staticmethod
-    def _insert(known: list[Term], place: int, other: Term, seen_before: bool) -> None:
-        inside_group = place < len(known) and known[place].tied
-        other.optional |= seen_before or inside_group
-        other.tied = inside_group or (other.tied and place > 0)
-        other.repeated |= other.tied
-        known.insert(place, other)
-
-    @staticmethod
-    def _repeat(known: list[Term], first: int, last: int) -> None:
-        """Make a repeated group. Where it overlaps others, its neighbours there become optional."""
-        for place in range(first, last + 1):
-            known[place].repeated = True
-            known[place].tied |= place > first
-        while known[first].tied:
-            first -= 1
-            known[first].optional = True
-        while last + 1 < len(known) and known[last + 1].tied:
-            last += 1
-            known[last].optional = True
+        for group in groups:
+            if places := [labels.index(label) for label in group if label in labels]:
+                _repeat(known, min(places), max(places))
+
+    def _has_room(self, other: Term) -> bool:
+        if self.across_pages:
+            self.room -= other.size()
+        return self.room >= 0
+
+
+def _repeat(terms: list[Term], first: int, last: int) -> None:
+    """Make a repeated group. If it takes in others that it overlaps, all members are optional."""
+    start, stop = first, last + 1
+    while terms[start].tied:
+        start -= 1
+    while stop < len(terms) and terms[stop].tied:
+        stop += 1
+    group = terms[start:stop]
+    exists = (start, stop) == (first, last + 1) and all(term.tied for term in group[1:])
+    overlaps = not exists and any(term.repeated for term in group)
+    for term in group:
+        term.repeated, term.tied = True, term is not group[0]
+        term.optional |= overlaps
 
 
 def _label(name: str, attributes: str) -> str:
@@ -176,7 +188,7 @@ def _label(name: str, attributes: str) -> str:
 
 def page_wrapper(html: str) -> Term:
     """The narrowest wrapper of one page, which holds the page's texts in its `blocks`."""
-    alignment, witnesses, longest = _Alignment(across_pages=False), [], ""
+    alignment, witnesses, longest = _Alignment(across_pages=False), [], (False, 0, 0)
     labels, contents, too_deep = [], [[]], 0
 
     def element(label: str, terms: list[Term]) -> Term:
@@ -198,12 +210,13 @@ def page_wrapper(html: str) -> Term:
             closed = element(labels.pop(), contents.pop())
             contents[-1].append(closed)
         else:
-            checksum, longest = crc32(value.encode()), max(longest, value, key=len)
+            checksum = crc32(value.encode())
+            longest = max(longest, (labels[-1:] == ["p"], len(value), checksum))
             text = Term(kind, chars=len(value), constants={checksum: len(value)})
             text.witnesses, text.blocks = witnesses, [(position, checksum, value)]
             contents[-1].append(text)
-    # Copies of one article are one witness, whatever else differs between their pages.
-    witnesses.append(crc32(longest.encode()))
+    # Pages with the same longest paragraph are taken for copies, and count as one witness.
+    witnesses.append(longest[-1])
     return element("", contents[0])
 
 
