@@ -18,7 +18,7 @@ from loanloom.sources.scratch import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the languages that `lang` teaches.
+    """Drop texts that are null, have no letter, or are in no language that `lang` teaches.
 
     A document with a null `lang` teaches nothing, but is judged like any other.
     """
@@ -26,7 +26,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of texts that differ only in white space: that of the smallest id, nulls last."""
+    """Keep one row of texts that differ only in white space: the smallest id, nulls last."""
     return drop_exact_duplicates(docs)
 
 
