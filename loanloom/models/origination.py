@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.lending import application_is, payment_is
-from loanloom.models.scorecard import fit_scorecard
+from loanloom.models.scorecard import fit_scorecard, level_odds
 from loanloom.operators.loans import approved, having
 from loanloom.operators.skew import hot_keys, lookup_join
 from loanloom.policy import APPROVED, DEFAULTED, LOAN_AMOUNT_RANGE, REJECTED
@@ -50,14 +50,18 @@ def _scored(cases: DataFrame, label: str, trains: Column) -> DataFrame:
         (days_known < NEW_CUSTOMER_DAYS).alias("is_new_customer"),
     )
     features = materialize(features, "features")
-    usual = F.rint(F.avg("magnitude")).alias("usual_magnitude")
-    per_product = features.where("trains").groupBy("product_type").agg(usual)
-    # Once stored, its size is known, so that Spark can broadcast it without first shuffling cases.
-    per_product = materialize(per_product, "usual_amounts")
-    features = features.join(per_product, "product_type", "left").withColumn(
-        "relative_amount", (F.col("magnitude") - F.col("usual_magnitude")) / 10
+    levels = level_odds(
+        features.where("trains"), label, _CATEGORIES, usual=F.rint(F.avg("magnitude"))
     )
-    scorecard = fit_scorecard(features.where("trains"), label, _NUMBERS, _CATEGORIES)
+    for name in _CATEGORIES:
+        own = levels.where(F.col("category") == name)
+        own = own.select(F.struct("level").alias("level"), F.struct("odds", "usual").alias(name))
+        keyed = features.withColumn("level", F.struct(F.col(name).alias("level"))).drop(name)
+        features = lookup_join(keyed, own, "level", "left")
+    relative_amount = (F.col("magnitude") - F.col("product_type.usual")) / 10
+    odds = {name: F.col(f"{name}.odds") for name in _CATEGORIES}
+    features = features.withColumns({"relative_amount": relative_amount, **odds})
+    scorecard = fit_scorecard(features.where("trains"), label, [*_NUMBERS, *_CATEGORIES])
     return features.where("NOT trains").select("application_id", label, scorecard.probability())
 
 

@@ -1,40 +1,81 @@
-"""Telling the product from the applicant's own words."""
+"""Telling the product from the applicant's own words, by naive Bayes.
+
+The model is a table with a row for each word and product that occur together, and descriptions are
+scored by joining it. So neither the number of words nor that of products has a limit.
+"""
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.text import is_blank
 from loanloom.operators.loans import having
+from loanloom.operators.skew import lookup_join
+from loanloom.sources.scratch import materialize
+
+# Every description holds this made-up word, so that counting words also counts descriptions.
+_EVERY_DESCRIPTION = ""
+
+
+def _points(value: Column) -> Column:
+    """A logarithm as a whole number, so that a sum doesn't depend on the order of its terms."""
+    return F.round(F.log(value) * 1e6).cast("long")
+
 
-# The model has a weight per word and product, for the most frequent of each.
-_MAX_WORDS = 2**15
-_MAX_PRODUCTS = 100
+def _words() -> Column:
+    found = F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{N}]+|\S"), 0)
+    return F.array_distinct(found)
+
+
+def _word_counts(training: DataFrame) -> DataFrame:
+    """The `count` of each product's descriptions with each word; one row of a word `leads`."""
+    word = F.explode(F.array_append(_words(), _EVERY_DESCRIPTION)).alias("word")
+    counts = training.select(
+        F.col("product_type").alias("product"), word
+    ).groupBy("word", "product")
+    leads = F.row_number().over(Window.partitionBy("word").orderBy("product")) == 1
+    return materialize(counts.count().withColumn("leads", leads), "word_counts")
+
+
+def _product_terms(counts: DataFrame) -> DataFrame:
+    """Each product's `prior`, and the `cost` that every known word of a description has for it."""
+    is_word = F.col("word") != _EVERY_DESCRIPTION
+    vocabulary = counts.agg(F.count_if(is_word & F.col("leads"))).scalar()
+    totals = counts.groupBy("product").agg(
+        F.sum(F.when(~is_word, F.col("count"))).alias("descriptions"),
+        F.sum(F.when(is_word, F.col("count"))).alias("words"),
+    )
+    cost = _points(F.col("words") + vocabulary).alias("cost")
+    return totals.select("product", _points(F.col("descriptions")).alias("prior"), cost)
 
 
 def predict_products(applications: DataFrame, trained_before: date) -> DataFrame:
     """A `predicted_product` for every described application that the model didn't learn from.
 
-    Naive Bayes learns from the words of whole descriptions, each word counting once.
+    Each word of a whole description counts once. The products that share a word with it compete,
+    and if none does, the most common product is predicted.
     """
-    words = F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{N}]+|\S"), 0)
-    described = applications.where(~is_blank(F.col("description"))).withColumn("words", words)
+    described = applications.where(~is_blank(F.col("description")))
     is_earlier = F.col("application_date") < trained_before
-    training = having(described.where(is_earlier), "product_type")
+    counts = _word_counts(having(described.where(is_earlier), "product_type"))
+    products = materialize(_product_terms(counts), "products")
     others = described.where(~is_earlier.eqNullSafe(True) | F.col("product_type").isNull())
+    others = others.withColumn("text", F.unhex(F.md5("description")))
+
+    words = others.dropDuplicates(["text"]).select("text", F.explode(_words()).alias("word"))
+    known_words = F.sum("known").over(Window.partitionBy("text"))
+    evidence = (
+        lookup_join(words, counts, "word")
+        .groupBy("text", "product")
+        .agg(F.sum(_points(F.col("count") + 1)).alias("points"), F.count_if("leads").alias("known"))
+        .withColumn("known", known_words)
+    )
+    score = F.col("prior") + F.col("points") - F.col("known") * F.col("cost")
+    best = F.max_by("product", F.struct(score, "product")).alias("best")
+    winners = lookup_join(evidence, products, "product").groupBy("text").agg(best)
 
-    by_frequency = training.groupBy("product_type").count().orderBy(F.desc("count"), "product_type")
-    products = [row.product_type for row in by_frequency.take(_MAX_PRODUCTS)]
-    predicted = F.lit(None).cast("string")
-    if products:
-        label = F.array_position(F.lit(products), F.col("product_type")) - 1
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_MAX_WORDS)
-        stages = [counter.setBinary(True), NaiveBayes(probabilityCol="", rawPredictionCol="")]
-        model = Pipeline(stages=stages).fit(training.withColumn("label", label).where("label >= 0"))
-        others = model.transform(others)
-        predicted = F.get(F.lit(products), F.col("prediction").cast("int"))
-    return others.select("application_id", "product_type", predicted.alias("predicted_product"))
+    commonest = products.agg(F.max_by("product", F.struct("prior", "product"))).scalar()
+    predicted = F.coalesce("best", commonest).alias("predicted_product")
+    scored = lookup_join(others, winners, "text", "left")
+    return scored.select("application_id", "product_type", predicted)

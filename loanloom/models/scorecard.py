@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import add_up
-from loanloom.operators.reshape import top_per_group
 from loanloom.sources.scratch import materialize
 
-# Rarer values of a category, like unknown and missing ones, score as its average.
-_LEVELS_PER_CATEGORY = 30
+# A level counts as if it also had this many cases of the overall rate, which steadies rare ones.
+_PRIOR_CASES = 50
 
 # The pull of each weight towards 0. It is fixed, so it steadies small samples and fades in large.
 _PRIOR_PRECISION = 5.0
@@ -22,60 +21,67 @@ _PRIOR_PRECISION = 5.0
 # Weights are rounded so that the order in which tasks add up their parts can't show in a score.
 _WEIGHT_DIGITS = 5
 
-# A numeric column by its name, or one value of a category as (name, value).
-Term = str | tuple[str, str]
 
-
-def _term_value(term: Term) -> Column:
-    value = F.col(term) if isinstance(term, str) else F.col(term[0]) == term[1]
-    return F.coalesce(value.cast("double"), F.lit(0.0))
+def _value(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Log odds as an intercept plus a weight per term."""
+    """Log odds as an intercept plus a weight per numeric column."""
 
     intercept: float
-    weights: Mapping[Term, float]
+    weights: Mapping[str, float]
 
     def probability(self) -> Column:
-        """The probability for a row that has the columns of the terms; never null."""
-        points = [_term_value(term) * weight for term, weight in self.weights.items()]
+        """The probability for a row that has the weighted columns; never null."""
+        points = [_value(name) * weight for name, weight in self.weights.items()]
         return (1 / (1 + F.exp(-add_up([F.lit(self.intercept), *points])))).alias("probability")
 
 
-def _common_levels(cells: DataFrame, categories: Sequence[str]) -> list[Term]:
-    if not categories:
-        return []
-    frequencies = (
-        cells.unpivot("count", list(categories), "category", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("category", "value")
-        .agg(F.sum("count").alias("count"))
+def level_odds(
+    training: DataFrame, label: str, categories: Sequence[str], **figures: Column
+) -> DataFrame:
+    """A stored row for every `level` of each text `category`, null included, however many they are.
+
+    Its `odds` are the smoothed log odds of the boolean label, less those of all cases. Joined to
+    the cases, they turn a category into a number for which null, an unknown level, is the average.
+    `figures` are further aggregates per level.
+    """
+    overall = training.agg((F.count_if(label) + 1) / (F.count("*") + 2)).scalar()
+    levels = [
+        F.struct(F.lit(name).alias("category"), F.col(name).alias("level")) for name in categories
+    ]
+    counted = (
+        training.select("*", F.inline(F.array(*levels)))
+        .groupBy("category", "level")
+        .agg(
+            F.count_if(label).alias("positives"),
+            F.count_if(~F.col(label)).alias("negatives"),
+            *[figure.alias(name) for name, figure in figures.items()],
+        )
     )
-    order = [F.desc("count"), "value"]
-    common = top_per_group(frequencies, ["category"], order, _LEVELS_PER_CATEGORY)
-    return sorted((row.category, row.value) for row in common.collect())
+    for_label = F.col("positives") / overall + _PRIOR_CASES
+    against = F.col("negatives") / (1 - overall) + _PRIOR_CASES
+    odds = F.round(F.log(for_label / against), 2).alias("odds")
+    return materialize(counted.select("category", "level", odds, *figures), "levels")
 
 
-def fit_scorecard(
-    training: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str] = ()
-) -> Scorecard:
-    """Fit a boolean label to text columns and to numeric ones, in which null stands for 0.
+def fit_scorecard(training: DataFrame, label: str, numbers: Sequence[str]) -> Scorecard:
+    """Fit a boolean label to numeric columns, in which null stands for 0.
 
     Equal cases are counted first and the iterations run over those counts, so with coarsely rounded
     numbers the table is read once. Without both outcomes, all rows score alike.
     """
-    cells = materialize(training.groupBy(label, *numbers, *categories).count(), "training")
+    cells = materialize(training.groupBy(label, *numbers).count(), "training")
     outcomes = dict(cells.groupBy(label).sum("count").collect())
     positives, negatives = outcomes.get(True, 0), outcomes.get(False, 0)
     if not positives or not negatives:
         return Scorecard(log((positives + 1) / (negatives + 1)), {})
-    terms = [*numbers, *_common_levels(cells, categories)]
     # Weights are shares, as large ones start the solver at extreme odds from which it diverges.
     examples = cells.select(
         F.col(label).cast("double").alias("label"),
-        array_to_vector(F.array(*map(_term_value, terms))).alias("features"),
+        array_to_vector(F.array(*map(_value, numbers))).alias("features"),
         (F.col("count") / (positives + negatives)).alias("share"),
     )
     information = positives * negatives / (positives + negatives)
@@ -83,4 +89,4 @@ def fit_scorecard(
         family="binomial", weightCol="share", regParam=_PRIOR_PRECISION / information, tol=1e-3
     ).fit(examples)
     weights = [round(float(weight), _WEIGHT_DIGITS) for weight in model.coefficients]
-    return Scorecard(round(model.intercept, _WEIGHT_DIGITS), dict(zip(terms, weights)))
+    return Scorecard(round(model.intercept, _WEIGHT_DIGITS), dict(zip(numbers, weights)))

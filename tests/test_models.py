@@ -111,6 +111,25 @@ def test_one_sided_training_data_gives_one_score(spark):
     assert tuples(training.select(scorecard.probability())) == [(0.75,), (0.75,)]
 
 
+def test_every_one_of_many_channels_gets_its_own_score(spark):
+    def decided(channel: int, day: str, cases: int, approvals: int):
+        known = {"application_channel": f"channel {channel}", "application_date": day}
+        statuses = ["Approved"] * approvals + ["Rejected"] * (cases - approvals)
+        return [
+            {"application_id": f"{channel}/{day}/{n}", "application_status": status, **known}
+            for n, status in enumerate(statuses)
+        ]
+
+    rows = [row for channel in range(38) for row in decided(channel, "2024-01-01", 400, 200)]
+    for channel, approvals in ((38, 15), (39, 270)):
+        rows += decided(
+            channel, "2024-01-01", 300, approvals
+        ) + decided(channel, "2025-02-01", 1, 0)
+    tables = frame(spark, "customers", []), frame(spark, "loan_applications", rows)
+    scores = tuples(origination.approval_scores(*tables, date(2025, 1, 1)))
+    assert [score for *_, score in scores] == pytest.approx([0.05, 0.9], abs=0.04)
+
+
 def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, sample):
     result = queries.borrower_segments(spark, sample).toArrow()
     rows = result.to_pandas()
@@ -150,6 +169,20 @@ def test_the_last_word_of_a_long_description_counts_in_any_case(spark):
     assert tuples(predicted) == [("a1", None, "Home"), ("a2", None, "Auto")]
 
 
+def test_any_number_of_products_and_words_is_learned(spark):
+    def described(day: str, product: str, text: str) -> dict:
+        return {"application_date": day, "product_type": product, "description": text}
+
+    common = " ".join(f"common{number}" for number in range(40_000))
+    rows = [described("2024-01-01", "Wordy", common)] * 2
+    for day in ("2024-01-01", "2025-06-01"):
+        rows += [described(day, f"Product {number}", f"for rare{number}") for number in range(150)]
+    rows.append(described("2025-06-01", "Wordy", "nothing known"))
+    applications = frame(spark, "loan_applications", rows)
+    predicted = tuples(product_text.predict_products(applications, date(2025, 1, 1)))
+    assert len(predicted) == 151 and all(actual == guess for _, actual, guess in predicted)
+
+
 @pytest.mark.parametrize("size, most_error", [("sf0.01", 0.2), ("sf0.1", 0.1)])
 def test_forecast_error(spark, data_dir, size, most_error):
     rows = queries.collections_forecast(spark, str(data_dir / size)).toPandas()
