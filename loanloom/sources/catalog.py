@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +11,17 @@ from pyspark.sql import types as T
 
 from loanloom import layouts
 from loanloom.sources import folders
-from loanloom.sources.scratch import scratch_folder, unique_name
+from loanloom.sources.scratch import scratch_folder, tidy_scratch, unique_name
 from loanloom.sources.tables import LoanBook, table_path
 
 # Formats whose tables are plain folders of files. Others, such as Iceberg, replace atomically.
 _FOLDER_FORMATS = ("parquet", "orc")
 
+# The part of a name that marks a table as the unfinished replacement of another.
+_STAGING = "__staging"
+# Held while a managed table is given its place, which depends on its database's location.
+_PLACING = Lock()
+
 
 def _quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
@@ -47,19 +54,21 @@ class Database:
         details = dict(spark.sql(f"DESCRIBE DATABASE {identifier}").collect())
         return cls(spark, name, unquote(details.get("Location", "")), table_format)
 
-    def _identifier(self, *table: str) -> str:
+    def identifier(self, *table: str) -> str:
+        """How SQL names one of its tables, or the database itself."""
         return _quoted(*self.name.split("."), *table)
 
     def tables(self) -> list[str]:
-        """The names of its tables, without the session's temporary views."""
-        listed = self.spark.sql(f"SHOW TABLES IN {self._identifier()}").collect()
-        return sorted(row.tableName for row in listed if not row.isTemporary)
+        """The names of its tables, without unfinished ones and the session's temporary views."""
+        listed = self.spark.sql(f"SHOW TABLES IN {self.identifier()}").collect()
+        names = [row.tableName for row in listed if not row.isTemporary]
+        return sorted(name for name in names if _STAGING not in name)
 
     def _details(self, table: str) -> dict[str, str]:
         """What the catalog says about a table; nothing if it doesn't know it."""
-        if not self.spark.catalog.tableExists(self._identifier(table)):
+        if not self.spark.catalog.tableExists(self.identifier(table)):
             return {}
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._identifier(table)}")
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier(table)}")
         return {row.col_name: row.data_type for row in described.collect()}
 
     def table_location(self, table: str) -> str | None:
@@ -68,56 +77,133 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """A table by its name."""
-        return self.spark.table(self._identifier(table))
+        return self.spark.table(self.identifier(table))
 
     def read_book(self, tables: Iterable[str] = tuple(layouts.BOOK)) -> LoanBook:
         """Customers, applications and repayments from the tables with these three names."""
         return LoanBook(*map(self.read, tables))
 
     def register(self, table: str, path: str, schema: T.StructType | None = None) -> DataFrame:
-        """Create or replace an external table over Parquet files, which stay where they are."""
+        """Create or replace an external table over Parquet files, which stay where they are.
+
+        The path may hold wildcards, as in `/copies/customers/2025-*`.
+        """
         # Spark would take a mistyped path for an empty table.
-        if not folders.exists(self.spark, path):
+        if not folders.any_match(self.spark, path):
             raise FileNotFoundError(f"there are no files for {table} at {path}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(table)}")
+        self._drop(table)
         location = folders.absolute(self.spark, path)
-        return self.spark.catalog.createTable(self._identifier(table), location, "parquet", schema)
+        return self.spark.catalog.createTable(self.identifier(table), location, "parquet", schema)
+
+    def _drop(self, table: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)}")
+
+    def _create(self, table: str, layout: T.StructType, partition_by: Sequence[str]) -> None:
+        columns = layout.toNullable().toDDL()
+        statement = f"CREATE TABLE {self.identifier(table)} ({columns}) USING {self.table_format}"
+        partitions = ", ".join(map(_quoted, partition_by))
+        self.spark.sql(statement + f" PARTITIONED BY ({partitions})" * bool(partition_by))
+
+    def _relocate(self, what: str, location: str) -> None:
+        self.spark.sql(f"ALTER {what} SET LOCATION {{location}}", location=location)
+
+    def sync_partitions(self, table: str) -> None:
+        """Make the catalog's list of a table's partitions agree with its folders."""
+        self.spark.sql(f"REPAIR TABLE {self.identifier(table)} SYNC PARTITIONS")
+
+    def _adopt(self, table: str, layout: T.StructType, partition_by: Sequence[str] = ()) -> None:
+        """Make a managed table of the folder that already lies in its place. No file is moved."""
+        # Spark starts a managed table only in an empty folder, so it is started elsewhere.
+        with _PLACING, tidy_scratch(self.spark):
+            elsewhere = folders.absolute(self.spark, scratch_folder(self.spark, "adopting"))
+            self._relocate(f"DATABASE {self.identifier()}", elsewhere)
+            try:
+                self._create(table, layout, partition_by)
+            finally:
+                self._relocate(f"DATABASE {self.identifier()}", self.location)
+        self._relocate(f"TABLE {self.identifier(table)}", f"{self.location}/{table.lower()}")
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Create or replace a table with the rows, and read them from it."""
-        writer = rows.write.format(self.table_format).mode("overwrite").partitionBy(*partition_by)
-        home = f"{self.location}/{table.lower()}"
-        has_files = self.table_format in _FOLDER_FORMATS and folders.exists(self.spark, home)
-        # Spark replaces the files of a stopped run or an earlier session only if told their path.
-        if has_files and self._details(table).get("Type") != "MANAGED":
-            writer = writer.option("path", home)
-        writer.saveAsTable(self._identifier(table))
+        """Create or replace a managed table with the rows, and read them from it.
+
+        The rows go to a staging table that is then swapped in. So a write that fails leaves the old
+        table as it was, and the rows may come from the table that they replace.
+        """
+        if self.table_format not in _FOLDER_FORMATS:
+            writer = rows.write.format(self.table_format).partitionBy(*partition_by)
+            writer.mode("overwrite").saveAsTable(self.identifier(table))
+            return self.read(table)
+        staging = unique_name(table + _STAGING)
+        rows = rows.select(*map(_quoted, [*rows.drop(*partition_by).columns, *partition_by]))
+        with _PLACING:
+            self._create(staging, rows.schema, partition_by)
+        try:
+            rows.write.insertInto(self.identifier(staging))
+        except BaseException:
+            self._drop(staging)
+            raise
+        is_known = self.spark.catalog.tableExists(self.identifier(table))
+        if not is_known and folders.exists(self.spark, f"{self.location}/{table.lower()}"):
+            self._adopt(table, rows.schema)
+        self._drop(table)
+        with _PLACING:
+            self.spark.sql(
+                f"ALTER TABLE {self.identifier(staging)} RENAME TO {self.identifier(table)}"
+            )
+        if partition_by:
+            self.sync_partitions(table)
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, matching columns by name."""
-        layouts.conform(rows, self.read(table).schema).write.insertInto(self._identifier(table))
+        layouts.conform(rows, self.read(table).schema).write.insertInto(self.identifier(table))
         return self.read(table)
 
     def replace_partition(self, table: str, column: str, value: str, rows: DataFrame) -> DataFrame:
         """Replace one partition, also with no rows at all, leaving the others untouched."""
         data = rows.select([name for name in self.read(table).columns if name != column])
-        target = f"{self._identifier(table)} PARTITION ({_quoted(column)} = {{value}})"
+        target = f"{self.identifier(table)} PARTITION ({_quoted(column)} = {{value}})"
         self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{data}}", value=value, data=data)
         return self.read(table)
 
+    def partition_columns(self, table: str) -> list[str]:
+        """The columns by which a table is partitioned."""
+        described = self.spark.catalog.listColumns(self.identifier(table))
+        return [column.name for column in described if column.isPartition]
+
+    def partitions(self, table: str) -> list[str]:
+        """The values of a table's one partition column, as its folders spell them."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier(table)}").collect()
+        return [name.partition("=")[2] for (name,) in listed]
+
+    def replace_partitions(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace each partition that the rows fall in, and leave the others untouched.
+
+        All files are written first, and then each partition's folder is swapped in as a whole.
+        """
+        writer = layouts.conform(rows, self.read(table).schema).write.format(self.table_format)
+        writer = writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+        writer.partitionBy(self.partition_columns(table)).save(self.table_location(table))
+        self.sync_partitions(table)
+        return self.read(table)
+
     def attach_folders(self) -> None:
         """Register the finished table folders in its location that the catalog doesn't know.
 
-        This carries tables from one session to the next where there is no lasting metastore.
+        This carries managed tables from one session to the next where there is no lasting
+        metastore.
         """
         finished = folders.marked_subfolders(self.spark, self.location, "_SUCCESS")
-        for table in sorted(set(finished) - set(self.tables())):
-            identifier = self._identifier(table)
-            catalog = self.spark.catalog
-            catalog.createTable(identifier, f"{self.location}/{table}", self.table_format)
-            if "# Partition Information" in self._details(table):
-                catalog.recoverPartitions(identifier)
+        known, reader = self.tables(), partial(self.spark.read.load, format=self.table_format)
+        for table in (name for name in finished if name not in known and _STAGING not in name):
+            home = f"{self.location}/{table}"
+            # An empty partitioned table has no file that could tell its columns.
+            if files := self.spark.read.load(home, "binaryFile").inputFiles():
+                stored = reader(home)
+                partition_by = stored.drop(*reader(folders.literal_path(files[0])).columns).columns
+                self._adopt(table, stored.schema, partition_by)
+                if partition_by:
+                    self.sync_partitions(table)
 
 
 def scratch_database(spark: SparkSession, label: str) -> Database:

@@ -2,23 +2,31 @@
 
 Loaders work on lines rather than through Spark's CSV reader so that they can say which line of
 which file was rejected, and why. A file feeds the table that its name starts with, as in
-`customers_2025-07-01.csv`.
+`customers_2025-07-01.csv`. As everywhere in Spark, names that start with `_` or `.` are hidden.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom import layouts
+from loanloom.sources.folders import literal_path
 from loanloom.sources.scratch import materialize
 from loanloom.sources.tables import has_table, read_table
 
-_CSV_FILES = "*.csv"
+_FED_TABLES = {"legacy_csv_lines": layouts.LEGACY, "export_csv_lines": layouts.EXPORT}
+_NAMES_IN_A_MESSAGE = 10
+
 
+class UnclaimedFilesError(ValueError):
+    """A delivery holds lines that no table would get."""
 
-def _file_columns() -> list[Column]:
+
+def _file_columns(tables: Iterable[str]) -> list[Column]:
     encoded = F.col("_metadata.file_name")
     file_name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    table_name = F.regexp_extract(encoded, rf"\A({'|'.join(layouts.PORTFOLIO)})[_.-]", 1)
+    table_name = F.regexp_extract(encoded, rf"\A({'|'.join(tables)})(?:[_.-].*)?\.csv\z", 1)
     return [
         file_name.alias("file_name"),
         table_name.alias("table_name"),
@@ -26,48 +34,66 @@ def _file_columns() -> list[Column]:
     ]
 
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the lines of the folder's CSV files. A large file is still read by many tasks."""
-    scanned = spark.read.text(folder, pathGlobFilter=_CSV_FILES).select(
-        *_file_columns(),
+def _numbered_lines(spark: SparkSession, paths: Sequence[str], tables: Iterable[str]) -> DataFrame:
+    """Number the lines of all files under the paths. A large file is still read by many tasks."""
+    scanned = spark.read.text(list(paths), recursiveFileLookup=True).select(
+        *_file_columns(tables),
         F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("counter"),
     )
     # The counter runs consecutively through a block; storing it fixes it for both uses below.
     scanned = materialize(scanned, "delivered_lines")
-    if scanned.isEmpty():
-        raise FileNotFoundError(f"{folder} holds no CSV lines; loading it would empty the tables")
-    so_far = Window.partitionBy("file_name").orderBy("block")
+    unclaimed = scanned.where(F.col("table_name") == "").select("file_name").distinct()
+    if names := sorted(row.file_name for row in unclaimed.take(_NAMES_IN_A_MESSAGE)):
+        expected = ", ".join(f"{table}*.csv" for table in tables)
+        raise UnclaimedFilesError(f"no table would get the lines of {names}; expected {expected}")
+
+    so_far = Window.partitionBy("file").orderBy("block")
     offset = F.sum("lines").over(so_far) - F.col("last_counter")
     offsets = (
-        scanned.groupBy("file_name", "block")
+        scanned.groupBy("file", "block")
         .agg(F.count("*").alias("lines"), F.max("counter").alias("last_counter"))
-        .select("file_name", "block", offset.alias("offset"))
+        .select("file", "block", offset.alias("offset"))
     )
-    numbered = scanned.join(offsets, ["file_name", "block"])
+    numbered = scanned.join(offsets, ["file", "block"])
     numbered = numbered.withColumn("line_no", F.col("counter") + F.col("offset"))
     return layouts.conform(numbered, layouts.DELIVERED_LINES)
 
 
+def read_csv_lines(
+    spark: SparkSession, folder: str, tables: Iterable[str] = tuple(layouts.PORTFOLIO)
+) -> DataFrame:
+    """The lines of a folder's files. Fails if there are none, or any that feed none of `tables`."""
+    if spark.read.text(folder, recursiveFileLookup=True).isEmpty():
+        raise FileNotFoundError(f"{folder} holds no CSV lines; loading it would empty the tables")
+    return _numbered_lines(spark, [folder], tables)
+
+
 def read_deliveries(spark: SparkSession, folder: str, lines_table: str) -> DataFrame:
     """The lines of a delivery folder, which holds either a table of lines or the files as such."""
     if has_table(spark, folder, lines_table):
         return read_table(spark, folder, lines_table)
-    return read_csv_lines(spark, folder)
-
-
-def stream_csv_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The lines of CSV files as they land, without headers, blank lines and line numbers."""
-    # A separator that can't occur within a line makes the CSV reader hand over whole lines.
-    reader = spark.readStream.schema("line string").options(
-        header=True,
-        sep="\n",
-        quote="",
-        pathGlobFilter=_CSV_FILES,
-        maxFilesPerTrigger=files_per_batch,
-    )
-    return reader.csv(folder).select(*_file_columns(), "line")
+    return read_csv_lines(spark, folder, _FED_TABLES[lines_table])
+
+
+def stream_arrivals(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The `path` of each file as it lands in the folder; nothing of its content is read yet."""
+    layout = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(layout)
+    files = reader.options(
+        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
+    ).load(folder)
+    return files.select(F.col("_metadata.file_path").alias("path"))
+
+
+def lines_of_arrivals(arrivals: DataFrame) -> DataFrame:
+    """The lines of the files in a micro-batch of `stream_arrivals`, numbered."""
+    paths = [literal_path(row.path) for row in arrivals.collect()]
+    if not paths:
+        return arrivals.sparkSession.createDataFrame([], layouts.DELIVERED_LINES)
+    return _numbered_lines(arrivals.sparkSession, paths, layouts.PORTFOLIO)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """The few file-system calls that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -14,20 +17,39 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may hold wildcards, matches a file or folder."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def literal_path(uri: str) -> str:
+    """A file's URI, as a scan reports it, spelled so that a reader finds that one file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme and root, as Spark's readers and writers would resolve it."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toString()
 
 
-def marked_subfolders(spark: SparkSession, folder: str, marker: str) -> list[str]:
-    """Names of the folder's direct subfolders that hold a file called `marker`."""
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in the folder, from one listing."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    entries = system.listStatus(location)
-    names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
-    return sorted(name for name in names if exists(spark, f"{folder}/{name}/{marker}"))
+    # The names cross from the JVM as one text, since a call for each would be slow.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listed = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
+
+
+def marked_subfolders(spark: SparkSession, folder: str, marker: str) -> list[str]:
+    """Names of the folder's direct subfolders that hold a file called `marker`."""
+    return [
+        name for name in subfolders(spark, folder) if exists(spark, f"{folder}/{name}/{marker}")
+    ]
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

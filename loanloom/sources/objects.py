@@ -5,8 +5,11 @@ audit of stored documents must see, and Spark has no sink that names a file per
 Arrow's file systems here, so a folder is a path that all executors share or a URI such as `s3://`.
 """
 
+import os
 import sys
 from collections.abc import Iterator
+from hashlib import md5
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,40 +21,55 @@ from pyspark.sql import functions as F
 from loanloom.operators.reshape import union_all
 from loanloom.sources import folders
 from loanloom.sources.scratch import materialize
+from loanloom.sources.versions import Versions
 
 # Tasks receive this module's functions whole, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ENTRY = pa.schema(
-    [("file_path", pa.string()), ("is_folder", pa.bool_()), ("updated_micros", pa.int64())]
+_ENTRY = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_()})
+_DESCRIPTION = pa.schema(
+    {"file_path": pa.string(), "size_bytes": pa.int64(), "md5": pa.string(), "micros": pa.int64()}
 )
+_ENTRIES_PER_PAGE = 10_000
 _FILES_PER_TASK = 2_000
-_FILES_PER_BATCH = 64
+_READ_BYTES = 1 << 20
+
+
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """The names in a folder, and which are folders. A mounted one is read as the names are used."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(folder) as found:
+            yield from ((entry.name, entry.is_dir()) for entry in found)
+    else:
+        found = system.get_file_info(fs.FileSelector(folder))
+        yield from ((entry.base_name, entry.type == fs.FileType.Directory) for entry in found)
 
 
 def _list_entries(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = fs.FileSystem.from_uri(uri)
     for batch in batches:
         for subfolder in batch["file_path"].to_pylist():
-            found = system.get_file_info(fs.FileSelector(f"{root}/{subfolder}".rstrip("/")))
-            paths = [entry.path[len(root) + 1 :] for entry in found]
-            kinds = [entry.type == fs.FileType.Directory for entry in found]
-            times = [(entry.mtime_ns or 0) // 1000 for entry in found]
-            yield pa.record_batch([paths, kinds, times], schema=_ENTRY)
+            entries = _entries(system, f"{root}/{subfolder}".rstrip("/"))
+            while page := list(islice(entries, _ENTRIES_PER_PAGE)):
+                paths = [f"{subfolder}/{name}".lstrip("/") for name, _ in page]
+                yield pa.record_batch([paths, [is_folder for _, is_folder in page]], schema=_ENTRY)
 
 
-def _add_contents(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = fs.FileSystem.from_uri(uri)
 
-    def content(path: str) -> bytes:
-        with system.open_input_file(f"{root}/{path}") as file:
-            return file.read()
+    def digest(path: str) -> str:
+        so_far = md5(usedforsecurity=False)
+        with system.open_input_file(path) as file:
+            while part := file.read(_READ_BYTES):
+                so_far.update(part)
+        return so_far.hexdigest()
 
     for batch in batches:
-        for start in range(0, len(batch), _FILES_PER_BATCH):
-            some = batch.slice(start, _FILES_PER_BATCH)
-            contents = [content(path) for path in some["file_path"].to_pylist()]
-            yield some.append_column("content", pa.array(contents, pa.binary()))
+        files = system.get_file_info([f"{root}/{path}" for path in batch["file_path"].to_pylist()])
+        sizes, digests = [file.size for file in files], [digest(file.path) for file in files]
+        times = [(file.mtime_ns or 0) // 1000 for file in files]
+        yield pa.record_batch([batch["file_path"], sizes, digests, times], schema=_DESCRIPTION)
 
 
 def _write_contents(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,25 +87,26 @@ def arrow_uri(spark: SparkSession, folder: str) -> str:
     return quote(folders.absolute(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative `file_path`, `updated_at` and binary `content` of every file under a folder."""
+def describe_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative `file_path`, `size_bytes`, `md5` and `updated_at` of every file under a folder.
+
+    Listing gathers only names. The files are then spread over tasks, which hash them as they read.
+    """
     uri, parallelism = arrow_uri(spark, folder), spark.sparkContext.defaultParallelism
     levels, waiting = [], spark.range(1).select(F.lit("").alias("file_path"))
     while not waiting.isEmpty():
         entries = waiting.repartition(parallelism).mapInArrow(
-            lambda batches: _list_entries(uri, batches),
-            "file_path string, is_folder boolean, updated_micros bigint",
+            lambda batches: _list_entries(uri, batches), "file_path string, is_folder boolean"
         )
         levels.append(materialize(entries, "listing"))
         waiting = levels[-1].where("is_folder").select("file_path")
     files = union_all(levels).where("NOT is_folder").drop("is_folder")
     tasks = max(parallelism, files.count() // _FILES_PER_TASK)
-    filled = files.repartition(tasks).mapInArrow(
-        lambda batches: _add_contents(uri, batches),
-        "file_path string, updated_micros bigint, content binary",
+    described = files.repartition(tasks).mapInArrow(
+        lambda batches: _describe(uri, batches),
+        "file_path string, size_bytes bigint, md5 string, micros bigint",
     )
-    updated_at = F.timestamp_micros("updated_micros").alias("updated_at")
-    return filled.select("file_path", updated_at, "content")
+    return described.withColumn("updated_at", F.timestamp_micros("micros")).drop("micros")
 
 
 def write_files(documents: DataFrame, content: str, folder: str) -> int:
@@ -96,7 +115,18 @@ def write_files(documents: DataFrame, content: str, folder: str) -> int:
     Names are percent-encoded, so data can't reach outside the folder. Of several documents with
     one name the greatest is written, so that a repeated task writes the same bytes again.
     """
-    uri = _uri(documents.sparkSession, folder)
+    uri = arrow_uri(documents.sparkSession, folder)
     single = documents.groupBy("file_name").agg(F.max(F.col(content).cast("binary")).alias(content))
     written = single.mapInArrow(lambda batches: _write_contents(uri, batches), "written bigint")
     return written.agg(F.sum("written")).first()[0] or 0
+
+
+def publish_files(documents: DataFrame, content: str, store: str) -> str:
+    """`write_files` to a new numbered edition within `store`, and return that folder.
+
+    The newest complete edition holds exactly the files of the last run, and none of earlier ones.
+    """
+    editions = Versions(documents.sparkSession, store)
+    folder = editions.begin(edition := editions.unused())
+    editions.finish(edition, f"{write_files(documents, content, folder)} files")
+    return folder

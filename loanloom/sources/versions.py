@@ -1,4 +1,4 @@
-"""Tables that readers must never see half written."""
+"""Tables, and sets of them, that readers must never see half written."""
 
 from collections.abc import Callable, Sequence
 from json import loads
@@ -12,35 +12,78 @@ from loanloom.sources.scratch import write_folder
 _MARKER = "_COMPLETE"
 
 
-class VersionedTable:
-    """Numbered Parquet folders, each of which counts only once its marker file is written.
+class Versions:
+    """Numbered folders, each of which counts only once its marker file is written.
 
-    A job that stops midway leaves an unmarked folder, which readers ignore and the next run
-    overwrites. There must be one writer at a time.
+    A job that stops midway leaves an unmarked folder, which readers ignore. There must be one
+    writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self._own = folders.OwnFolders(spark)
+        self._begun: set[int] = set()
 
-    def _path(self, version: int) -> str:
+    def path(self, version: int) -> str:
+        """The folder of a version."""
         return f"{self.folder}/{version:010d}"
 
+    def _numbers(self) -> list[int]:
+        return [int(name) for name in folders.subfolders(self.spark, self.folder) if name.isdigit()]
+
+    def is_finished(self, version: int) -> bool:
+        """Whether readers may use the version."""
+        return folders.exists(self.spark, f"{self.path(version)}/{_MARKER}")
+
     def versions(self) -> list[int]:
         """The finished versions, oldest first."""
-        return [int(name) for name in folders.marked_subfolders(self.spark, self.folder, _MARKER)]
+        return list(filter(self.is_finished, self._numbers()))
+
+    def newest(self) -> int | None:
+        """The last finished version, found without a look into the older ones."""
+        return next(filter(self.is_finished, reversed(self._numbers())), None)
+
+    def unused(self) -> int:
+        """A number after all versions, also after those that were never finished."""
+        return max(self._numbers(), default=0) + 1
+
+    def begin(self, version: int) -> str:
+        """Make the folder of a version, and return it."""
+        self._begun.add(version)
+        return self._own.make(self.path(version))
+
+    def finish(self, version: int, note: str = "") -> None:
+        """Show the version to readers, all at once."""
+        folders.write_note(self.spark, f"{self.path(version)}/{_MARKER}", note)
+
+    def note(self, version: int) -> str:
+        """The note with which a version was finished."""
+        return folders.read_note(self.spark, f"{self.path(version)}/{_MARKER}")
+
+    def discard(self, version: int) -> None:
+        """Remove a version if this object wrote it. Those of earlier runs are kept."""
+        self._begun.discard(version)
+        self._own.remove(self.path(version))
+
+    def expire(self, before: int) -> None:
+        """`discard` all older versions."""
+        for version in [version for version in self._begun if version < before]:
+            self.discard(version)
+
+
+class VersionedTable(Versions):
+    """Versions that are one Parquet table each. The next run overwrites an unfinished one."""
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of one or more finished versions."""
-        paths = [self._path(version) for version in versions]
-        schema = loads(folders.read_note(self.spark, f"{paths[-1]}/{_MARKER}"))
-        return self.spark.read.schema(T.StructType.fromJson(schema)).parquet(*paths)
+        schema = T.StructType.fromJson(loads(self.note(versions[-1])))
+        return self.spark.read.schema(schema).parquet(*map(self.path, versions))
 
     def latest(self) -> DataFrame | None:
         """The rows of the newest finished version; None if there is none yet."""
-        versions = self.versions()
-        return self.read(versions[-1:]) if versions else None
+        newest = self.newest()
+        return None if newest is None else self.read([newest])
 
     def write(
         self, version: int, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
@@ -50,23 +93,16 @@ class VersionedTable:
         A finished version is never written again, so a step that is replayed changes nothing.
         `check` sees the written rows before any reader does, and raises to withhold them.
         """
-        path = self._path(version)
-        if folders.exists(self.spark, f"{path}/{_MARKER}"):
+        if self.is_finished(version):
             return self.read([version])
-        stored = write_folder(rows, self._own.make(path))
+        stored = write_folder(rows, self.begin(version))
         if check is not None:
             check(stored)
-        folders.write_note(self.spark, f"{path}/{_MARKER}", stored.schema.json())
+        self.finish(version, stored.schema.json())
         return stored
 
     def publish(
         self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
         """Store the rows as the next version."""
-        return self.write(max(self.versions(), default=0) + 1, rows, check)
-
-    def expire(self, before: int) -> None:
-        """Remove the older versions that this object wrote. Those of earlier runs are kept."""
-        for version in self.versions():
-            if version < before:
-                self._own.remove(self._path(version))
+        return self.write((self.newest() or 0) + 1, rows, check)

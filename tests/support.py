@@ -2,6 +2,7 @@
 
 import io
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
@@ -136,3 +137,25 @@ class Interrupted(Exception):
 
 def interrupt(*_arguments, **_options):
     raise Interrupted
+
+
+def table_rows(columns: str, *values: tuple) -> list[dict]:
+    """Rows given as tuples, by the names in `columns`."""
+    return [dict(zip(columns.split(), row)) for row in values]
+
+
+@contextmanager
+def spark_work(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block ends: the `jobs` that Spark ran in it, `rows_read` and `bytes_shuffled`."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    for stage in filter(tracker.getStageInfo, stages):
+        figures = context.statusStore().lastStageAttempt(stage)
+        work.update(rows_read=figures.inputRecords(), bytes_shuffled=figures.shuffleWriteBytes())
+    work["jobs"] = len(jobs)

@@ -3,16 +3,17 @@ from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from loanloom import layouts
+from loanloom.ingest.legacy import load_legacy_warehouse
 from loanloom.session import for_each
 from loanloom.sources import folders, objects, scratch
 from loanloom.sources.catalog import Database
 from loanloom.sources.csv_tables import read_csv, write_csv
-from loanloom.sources.deliveries import read_csv_lines
+from loanloom.sources.deliveries import UnclaimedFilesError, read_csv_lines
 from loanloom.sources.tables import stream_table
 from loanloom.sources.versions import VersionedTable
 from tests.support import Interrupted, assert_same_rows, frame, interrupt, settings, tuples
@@ -99,11 +100,25 @@ def test_a_database_stores_its_tables_in_the_chosen_format(spark, tmp_path):
     assert all(file.endswith(".orc") for file in stored.inputFiles())
 
 
-def test_a_table_cannot_be_replaced_by_rows_that_are_read_from_it(spark, database):
+def test_a_table_can_be_replaced_by_rows_that_are_read_from_it(spark, database):
     stored = database.replace("numbers", spark.range(9))
-    with pytest.raises(AnalysisException, match="UNSUPPORTED_OVERWRITE"):
-        database.replace("numbers", stored.where("id > 4"))
+    assert tuples(database.replace("numbers", stored.where("id > 6"))) == [(7,), (8,)]
+
+
+def test_a_failed_replacement_leaves_the_old_table_and_nothing_else(spark, database):
+    database.replace("numbers", spark.range(9))
+    with pytest.raises(Exception, match="is not true"):
+        database.replace("numbers", spark.range(80).where(F.assert_true(F.col("id") < 79).isNull()))
     assert database.read("numbers").count() == 9
+    assert database.tables() == folders.subfolders(spark, database.location) == ["numbers"]
+
+
+def test_an_external_table_shows_what_its_pattern_matches(spark, database, tmp_path):
+    for number, name in enumerate(["2025-01", "2025-02", "other"]):
+        spark.range(number, number + 1).write.parquet(str(tmp_path / name))
+    assert tuples(database.register("months", f"{tmp_path}/2025-*/*.parquet")) == [(0,), (1,)]
+    with pytest.raises(FileNotFoundError):
+        database.register("months", f"{tmp_path}/2024-*")
 
 
 def test_missing_files_are_an_error_and_not_an_empty_table(spark, database, tmp_path):
@@ -142,7 +157,7 @@ def test_lines_of_a_file_that_many_tasks_read_are_numbered_in_order(spark, tmp_p
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 801)]
     (tmp_path / "customers_a b+c.csv").write_text("\n".join(lines) + "\n")
     (tmp_path / "loan_repayments.csv").write_bytes(b"head\r\nrow")
-    (tmp_path / "notes.txt").write_text("ignored")
+    (tmp_path / "_notes.txt").write_text("hidden")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
         found = tuples(read_csv_lines(spark, str(tmp_path)).drop("delivered_at"))
     assert found == [
@@ -159,3 +174,29 @@ def test_single_files_stay_inside_their_folder(spark, tmp_path):
     assert objects.write_files(rows, "form", str(folder)) == 2
     written = {file.name: file.read_bytes().decode() for file in folder.iterdir()}
     assert written == {"a.txt": "é", "..%2Fb.gz": "b"}
+
+
+def test_a_rerun_publishes_no_stale_file(spark, tmp_path):
+    for names in (["old.txt", "both.txt"], ["both.txt", "new.txt"]):
+        rows = spark.createDataFrame([(name, "form") for name in names], ["file_name", "form"])
+        edition = objects.publish_files(rows, "form", str(tmp_path))
+    assert sorted(file.name for file in Path(edition).glob("*.txt")) == names
+
+
+def test_a_flat_folder_is_listed_in_pages(tmp_path, monkeypatch):
+    monkeypatch.setattr(objects, "_ENTRIES_PER_PAGE", 10)
+    for number in range(25):
+        (tmp_path / str(number)).touch()
+    pages = objects._list_entries(tmp_path.as_uri(), [pa.record_batch({"file_path": [""]})])
+    assert [len(page) for page in pages] == [10, 10, 5]
+
+
+@pytest.mark.parametrize("name", ["Customers_2.csv", "customers_2.txt", "late/marketing_costs.csv"])
+def test_a_misnamed_file_fails_the_load_and_leaves_the_tables(spark, database, tmp_path, name):
+    database.replace("customers", spark.range(3))
+    (tmp_path / "late").mkdir()
+    for file in (name, "loan_repayments_1.csv"):
+        (tmp_path / file).write_text("header\nc1\n")
+    with pytest.raises(UnclaimedFilesError, match=name.rpartition("/")[2]):
+        load_legacy_warehouse(spark, str(tmp_path), database.name)
+    assert database.tables() == ["customers"] and database.read("customers").count() == 3
