@@ -11,7 +11,7 @@ from loanloom.layouts import MONEY_TOTAL
 from loanloom.operators.loans import approved, having, loan_copies
 from loanloom.operators.ordering import running_totals
 from loanloom.operators.reshape import union_all
-from loanloom.operators.skew import lookup_join, salted_join
+from loanloom.operators.skew import lookup_join
 from loanloom.policy import DEFAULTED, LATE
 
 _APPLICATION = ("application_id", "customer_id", "application_date")
@@ -69,31 +69,32 @@ def credit_history(applications: DataFrame, repayments: DataFrame) -> DataFrame:
     """Each application with its customer's repayment record from strictly before that day.
 
     This as-of join is a running total over a timeline that has one row per customer and day on
-    which they applied or had something due.
+    which they applied or had something due. Repayments are reduced per loan and day before they
+    meet the loan's owners.
     """
     asked = having(applications, *_APPLICATION).select(*_APPLICATION)
-    payments = having(repayments, "repayment_date").select(
-        "loan_id",
-        F.col("repayment_date").alias("day"),
-        payment_is(LATE).alias("late"),
-        payment_is(DEFAULTED).alias("defaulted"),
-        "amount_paid",
-        "days_past_due",
+    payments = (
+        having(repayments, "repayment_date")
+        .groupBy("loan_id", F.col("repayment_date").alias("day"))
+        .agg(
+            F.count("*").alias("payments"),
+            F.count_if(payment_is(LATE)).alias("late"),
+            F.count_if(payment_is(DEFAULTED)).alias("defaults"),
+            F.sum("amount_paid").alias("paid"),
+            F.max("days_past_due").alias("worst_days"),
+        )
     )
     owners = loan_copies(having(applications, "customer_id"), "customer_id").drop("copies")
     applied = asked.select(
         "customer_id", F.col("application_date").alias("day"), F.lit(True).alias("applied")
     )
     timeline = (
-        union_all([salted_join(payments, owners, "loan_id"), applied])
+        union_all([lookup_join(owners, payments, "loan_id"), applied])
         .groupBy("customer_id", "day")
         .agg(
             F.bool_or("applied").alias("applied"),
-            F.count_if(F.col("applied").isNull()).alias("payments"),
-            F.count_if("late").alias("late"),
-            F.count_if("defaulted").alias("defaults"),
-            F.sum("amount_paid").alias("paid"),
-            F.max("days_past_due").alias("worst_days"),
+            *[F.sum(name).alias(name) for name in ("payments", "late", "defaults", "paid")],
+            F.max("worst_days").alias("worst_days"),
         )
     )
     before = Window.partitionBy("customer_id").orderBy("day")

@@ -5,29 +5,62 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.text import ascii_lower
 from loanloom.operators.loans import having
+from loanloom.operators.skew import lookup_join, pairing_join
+from loanloom.sources.scratch import materialize
 
+_STRETCHES = 32
 
-def _key(name: Column) -> Column:
-    return F.xxhash64("date_of_birth", name)
+
+def _blanked_forms(names: DataFrame) -> DataFrame:
+    """Hashes of each name without one of its stretches, as if it had its own length or one less.
+
+    Names that are one edit apart agree before and after the stretch in which the edit lies. A long
+    name has longer stretches rather than more of them, so its cost is in proportion to its length.
+    """
+    name, length, start = F.col("name"), F.col("length"), F.col("start")
+    width = F.ceil(length / _STRETCHES).cast("int")
+    around = F.left(name, start), F.right(name, F.greatest(length - start - width, F.lit(0)))
+    return (
+        names.withColumn("shortened", F.explode(F.lit([False, True])))
+        .withColumn("length", F.length(name) - F.col("shortened").cast("int"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, width)))
+        .select(
+            F.xxhash64("date_of_birth", length, start, *around).alias("form"), "key", "shortened"
+        )
+    )
 
 
 def _candidates(people: DataFrame) -> DataFrame:
     """Pairs of `key` and `other_key` under which two rows may match; none that do are missed.
 
-    Names that are one edit apart become equal when at most one character is deleted from each, so
-    names meet on those shortened forms. A form has only a handful of distinct names, however many
-    people share a birth date, and only two hashes per form are shuffled.
+    A form has only a handful of distinct names, however many people share a birth date, and only
+    two hashes per form are shuffled.
     """
-    name, cut = F.col("name"), F.col("cut")
-    names = people.select("key", "date_of_birth", "name").distinct()
-    shortened = F.concat(F.left(name, cut), F.substr(name, cut + 2))
-    cuts = names.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name))))
-    forms = cuts.select(_key(shortened).alias("form"), "key")
-    similar = forms.join(forms.toDF("form", "other_key"), "form").where("key < other_key")
+    forms = _blanked_forms(people.select("key", "date_of_birth", "name").distinct())
+    others = forms.where("NOT shortened").select("form", F.col("key").alias("other_key"))
+    similar = forms.join(others, "form").where("shortened OR key < other_key")
     equal = people.groupBy("key").count().where("count > 1").select("key", "key")
     return similar.select("key", "other_key").distinct().union(equal)
 
 
+def _distance(one: Column, other: Column) -> Column:
+    """0 for equal names, 1 for names one edit apart, and else null.
+
+    Spark's `levenshtein` takes quadratic time even with a threshold. Here a binary search finds the
+    first difference, after which the names must end alike.
+    """
+
+    def extended(known: Column, bit: Column) -> Column:
+        longer = known + F.pow(2, bit).cast("int")
+        return F.when(F.left(one, longer) == F.left(other, longer), longer).otherwise(known)
+
+    longest = F.greatest(F.length(one), F.length(other))
+    shared = F.aggregate(F.sequence(F.floor(F.log2(longest)), F.lit(0)), F.lit(0), extended)
+    ends_alike = F.right(one, longest - shared - 1) == F.right(other, longest - shared - 1)
+    similar_length = F.abs(F.length(one) - F.length(other)) <= 1
+    return F.when(one == other, 0).when(similar_length & ends_alike, 1)
+
+
 def duplicate_pairs(customers: DataFrame) -> DataFrame:
     """Pairs of ids with one birth date and names at most one edit apart, ignoring ASCII case."""
     first, last = F.trim("first_name"), F.trim("last_name")
@@ -37,15 +70,15 @@ def duplicate_pairs(customers: DataFrame) -> DataFrame:
         .where((first != "") & (last != ""))
         .select("customer_id", "date_of_birth", name)
         .distinct()
-        .withColumn("key", _key(F.col("name")))
+        .withColumn("key", F.xxhash64("date_of_birth", "name"))
     )
-    others = people.toDF("other_id", "date_of_birth", "other_name", "other_key")
+    suspects = materialize(lookup_join(people, _candidates(people), "key"), "suspects")
+    others = people.toDF("other_id", "other_birth", "other_name", "other_key")
     return (
-        _candidates(people)
-        .join(people, "key")
-        .join(others, ["other_key", "date_of_birth"])
-        .withColumn("distance", F.levenshtein("name", "other_name", threshold=1))
-        .where((F.col("customer_id") != F.col("other_id")) & (F.col("distance") >= 0))
+        pairing_join(suspects, others, "other_key")
+        .where(F.col("date_of_birth") == F.col("other_birth"))
+        .withColumn("distance", _distance(F.col("name"), F.col("other_name")))
+        .where((F.col("customer_id") != F.col("other_id")) & F.col("distance").isNotNull())
         .groupBy(
             F.least("customer_id", "other_id").alias("customer_a"),
             F.greatest("customer_id", "other_id").alias("customer_b"),

@@ -5,7 +5,7 @@ A row's state is always its last change by `CHANGE_ORDER`, so arrival and repeat
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.reshape import last_per_key, union_all
@@ -15,52 +15,54 @@ CHANGE_ORDER = ("changed_at", "change_id")
 DELETE = "delete"
 
 
-def is_live(op: str = "op") -> Column:
+def is_live() -> Column:
     """False for the tombstone that a delete leaves behind."""
-    return ~F.col(op).eqNullSafe(DELETE)
+    return ~F.col("op").eqNullSafe(DELETE)
 
 
-def merge_changes(state: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def merge_changes(
+    state: DataFrame, changes: DataFrame, key: str, order: Sequence[str] = CHANGE_ORDER
+) -> DataFrame:
     """The state after the changes: one row per changed key, and all other rows as they were.
 
-    The result keeps each row's `op` and `CHANGE_ORDER` (null while untouched) and keeps deleted
-    keys as tombstones, so that an older change in a later log can't undo a newer one.
+    The result keeps all columns of each row's change (null while untouched) and keeps deleted keys
+    as tombstones, so that an older change in a later log can't undo a newer one.
     """
     untouched = state
-    if "change_id" in state.columns:
-        untouched = state.where(F.col("change_id").isNull())
-        changes = changes.unionByName(state.where(F.col("change_id").isNotNull()))
-    latest = last_per_key(changes, [key], CHANGE_ORDER)
+    if order[-1] in state.columns:
+        untouched = state.where(F.col(order[-1]).isNull())
+        changes = changes.unionByName(state.where(F.col(order[-1]).isNotNull()))
+    latest = last_per_key(changes, [key], order)
     return union_all([lookup_join(untouched, latest.select(key), key, "anti"), latest])
 
 
+def packed_change(columns: Sequence[str]) -> Column:
+    """A change with some of its columns, as one value of which the greatest is the last."""
+    return F.struct(*CHANGE_ORDER, "op", *columns)
+
+
+def movement(change: Column, columns: Sequence[str], sign: int) -> Column:
+    """The columns of a packed change with the `weight` of `sign`; 0 for a delete or no change."""
+    weight = F.when(change.isNotNull() & ~change["op"].eqNullSafe(DELETE), sign).otherwise(0)
+    return F.struct(*[change[name].alias(name) for name in columns], weight.alias("weight"))
+
+
 def movements(
-    fresh: DataFrame, applied: DataFrame | None, key: str, columns: Sequence[str], step: str
+    fresh: DataFrame, applied: DataFrame | None, key: str, columns: Sequence[str]
 ) -> DataFrame:
     """Turn changes into additions and retractions from which totals can be kept up to date.
 
-    `fresh` holds at most one change per key and `step`, and `applied` those of earlier calls. Every
-    change that beats all before it gives its own `columns` with `weight` 1 and those of the change
-    it supersedes with -1; a delete weighs 0. `is_first` marks the first change a key ever had.
+    `fresh` holds at most one change per key, and `applied` those of earlier calls. Every change
+    that beats all before it gives its own `columns` with `weight` 1, and those of the change it
+    supersedes with -1.
     """
-    change = F.struct(*CHANGE_ORDER, "op", *columns).alias("change")
-    history = fresh.select(key, step, change)
+    new, old = F.col("new"), F.col("old")
+    changes, moves = fresh.select(
+        key, packed_change(columns).alias("new")
+    ), [movement(new, columns, 1)]
     if applied is not None:
-        touched = lookup_join(applied, fresh.select(key), key, "semi").select(key, change)
-        history = union_all([history, touched.groupBy(key).agg(F.max("change").alias("change"))])
-    in_order = Window.partitionBy(key).orderBy(F.asc_nulls_first(step))
-    superseded = F.max("change").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    is_first = F.col("superseded").isNull()
-
-    def movement(source: str, sign: int, first: Column) -> Column:
-        weight = F.when(F.col(source).isNotNull() & is_live(f"{source}.op"), sign).otherwise(0)
-        values = [F.col(f"{source}.{name}").alias(name) for name in columns]
-        return F.struct(*values, weight.alias("weight"), first.alias("is_first"))
-
-    both = F.array(movement("change", 1, is_first), movement("superseded", -1, F.lit(False)))
-    return (
-        history.withColumn("superseded", superseded)
-        .where(F.col(step).isNotNull() & (is_first | (F.col("change") > F.col("superseded"))))
-        .select(key, step, F.inline(both))
-        .where((F.col("weight") != 0) | F.col("is_first"))
-    )
+        touched = lookup_join(applied, fresh.select(key), key, "semi").groupBy(key)
+        superseded = touched.agg(F.max(packed_change(columns)).alias("old"))
+        changes = changes.join(superseded, key, "left").where(old.isNull() | (new > old))
+        moves.append(movement(old, columns, -1))
+    return changes.select(F.inline(F.array(*moves))).where(F.col("weight") != 0)

@@ -26,8 +26,18 @@ def row_tallies(sides: Mapping[str, DataFrame]) -> DataFrame:
     return marked.groupBy(columns).agg(*tallies)
 
 
-def checksum(rows: DataFrame) -> Column:
-    """Aggregate: a fingerprint of the table's rows that ignores their order and partitioning."""
+def row_hash(rows: DataFrame, *seed: Column) -> Column:
+    """A hash of all values of a row. Each seed gives one that is independent of the others."""
     # The hash skips nulls, so their positions are hashed as well.
     cells = [part for name in rows.columns for part in (F.col(name), F.col(name).isNull())]
-    return F.coalesce(F.sum(F.xxhash64(*cells).cast("decimal(28,0)")), F.lit(0))
+    return F.xxhash64(*seed, *cells)
+
+
+def checksum(rows: DataFrame, *seed: Column) -> Column:
+    """Aggregate: a fingerprint of the table's rows that ignores their order and partitioning."""
+    return F.coalesce(F.sum(row_hash(rows, *seed).cast("decimal(28,0)")), F.lit(0))
+
+
+def wide_checksum(rows: DataFrame) -> Column:
+    """Aggregate: the row count and two independent checksums, which equal tables alone share."""
+    return F.array(F.count("*"), checksum(rows), checksum(rows, F.lit(1)))

@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.graph_blocks import label_blocks, search_blocks
-from loanloom.operators.reshape import union_all
 from loanloom.operators.skew import lookup_join
 from loanloom.sources.scratch import materialize
 
 EDGES_PER_BLOCK = 500_000
 
-_FIRST_STEPS_BY_JOINS = 4
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     backwards = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -45,13 +42,13 @@ def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
-def connected_components(edges: DataFrame, block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """A `component` for every `node` with an edge; it is named after any one of its nodes.
+def _contractions(edges: DataFrame, block: int) -> list[DataFrame]:
+    """The `label` that each pass gives every `node`. Its labels are the nodes of the next pass.
 
     Each pass merges nodes into the node of lowest random priority that their block connects them
     with, and keeps only the edges between different results. That is at least as strong as
     randomised contraction (Bögeholz, Brand and Todor, 2020), so the number of passes is logarithmic
-    in the size of the graph, however long its chains are. `edges` is read twice.
+    in the size of the graph, however long its chains are.
     """
     passes = []
     for seed in count():
@@ -62,48 +59,47 @@ def connected_components(edges: DataFrame, block: int = EDGES_PER_BLOCK) -> Data
         )
         edges = materialize(remaining.distinct(), "edges")
         if edges.isEmpty():
-            break
-    labels = passes.pop()
+            return passes
+
+
+def connected_components(edges: DataFrame, block: int = EDGES_PER_BLOCK) -> DataFrame:
+    """A `component` for every `node` with an edge, named after any of its nodes."""
+    *passes, labels = _contractions(edges, block)
     for earlier in reversed(passes):
         labels = materialize(_relabelled(earlier, "label", labels), "labels")
     return labels.toDF("node", "component")
 
 
-def _search_in_tasks(edges: DataFrame, frontier: DataFrame, block: int) -> DataFrame:
-    """The nodes beyond the frontier with their `hops` from it, in components that fit a block."""
-    backwards = edges.select("component", F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return (
-        edges.unionByName(backwards)
-        .join(frontier.toDF("src", "source"), "src", "left")
-        .repartition("component")
-        .sortWithinPartitions("component")
-        .mapInArrow(partial(search_blocks, size=block), "node string, hops int, source string")
-        .where(F.col("hops") > 0)
-    )
-
-
-def _search_by_joins(edges: DataFrame, frontier: DataFrame, steps: int) -> list[DataFrame]:
-    """The rings of nodes one, two, ... hops beyond the frontier; fewer if the graph runs out."""
-    rings = [frontier]
-    for _ in range(steps):
-        # Edges go both ways, so a ring's neighbours lie in it, the one before, or the next.
-        ring = (
-            lookup_join(_both_ways(edges), rings[-1].toDF("src", "source"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("source").alias("source"))
-            .join(union_all(rings[-2:]), "node", "anti")
-        )
-        ring = materialize(ring, "ring")
-        if ring.isEmpty():
-            break
-        rings.append(ring)
-    return rings[1:]
-
+def _neighbourhoods(edges: DataFrame, block: int) -> DataFrame:
+    """The edges in both directions, dealt by `src` into connected parts of about `block` at most.
 
-def _without(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        edges = lookup_join(edges, nodes.select(F.col("node").alias(end)), end, "anti")
-    return materialize(edges.select("src", "dst"), "edges")
+    A `part` is the largest set that contraction merges a node into and that still fits. A node with
+    more edges than fit is spread over parts of its own, and is not `whole` in any.
+    """
+    directed = _both_ways(edges)
+    degrees = directed.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("size"))
+    sizes, fitting = degrees, []
+    for labels in _contractions(edges, block):
+        sizes = labels.join(sizes, "node").groupBy("label").sum("size").toDF("node", "size")
+        sizes = materialize(sizes, "sizes")
+        small = sizes.where(F.col("size") <= block).select(F.col("node").alias("label"))
+        fitting.append(lookup_join(labels, small, "label", "semi"))
+    parts = None
+    for level, labels in reversed(list(enumerate(fitting))):
+        part = F.xxhash64(F.lit(level), "label")
+        if parts is not None:
+            labels = lookup_join(labels, parts.toDF("label", "part"), "label", "left")
+            part = F.coalesce("part", part)
+        parts = labels.select("node", part.alias("part"))
+
+    places = degrees.join(parts, "node", "left").withColumnRenamed("node", "src")
+    own_part = F.xxhash64("src", F.pmod(F.xxhash64("dst"), F.ceil(F.col("size") / block)))
+    dealt = lookup_join(directed, places, "src").select(
+        "src", "dst", F.coalesce("part", own_part).alias("part"), (
+            F.col("size") <= block
+        ).alias("whole")
+    )
+    return materialize(dealt, "neighbourhoods")
 
 
 def nearest_sources(
@@ -111,26 +107,27 @@ def nearest_sources(
 ) -> DataFrame:
     """`hops` to the nearest `source` (the smallest, of equally near ones) for each reached `node`.
 
-    `sources` has one column of distinct nodes. Components that fit a block are searched inside
-    tasks, in one stage however deep they are. Larger ones are searched by joins for some hops.
-    Then the visited part is cut away, which breaks what is left into smaller components.
+    `sources` has one column of distinct nodes. Tasks search connected parts of the graph to any
+    depth, and hand on only the distances that they improved beyond them. So there is one step for
+    each part that a shortest path runs through, and a component that fits a block takes just one.
     """
-    frontier = materialize(sources.toDF("node").withColumn("source", F.col("node")), "ring")
-    found, hops = [frontier.withColumn("hops", F.lit(0))], 0
-    for attempt in count():
-        components = connected_components(edges, block).toDF("src", "component")
-        edges = lookup_join(edges, components, "src")
-        large = materialize(edges.groupBy("component").count().where(f"count > {block}"), "large")
-        in_small = _search_in_tasks(edges.join(large, "component", "anti"), frontier, block)
-        found.append(in_small.withColumn("hops", F.col("hops") + hops))
-        if large.isEmpty():
-            break
-        edges = materialize(edges.join(large, "component", "semi"), "edges")
-        steps = _FIRST_STEPS_BY_JOINS * 2**attempt
-        rings = _search_by_joins(edges, frontier, steps)
-        found += [ring.withColumn("hops", F.lit(at)) for at, ring in enumerate(rings, hops + 1)]
-        if len(rings) < steps:
-            break
-        edges = _without(edges, union_all([frontier, *rings[:-1]]))
-        frontier, hops = rings[-1], hops + steps
-    return union_all(found).select("node", "hops", "source")
+    neighbourhoods = _neighbourhoods(edges, block)
+    start = {"hops": F.lit(0), "source": F.col("node"), "pending": F.lit(True)}
+    best = sources.toDF("node").withColumns(start)
+    while True:
+        best = materialize(best, "distances")
+        frontier = best.where("pending").select(F.col("node").alias("src"), "hops", "source")
+        if frontier.isEmpty():
+            return best.drop("pending")
+        entered = lookup_join(neighbourhoods, frontier, "src", "semi").select("part").distinct()
+        reached = (
+            lookup_join(
+                lookup_join(neighbourhoods, entered, "part", "semi"), frontier, "src", "left"
+            )
+            .repartition("part")
+            .sortWithinPartitions("part")
+            .mapInArrow(partial(search_blocks, size=block), best.schema)
+        )
+        nearest = F.min(F.struct("hops", "source", "pending")).alias("nearest")
+        known = best.withColumn("pending", F.lit(False)).unionByName(reached)
+        best = known.groupBy("node").agg(nearest).select("node", "nearest.*")

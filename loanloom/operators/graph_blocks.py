@@ -57,36 +57,44 @@ def label_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
 
 
 def _search(edges: pa.Table) -> pa.RecordBatch:
-    """Breadth-first search from all edges that carry a `source`, over edges in both directions."""
+    """Spread the `hops` and `source` that some edges' `src` has, as far as the edges lead.
+
+    A node is `pending` if it has edges that aren't among these.
+    """
     edges = edges.sort_by("src")
     nodes, src, dst = _numbered(edges)
     first_edge = np.searchsorted(src, np.arange(len(nodes) + 1))
+    # A distance and a source's rank are one number, in which the nearer and then smaller is lower.
     sources = pc.unique(edges["source"]).drop_null().sort()
-    nearest = np.full(len(nodes), len(sources))
-    nearest[src] = pc.index_in(edges["source"], sources).fill_null(len(sources))
-    frontier = np.flatnonzero(nearest < len(sources))
-    hops, distance = np.full(len(nodes), -1, np.int32), 0
+    hop, unreached = len(sources), np.iinfo(np.int64).max
+    given = pc.add(
+        pc.multiply(edges["hops"], pa.scalar(hop)), pc.index_in(edges["source"], sources)
+    )
+    nearest = np.full(len(nodes), unreached)
+    nearest[src] = given.cast(pa.int64()).fill_null(unreached)
+    frontier = np.flatnonzero(nearest < unreached)
     while len(frontier):
-        hops[frontier] = distance
         degrees = first_edge[frontier + 1] - first_edge[frontier]
         starts = first_edge[frontier + 1] - np.cumsum(degrees)
         outgoing = np.repeat(starts, degrees) + np.arange(degrees.sum())
-        outgoing = outgoing[hops[dst[outgoing]] < 0]
-        np.minimum.at(nearest, dst[outgoing], nearest[src[outgoing]])
-        frontier, distance = np.unique(dst[outgoing]), distance + 1
-    found = np.flatnonzero(hops >= 0)
-    return pa.record_batch(
-        {"node": nodes.take(found), "hops": hops[found], "source": sources.take(nearest[found])}
-    )
+        outgoing = outgoing[nearest[src[outgoing]] + hop < nearest[dst[outgoing]]]
+        np.minimum.at(nearest, dst[outgoing], nearest[src[outgoing]] + hop)
+        frontier = np.unique(dst[outgoing])
+    pending = np.ones(len(nodes), bool)
+    pending[src] = pc.invert(edges["whole"])
+    found = np.flatnonzero(nearest < unreached)
+    hops, rank = np.divmod(nearest[found], hop)
+    columns = [nodes.take(found), hops.astype(np.int32), sources.take(rank), pending[found]]
+    return pa.record_batch(columns, ["node", "hops", "source", "pending"])
 
 
 def search_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Search edges that are sorted by `component`, never cutting a component in two."""
+    """Search edges that are sorted by `part`, never cutting a part in two."""
     unfinished = None
     for edges in _blocks(batches, size):
         if unfinished is not None:
             edges = pa.concat_tables([unfinished, edges])
-        cut = pc.index(edges["component"], edges["component"][-1]).as_py()
+        cut = pc.index(edges["part"], edges["part"][-1]).as_py()
         unfinished = edges.slice(cut)
         if cut:
             yield _search(edges.slice(0, cut))

@@ -6,7 +6,7 @@ every row must be carried along, although one key may hold a large share of them
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is hot, and is spread in slices of about this size.
@@ -16,6 +16,7 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 _MAX_SALTED_KEYS = 200
 _MAX_SLICES_PER_KEY = 20_000
 _SAMPLED_ROWS_PER_SLICE = 50
+_PAIRED_ROWS_PER_SLICE = 250
 _SLICE = "_join_slice"
 
 
@@ -23,13 +24,16 @@ def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> dict[int, int]:
+def hot_keys(
+    rows: DataFrame, on: str | Sequence[str], slice_rows: int | None = None
+) -> dict[int, int]:
     """Estimate which keys are hot: the hashes of the heaviest ones and the slices each needs.
 
     This runs a small job over a sample of the key columns. The estimate only steers how work is
     spread; a join gives the same rows whatever it says.
     """
-    slice_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    setting = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))
+    slice_rows = slice_rows or int(setting)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
     slices = F.least(F.ceil(F.count("*") / (fraction * slice_rows)), F.lit(_MAX_SLICES_PER_KEY))
     heaviest = (
@@ -43,6 +47,34 @@ def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> dict[int, int]:
     return dict(heaviest.take(_MAX_SALTED_KEYS))
 
 
+def slices_of(on: str | Sequence[str], hot: Mapping[int, int]) -> Column:
+    """The number of slices that a row's key is spread over, given the result of `hot_keys`."""
+    if not hot:
+        return F.lit(1)
+    pairs = ", ".join(f"{hashed}L, {slices}L" for hashed, slices in hot.items())
+    return F.coalesce(
+        F.try_element_at(F.expr(f"map({pairs})"), F.xxhash64(*_as_list(on))), F.lit(1)
+    )
+
+
+def _sliced(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], hot: Mapping[int, int] | None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a slice number: one for each row, and all for the lookup."""
+    if rows.select(keys).dtypes != lookup.select(keys).dtypes:
+        raise TypeError(f"the types of {keys} differ between the two sides")
+    # Slice numbers are never null, or Spark would push a filter on them down to the scans.
+    if hot:
+        slices = slices_of(keys, hot)
+        salt = F.when(slices > 1, F.pmod(F.xxhash64(*rows.columns), slices))
+        row_slice = F.coalesce(salt, F.lit(0))
+        lookup_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    else:
+        # Always 0, but not a literal, which Spark would drop from the join keys.
+        row_slice = lookup_slice = F.xxhash64(*keys).bitwiseAND(0)
+    return rows.withColumn(_SLICE, row_slice), lookup.withColumn(_SLICE, lookup_slice)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -60,22 +92,8 @@ def lookup_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join can't be a {how} join")
-    keys = _as_list(on)
-    if rows.select(keys).dtypes != lookup.select(keys).dtypes:
-        raise TypeError(f"the types of {keys} differ between the two sides")
-    # Slice numbers are never null, or Spark would push a filter on them down to the scans.
-    key_hash = F.xxhash64(*keys)
-    if hot:
-        pairs = ", ".join(f"{hashed}L, {slices}L" for hashed, slices in hot.items())
-        slices = F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), key_hash), F.lit(1))
-        salt = F.when(slices > 1, F.pmod(F.xxhash64(*rows.columns), slices))
-        row_slice = F.coalesce(salt, F.lit(0))
-        lookup_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    else:
-        # Always 0, but not a literal, which Spark would drop from the join keys.
-        row_slice = lookup_slice = key_hash.bitwiseAND(0)
-    sliced_lookup = lookup.withColumn(_SLICE, lookup_slice)
-    return rows.withColumn(_SLICE, row_slice).join(sliced_lookup, [*keys, _SLICE], how).drop(_SLICE)
+    rows, lookup = _sliced(rows, lookup, _as_list(on), hot)
+    return rows.join(lookup, [*_as_list(on), _SLICE], how).drop(_SLICE)
 
 
 def salted_join(
@@ -83,3 +101,15 @@ def salted_join(
 ) -> DataFrame:
     """A `lookup_join` that first looks for hot keys in `rows`, which should be cheap to scan."""
     return lookup_join(rows, lookup, on, how, hot_keys(rows, on))
+
+
+def pairing_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Such a key is small going in and large coming out, so adaptive execution would rather merge its
+    partition than split it. Here it is cut into small slices, in partitions that stay as they are.
+    """
+    left, right = _sliced(left, right, [on], hot_keys(left, on, _PAIRED_ROWS_PER_SLICE))
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(partitions, on, _SLICE) for side in (left, right))
+    return left.join(right, [on, _SLICE]).drop(_SLICE)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom import layouts
@@ -10,7 +10,7 @@ from loanloom.functions.lending import application_is, customer_rating, is_word,
 from loanloom.functions.numbers import percentage, ratio
 from loanloom.operators.loans import having, loan_copies, weighted_sums, with_loan_totals
 from loanloom.operators.reshape import share_within
-from loanloom.operators.skew import lookup_join, salted_join
+from loanloom.operators.skew import hot_keys, lookup_join, slices_of
 from loanloom.policy import APPROVED, LATE
 from loanloom.sources.catalog import Database
 from loanloom.sources.tables import LoanBook
@@ -21,6 +21,7 @@ REPORT_TABLE = "customer_report"
 REPORT_KEY = ("customer_id", "first_name", "last_name", "life_event")
 
 _REPORT_MONEY = "decimal(20,2)"
+_REPAYMENT_SUMS = ("paid", "days", "dated", "late")
 _APPLICATION_SUMS = (
     "total_applications",
     "approved_applications",
@@ -61,19 +62,55 @@ def loan_summary(customers: DataFrame, applications: DataFrame) -> DataFrame:
     return _in_report_money(_for_customers(customers, _application_totals(applications)))
 
 
-def repayment_metrics(applications: DataFrame, repayments: DataFrame) -> DataFrame:
-    """Repayment behaviour per customer id, over applications of any status."""
-    payments = repayments.select(
-        "loan_id", "repayment_id", "amount_paid", "days_past_due", payment_is(LATE).alias("late")
+def _repayments_per_loan(repayments: DataFrame) -> DataFrame:
+    """The `_REPAYMENT_SUMS` and number of distinct `ids` per `loan_id` and `cohort`.
+
+    An id that is booked under several loans must count once for a customer who owns more than one
+    of them. Ids under the same two loans form a cohort. An id under more is a cohort by itself, as
+    is one so frequent that its rows are spread over tasks. All other ids have no cohort.
+    """
+    identity, days = F.col("repayment_id"), F.col("days_past_due")
+    slices = slices_of("repayment_id", hot_keys(repayments, "repayment_id"))
+    salt = F.pmod(F.xxhash64("loan_id", "amount_paid", days), slices)
+    same_id = Window.partitionBy(identity, "salt")
+    booked = F.count("*").over(same_id)
+    loans = F.array(F.min("loan_id").over(same_id), F.max("loan_id").over(same_id))
+    cohort = F.when((slices > 1) | (booked > 2), F.array(identity)).when(booked == 2, loans)
+    sums = [F.sum(name).alias(name) for name in _REPAYMENT_SUMS]
+    return (
+        having(repayments, "loan_id")
+        .withColumn("salt", salt)
+        .repartition(identity, "salt")
+        .groupBy(identity, "salt", "loan_id")
+        .agg(
+            F.sum("amount_paid").alias("paid"),
+            F.sum(days).alias("days"),
+            F.count(days).alias("dated"),
+            F.count_if(payment_is(LATE)).alias("late"),
+        )
+        .withColumn("cohort", F.when(identity.isNotNull(), cohort))
+        .groupBy("loan_id", "cohort")
+        .agg(F.when(F.size("cohort") == 1, 1).otherwise(F.count(identity)).alias("ids"), *sums)
     )
-    copies, days = F.col("copies"), F.col("days_past_due")
-    mean_days = ratio(F.sum(days * copies), F.sum(F.when(days.isNotNull(), copies)))
-    matched = salted_join(payments, _owners(applications), "loan_id")
-    return matched.groupBy("customer_id").agg(
-        F.count_distinct("repayment_id").alias("total_repayments"),
-        F.sum(F.col("amount_paid") * copies).cast(_REPORT_MONEY).alias("total_amount_paid"),
-        mean_days.alias("avg_days_past_due"),
-        F.sum(F.when(F.col("late"), copies).otherwise(0)).alias("late_payments"),
+
+
+def repayment_metrics(applications: DataFrame, repayments: DataFrame) -> DataFrame:
+    """Repayment behaviour per customer id, over applications of any status.
+
+    Repayments are reduced per loan before they meet its owners, however many of each there are.
+    """
+    ids = F.when(F.col("cohort").isNull(), F.sum("ids")).otherwise(F.max("ids"))
+    return (
+        lookup_join(_owners(applications), _repayments_per_loan(repayments), "loan_id")
+        .groupBy("customer_id", "cohort")
+        .agg(ids.alias("ids"), *weighted_sums(*_REPAYMENT_SUMS))
+        .groupBy("customer_id")
+        .agg(
+            F.sum("ids").alias("total_repayments"),
+            F.sum("paid").cast(_REPORT_MONEY).alias("total_amount_paid"),
+            ratio(F.sum("days"), F.sum("dated")).alias("avg_days_past_due"),
+            F.sum("late").alias("late_payments"),
+        )
     )
 
 
@@ -110,8 +147,8 @@ def customer_report(book: LoanBook) -> DataFrame:
 def customer_ratings(book: LoanBook) -> DataFrame:
     """The report's rows with their application figures and rating only.
 
-    Without the count of distinct repayments, the repayments can be reduced per loan before they
-    are joined, which makes this much cheaper than the whole report.
+    Without the count of distinct repayments, the repayments need no shuffle by their own id,
+    which makes this much cheaper than the whole report.
     """
     lateness = mean_days_past_due(book.applications, book.repayments, avg_days_past_due=F.lit(True))
     figures = _application_totals(book.applications).join(lateness, "customer_id", "left")

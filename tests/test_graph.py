@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 
 from loanloom.operators.graph import connected_components, nearest_sources
-from tests.support import settings, tuples
+from tests.support import settings, spark_work, tuples
 
 # With one large block each component is solved in a task; with tiny ones almost nothing is.
 BLOCKS = [100_000, 25]
@@ -70,3 +70,11 @@ def test_nearest_sources_equal_a_search_from_each_source(spark, block):
         )
         expected = [(node, *best) for node, best in search(edges, sources).items()]
         assert tuples(found) == sorted(expected)
+
+
+def test_a_chain_of_several_blocks_takes_far_fewer_jobs_than_hops(spark):
+    edges = spark.range(4000).selectExpr("string(id) AS src", "string(id + 1) AS dst")
+    with spark_work(spark) as work:
+        found = tuples(nearest_sources(edges, spark.createDataFrame(["0"], "string"), block=5000))
+    assert found == sorted((str(node), node, "0") for node in range(4001))
+    assert work["jobs"] < 400

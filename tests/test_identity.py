@@ -2,8 +2,11 @@
 
 from itertools import combinations, product
 
+from pyspark.sql import functions as F
+
 from loanloom.identity.duplicates import duplicate_pairs
 from loanloom.identity.links import link_groups
+from loanloom.operators.skew import pairing_join
 from tests.support import frame, tuples
 
 
@@ -29,6 +32,27 @@ def test_duplicates_among_all_short_names_equal_comparing_every_pair(spark):
     assert tuples(found) == [pair for pair in distances if pair[2] <= 1]
 
 
+def test_very_long_names_match_wherever_their_one_edit_is(spark):
+    base = "a" * 40_000
+    names = {"same": base, "longer": base + "a", "far": base + "bb"}
+    names |= {f"at {at:05}": f"{base[:at]}x{base[at + 1 :]}" for at in (0, 1250, 1251, 39_999)}
+    rows = [
+        {"customer_id": key, "first_name": "X", "last_name": name, "date_of_birth": "1900-01-01"}
+        for key, name in names.items()
+    ]
+    found = duplicate_pairs(frame(spark, "customers", rows))
+    assert tuples(found) == [
+        (key, "same", 1) for key in sorted(names) if key not in ("same", "far")
+    ]
+
+
+def test_the_pairs_of_one_shared_key_are_made_in_several_tasks(spark):
+    left = spark.range(2000).withColumn("name", F.lit("placeholder"))
+    pairs = pairing_join(left, left.withColumnRenamed("id", "other"), "name")
+    sizes = [size for _, size in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 2000**2 and max(sizes) <= sum(sizes) / 2
+
+
 def test_links_chain_through_mail_and_phone_but_not_through_placeholders(spark):
     contacts = [
         ("c3", " A@x.test", "123456"),
