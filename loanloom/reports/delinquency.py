@@ -20,6 +20,7 @@ from loanloom.operators.skew import lookup_join
 from loanloom.policy import BUCKETS, CURRENT
 from loanloom.sources.catalog import Database
 from loanloom.sources.scratch import materialize, write_folder
+from loanloom.sources.systems import System
 from loanloom.sources.tables import LoanBook, read_book
 
 log = logging.getLogger(__name__)
@@ -49,22 +50,30 @@ def _reported_loans(applications: DataFrame) -> DataFrame:
     return loan_copies(loans, "customer_id", "product_type")
 
 
-def bucket_counts(book: LoanBook, weight: Column | int = 1, by: Sequence[str] = ()) -> DataFrame:
+def loan_weights(customers: DataFrame, applications: DataFrame) -> DataFrame:
+    """How many `copies` of each repayment of a `loan_id` count under each `product_type`."""
+    owners = _customer_copies(customers).withColumnRenamed("copies", "owners")
+    return (
+        lookup_join(approved(applications, "application_id", "product_type"), owners, "customer_id")
+        .groupBy(F.col("application_id").alias("loan_id"), "product_type")
+        .agg(F.sum("owners").alias("copies"))
+    )
+
+
+def bucket_counts(
+    repayments: DataFrame, loans: DataFrame, weight: Column | int = 1, by: Sequence[str] = ()
+) -> DataFrame:
     """The `count` of repayments per product and bucket, leaving out cells that come to zero.
 
-    A repayment counts `weight` times, which may be negative to take it back, and `by` names further
-    repayment columns to group by. Rows are reduced per loan and then per customer before each join,
-    so neither a pooled facility nor a broker can overload a task.
+    `loans` are the `loan_weights`. A repayment counts `weight` times, which may be negative to take
+    it back, and `by` names further repayment columns to group by. Rows are reduced per loan before
+    the join, so a pooled facility can't overload a task.
     """
     number = bucket_number(F.col("days_past_due"))
-    per_loan = book.repayments.groupBy("loan_id", *by).agg(
-        *[F.sum(F.when(number == at, weight)).alias(name) for at, name in enumerate(BUCKETS)]
-    )
     return (
-        lookup_join(_reported_loans(book.applications), per_loan, "loan_id")
-        .groupBy("customer_id", "product_type", *by)
-        .agg(*weighted_sums(*BUCKETS))
-        .join(_customer_copies(book.customers), "customer_id")
+        repayments.groupBy("loan_id", *by)
+        .agg(*[F.sum(F.when(number == at, weight)).alias(name) for at, name in enumerate(BUCKETS)])
+        .join(loans, "loan_id")
         .groupBy(*by, "product_type")
         .agg(*weighted_sums(*BUCKETS))
         .unpivot([*by, "product_type"], list(BUCKETS), "delinquency_bucket", "count")
@@ -81,7 +90,9 @@ def with_rates(counts: DataFrame) -> DataFrame:
 
 def delinquency_rates(book: LoanBook) -> DataFrame:
     """The share of each product's repayments in each delinquency bucket."""
-    return with_rates(bucket_counts(book))
+    return with_rates(
+        bucket_counts(book.repayments, loan_weights(book.customers, book.applications))
+    )
 
 
 def _payments_per_customer(book: LoanBook) -> DataFrame:
@@ -161,6 +172,15 @@ def store_delinquency_rates(
     return database.replace(rates_table, delinquency_rates(book))
 
 
+def transfer_delinquency_rates(
+    spark: SparkSession, source: System, target: System, rates_table: str = RATES_TABLE
+) -> DataFrame:
+    """Read the three main tables from one system, and overwrite the rates table in another."""
+    book = LoanBook(*(source.read(spark, table, layout) for table, layout in layouts.BOOK.items()))
+    _log_inputs(book)
+    return target.overwrite(rates_table, delinquency_rates(book))
+
+
 def store_delinquency_results(
     spark: SparkSession, warehouse_folder: str, results_folder: str
 ) -> DataFrame:

@@ -1,95 +1,171 @@
 """Keeping the delinquency counts current from the change log, without recounting the book."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanloom import layouts
 from loanloom.functions.dates import month_start, utc_day
-from loanloom.operators.changes import CHANGE_ORDER, movements
-from loanloom.operators.reshape import last_per_key, union_all
+from loanloom.functions.numbers import add_up
+from loanloom.operators.changes import movement, packed_change
+from loanloom.operators.reshape import union_all
 from loanloom.operators.skew import lookup_join
-from loanloom.reports.delinquency import CELL, COUNTED_COLUMNS, bucket_counts
+from loanloom.plans.stages import run_stages
+from loanloom.reports.delinquency import CELL, COUNTED_COLUMNS, bucket_counts, loan_weights
+from loanloom.sources import folders
+from loanloom.sources.keyed import BatchLog, BucketedTable
 from loanloom.sources.tables import LoanBook
 from loanloom.sources.versions import VersionedTable
 
 MONTH = "refresh_month"
 
+_KEY = "repayment_id"
+
+
+class StoredLoans:
+    """The `loan_weights` of customers and applications that stand still, worked out only once."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, customers: DataFrame, applications: DataFrame
+    ):
+        self._table = BucketedTable(spark, folder, "loan_id")
+        self._customers, self._applications = customers, applications
+
+    def counts(self, moved: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The `bucket_counts` of repayments that have a `weight`, reading only their loans."""
+        if not self._table.is_finished(0):
+            weights = loan_weights(self._customers, self._applications)
+            self._table.write(0, weights, self._applications.count())
+        return bucket_counts(moved, self._table.read([0], keys=moved), F.col("weight"), by)
+
 
 class DelinquencyRefresh:
     """Delinquency counts as they stood at the end of each month in which changes were received.
 
-    The folder holds the changes that each run took in, and the counts after each run. A run is
-    finished once its counts are stored; changes of an unfinished run are ignored and read again.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._changes = VersionedTable(spark, f"{folder}/changes")
-        self._counts = VersionedTable(spark, f"{folder}/counts")
+    A refresh applies changes of one month, and is finished once its counts are stored. It reads
+    only the earlier rows of the repayments that it touches. Changes may be offered again or out of
+    order: one that lands after its month was refreshed corrects that month and all later ones.
 
-    def refresh(self, book: LoanBook, change_log: DataFrame) -> DataFrame:
-        """Apply the changes received since the last run, and return the counts of every refresh.
+    `book` is the extract on which the log builds, and must be the same in every run.
+    """
 
-        `book` is the extract on which the log builds, and must be the same in every run. All
-        waiting months are worked out in one pass, and a month that was still open is continued.
+    def __init__(self, book: LoanBook, folder: str):
+        self._spark, self._folder = book.repayments.sparkSession, folder
+        self._extract = book.repayments.select(_KEY, *COUNTED_COLUMNS)
+        self._filed_extract = BucketedTable(self._spark, f"{folder}/extract", _KEY)
+        self._loans = StoredLoans(self._spark, f"{folder}/loans", book.customers, book.applications)
+        self._changes = BatchLog(self._spark, f"{folder}/changes", _KEY)
+        self._counts = VersionedTable(self._spark, f"{folder}/counts")
+        self._consumed = VersionedTable(self._spark, f"{folder}/consumed_files")
+
+    def refresh(self, changes: DataFrame) -> DataFrame:
+        """Apply the changes month by month, and return the counts of every month so far."""
+        for stage in self._stages(changes).values():
+            stage()
+        return self.read()
+
+    def catch_up(self, change_log: str) -> DataFrame:
+        """`refresh` with those Parquet files under a path that no earlier run has consumed.
+
+        After a stop, the months that were finished from these files are not applied again.
         """
-        finished = self._counts.versions()
-        fresh = self._changes.publish(self._received_since(finished, change_log))
-        months = sorted(row[0] for row in fresh.select(MONTH).distinct().collect())
-        if finished:
-            counts = self._continued(book, fresh, months, finished)
+        listed = self._spark.read.load(change_log, "binaryFile", recursiveFileLookup=True)
+        listed = listed.select("_metadata.file_path", "length", "modificationTime")
+        consumed = self._consumed.latest() or listed.limit(0)
+        waiting = sorted(listed.join(consumed, listed.columns, "anti").collect())
+        if waiting:
+            paths = [folders.literal_path(file.file_path) for file in waiting]
+            changes = self._spark.read.schema(layouts.REPAYMENT_CHANGES).parquet(*paths)
+            progress = f"{self._folder}/progress/{sha256(repr(waiting).encode()).hexdigest()}"
+            run_stages(self._spark, progress, self._stages(changes))
+            self._consumed.publish(
+                consumed.union(self._spark.createDataFrame(waiting, listed.schema))
+            )
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The `count` and `delinquency_rate` of each month and cell, after the last refresh."""
+        layout = f"{MONTH} date, product_type string, delinquency_bucket string, count long"
+        counts = self._counts.latest() or self._spark.createDataFrame([], layout)
+        rate = 100 * F.col("count") / F.sum("count").over(Window.partitionBy(MONTH, "product_type"))
+        monthly = counts.where(F.col(MONTH).isNotNull() & (F.col("count") > 0))
+        return monthly.select(MONTH, *CELL, "count", rate.alias("delinquency_rate"))
+
+    def _stages(self, changes: DataFrame) -> dict[str, Callable[[], None]]:
+        dated = changes.withColumn(MONTH, month_start(utc_day("received_at")))
+        months = sorted(month for (month,) in dated.select(MONTH).distinct().collect())
+        return {str(month): partial(self._refresh_month, dated, month) for month in months}
+
+    def _refresh_month(self, changes: DataFrame, month: date) -> None:
+        number = self._changes.length()
+        if number and not self._counts.is_finished(number - 1):
+            self._store_counts(number - 1, self._changes.last_batch())
+        last = F.max(packed_change(COUNTED_COLUMNS)).alias("change")
+        fresh = changes.where(F.col(MONTH) == month).groupBy(_KEY, MONTH).agg(last)
+        self._store_counts(number, self._changes.append(number, fresh))
+
+    def _store_counts(self, number: int, fresh: DataFrame) -> None:
+        extract = self._extract
+        if number:
+            if not self._filed_extract.is_finished(0):
+                self._filed_extract.write(0, extract, extract.count())
+            extract = self._filed_extract.read([0], keys=fresh)
+        moved = _movements(fresh, self._changes.before(number, keys=fresh), extract)
+        parts = [fresh.select(MONTH).limit(1)]
+        if number:
+            parts.append(self._counts.read([number - 1]).drop("count"))
         else:
-            counts = _accumulate(_count_steps(book, fresh, applied=None), months)
-        return self._counts.write(self._changes.versions()[-1], counts) if months else counts
-
-    def _continued(
-        self, book: LoanBook, fresh: DataFrame, months: list[date], finished: list[int]
-    ) -> DataFrame:
-        """The stored counts, carried on from their last month through the given ones."""
-        stored = self._counts.latest()
-        last_month = self._changes.read(finished[-1:]).agg(F.max(MONTH)).scalar()
-        steps = _count_steps(book, fresh, applied=self._changes.read(finished))
-        opening = stored.where(F.col(MONTH) == last_month).select(steps.columns)
-        closed = stored.where(~F.col(MONTH).isin(months))
-        return closed.unionByName(_accumulate(steps.unionByName(opening), months))
-
-    def _received_since(self, finished: list[int], change_log: DataFrame) -> DataFrame:
-        """Each repayment's last change per month of arrival, among those not yet applied."""
-        if finished:
-            # The newest arrival is taken again, as more may share its time; a repeat has no effect.
-            newest = self._changes.read(finished[-1:]).agg(F.max(F.unix_micros("received_at")))
-            since = F.timestamp_micros(F.lit(newest.first()[0]))
-            change_log = change_log.where(F.col("received_at") >= since)
-        month = month_start(utc_day("received_at")).alias(MONTH)
-        dated = change_log.select(
-            "repayment_id", month, "received_at", *CHANGE_ORDER, "op", *COUNTED_COLUMNS
-        )
-        return last_per_key(dated, ["repayment_id", MONTH], CHANGE_ORDER)
-
-
-def _count_steps(book: LoanBook, fresh: DataFrame, applied: DataFrame | None) -> DataFrame:
-    """How each month's changes move each cell's count; a first run adds the extract, undated."""
-    moved = movements(fresh, applied, "repayment_id", COUNTED_COLUMNS, step=MONTH)
-    first_changes = moved.where("is_first").select("repayment_id", MONTH)
-    extract = book.repayments.select("repayment_id", *COUNTED_COLUMNS)
-    parts = [
-        moved,
-        lookup_join(extract, first_changes, "repayment_id").withColumn("weight", F.lit(-1)),
-    ]
-    if applied is None:
-        parts.append(extract.withColumn("weight", F.lit(1)))
-    return bucket_counts(book._replace(repayments=union_all(parts)), F.col("weight"), [MONTH])
-
-
-def _accumulate(steps: DataFrame, months: list[date]) -> DataFrame:
-    """The counts at the end of each month: the sum of all steps up to it."""
-    each_month = F.explode(F.lit(months).cast("array<date>")).alias("month")
-    product_total = F.sum("count").over(Window.partitionBy(MONTH, "product_type"))
+            moved = union_all([moved, extract.withColumn("weight", F.lit(1))])
+        parts.append(self._loans.counts(moved, [MONTH]).withColumnRenamed("count", "step"))
+        self._counts.write(number, _accumulate(union_all(parts)))
+        self._counts.expire(number - 1)
+
+
+def _movements(fresh: DataFrame, applied: DataFrame | None, extract: DataFrame) -> DataFrame:
+    """Repayments with the `weight` by which the fresh changes alter their count from a month on."""
+    history = fresh.withColumn("is_fresh", F.lit(True))
+    if applied is not None:
+        history = union_all([history, lookup_join(applied, fresh.select(_KEY), _KEY, "semi")])
+    monthly = history.groupBy(_KEY, MONTH).agg(
+        F.max("change").alias("now"),
+        F.max(F.when(F.col("is_fresh").isNull(), F.col("change"))).alias("so_far"),
+    )
+    # A month's step is its last change less the one before. The step known so far is taken back.
+    up_to = Window.partitionBy(_KEY).orderBy(MONTH).rowsBetween(Window.unboundedPreceding, 0)
+    before = up_to.rowsBetween(Window.unboundedPreceding, -1)
+    terms = [("now", up_to, 1), ("now", before, -1), ("so_far", up_to, -1), ("so_far", before, 1)]
+    states = F.array(*[F.max(known).over(frame) for known, frame, _ in terms])
+    signed = [(F.col("states")[at], sign) for at, (*_, sign) in enumerate(terms)]
+    monthly = monthly.select(_KEY, MONTH, states.alias("states"))
+
+    changed = F.inline(F.array(*[movement(state, COUNTED_COLUMNS, sign) for state, sign in signed]))
+    # While a repayment has had no change, its rows in the extract count.
+    unchanged = add_up(state.isNull().cast("int") * sign for state, sign in signed).alias("weight")
+    first_changes = monthly.select(_KEY, MONTH, unchanged).where("weight != 0")
+    replaced = lookup_join(extract, first_changes, _KEY).drop(_KEY)
+    return monthly.select(MONTH, changed).where("weight != 0").unionByName(replaced)
+
+
+def _accumulate(steps: DataFrame) -> DataFrame:
+    """Each cell's `step` and `count` in every month. The extract is the step of no month.
+
+    A row without a cell only says that its month was refreshed. All rows together are as few as the
+    report's, so they share one window.
+    """
+    steps = steps.groupBy(MONTH, *CELL).agg(F.sum("step").alias("step"))
+    months = F.array_append(F.collect_set(MONTH).over(Window.partitionBy()), None)
     return (
-        steps.select("*", each_month)
+        steps.withColumn("months", months)
+        .withColumn("month", F.explode("months"))
         .where(F.col(MONTH).isNull() | (F.col(MONTH) <= F.col("month")))
-        .groupBy(F.col("month").alias(MONTH), *CELL)
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") > 0)
-        .withColumn("delinquency_rate", 100 * F.col("count") / product_total)
+        .groupBy("month", *CELL)
+        .agg(
+            F.sum(F.when(F.col(MONTH).eqNullSafe(F.col("month")), F.col("step"))).alias("step"),
+            F.sum("step").alias("count"),
+        )
+        .withColumnRenamed("month", MONTH)
     )

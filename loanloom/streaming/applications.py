@@ -85,6 +85,7 @@ class ApplicationBursts(PerKeyTable):
 
     source = "application_changes"
     key = "customer_id"
+    look_back = timedelta(days=2)
 
     def events(self, changes: DataFrame) -> DataFrame:
         submissions = having(changes.where(application_is(PENDING)), self.key)

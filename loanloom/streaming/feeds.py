@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.sources.deliveries import data_lines, stream_csv_lines
+from loanloom.sources.deliveries import stream_arrivals
 from loanloom.sources.tables import has_table, read_tables, stream_table
 from loanloom.streaming.applications import ApplicationBursts, DecisionTimes
 from loanloom.streaming.landing import LandedRepayments
@@ -37,6 +37,5 @@ def open_feed(
     kind = FEEDS[feed]
     table = kind(spark, store, *read_tables(spark, input_folder, kind.standing_tables).values())
     if kind is LandedRepayments and not has_table(spark, input_folder, kind.source):
-        return table, stream_csv_lines(spark, input_folder, files_per_batch)
-    stream = stream_table(spark, input_folder, kind.source, files_per_batch)
-    return table, data_lines(stream) if kind is LandedRepayments else stream
+        return table, stream_arrivals(spark, input_folder, files_per_batch)
+    return table, stream_table(spark, input_folder, kind.source, files_per_batch)

@@ -1,28 +1,44 @@
 """Loading legacy repayment files as they land."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanloom import layouts
 from loanloom.ingest.records import legacy_records
+from loanloom.sources.deliveries import data_lines, lines_of_arrivals
+from loanloom.sources.keyed import BatchLog
+from loanloom.sources.scratch import tidy_scratch
 from loanloom.streaming.live import LiveTable
 
 _TABLE = "loan_repayments"
-_LAYOUT = T.StructType([layouts.DELIVERED_LINES["file_name"], *layouts.LEGACY[_TABLE]])
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    return legacy_records(data_lines(lines), _TABLE).select(
+        "file_name", *layouts.LEGACY[_TABLE].names
+    )
 
 
 class LandedRepayments(LiveTable):
-    """Every repayment line of a stream of data lines, with the file it came from.
+    """Every delivered repayment line, once, with the file it came from.
 
-    Spark's file sink records the files of each batch, which makes the append exactly-once.
+    The stream holds either numbered lines, or the paths of real files. Those are read by the batch
+    loader's own reader, so that both load the same lines.
     """
 
     source = "legacy_csv_lines"
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._loaded = BatchLog(spark, f"{folder}/table", "repayment_id")
+
+    def _apply(self, arrived: DataFrame, batch: int) -> None:
+        with tidy_scratch(self.spark):
+            lines = arrived if "line" in arrived.columns else lines_of_arrivals(arrived)
+            self._loaded.append(batch, _records(lines))
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        records = legacy_records(stream, _TABLE).select(_LAYOUT.names)
-        return records.writeStream.format("parquet").option("path", f"{self.folder}/table")
+        return stream.writeStream.foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_LAYOUT).parquet(f"{self.folder}/table")
+        return self._loaded.read() or _records(self._no_input())

@@ -5,7 +5,7 @@ replay the last micro-batch after a stop, so every write is safe to repeat.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,10 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from loanloom import layouts
 from loanloom.operators.reshape import union_all
 from loanloom.operators.skew import lookup_join
+from loanloom.sources.keyed import BatchLog
 from loanloom.sources.scratch import materialize, tidy_scratch
-from loanloom.sources.versions import VersionedTable
 
-BATCHES_PER_COMPACTION = 16
+# An event's time as a number, on which Parquet can skip rows however timestamps are stored.
+_MICROS = "_micros"
 
 
 class LiveTable(ABC):
@@ -55,52 +56,6 @@ class LiveTable(ABC):
         return self.read()
 
 
-class BatchLog:
-    """Rows appended per micro-batch, so that a batch writes only its own rows.
-
-    `merge` combines rows of several batches when they are read. From time to time its result is
-    stored, which keeps the number of folders that a reader opens small.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ):
-        self._batches = VersionedTable(spark, f"{folder}/batches")
-        self._compacted = VersionedTable(spark, f"{folder}/compacted")
-        self._merge = merge
-
-    def _parts(self, before: float) -> tuple[list[int], list[int]]:
-        base = [batch for batch in self._compacted.versions() if batch < before][-1:]
-        covered = max(base, default=-1)
-        return base, [batch for batch in self._batches.versions() if covered < batch < before]
-
-    def read(self, before: float = float("inf")) -> DataFrame | None:
-        """The merged rows of the batches before the given one; None if there are none."""
-        base, recent = self._parts(before)
-        stored = [(self._compacted, base), (self._batches, recent)]
-        frames = [table.read(batches) for table, batches in stored if batches]
-        if len(base) + len(recent) > 1:
-            return self._merge(union_all(frames))
-        return frames[0] if frames else None
-
-    def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows, already merged among themselves, and return them as stored."""
-        # Only the last batch is ever replayed. An older number would have its rows skipped.
-        if batch < max(self._batches.versions(), default=0):
-            raise RuntimeError(f"{self._batches.folder} is ahead of its stream's checkpoint")
-        base, recent = self._parts(batch)
-        if len(recent) >= BATCHES_PER_COMPACTION:
-            self._compacted.write(recent[-1], self.read(batch))
-            # What the previous compaction made needless goes only now, so readers can finish.
-            for previous in base:
-                self._compacted.expire(previous)
-                self._batches.expire(previous + 1)
-        return self._batches.write(batch, rows)
-
-
 def event_position(changed_at: Column, change_id: Column | None = None) -> Column:
     """A place in the order of events. Without an id, it comes before all events of its time."""
     return F.struct(
@@ -119,12 +74,14 @@ class PerKeyTable(LiveTable):
     """
 
     key: str
+    # How far before a batch a busy key usually has a break. Its older events then stay unread.
+    look_back: timedelta | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = BatchLog(spark, f"{folder}/events")
+        self._events = BatchLog(spark, f"{folder}/events", self.key, order=[_MICROS])
         # Besides the table's rows, a batch stores one marker per key: the place it `_reopened` at.
-        self._rows = BatchLog(spark, f"{folder}/rows", self._not_reopened)
+        self._rows = BatchLog(spark, f"{folder}/rows", self.key, self._not_reopened)
 
     @abstractmethod
     def events(self, changes: DataFrame) -> DataFrame:
@@ -149,6 +106,18 @@ class PerKeyTable(LiveTable):
         places = union_all([beginnings, self.breaks(settled)])
         return places.groupBy(self.key).agg(F.max("position").alias("_reopened"))
 
+    def _earlier(self, fresh: DataFrame, batch: int) -> DataFrame:
+        """Stored events among which are all that the batch reopens, and few others."""
+        stored = self._events.before(batch, keys=fresh)
+        if self.look_back is None:
+            return stored
+        since = (fresh.agg(F.min(_MICROS)).first()[0] or 0) - self.look_back // timedelta.resolution
+        recent = stored.where(F.col(_MICROS) >= since)
+        unbroken = self._reopened(fresh, recent).where("_reopened.changed_at IS NULL")
+        unbroken = materialize(unbroken.select(self.key), "unbroken")
+        older = self._events.before(batch, keys=unbroken).where(F.col(_MICROS) < since)
+        return recent.unionByName(older)
+
     def _new_rows(self, fresh: DataFrame, earlier: DataFrame | None) -> DataFrame:
         if earlier is None:
             no_marker = F.when(F.lit(False), event_position(F.lit(None)))
@@ -172,9 +141,9 @@ class PerKeyTable(LiveTable):
         return limited.where(stands).select(rows.columns)
 
     def _apply(self, events: DataFrame, batch: int) -> None:
-        fresh = self._events.append(batch, events)
+        fresh = self._events.append(batch, events.withColumn(_MICROS, F.unix_micros("changed_at")))
         with tidy_scratch(self.spark):
-            rows = self._new_rows(fresh, self._events.read(before=batch))
+            rows = self._new_rows(fresh, self._earlier(fresh, batch) if batch else None)
             self._rows.append(batch, rows.withColumn("_batch", F.lit(batch).cast("bigint")))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

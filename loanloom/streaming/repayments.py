@@ -1,5 +1,7 @@
 """Tables that follow the repayment change log."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,10 +15,12 @@ from loanloom.operators.loans import having
 from loanloom.operators.ordering import running_totals
 from loanloom.operators.reshape import last_per_key
 from loanloom.policy import DEFAULT_DAYS
-from loanloom.reports.delinquency import CELL, COUNTED_COLUMNS, bucket_counts, with_rates
+from loanloom.reports.delinquency import CELL, COUNTED_COLUMNS, delinquency_rates, with_rates
+from loanloom.reports.refresh import StoredLoans
+from loanloom.sources.keyed import BatchLog
 from loanloom.sources.tables import LoanBook
 from loanloom.sources.versions import VersionedTable
-from loanloom.streaming.live import BatchLog, LiveTable, PerKeyTable, event_position
+from loanloom.streaming.live import LiveTable, PerKeyTable, event_position
 
 LATE_ARRIVAL_SECONDS = 3600
 
@@ -36,7 +40,7 @@ class LatestRepayments(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._changes = BatchLog(spark, f"{folder}/changes", _last_changes)
+        self._changes = BatchLog(spark, f"{folder}/changes", "repayment_id", _last_changes)
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
         self._changes.append(batch, _last_changes(changes))
@@ -52,7 +56,8 @@ class LatestRepayments(LiveTable):
 class LiveDelinquencyRates(LiveTable):
     """Delinquency rates of the streamed repayments, for customers and loans that stand still.
 
-    A micro-batch adds its winning changes to the counts and takes back those they supersede.
+    A micro-batch adds its winning changes to the counts and takes back those they supersede. It
+    looks up only the repayments and loans that it touches.
     """
 
     source = "repayment_changes"
@@ -63,19 +68,18 @@ class LiveDelinquencyRates(LiveTable):
     ):
         super().__init__(spark, folder)
         self._standing = customers, applications
-        self._changes = BatchLog(spark, f"{folder}/changes", _last_changes)
+        self._loans = StoredLoans(spark, f"{folder}/loans", customers, applications)
+        self._changes = BatchLog(spark, f"{folder}/changes", "repayment_id", _last_changes)
         self._rates = VersionedTable(spark, f"{folder}/rates")
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
-        fresh = self._changes.append(batch, _last_changes(changes)).withColumn("step", F.lit(batch))
-        applied = self._changes.read(before=batch)
-        moved = movements(fresh, applied, "repayment_id", COUNTED_COLUMNS, "step")
-        counts = bucket_counts(LoanBook(*self._standing, moved), F.col("weight"))
-        previous = [version for version in self._rates.versions() if version < batch][-1:]
-        if previous:
-            counts = counts.unionByName(self._rates.read(previous).select(counts.columns))
+        fresh = self._changes.append(batch, _last_changes(changes))
+        applied = self._changes.before(batch, keys=fresh)
+        counts = self._loans.counts(movements(fresh, applied, "repayment_id", COUNTED_COLUMNS))
+        if batch:
+            counts = counts.unionByName(self._rates.read([batch - 1]).select(counts.columns))
             counts = counts.groupBy(*CELL).agg(F.sum("count").alias("count")).where("count > 0")
-            self._rates.expire(previous[0])
+            self._rates.expire(batch - 1)
         self._rates.write(batch, with_rates(counts))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -84,7 +88,7 @@ class LiveDelinquencyRates(LiveTable):
 
     def read(self) -> DataFrame:
         stored = self._rates.latest()
-        return stored or with_rates(bucket_counts(LoanBook(*self._standing, self._no_input())))
+        return stored or delinquency_rates(LoanBook(*self._standing, self._no_input()))
 
 
 def _daily_totals(changes: DataFrame) -> DataFrame:
@@ -127,7 +131,7 @@ class DailyCollections(LiveTable):
     def _store(self, totals: DataFrame, batch: int) -> None:
         # The state store needs a replayed batch to be computed again, so it isn't skipped here.
         self._totals.publish(totals)
-        self._totals.expire(self._totals.versions()[-1] - 1)
+        self._totals.expire(self._totals.newest() - 1)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return _daily_totals(stream).writeStream.outputMode("complete").foreachBatch(self._store)
@@ -141,6 +145,7 @@ class DefaultAlerts(PerKeyTable):
 
     source = "repayment_changes"
     key = "loan_id"
+    look_back = timedelta(days=1)
 
     def events(self, changes: DataFrame) -> DataFrame:
         serious = F.coalesce(F.col("days_past_due") >= DEFAULT_DAYS, F.lit(False))

@@ -3,12 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from loanloom import layouts
 from loanloom.analytics import performance
+from loanloom.analytics.borrowers import credit_history
 from loanloom.quality.cleanse import repayment_verdicts
 from loanloom.reports import customers, delinquency, facts
+from loanloom.reports.refresh import DelinquencyRefresh
+from loanloom.sources.keyed import ROWS_PER_BUCKET_SETTING
 from loanloom.sources.tables import LoanBook, read_book
-from tests.support import final_plan, frame, settings, tuples
+from loanloom.streaming.feeds import FEEDS, open_feed
+from loanloom.streaming.live import LiveTable
+from tests.support import final_plan, frame, settings, spark_work, tuples
 
 
 @pytest.fixture
@@ -60,3 +67,66 @@ def test_copies_in_all_three_tables_are_weighed_and_never_multiplied_out(spark):
     assert tuples(wide) == [(10**12, "c")]
     assert tuples(report) == [(10**8, 10**8)]
     assert tuples(performance.delinquency_cube(book).select("payments")) == [(10**12,)] * 8
+
+
+def test_a_busy_loan_with_very_many_owners_is_not_multiplied_out(spark):
+    size = 60_000
+    applications = spark.range(size).selectExpr(
+        "'pool' AS application_id",
+        "string(id) AS customer_id",
+        "date'2025-03-01' AS application_date",
+    )
+    repayments = spark.range(2 * size).selectExpr(
+        "string(id div 2) AS repayment_id",
+        "if(id % 4 = 0, 'other', 'pool') AS loan_id",
+        "date'2025-01-01' + int(id % 5) AS repayment_date",
+        "decimal(1) AS amount_paid",
+        "'Late' AS payment_status",
+        "3 AS days_past_due",
+    )
+    metrics = customers.repayment_metrics(applications, repayments).drop("customer_id")
+    assert tuples(metrics.distinct()) == [(size, 1.5 * size, 3.0, 1.5 * size)]
+    history = credit_history(applications, repayments).groupBy("prior_payments").count()
+    assert tuples(history) == [(1.5 * size, size)]
+
+
+def made_up_log(spark, first: int, count: int):
+    """Made-up changes that suit both logs, one every ten minutes. A tenth have one busy key."""
+    return spark.range(first, first + count, 1, 1).selectExpr(
+        "id AS change_id",
+        "timestamp_seconds(1.7e9 + id * 600) AS changed_at",
+        "timestamp'2025-07-15' AS received_at",
+        "'insert' AS op",
+        "'Pending' AS application_status",
+        "string(id) AS repayment_id",
+        "string(id) AS application_id",
+        "if(id % 10 = 0, '0', string(id div 4)) AS loan_id",
+        "loan_id AS customer_id",
+        "int(id % 7 * 10) AS days_past_due",
+    )
+
+
+@pytest.mark.parametrize(
+    "job", [*sorted(set(FEEDS) - {"csv_landing", "daily_collections"}), "refresh"]
+)
+def test_a_small_batch_reads_about_as_much_when_the_history_is_ten_times_longer(
+    spark, tmp_path, job
+):
+    def rows_read(history: int) -> int:
+        folder, past = f"{tmp_path}/{history}", made_up_log(spark, 0, history)
+        loan = {"application_status": F.lit("Approved"), "product_type": F.lit("Auto")}
+        for table in layouts.BOOK if job in ("delinquency_rates", "refresh") else ():
+            past.withColumns(loan).write.parquet(f"{folder}/{table}")
+        log = f"{folder}/{FEEDS[job].source if job in FEEDS else 'repayment_changes'}"
+        for changes in (past, made_up_log(spark, history, 2), made_up_log(spark, history + 9, 2)):
+            changes.write.mode("append").parquet(log)
+            with spark_work(spark) as work:
+                if job in FEEDS:
+                    LiveTable.catch_up(*open_feed(spark, job, folder, f"{folder}/store"))
+                else:
+                    DelinquencyRefresh(read_book(spark, folder), f"{folder}/store").catch_up(log)
+        return work["rows_read"]
+
+    # Buckets and Parquet pages are scaled down along with the history.
+    with settings(spark, {ROWS_PER_BUCKET_SETTING: 1000, "parquet.page.row.count.limit": 100}):
+        assert rows_read(39_000) <= 1.5 * rows_read(3_900)

@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loanloom.sources import folders
+from loanloom.sources import folders, keyed
+from loanloom.sources.deliveries import data_lines, read_csv_lines
 from loanloom.sources.tables import read_table
-from loanloom.streaming import live
 from loanloom.streaming.feeds import FEEDS, open_feed
-from tests.support import Interrupted, assert_matches_sql, tuples
+from tests.support import Interrupted, assert_matches_sql, settings, tuples
 
 
 class Arrivals:
@@ -44,9 +44,15 @@ def restart(spark, feed: str, folder: str, store: Path):
     return table.catch_up(stream)
 
 
+@pytest.fixture(autouse=True)
+def small_buckets(spark):
+    with settings(spark, {keyed.ROWS_PER_BUCKET_SETTING: 100}):
+        yield
+
+
 @pytest.mark.parametrize("feed", FEEDS)
 def test_shuffled_batches_and_a_replay_change_nothing(spark, messy, tmp_path, monkeypatch, feed):
-    monkeypatch.setattr(live, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(keyed, "RUNS_PER_MERGE", 2)
     arrivals, store = Arrivals(messy, feed, tmp_path / "input", files=4), tmp_path / "store"
     assert restart(spark, feed, arrivals.folder, store).count() == 0
     arrivals.land(2)
@@ -114,18 +120,18 @@ def test_a_running_stream_takes_in_files_as_they_land(spark, messy, tmp_path):
     assert_matches_sql(table.read(), "stream_repayment_upsert", messy)
 
 
-def test_a_long_log_is_compacted_into_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(live, "BATCHES_PER_COMPACTION", 2)
-    log = live.BatchLog(spark, str(tmp_path))
-    for batch in range(9):
+def test_a_long_log_is_merged_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "RUNS_PER_MERGE", 2)
+    log = keyed.BatchLog(spark, str(tmp_path), "id")
+    for batch in range(10):
         log.append(batch, spark.range(batch, batch + 1, numPartitions=1))
-    assert tuples(log.read()) == [(batch,) for batch in range(9)]
-    assert tuples(log.read(before=8)) == [(batch,) for batch in range(8)]
-    assert len(list(tmp_path.glob("*/*"))) == 5
+    assert tuples(log.read()) == [(batch,) for batch in range(10)]
+    assert tuples(log.before(9)) == [(batch,) for batch in range(9)]
+    assert len(list(tmp_path.glob("*/*"))) == 4
 
 
 def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_rows(spark, tmp_path):
-    log = live.BatchLog(spark, str(tmp_path))
+    log = keyed.BatchLog(spark, str(tmp_path), "id")
     for batch in (0, 1, 1):
         log.append(batch, spark.range(1))
     with pytest.raises(RuntimeError, match="ahead of its stream's checkpoint"):
@@ -149,3 +155,14 @@ def test_real_csv_files_are_loaded_once_as_they_land(spark, tmp_path):
         ("loan_repayments_1.csv", "r1", '"a', "1.01"),
         ("loan_repayments_2.csv", "r3", None, None),
     ]
+
+
+def test_stream_and_batch_agree_on_blank_and_space_only_lines(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # The lines are made up. An empty first line is still the header.
+    (landing / "loan_repayments_[1] %41.csv").write_text("\nr1,a\n   \n\t\n\nr2,b\nr3")
+    (landing / "loan_repayments_2.csv").touch()
+    loaded = restart(spark, "csv_landing", str(landing), tmp_path / "store")
+    assert tuples(loaded.select("repayment_id")) == [("\t",), ("   ",), ("r1",), ("r2",), ("r3",)]
+    assert data_lines(read_csv_lines(spark, str(landing))).count() == 5
