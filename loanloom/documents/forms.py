@@ -71,7 +71,7 @@ def store_documents(documents: DataFrame, folder: str) -> DataFrame:
 
     Billions of tiny files would overwhelm any file system, so documents are packed into Parquet
     files, sorted by name so that a lookup skips all but a page of each. For single files, see
-    `loanloom.sources.objects.write_files`.
+    `loanloom.sources.objects.publish_files`.
     """
     return write_folder(documents.sortWithinPartitions("file_name"), folder)
 

@@ -1,108 +1,62 @@
 """Application forms as one-page PDF files that look filled in by hand.
 
-The blank form is the same for everybody, so a file is fixed text around the entries and is put
-together by Spark's string functions alone. Entries are written in blue, slightly tilted, in one of
-the slanted standard fonts, which every viewer has without anything being embedded.
+Entries are written in blue and slightly tilted. In the slanted standard fonts, which every viewer
+has, a file is fixed text around the entries and is put together by Spark's string functions alone.
+Only forms that need a font file, as a hand or for characters beyond Latin-1, pass through Python.
 """
 
+from collections.abc import Sequence
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.documents.forms import FOOTER, SECTIONS, TITLE, file_name
+from loanloom.documents import embedding, page, truetype
+from loanloom.documents.forms import file_name
 from loanloom.functions.draws import DEFAULT_SEED, Draws
 from loanloom.functions.text import printed
+from loanloom.operators.reshape import computed_once
 
-HANDS = ("Times-Italic", "Times-BoldItalic", "Helvetica-Oblique", "Courier-Oblique")
-_TILTS = ("-0.006", "-0.003", "0", "0.003", "0.006")
-_PLAIN, _BOLD = "Helvetica", "Helvetica-Bold"
-_INK = "0.05 0.1 0.55"
-_NOT_IN_FONTS = r"[^\x20-\x7E\xA0-\xFF]"
-
-# Measures in points on a letter page, whose origin is its lower left corner.
-_PAGE = (612, 792)
-_LEFT, _TOP, _BOX_WIDTH, _PADDING = 66, 728, 480, 6
-_LINE_BOX, _DESCRIPTION_BOX = 22, 190
-_TEXT_WIDTH = _BOX_WIDTH - 2 * _PADDING
-_ENTRY_SIZE = 12
-
-# Room per character and per line as multiples of the font size, and the room lost to wrapping.
-_CHARACTER_WIDTH, _LINE_HEIGHT, _WRAP_LOSS = 0.6, 1.25, 1.3
-
-
-def _label(font: str, size: int, x: int, y: int, text: str) -> str:
-    return f"BT /{font} {size} Tf {x} {y} Td ({text}) Tj ET\n"
+STANDARD_HANDS = ("Times-Italic", "Times-BoldItalic", "Helvetica-Oblique", "Courier-Oblique")
+SMALLEST_LEGIBLE_SIZE = 5
 
+_TILTS = ("-0.006", "-0.003", "0", "0.003", "0.006")
+_NOT_IN_FONTS = r"[^\x20-\x7E\xA0-\xFF\n]"
 
-def _blank_form() -> tuple[str, dict[str, int]]:
-    """The drawing of the empty form, and the top edge of each field's box."""
-    drawing = ["48 40 516 716 re S\n", _label(_BOLD, 20, _LEFT, _TOP, TITLE)]
-    box_tops, y = {}, _TOP - 6
-    for heading, fields in SECTIONS.items():
-        y -= 26
-        drawing.append(_label(_BOLD, 13, _LEFT, y, heading))
-        for name, label in fields.items():
-            height = _DESCRIPTION_BOX if name == "description" else _LINE_BOX
-            drawing.append(_label(_PLAIN, 9, _LEFT, y - 17, f"{label}:"))
-            box_tops[name] = y - 22
-            y = box_tops[name] - height
-            drawing.append(f"{_LEFT} {y} {_BOX_WIDTH} {height} re S\n")
-    drawing.append(_label(_PLAIN, 8, 232, 52, FOOTER))
-    return "".join(drawing), box_tops
+# Where Linux and macOS keep fonts, and two that cover many scripts and are often installed.
+_FONT_FOLDERS = ("/usr/share/fonts", "/Library/Fonts")
+_WIDE_FONTS = ("DejaVuSans-Oblique.ttf", "DejaVuSans.ttf")
 
 
-def _inked(text: Column) -> Column:
-    """The text in the characters that the standard fonts have; any other becomes '?'."""
-    return F.regexp_replace(text, _NOT_IN_FONTS, "?")
+def installed_fallback_fonts() -> list[str]:
+    """The files of those fonts for many scripts that this machine has."""
+    found = (
+        path for name in _WIDE_FONTS for top in _FONT_FOLDERS for path in Path(top).rglob(name)
+    )
+    return [str(path) for path in found]
 
 
-def _handwritten(text: Column, lines: Column, size: Column, top: Column) -> Column:
-    """Drawing commands for lines in a box. Text that a font can't show can still be copied."""
+def _handwritten(entry: Column) -> Column:
+    """Drawing commands for an entry. What a font can't show is '?', but can be copied."""
+    lines, size = F.regexp_replace(entry["lines"], _NOT_IN_FONTS, "?"), entry["size"]
     for old, new in (("\\", "\\\\"), ("(", "\\("), (")", "\\)"), ("\n", ")' (")):
         lines = F.replace(lines, F.lit(old), F.lit(new))
-    exact = printed("/ActualText <FEFF", F.hex(F.encode(text, "UTF-16BE")), "> ")
-    size = F.floor(size * 1000) / 1000
+    exact = printed("/ActualText <FEFF", F.hex(F.encode(entry["text"], "UTF-16BE")), "> ")
     return printed(
-        printed("q 1 ", F.col("tilt"), f" 0 1 {_LEFT + _PADDING} ", top, " cm "),
-        printed("/Span << ", F.when(text.rlike(_NOT_IN_FONTS), exact), ">> BDC "),
+        printed("q 1 ", F.col("tilt"), f" 0 1 {page.TEXT_LEFT} ", entry["top"], " cm "),
+        printed("/Span << ", F.when(entry["text"].rlike(_NOT_IN_FONTS), exact), ">> BDC "),
         printed("BT ", size, " 0 0 ", size, " 0 0 Tm (", lines, ")' ET EMC Q\n"),
     )
 
 
-def _one_line(text: Column, top: Column) -> Column:
-    fitting = _TEXT_WIDTH / (_CHARACTER_WIDTH * (F.length(text) + 1))
-    return _handwritten(text, _inked(text), F.least(fitting, F.lit(_ENTRY_SIZE)), top)
-
-
-def _wrapped(text: Column, top: Column) -> Column:
-    """Wrap the whole text at spaces, writing smaller until it fits its box."""
-    height = _DESCRIPTION_BOX - _PADDING
-    needed = _CHARACTER_WIDTH * _LINE_HEIGHT * _WRAP_LOSS * (F.length(text) + 1)
-    size = F.least(F.sqrt(_TEXT_WIDTH * height / needed), F.lit(_ENTRY_SIZE))
-    per_line = F.floor(_TEXT_WIDTH / (_CHARACTER_WIDTH * size))
-    line = printed("(.{1,", per_line, r"}(?= |\z)|.{", per_line, "}) ?")
-    lines = F.regexp_extract_all(_inked(text), line, 1)
-    size = F.least(size, height / (_LINE_HEIGHT * (F.size(lines) + 1)))
-    return _handwritten(text, F.array_join(lines, "\n"), size, top)
-
-
 def _pdf_file(drawing: Column) -> Column:
     """A complete file around one page's drawing, which comes last so that offsets are fixed."""
-    fonts = " ".join(
-        f"/{font} <</Type /Font /Subtype /Type1 /BaseFont /{font} /Encoding /WinAnsiEncoding>>"
-        for font in (_PLAIN, _BOLD, *HANDS)
-    )
-    fixed_objects = [
-        "<</Type /Catalog /Pages 2 0 R>>",
-        "<</Type /Pages /Kids [3 0 R] /Count 1>>",
-        f"<</Type /Page /Parent 2 0 R /MediaBox [0 0 {_PAGE[0]} {_PAGE[1]}] /Contents 4 0 R "
-        f"/Resources <</Font <<{fonts}>>>>>>",
-    ]
     head, offsets = "%PDF-1.5\n", []
-    for number, body in enumerate(fixed_objects, start=1):
+    for number, body in enumerate(page.page_objects(page.standard_fonts(*STANDARD_HANDS)), start=1):
         offsets.append(len(head))
         head += f"{number} 0 obj\n{body}\nendobj\n"
-    index = "".join(f"{offset:010d} 00000 n \n" for offset in [*offsets, len(head)])
-    trailer = f"xref\n0 5\n0000000000 65535 f \n{index}trailer\n<</Size 5 /Root 1 0 R>>\n"
+    trailer = page.file_index([*offsets, len(head)])
     opening, middle, closing = f"{head}4 0 obj\n<</Length ", ">>\nstream\n", "\nendstream\nendobj\n"
     length = F.octet_length(drawing)
     index_offset = length + F.length(length.cast("string")) + len(opening + middle + closing)
@@ -111,20 +65,53 @@ def _pdf_file(drawing: Column) -> Column:
     return F.concat(before, drawing, after)
 
 
-def pdf_forms(entries: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each form as a `pdf`. A customer's handwriting is the same on all their forms."""
-    blank, box_tops = _blank_form()
-    draws = Draws(seed, "customer_id")
-    pen = printed(f"{_INK} rg {_LINE_HEIGHT} TL /", draws.one_of("hand", HANDS), " 1 Tf\n")
-    description = _wrapped(F.col("description"), F.lit(box_tops.pop("description")))
-    one_liners = F.zip_with(F.array(*box_tops), F.lit(list(box_tops.values())), _one_line)
-    written = printed(pen, F.array_join(one_liners, ""), description)
-    drawing = F.concat(F.lit(blank).cast("binary"), F.encode(written, "ISO-8859-1"))
-    # A file is many times larger than its compressed row, so a scan's task would get too many.
-    return (
-        entries.hint("rebalance", "application_id")
-        .withColumn("tilt", draws.one_of("tilt", _TILTS))
-        .withColumn("drawing", drawing)
-        .withColumn("pdf", _pdf_file(F.col("drawing")))
-        .select("application_id", "customer_id", file_name("pdf"), "pdf")
+def _in_font_files(
+    entries: Column, hand: Column, hands: Sequence[str], fallbacks: Sequence[str]
+) -> Column:
+    """The `pdf` of entries that aren't null, and whether it is `complete` in all characters."""
+    fonts = [truetype.TrueTypeFont.read(path) for path in (*hands, *fallbacks)]
+    choices = [[font, *fonts[len(hands) :]] for font in fonts[: len(hands)]] or [fonts]
+    blank, embed = page.blank_form()[0], embedding.embedded_pdf
+    result = pa.struct({"pdf": pa.binary(), "complete": pa.bool_()})
+
+    @F.arrow_udf("pdf binary, complete boolean")
+    def render(forms: pa.Array, tilts: pa.Array, chosen: pa.Array) -> pa.Array:
+        rows = zip(forms.to_pylist(), tilts.to_pylist(), chosen.to_pylist())
+        return pa.array(
+            [form and embed(blank, form, tilt, choices[at]) for form, tilt, at in rows], result
+        )
+
+    return render(entries, "tilt", hand)
+
+
+def pdf_forms(
+    entries: DataFrame,
+    seed: int = DEFAULT_SEED,
+    hands: Sequence[str] = (),
+    fallbacks: Sequence[str] = (),
+) -> DataFrame:
+    """Each form as a `pdf`. A customer's handwriting is the same on all their forms.
+
+    `hands` are TrueType files to write in instead of the standard fonts, and `fallbacks` are tried
+    for characters that a hand lacks. Text is never cut. A form is not `legible` if no font has one
+    of its characters, or if an entry had to be written smaller than five points to fit its box.
+    """
+    draws, fields = Draws(seed, "customer_id"), F.col("fields")
+    pen = printed(
+        f"{page.INK} rg {page.LINE_HEIGHT} TL /", draws.one_of("hand", STANDARD_HANDS), " 1 Tf\n"
     )
+    written = printed(pen, F.array_join(F.transform(fields, _handwritten), ""))
+    drawing = F.concat(F.lit(page.blank_form()[0]).cast("binary"), F.encode(written, "ISO-8859-1"))
+    pdf = _pdf_file(F.col("drawing"))
+    complete = ~F.array_join(fields["lines"], "").rlike(_NOT_IN_FONTS)
+    # A file is many times larger than its compressed row, so a scan's task would get too many.
+    spread = entries.hint("rebalance", "application_id")
+    forms = computed_once(spread, tilt=draws.one_of("tilt", _TILTS), fields=page.laid_out_entries())
+    if hands or fallbacks:
+        wanted = F.when(~complete | bool(hands), fields)
+        hand = draws.below("hand", len(hands) or 1)
+        forms = forms.withColumn("embedded", _in_font_files(wanted, hand, hands, fallbacks))
+        pdf, complete = F.coalesce("embedded.pdf", pdf), F.coalesce("embedded.complete", complete)
+    legible = complete & (F.array_min(fields["size"]) >= SMALLEST_LEGIBLE_SIZE)
+    forms = forms.withColumn("drawing", drawing).withColumns({"pdf": pdf, "legible": legible})
+    return forms.select("application_id", "customer_id", file_name("pdf"), "pdf", "legible")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.documents import descriptions, forms, pdf, scans
 from loanloom.sources.catalog import scratch_database
-from loanloom.sources.objects import read_files
+from loanloom.sources.objects import describe_files
 from loanloom.sources.scratch import scratch_folder
 from loanloom.sources.tables import has_table, read_table, read_tables
 
@@ -24,7 +24,7 @@ def application_forms(spark: SparkSession, folder: str) -> DataFrame:
 
 def application_form_pdfs(spark: SparkSession, folder: str) -> DataFrame:
     """One stored single-page PDF form per application."""
-    documents = pdf.pdf_forms(_entries(spark, folder))
+    documents = pdf.pdf_forms(_entries(spark, folder), fallbacks=pdf.installed_fallback_fonts())
     return forms.store_documents(documents, scratch_folder(spark, "forms"))
 
 
@@ -49,9 +49,9 @@ def loan_description_drafting(spark: SparkSession, folder: str) -> DataFrame:
 def application_file_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Metadata of the stored documents: those in the folder's table of files, or else its files."""
     if has_table(spark, folder, "application_files"):
-        files = read_table(spark, folder, "application_files")
+        files = scans.with_digests(read_table(spark, folder, "application_files"))
     else:
-        files = read_files(spark, folder)
+        files = describe_files(spark, folder)
     database = scratch_database(spark, "documents")
     return database.replace(scans.LISTING_TABLE, scans.file_listing(files))
 

@@ -33,15 +33,22 @@ def _forms(files: DataFrame) -> DataFrame:
     return having(files.select("*", _application_id()), "application_id")
 
 
-def file_listing(files: DataFrame) -> DataFrame:
-    """Place, size, digest and application of every file, without its content."""
+def with_digests(files: DataFrame) -> DataFrame:
+    """Add the `size_bytes` and `md5` of each file's content."""
     content = F.col("content").cast("binary")
+    return files.withColumns(
+        {"size_bytes": F.length(content).cast("bigint"), "md5": F.md5(content)}
+    )
+
+
+def file_listing(files: DataFrame) -> DataFrame:
+    """Place, size, digest and application of every file, from `with_digests` or a real folder."""
     return files.select(
         "file_path",
         F.regexp_extract("file_path", r"(?s)\A(.*)/", 1).alias("folder"),
         _file_name().alias("file_name"),
-        F.octet_length(content).cast("bigint").alias("size_bytes"),
-        F.md5(content).alias("md5"),
+        "size_bytes",
+        "md5",
         "updated_at",
         _application_id(),
     )

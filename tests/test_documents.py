@@ -2,17 +2,19 @@
 
 import hashlib
 import re
+import zlib
 
 import pytest
 
 from loanloom.documents import descriptions, forms, queries
-from loanloom.documents.pdf import pdf_forms
+from loanloom.documents.pdf import installed_fallback_fonts, pdf_forms
+from loanloom.documents.truetype import TrueTypeFont
 from loanloom.sources.tables import read_table
 from tests.support import assert_same_rows, frame, records, tuples
 
 
-def entries(spark, **application):
-    customer = {"customer_id": "c1", "first_name": "Zoë 😀", "phone": "(555) 0100\\"}
+def entries(spark, name="Zoë 😀", **application):
+    customer = {"customer_id": "c1", "first_name": name, "phone": "(555) 0100\\"}
     rows = [{"application_id": "a1", "customer_id": "c1", **application}]
     applications = frame(spark, "loan_applications", rows)
     return forms.form_entries(frame(spark, "customers", [customer]), applications)
@@ -52,7 +54,7 @@ def page_drawing(pdf: bytes) -> str:
     offsets = [int(offset) for offset in re.findall(r"(\d{10}) 00000 n \n", index)]
     assert index.startswith(f"xref\n0 {len(offsets) + 1}\n")
     assert all(text.startswith(f"{n} 0 obj", at) for n, at in enumerate(offsets, start=1))
-    length, rest = re.search(r"(?s)/Length (\d+)>>\nstream\n(.*)", text[offsets[-1] :]).groups()
+    length, rest = re.search(r"(?s)/Length (\d+)>>\nstream\n(.*)", text[offsets[3] :]).groups()
     assert rest[int(length) :].startswith("\nendstream")
     return rest[: int(length)]
 
@@ -73,7 +75,7 @@ def handwriting(drawing: str) -> list[tuple[float, list[str]]]:
 )
 def test_a_pdf_is_well_formed_and_holds_the_whole_description_in_its_box(spark, description):
     row = pdf_forms(entries(spark, loan_amount=1234, description=description)).first()
-    assert row.file_name == "loan_application_a1.pdf"
+    assert row.file_name == "loan_application_a1.pdf" and not row.legible
     drawing = page_drawing(bytes(row.pdf))
     written = handwriting(drawing)
     assert [lines for _, lines in written[:3]] == [["Zoë ? "], [""], ["(555) 0100\\"]]
@@ -84,6 +86,46 @@ def test_a_pdf_is_well_formed_and_holds_the_whole_description_in_its_box(spark,
     assert size > 0 and size * 1.25 * len(lines) < 190 and size * 0.6 * max(map(len, lines)) <= 468
 
 
+@pytest.fixture
+def font_file() -> str:
+    return (installed_fallback_fonts() or pytest.skip("needs an installed DejaVu font"))[-1]
+
+
+def test_a_supplied_font_is_embedded_with_just_the_glyphs_of_the_entries(spark, font_file):
+    row = pdf_forms(entries(spark, "Жж Ωλ ő"), hands=[font_file]).first()
+    codes = re.search(r"<(\w+)> Tj", page_drawing(bytes(row.pdf)))[1]
+    shown = [int(codes[at : at + 4], 16) for at in range(0, len(codes), 4)]
+    program = zlib.decompress(re.search(rb"(?s)/FlateDecode.*?stream\n(.*)", row.pdf)[1])
+    whole, subset = TrueTypeFont.read(font_file), TrueTypeFont(program)
+    assert row.legible and len(row.pdf) < 12_000
+    for code, glyph in zip(shown, map(whole.glyphs.get, "Жж Ωλ ")):
+        assert subset.outline(code).rstrip(b"\0") == whole.outline(glyph).rstrip(b"\0")
+        assert subset.width(code) == whole.width(glyph)
+    # The last letter is made of two other glyphs, the first of which it names after its bounds.
+    ours, theirs = (
+        font.outline(int.from_bytes(font.outline(glyph)[12:14])).rstrip(b"\0")
+        for font, glyph in ((subset, shown[6]), (whole, whole.glyphs["ő"]))
+    )
+    assert ours and ours == theirs
+
+
+@pytest.mark.parametrize(
+    "name, description, embedded, legible",
+    [
+        ("Zoë", "", False, True),
+        ("Жан", "", True, True),
+        ("漢", "", True, False),
+        ("Al", "w " * 3000, False, False),
+    ],
+    ids=["standard", "fallback", "in no font", "too small"],
+)
+def test_a_fallback_is_used_where_needed_and_illegible_forms_are_flagged(
+    spark, font_file, name, description, embedded, legible
+):
+    row = pdf_forms(entries(spark, name, description=description), fallbacks=[font_file]).first()
+    assert (b"/FontFile2" in row.pdf, row.legible) == (embedded, legible)
+
+
 def test_the_fallback_changes_nothing_the_second_time(spark, messy):
     once = descriptions.with_fallback_descriptions(read_table(spark, messy, "loan_applications"))
     twice = descriptions.with_fallback_descriptions(once)
