@@ -7,24 +7,29 @@ options; `spark` is the session, and `database` is opened from `--database` and
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom import layouts
 from loanloom.documents import forms, scans
-from loanloom.documents.pdf import pdf_forms
+from loanloom.documents.pdf import installed_fallback_fonts, pdf_forms
 from loanloom.functions.draws import DEFAULT_SEED
 from loanloom.ingest import customers, exports, legacy, repayments
-from loanloom.migration import applications, inventory, warehouse
+from loanloom.migration import applications, compaction, deliveries, inventory, warehouse
+from loanloom.migration.transfer import transfer_warehouse
+from loanloom.plans.cutover import Feeds, cut_over
 from loanloom.plans.migration import run_migration
+from loanloom.quality import suggestions
 from loanloom.quality.cleanse import cleanse_repayments
 from loanloom.registry import all_queries
-from loanloom.reports import delinquency, facts, printout
+from loanloom.reports import delinquency, facts, monitoring, printout
 from loanloom.reports.customers import REPORT_TABLE, in_report_order, store_customer_report
 from loanloom.reports.refresh import DelinquencyRefresh
 from loanloom.sources import objects
 from loanloom.sources.catalog import Database
 from loanloom.sources.deliveries import read_deliveries
 from loanloom.sources.scratch import write_folder
-from loanloom.sources.tables import read_book, read_loans, read_table, read_tables
+from loanloom.sources.systems import System
+from loanloom.sources.tables import read_book, read_loans, read_table, read_tables, table_path
 from loanloom.streaming.feeds import open_feed
 from loanloom.synthetic import portfolio
 
@@ -105,6 +110,46 @@ def migrate_all(spark: SparkSession, input_folder: str, work_folder: str, name:
     return run_migration(spark, input_folder, work_folder, name)
 
 
+def transfer(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Copy and verify the main tables between systems, each like 'orc path=/data/{table}'."""
+    return transfer_warehouse(spark, System.parse(source), {"target": System.parse(target)})
+
+
+def transfer_rates(
+    spark: SparkSession, source: str, target: str, *, into: str = delinquency.RATES_TABLE
+) -> DataFrame:
+    """Overwrite the delinquency rates in one system from the main tables in another."""
+    systems = System.parse(source), System.parse(target)
+    return delinquency.transfer_delinquency_rates(spark, *systems, into).orderBy(*delinquency.CELL)
+
+
+def append(database: Database, table: str, files: str) -> DataFrame:
+    """Add the rows of Parquet files, which may be named by a pattern, to a table."""
+    return database.append(table, database.spark.read.parquet(files))
+
+
+def append_deliveries(
+    database: Database, table_folder: str, input_folder: str, landing_folder: str
+) -> DataFrame:
+    """Append each new day of legacy files to managed tables that start as the folder's tables."""
+    opening = read_tables(database.spark, table_folder, layouts.BOOK)
+    lines = read_deliveries(database.spark, input_folder, "legacy_csv_lines")
+    return deliveries.append_deliveries(database, opening, lines, landing_folder)
+
+
+def compact(
+    database: Database, table: str, *, target_bytes: int = compaction.TARGET_FILE_BYTES
+) -> DataFrame:
+    """Rewrite the partitions of a table that lie in many small files."""
+    compaction.compact_table(database, table, target_bytes)
+    return compaction.file_figures(database.read(table), *database.partition_columns(table))
+
+
+def cutover(spark: SparkSession, table_folder: str, store: str) -> None:
+    """Apply all three feeds, publish tables and reports together, and print their folder."""
+    print(cut_over(read_book(spark, table_folder), Feeds.read(spark, table_folder), store))
+
+
 def sync_applications(spark: SparkSession, table_folder: str, store: str) -> DataFrame:
     """Bring a stored copy of the migrated applications in line with their source."""
     tables = read_tables(spark, table_folder, ("loan_applications", "warehouse_applications"))
@@ -117,6 +162,18 @@ def cleanse(database: Database, table_folder: str) -> DataFrame:
     return verdicts.groupBy("verdict").count()
 
 
+def suggest_rules(
+    database: Database, table: str, baseline: str, *, into: str = suggestions.RULES_TABLE
+) -> DataFrame:
+    """Store quality rules from a table's rows that meet a SQL condition, and try the others."""
+    return suggestions.suggest_rules(database, {table: F.expr(baseline)}, into)
+
+
+def apply_rules(database: Database, *, rules: str = suggestions.RULES_TABLE) -> DataFrame:
+    """Check all rows of a database's tables against the rules that suggest-rules stored."""
+    return suggestions.apply_rules(database, rules)
+
+
 def customer_report(
     database: Database, *, tables: Sequence[str] = tuple(layouts.BOOK), into: str = REPORT_TABLE
 ) -> DataFrame:
@@ -124,6 +181,20 @@ def customer_report(
     return in_report_order(store_customer_report(database, tables, into))
 
 
+def scan_report(database: Database, scan: str, *, report: str = REPORT_TABLE) -> DataFrame:
+    """Store the profile, quality, insights or segment scan of a stored customer report."""
+    if scan not in monitoring.SCANS:
+        raise SystemExit(
+            f"there is no scan called {scan}; choose from {', '.join(monitoring.SCANS)}"
+        )
+    return monitoring.store_scans(database, report, [scan])[scan]
+
+
+def monitor_report(database: Database, old_report: str, new_report: str) -> DataFrame:
+    """Store all scans of a stored customer report, and its drift from an earlier edition."""
+    return monitoring.monitor_report(database, old_report, new_report)
+
+
 def delinquency_rates(
     database: Database,
     *,
@@ -146,8 +217,8 @@ def delinquency_results(
 
 def refresh_delinquency(spark: SparkSession, table_folder: str, store: str) -> DataFrame:
     """Apply newly received repayment changes to the stored monthly delinquency counts."""
-    change_log = read_table(spark, table_folder, "repayment_changes")
-    return DelinquencyRefresh(spark, store).refresh(read_book(spark, table_folder), change_log)
+    counts = DelinquencyRefresh(read_book(spark, table_folder), store)
+    return counts.catch_up(table_path(spark, table_folder, "repayment_changes"))
 
 
 def build_facts(database: Database, table_folder: str, *, month: str = "") -> DataFrame:
@@ -164,21 +235,26 @@ def write_forms(
     documents_folder: str,
     *,
     pdf: bool = False,
+    fonts: str = "",
     single_files: bool = False,
 ) -> None:
-    """Store a text or --pdf form per application, packed or as --single-files."""
+    """Store a text or --pdf form (in --fonts a.ttf,b.ttf) per application, or --single-files."""
     tables = read_tables(spark, table_folder, ("customers", "loan_applications"))
     entries = forms.form_entries(*tables.values())
-    documents = pdf_forms(entries) if pdf else forms.text_forms(entries)
+    if pdf:
+        hands = fonts.split(",") if fonts else ()
+        documents = pdf_forms(entries, hands=hands, fallbacks=installed_fallback_fonts())
+    else:
+        documents = forms.text_forms(entries)
     if single_files:
-        objects.write_files(documents, "pdf" if pdf else "form", documents_folder)
+        print(objects.publish_files(documents, "pdf" if pdf else "form", documents_folder))
     else:
         forms.store_documents(documents, documents_folder)
 
 
 def list_documents(database: Database, documents_folder: str) -> DataFrame:
     """Create or replace the table that lists the files under a folder."""
-    files = objects.read_files(database.spark, documents_folder)
+    files = objects.describe_files(database.spark, documents_folder)
     return database.replace(scans.LISTING_TABLE, scans.file_listing(files))
 
 
@@ -188,11 +264,14 @@ def synthesize(
     csv_folder: str,
     *,
     size: int = 10_000,
+    application_count: int = 0,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Build a test portfolio of --size customers over a folder's price list and sub-products."""
     catalogues = read_tables(database.spark, table_folder, ("marketing_costs", "sub_products"))
-    tables = portfolio.build_portfolio(database, csv_folder, *catalogues.values(), size, seed)
+    tables = portfolio.build_portfolio(
+        database, csv_folder, *catalogues.values(), size, seed, application_count or None
+    )
     return portfolio.integrity_figures(tables)
 
 
@@ -218,9 +297,19 @@ COMMANDS = (
     preview,
     migrate,
     migrate_all,
+    transfer,
+    transfer_rates,
+    append,
+    append_deliveries,
+    compact,
+    cutover,
     sync_applications,
     cleanse,
+    suggest_rules,
+    apply_rules,
     customer_report,
+    scan_report,
+    monitor_report,
     delinquency_rates,
     delinquency_results,
     refresh_delinquency,

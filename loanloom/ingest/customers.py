@@ -10,7 +10,7 @@ from loanloom.operators.skew import lookup_join
 from loanloom.sources.deliveries import data_lines
 from loanloom.sources.versions import VersionedTable
 
-_DELIVERY_ORDER = ("delivered_at", "file_name", "line_no")
+DELIVERY_ORDER = ("delivered_at", "file_name", "line_no")
 
 
 def _customer_records(lines: DataFrame) -> DataFrame:
@@ -18,14 +18,20 @@ def _customer_records(lines: DataFrame) -> DataFrame:
     return export_records(data_lines(lines), "customers").withColumnsRenamed(own_names)
 
 
-def _versions(records: DataFrame) -> DataFrame:
-    valid = records.where(F.col("outcome") == LOADED)
-    return valid.select(*layouts.CUSTOMERS.names, *_DELIVERY_ORDER)
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The delivered customer lines that can't be applied, with the reason."""
+    return _customer_records(lines).where(F.col("outcome") != LOADED).select(*QUARANTINE_COLUMNS)
+
+
+def delivered_versions(lines: DataFrame) -> DataFrame:
+    """The customers in the valid lines, each with its place in the `DELIVERY_ORDER`."""
+    valid = _customer_records(lines).where(F.col("outcome") == LOADED)
+    return valid.select(*layouts.CUSTOMERS.names, *DELIVERY_ORDER)
 
 
 def upserted(customers: DataFrame, versions: DataFrame) -> DataFrame:
     """Customers after each id's last version has replaced all its rows, with the `action` taken."""
-    latest = last_per_key(versions, ["customer_id"], _DELIVERY_ORDER).drop(*_DELIVERY_ORDER)
+    latest = last_per_key(versions, ["customer_id"], DELIVERY_ORDER).drop(*DELIVERY_ORDER)
     known = customers.select("customer_id").distinct().withColumn("action", F.lit("replaced"))
     delivered = latest.join(known, "customer_id", "left").fillna({"action": "inserted"})
     kept = lookup_join(customers, latest.select("customer_id"), "customer_id", "anti")
@@ -39,11 +45,9 @@ def upsert_customers(customers: DataFrame, lines: DataFrame, folder: str) -> Dat
     it, and one of the quarantine with the lines that this run could not apply.
     """
     spark = customers.sparkSession
-    records = _customer_records(lines)
-    rejected = records.where(F.col("outcome") != LOADED).select(*QUARANTINE_COLUMNS)
-    VersionedTable(spark, f"{folder}/quarantine").publish(rejected)
+    VersionedTable(spark, f"{folder}/quarantine").publish(rejected_lines(lines))
     table = VersionedTable(spark, f"{folder}/customers")
-    return table.publish(upserted(table.latest() or customers, _versions(records)))
+    return table.publish(upserted(table.latest() or customers, delivered_versions(lines)))
 
 
 def validity_periods(sightings: DataFrame) -> DataFrame:
@@ -71,8 +75,8 @@ def extend_customer_history(lines: DataFrame, folder: str) -> DataFrame:
     """
     spark = lines.sparkSession
     sightings = VersionedTable(spark, f"{folder}/sightings")
-    seen, seen_before = _versions(_customer_records(lines)), sightings.latest()
+    seen, seen_before = delivered_versions(lines), sightings.latest()
     if seen_before is not None:
         seen = seen.unionByName(seen_before)
-    seen = sightings.publish(last_per_key(seen, ["customer_id", "delivered_at"], _DELIVERY_ORDER))
+    seen = sightings.publish(last_per_key(seen, ["customer_id", "delivered_at"], DELIVERY_ORDER))
     return VersionedTable(spark, f"{folder}/history").publish(validity_periods(seen))

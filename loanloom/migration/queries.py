@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom import layouts
-from loanloom.migration import applications, inventory, warehouse
+from loanloom.migration import applications, deliveries, inventory, transfer, warehouse
+from loanloom.reports.delinquency import transfer_delinquency_rates
 from loanloom.sources.catalog import database_over, scratch_database
+from loanloom.sources.deliveries import read_deliveries
 from loanloom.sources.scratch import scratch_folder
+from loanloom.sources.systems import System
 from loanloom.sources.tables import read_book, read_table, read_tables
 
 _SOURCE_AND_COPY = ("loan_applications", "warehouse_applications")
+_TRANSFER_OPTIONS = {
+    "orc": {"compression": "zlib"},
+    "json": {"compression": "gzip", "dateFormat": "MM/dd/yyyy"},
+    "parquet": {},
+}
 
 
 def catalog_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +38,30 @@ def warehouse_migration(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def warehouse_format_transfer(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the main tables through ORC, JSON and Parquet, and report what each stage holds."""
+    place = scratch_folder(spark, "transfer")
+    stages = {
+        name: System(name, {"path": f"{place}/{name}/{{table}}", **options})
+        for name, options in _TRANSFER_OPTIONS.items()
+    }
+    # The pattern finds a table under either of its names without asking the file system.
+    source = System("parquet", {"path": f"{folder}/{{table}}{{,.parquet}}"})
+    figures = transfer.transfer_warehouse(spark, source, stages)
+    transfer_delinquency_rates(spark, stages["orc"], stages["orc"])
+    return figures
+
+
+def warehouse_delivery_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append each legacy delivery to the managed tables, and report their size after it."""
+    return deliveries.append_deliveries(
+        scratch_database(spark, "migrated"),
+        read_tables(spark, folder, layouts.BOOK),
+        read_deliveries(spark, folder, "legacy_csv_lines"),
+        scratch_folder(spark, "landed"),
+    )
+
+
 def warehouse_dates_typed(spark: SparkSession, folder: str) -> DataFrame:
     """The migrated applications with real dates and cents, flagging what didn't convert."""
     typed = applications.typed_applications(read_table(spark, folder, "warehouse_applications"))

@@ -1,19 +1,22 @@
 """Migrating the legacy tables: copied files, external tables over them, then managed tables."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom import layouts
 from loanloom.functions.numbers import count_total, null_cells
-from loanloom.operators.compare import ReconciliationError, row_tallies
-from loanloom.operators.reshape import stack
+from loanloom.operators.compare import ReconciliationError, row_hash, row_tallies, wide_checksum
+from loanloom.operators.reshape import stack, union_all
 from loanloom.session import for_each
 from loanloom.sources import folders
 from loanloom.sources.catalog import Database
 from loanloom.sources.scratch import materialize
 
+_BUCKETS = 512
+
 
 def managed_name(table: str) -> str:
     """The name of a table's managed copy; the external table keeps the plain name."""
@@ -42,38 +45,74 @@ def migrate_table(
     return {"source": rows, "external": external, "managed": managed}
 
 
-def reconcile(table: str, stages: Mapping[str, DataFrame]) -> DataFrame:
-    """Control figures of each stage, and how many rows only it or only the 'source' stage has."""
-    layout = layouts.MANAGED[table]
-    key, amount = layouts.PRIMARY_KEYS[table], layouts.AMOUNT_COLUMNS.get(table)
-    tallies = row_tallies({stage: layouts.conform(rows, layout) for stage, rows in stages.items()})
-    nulls = null_cells(layout.names)
-    money = F.col(amount) if amount else F.lit(None)
-    tallies = tallies.select(
-        key, *stages, nulls.alias("nulls"), money.cast(layouts.MONEY_TOTAL).alias("amount")
+def _bucket(rows: DataFrame) -> Column:
+    return F.pmod(row_hash(rows), F.lit(_BUCKETS)).alias("bucket")
+
+
+def amount_of(table: str) -> Column:
+    """The money behind a row of a main table; null for customers."""
+    amount = layouts.AMOUNT_COLUMNS.get(table)
+    return (F.col(amount) if amount else F.lit(None)).cast(layouts.MONEY_TOTAL)
+
+
+def _bucket_figures(table: str, rows: DataFrame) -> DataFrame:
+    return rows.groupBy(_bucket(rows)).agg(
+        F.count("*").alias("row_count"),
+        F.sum(null_cells(rows.columns)).alias("null_cells"),
+        F.sum(amount_of(table)).alias("amount_total"),
+        wide_checksum(rows).alias("checksum"),
     )
 
-    per_id, per_stage = [], []
-    for stage in stages:
-        copies = F.col(stage)
-        per_id += [
-            F.sum(copies).alias(stage),
-            F.sum(copies * F.col("nulls")).alias(f"{stage}_nulls"),
-            F.sum(copies * F.col("amount")).alias(f"{stage}_amount"),
-            F.sum(F.abs(copies - F.col("source"))).alias(f"{stage}_differing"),
-        ]
-        per_stage.append(
-            F.struct(
-                F.lit(stage).alias("stage"),
-                count_total(copies).alias("row_count"),
-                F.count(F.when(copies > 0, F.col(key))).alias("distinct_ids"),
-                count_total(f"{stage}_nulls").alias("null_cells"),
-                F.sum(f"{stage}_amount").cast(layouts.MONEY_TOTAL).alias("amount_total"),
-                count_total(f"{stage}_differing").alias("differing_rows"),
-            )
+
+def _differing_rows(stages: Mapping[str, DataFrame], figures: DataFrame) -> dict[str, int]:
+    """Per stage, the rows that only it or only the source has. Equal buckets aren't read again."""
+    checksums = defaultdict(dict)
+    for stage, bucket, checksum in figures.select("stage", "bucket", "checksum").collect():
+        checksums[bucket][stage] = checksum
+    damaged = [
+        bucket
+        for bucket, found in checksums.items()
+        if any(found.get(stage) != found.get("source") for stage in stages)
+    ]
+    if not damaged:
+        return dict.fromkeys(stages, 0)
+    suspects = {stage: rows.where(_bucket(rows).isin(damaged)) for stage, rows in stages.items()}
+    surplus = [count_total(F.abs(F.col(stage) - F.col("source"))).alias(stage) for stage in stages]
+    return row_tallies(suspects).agg(*surplus).first().asDict()
+
+
+def reconcile(table: str, stages: Mapping[str, DataFrame]) -> DataFrame:
+    """Control figures of each stage, and how many rows only it or only the 'source' stage has.
+
+    Rows are summed per hash bucket, and compared one by one only in buckets whose 128-bit checksums
+    differ. So a faithful copy shuffles nothing but those sums and its key column.
+    """
+    key = layouts.PRIMARY_KEYS[table]
+    stages = {
+        stage: layouts.conform(rows, layouts.MANAGED[table]) for stage, rows in stages.items()
+    }
+    figures = stack(
+        "stage", {stage: _bucket_figures(table, rows) for stage, rows in stages.items()}
+    )
+    figures = materialize(figures, "bucket_figures")
+    totals = {
+        stage: stages[stage].agg(
+            F.count_distinct(key).alias("distinct_ids"), F.lit(differing).alias("differing_rows")
+        )
+        for stage, differing in _differing_rows(stages, figures).items()
+    }
+    return (
+        union_all([figures, stack("stage", totals)])
+        .groupBy("stage")
+        .agg(
+            *[
+                count_total(name).alias(name)
+                for name in ("row_count", "distinct_ids", "null_cells")
+            ],
+            F.sum("amount_total").alias("amount_total"),
+            F.sum("differing_rows").alias("differing_rows"),
         )
-    summed = tallies.groupBy(key).agg(*per_id).agg(F.array(*per_stage).alias("stages"))
-    return summed.select(F.inline("stages"))
+    )
 
 
 def migrate_warehouse(source: Database, target: Database, copy_folder: str) -> DataFrame:

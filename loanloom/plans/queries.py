@@ -2,11 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.plans.cutover import Feeds, cut_over
 from loanloom.plans.migration import run_migration
+from loanloom.reports.customers import REPORT_TABLE
 from loanloom.sources.scratch import scratch_folder, unique_name
+from loanloom.sources.tables import read_book
 
 
 def migration_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Load, migrate, report on and scan the delivered legacy files; total the report by rating."""
     work_folder = scratch_folder(spark, "migration")
     return run_migration(spark, folder, work_folder, unique_name("migration"))
+
+
+def warehouse_cutover(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer report as published after all three tables caught up with their feeds."""
+    store = scratch_folder(spark, "cutover")
+    edition = cut_over(read_book(spark, folder), Feeds.read(spark, folder), store)
+    return spark.read.parquet(f"{edition}/{REPORT_TABLE}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanloom import layouts, policy
 from loanloom.functions.lending import application_is, payment_is
+from loanloom.operators.compare import row_hash
 from loanloom.operators.loans import having
 from loanloom.operators.profile import column_figures, tally_rules
 from loanloom.operators.reshape import stack
@@ -21,12 +22,15 @@ def not_null_check(
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Each `key_value` held by several rows, with how many different `versions` they are."""
+    """Each `key_value` held by several rows, with how many different `versions` they are.
+
+    Versions are told apart by 128 bits of hash, so only these and the key are shuffled.
+    """
     return (
         having(rows, key)
-        .groupBy(rows.columns)
+        .groupBy(F.col(key).alias("key_value"), row_hash(rows), row_hash(rows, F.lit(1)))
         .count()
-        .groupBy(F.col(key).alias("key_value"))
+        .groupBy("key_value")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
         .where(F.col("row_count") > 1)
     )

@@ -1,13 +1,24 @@
 """The checks as one-call queries over a table folder. Whatever they store goes to scratch space."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom import layouts, policy
-from loanloom.quality import cleanse, constraints, landing, profiling, sampling
-from loanloom.sources.catalog import scratch_database
+from loanloom.quality import cleanse, constraints, landing, profiling, relationships, sampling
+from loanloom.quality.suggestions import RANGE_PERCENTILES, suggest_rules
+from loanloom.sources.catalog import database_over, scratch_database
 from loanloom.sources.deliveries import read_deliveries
 from loanloom.sources.tables import read_loans, read_table, read_tables
 
+_TRIAL_FROM = date(2025, 1, 1)
+_DATED_BY = {
+    "customers": "registration_date",
+    "loan_applications": "application_date",
+    "loan_repayments": "repayment_date",
+}
+
 
 def not_null_check(spark: SparkSession, folder: str) -> DataFrame:
     """The nulls in every column that is declared NOT NULL."""
@@ -29,6 +40,18 @@ def business_rule_check(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.business_rule_check(*read_loans(spark, folder))
 
 
+def quality_rule_suggestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules derived from the rows before 2025, with how many of the other rows fail each."""
+    baselines = {table: F.col(column) < _TRIAL_FROM for table, column in _DATED_BY.items()}
+    tried = suggest_rules(database_over(spark, folder, baselines), baselines)
+    return tried.withColumns({end: F.col(end).cast("decimal(12,2)") for end in RANGE_PERCENTILES})
+
+
+def key_relationship_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Which text columns of different tables share values, and which look like foreign keys."""
+    return relationships.column_relationships(read_tables(spark, folder, layouts.PORTFOLIO))
+
+
 def portfolio_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
     """A one-scan profile of the main tables, with estimated distinct counts and medians."""
     return profiling.quick_profile(read_tables(spark, folder, layouts.BOOK))

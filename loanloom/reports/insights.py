@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from loanloom.functions.numbers import percentage
 from loanloom.functions.text import printed
 from loanloom.operators.reshape import stack, top_per_group
-from loanloom.reports.customers import REPORT_TABLE
 from loanloom.reports.governance import profile_report
 
 MEANINGS = {
@@ -82,10 +81,11 @@ def _segment_questions(report: DataFrame, table: str) -> DataFrame:
     )
 
 
-def report_insights(report: DataFrame, table: str = REPORT_TABLE) -> DataFrame:
+def report_insights(report: DataFrame, table: str) -> DataFrame:
     """A description of every column, and questions with the Spark SQL that answers them.
 
-    Thresholds and segments come from the data, so every suggested query over `table` finds rows.
+    `table` is the full name under which the report is stored. Thresholds and segments come from the
+    data, so every suggested query finds rows.
     """
     profile = profile_report(report)
     questions = _top_quarter_questions(profile, table).union(_segment_questions(report, table))

@@ -1,13 +1,20 @@
 """The reports as one-call queries over a table folder. What they store goes to scratch space."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom import layouts
 from loanloom.reports import customers, delinquency, facts, governance, insights, printout
+from loanloom.reports.monitoring import monitor_report
 from loanloom.reports.refresh import DelinquencyRefresh
+from loanloom.session import for_each
 from loanloom.sources.catalog import database_over, scratch_database
 from loanloom.sources.scratch import materialize, scratch_folder
-from loanloom.sources.tables import read_book, read_loans, read_table
+from loanloom.sources.tables import read_book, read_loans, read_table, table_path
+
+_EARLIER_EDITION = date(2024, 12, 31)
 
 
 def _stored_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +59,23 @@ def report_quality_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Column descriptions and suggested questions, with their SQL, for the customer report."""
-    return insights.report_insights(_stored_report(spark, folder))
+    database = database_over(spark, folder, layouts.BOOK)
+    report = customers.store_customer_report(database)
+    return insights.report_insights(report, database.identifier(customers.REPORT_TABLE))
+
+
+def report_drift_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each column of the customer report has drifted since its edition for 2024."""
+    database, book = scratch_database(spark, "reports"), read_book(spark, folder)
+    earlier = book._replace(
+        applications=book.applications.where(F.col("application_date") <= _EARLIER_EDITION),
+        repayments=book.repayments.where(F.col("repayment_date") <= _EARLIER_EDITION),
+    )
+    books = {"earlier_report": earlier, customers.REPORT_TABLE: book}
+    for_each(
+        spark, books, lambda name: database.replace(name, customers.customer_report(books[name]))
+    )
+    return monitor_report(database, *books)
 
 
 def delinquency_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,5 +108,5 @@ def repayment_fact_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_delinquency_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Delinquency counts after each month of the repayment change log."""
-    counts = DelinquencyRefresh(spark, scratch_folder(spark, "delinquency_refresh"))
-    return counts.refresh(read_book(spark, folder), read_table(spark, folder, "repayment_changes"))
+    counts = DelinquencyRefresh(read_book(spark, folder), scratch_folder(spark, "refresh"))
+    return counts.catch_up(table_path(spark, folder, "repayment_changes"))

@@ -127,10 +127,15 @@ def make_applications(
     sub_products: DataFrame,
     seed: int = DEFAULT_SEED,
     today: date = policy.EXTRACT_DATE,
+    count: int | None = None,
 ) -> DataFrame:
-    """Last year's applications, without descriptions, of customers 1 to `customer_count`."""
+    """Last year's applications, without descriptions, of customers 1 to `customer_count`.
+
+    There are `count` of them, or by default one for every twenty customers.
+    """
     draws = Draws(seed, "application_no")
-    count = -(-customer_count // CUSTOMERS_PER_APPLICATION)
+    if count is None:
+        count = -(-customer_count // CUSTOMERS_PER_APPLICATION)
     offered = sub_products.groupBy("product_type").agg(
         F.sort_array(F.collect_set("sub_product")).alias("sub_products")
     )

@@ -24,10 +24,13 @@ def build_portfolio(
     sub_products: DataFrame,
     size: int,
     seed: int = DEFAULT_SEED,
+    application_count: int | None = None,
 ) -> dict[str, DataFrame]:
     """Make a portfolio of `size` customers, export it, and replace the four tables with it."""
     customers = entities.make_customers(database.spark, size, seed)
-    applications = entities.make_applications(customers, size, price_list, sub_products, seed)
+    applications = entities.make_applications(
+        customers, size, price_list, sub_products, seed, count=application_count
+    )
     applications = materialize(applications, "applications")
     made = {
         "customers": customers,

@@ -67,6 +67,17 @@ def test_from_delivered_files_to_the_reports(run, sample, tmp_path):
     assert "90+ Days" in run("delinquency-rates", *managed, *unseen_database(migrated))
     run("customer-report", *managed, "--into", "ratings", *unseen_database(migrated))
     assert "Excellent" in run("preview", "ratings", *unseen_database(migrated))
+    scan = ["scan-report", "quality", "--report", "ratings"]
+    assert "name_present" in run(*scan, *unseen_database(migrated))
+
+
+def test_stored_rules_catch_appended_rows(spark, run, tmp_path):
+    for name, values in (("db/colours", ["red", "blue"] * 5), ("new/1", ["green", None])):
+        spark.createDataFrame(values, "string").write.parquet(str(tmp_path / name))
+    run("suggest-rules", "colours", "true", *unseen_database(tmp_path / "db"))
+    run("append", "colours", tmp_path / "new" / "*", *unseen_database(tmp_path / "db"))
+    shown = run("apply-rules", *unseen_database(tmp_path / "db")).replace(" ", "")
+    assert "|not_null|NULL|NULL|12|1|" in shown and "|value_set|NULL|NULL|11|1|" in shown
 
 
 @pytest.mark.parametrize(
@@ -80,7 +91,9 @@ def test_from_delivered_files_to_the_reports(run, sample, tmp_path):
         ("cleanse {tables} {database}", "not_approved"),
         ("refresh-delinquency {tables} {store}", "refresh_month"),
         ("build-facts {tables} {database}", "repayment_month"),
-        ("synthesize {tables} {store} --size 40 {database}", "orphan_rows"),
+        ("synthesize {tables} {store} --size 40 --application-count 7 {database}", "orphan_rows"),
+        ("append-deliveries {tables} {tables} {store} {database}", "managed_ids"),
+        ("cutover {tables} {store}", "store/0000000001"),
         ("follow decision_times {tables} {store}", "wait_seconds"),
     ],
 )
@@ -115,6 +128,6 @@ def test_a_later_session_can_rebuild_one_month_of_facts(spark, run, tmp_path):
 
 
 def test_forms_written_as_single_files_can_be_listed(run, messy, tmp_path):
-    run("write-forms", messy, tmp_path / "forms", "--pdf", "--single-files")
-    assert (tmp_path / "forms" / "loan_application_a0.pdf").read_bytes().startswith(b"%PDF")
+    edition = run("write-forms", messy, tmp_path / "forms", "--pdf", "--single-files")
+    assert Path(edition.strip(), "loan_application_a0.pdf").read_bytes().startswith(b"%PDF")
     assert ".pdf" in run("list-documents", tmp_path / "forms", *unseen_database(tmp_path / "db"))

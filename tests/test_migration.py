@@ -17,6 +17,7 @@ from tests.support import (
     frame,
     interrupt,
     run_sql,
+    spark_work,
     tuples,
 )
 
@@ -47,6 +48,8 @@ def test_checksums_survive_a_copy_in_another_order(spark, messy, tmp_path):
 def test_migration_clears_stale_files_and_tables(spark, messy, database, tmp_path):
     read_table(spark, messy, "customers").write.parquet(str(tmp_path / "customers"))
     database.replace("customers_managed", spark.range(5))
+    # A write that was stopped has left files of which the catalog knows nothing.
+    spark.range(5).write.parquet(f"{database.location}/loan_repayments_managed")
     source = database_over(spark, messy, layouts.BOOK)
     figures = warehouse.migrate_warehouse(source, database, str(tmp_path))
     assert_matches_sql(figures, "warehouse_migration", messy)
@@ -64,6 +67,24 @@ def test_migration_fails_when_repeats_are_lost(spark, messy, database, tmp_path,
         warehouse.migrate_warehouse(source, database, str(tmp_path))
 
 
+def test_only_a_damaged_copy_is_compared_row_by_row(spark, sample):
+    source = read_table(spark, sample, "loan_applications")
+    with spark_work(spark) as keys_alone:
+        source.select("application_id").distinct().count()
+    with spark_work(spark) as faithful:
+        warehouse.reconcile("loan_applications", {"source": source, "copy": source}).collect()
+    assert faithful["bytes_shuffled"] < 3 * keys_alone["bytes_shuffled"]
+
+    lost, changed = F.col("application_id").startswith("0"), F.col("application_id").startswith("1")
+    damaged = source.where(~lost.eqNullSafe(True)).withColumn(
+        "product_type", F.when(changed, "Changed").otherwise(F.col("product_type"))
+    )
+    stages = {"source": source, "copy": damaged, "empty": source.limit(0)}
+    figures = warehouse.reconcile("loan_applications", stages).select("stage", "differing_rows")
+    expected = source.where(lost).count() + 2 * source.where(changed).count()
+    assert tuples(figures) == [("copy", expected), ("empty", source.count()), ("source", 0)]
+
+
 def test_migration_never_writes_over_its_source(spark, database, tmp_path):
     source = Database.open(spark, unique_name("source"), str(tmp_path))
     source.replace("customers", frame(spark, "customers", [{"customer_id": "c1"}]))

@@ -3,11 +3,12 @@
 import logging
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from loanloom import layouts
-from loanloom.reports import customers, delinquency, facts, printout, queries, refresh
+from loanloom.reports import customers, delinquency, facts, monitoring, printout, queries, refresh
 from loanloom.reports.insights import report_insights
 from loanloom.sources.catalog import database_over
 from loanloom.sources.tables import read_book, read_table
@@ -16,6 +17,7 @@ from tests.support import (
     assert_matches_sql,
     interrupt,
     records,
+    table_rows,
     tuples,
     write_tables,
 )
@@ -23,26 +25,23 @@ from tests.support import (
 
 @pytest.fixture(scope="module")
 def small_book(tmp_path_factory) -> str:
-    def rows(columns: str, *values):
-        return [dict(zip(columns.split(), row)) for row in values]
-
     return write_tables(
         tmp_path_factory.mktemp("small_book"),
-        customers=rows(
+        customers=table_rows(
             "customer_id first_name last_name",
             ("c1", "Ann", "Lee"),
             ("c2", None, "Roe"),
             ("c3", "No", "Repayments"),
             ("c4", "No", "Applications"),
         ),
-        loan_applications=rows(
+        loan_applications=table_rows(
             "application_id customer_id product_type loan_amount marketing_cost application_status",
             ("a1", "c1", "Auto", 200, "2.01", "APPROVED"),
             ("a2", "c2", "Auto", 0, 50, "approved"),
             ("a3", "c3", "Auto", None, None, "Approved "),
             ("a4", "c2", "Home", 0, 50, "Rejected"),
         ),
-        loan_repayments=rows(
+        loan_repayments=table_rows(
             "repayment_id loan_id amount_paid payment_status days_past_due",
             ("r1", "a1", 10, "Late", 20),
             ("r1", "a1", 10, "Late", 20),
@@ -127,7 +126,7 @@ def test_refreshing_as_changes_arrive_equals_a_full_recount(spark, messy, tmp_pa
     book, log = read_book(spark, messy), read_table(spark, messy, "repayment_changes")
 
     def run(received):
-        return refresh.DelinquencyRefresh(spark, str(tmp_path)).refresh(book, log.where(received))
+        return refresh.DelinquencyRefresh(book, str(tmp_path)).refresh(log.where(received))
 
     assert run("false").count() == 0
     run("received_at < '2025-08-10'")
@@ -140,6 +139,60 @@ def test_refreshing_as_changes_arrive_equals_a_full_recount(spark, messy, tmp_pa
     assert_matches_sql(run("true"), "incremental_delinquency_refresh", messy)
 
 
+def test_changes_that_land_late_are_counted_and_finished_months_are_not_redone(
+    spark, messy, tmp_path, monkeypatch
+):
+    log, months = pq.read_table(f"{messy}/repayment_changes.parquet"), []
+    refresh_month = refresh.DelinquencyRefresh._refresh_month
+
+    def stop_once_in_the_second_month(counts, changes, month):
+        months.append(month)
+        (interrupt if len(months) == 2 else refresh_month)(counts, changes, month)
+
+    def run():
+        counts = refresh.DelinquencyRefresh(read_book(spark, messy), f"{tmp_path}/store")
+        return counts.catch_up(f"{tmp_path}/log")
+
+    monkeypatch.setattr(refresh.DelinquencyRefresh, "_refresh_month", stop_once_in_the_second_month)
+    (tmp_path / "log").mkdir()
+    pq.write_table(log[::2], tmp_path / "log" / "on time.parquet")
+    with pytest.raises(Interrupted):
+        run()
+    run()
+    assert months.count(months[0]) == 1 and months.count(months[1]) == 2
+    pq.write_table(log[1::2], tmp_path / "log" / "late.parquet")
+    run()
+    monkeypatch.setattr(refresh.DelinquencyRefresh, "_refresh_month", interrupt)
+    assert_matches_sql(run(), "incremental_delinquency_refresh", messy)
+
+
+def test_the_suggestions_of_the_one_call_query_run_in_its_session(spark, small_book):
+    suggested = queries.report_insights(spark, small_book).where("kind = 'question'").collect()
+    assert suggested and all(spark.sql(row.query).count() for row in suggested)
+
+
+def test_drift_worked_by_hand(spark):
+    old = [(1, "a", None), (2, "a", None), (3, "b", None), (4, None, None)]
+    new = [(3, "a", 1), (4, "c", 1)]
+    editions = [
+        spark.createDataFrame(rows, "number int, word string, late int") for rows in (old, new)
+    ]
+    assert tuples(monitoring.column_drift(*editions)) == [
+        ("late", 0, 2, 4, 0, None),
+        ("number", 4, 2, 0, 0, 0.5),
+        ("word", 3, 2, 1, 0, pytest.approx(0.5)),
+    ]
+
+
+def test_a_stored_report_is_scanned_without_its_source_tables(spark, small_book, database):
+    for name in ("old", "new"):
+        database.replace(name, customers.customer_report(read_book(spark, small_book)))
+    drift = monitoring.monitor_report(database, "old", "new")
+    assert {row.drift for row in drift.collect()} == {0.0, None}
+    stored = [f"new_{scan}" for scan in (*monitoring.SCANS, "drift")]
+    assert database.tables() == sorted(["old", "new", *stored])
+
+
 def test_every_suggested_query_runs_and_finds_rows(spark, messy):
     database = database_over(spark, messy, layouts.BOOK)
     report = customers.store_customer_report(database).where("life_event LIKE 'M%'")
