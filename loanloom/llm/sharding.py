@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.corpus import uniform
 from loanloom.llm.selection import attach
+from loanloom.operators.reshape import computed_once
 from loanloom.sources.scratch import materialize
 
 RECORD_OVERHEAD_BYTES = 16
@@ -41,8 +42,8 @@ def record_bytes() -> Column:
     return (F.coalesce(F.octet_length("text"), F.lit(0)) + RECORD_OVERHEAD_BYTES).cast("long")
 
 
-def _draw_splitters(located: DataFrame, overfull: DataFrame, attempt: int) -> DataFrame:
-    """Splitters that cut each overfull range into pieces of about `part` bytes.
+def _draw_splitters(crowded: DataFrame, attempt: int) -> DataFrame:
+    """Splitters that cut the records of each overfull range into pieces of about `part` bytes.
 
     They lie before and after the first `depth` parts of a drawn key, so that a group which is too
     large for a range first gets a range of its own, and is cut only by the next attempt.
@@ -53,8 +54,7 @@ def _draw_splitters(located: DataFrame, overfull: DataFrame, attempt: int) -> Da
     at_quantile = F.floor(reached / F.col("part")) > F.floor((reached - weight) / F.col("part"))
     unit = F.slice("key", 1, F.col("depth"))
     return (
-        attach(located, overfull.select("range", "part", "depth"), "range")
-        .where(uniform(F.lit(attempt), "key") * stride < F.col("size"))
+        crowded.where(uniform(F.lit(attempt), "key") * stride < F.col("size"))
         .withColumn("at_quantile", at_quantile)
         .where("at_quantile")
         .select(F.explode(F.array(unit, F.array_append(unit, _HIGHEST))).alias("splitter"))
@@ -63,13 +63,14 @@ def _draw_splitters(located: DataFrame, overfull: DataFrame, attempt: int) -> Da
 
 def _locate(keyed: DataFrame, splitters: DataFrame) -> DataFrame:
     """Add `range`, the number of splitters up to the key, by a binary search in column steps."""
-    table = splitters.scalar()
-    located = keyed.withColumn("range", F.lit(0))
+    table, passed = splitters.scalar(), F.col("passed")
+    searched = keyed.withColumn("passed", F.lit(0))
     for bit in reversed(range(splitters.select(F.size("splitters")).first()[0].bit_length())):
-        probe = F.col("range") + (1 << bit)
-        passed = F.try_element_at(table, probe) <= F.col("key")
-        located = located.withColumn("range", F.when(passed, probe).otherwise(F.col("range")))
-    return located
+        probe = passed + (1 << bit)
+        is_below = F.try_element_at(table, probe) <= F.col("key")
+        searched = searched.withColumn("passed", F.when(is_below, probe).otherwise(passed))
+    # Spark spells out the origin of a join key, which would triple in size with every step.
+    return computed_once(searched, range=passed).drop("passed")
 
 
 def _measure(located: DataFrame, shards: int, limits: _Limits) -> DataFrame:
@@ -107,20 +108,20 @@ def _find_ranges(keyed: DataFrame, shards: int, slack: float) -> tuple[DataFrame
     total, parts = total or 1, max(shards * _RANGES_PER_SHARD, rows // _ROWS_PER_RANGE)
     limits = _Limits(total, total / parts, max(largest or 0, slack * total / shards))
 
-    located = keyed.withColumn("range", F.lit(0))
     whole = {"range": F.lit(0), "part": F.lit(limits.range), "depth": F.lit(1)}
-    overfull, splitters = keyed.sparkSession.range(1).withColumns(whole), None
+    crowded, splitters = keyed.withColumns(whole), None
     for attempt in count():
-        drawn = _draw_splitters(located, overfull, attempt)
+        drawn = _draw_splitters(crowded, attempt)
         if splitters is not None:
             drawn = drawn.union(splitters.select(F.explode("splitters")))
         ordered = F.sort_array(F.collect_set("splitter")).alias("splitters")
         splitters = materialize(drawn.agg(ordered), "splitters")
         located = _locate(keyed, splitters)
         ranges = materialize(_measure(located, shards, limits), "ranges")
-        overfull = ranges.where("overfull")
+        overfull = ranges.where("overfull").select("range", "part", "depth")
         if overfull.isEmpty():
             return located, ranges
+        crowded = attach(located, overfull, "range")
 
 
 def assign_shards(
