@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,14 +24,18 @@ _PACKAGES = (
 )
 
 
-def all_queries() -> dict[str, Query]:
-    """The public functions of every package's `queries` module."""
-    modules = [import_module(f"loanloom.{package}.queries") for package in _PACKAGES]
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of every loan book package."""
+    modules = [import_module(f"loanloom.{package}.queries") for package in _PACKAGES]
+    return {name: query for module in modules for name, query in queries_of(module).items()}
