@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ from loanloom.sources.scratch import materialize
 UNDETERMINED = "und"
 MIN_SCORE = 0.3
 EXAMPLES_PER_SIDE = 1000
+# The model goes to every task, and takes 64 KB per machine.
+MAX_MACHINES = 2000
 
 # ISO 639-1 codes of languages that are easily confused in writing, by family.
 FAMILIES = {
@@ -170,14 +173,16 @@ def fit_language_model(
     """Learn every `lang` from its documents, leaving out null and `und` and texts without letters.
 
     Each side of a machine is trained on about `examples_per_side` whole documents at most, chosen
-    by their hash. The model takes 64 KB per machine, whatever the size of the corpus.
+    by their hash. It fails rather than leave a language out to stay within `MAX_MACHINES`.
     """
     usable = (F.col("lang") != UNDETERMINED) & F.col("text").rlike(_LETTER)
     labelled = docs.select("doc_id", "text", "lang").where(usable)
     counts = materialize(labelled.groupBy("lang").count(), "languages")
-    learned = _by_family([row.lang for row in counts.collect()], families)
+    learned = _by_family([row.lang for row in counts.take(MAX_MACHINES + 2)], families)
 
     fields = [learned, *([[language] for language in family] for family in learned)]
+    if sum(comb(len(candidates), 2) for candidates in fields) > MAX_MACHINES:
+        raise ValueError(f"over {MAX_MACHINES} machines are needed; group languages in families")
     duels = [duel for candidates in fields for duel in combinations(candidates, 2)]
     weights, contests = _train_duels(labelled, counts, duels, examples_per_side), []
     for candidates in fields:

@@ -6,6 +6,7 @@ displace it.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 from loanloom.llm.html_tokens import LINKS, TEXT
 from loanloom.llm.wrappers import Term
@@ -19,6 +20,8 @@ _SURROUNDING_WORDS = frozenset(
     "notice pager pagination popup promo recommended related replies reply respond responses "
     "share sharing side sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# A name like `has-sidebar` tells what an element has, not what it is.
+_HAVING = frozenset("has no with without".split())
 _PROSE_TAGS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 p pre".split())
 _LIST_TAGS = frozenset("dl li ol ul".split())
 
@@ -53,7 +56,8 @@ class _Region:
             "h1" in self.inside
             and ("article" in self.inside or self.chars > _WRAPPING_CHARS * self.seen)
         )
-        named_apart = not _SURROUNDING_WORDS.isdisjoint([self.tag, *words])
+        names = [word for before, word in pairwise(["", self.tag, *words]) if before not in _HAVING]
+        named_apart = not _SURROUNDING_WORDS.isdisjoint(names)
         self.surrounds = self.tag in _SURROUNDING_TAGS or (named_apart and not wraps_article)
 
     def _share(self, part: "_Region") -> float:

@@ -12,11 +12,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import whole_quotient
 from loanloom.operators.ordering import running_totals
+from loanloom.sources import folders
 from loanloom.sources.objects import arrow_uri
 from loanloom.sources.scratch import materialize
 
@@ -76,6 +77,14 @@ def _segments(blocks: DataFrame) -> DataFrame:
     )
 
 
+def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
+    """The `file_path` within the folder and the `size_bytes` of matching files, at any depth."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    within = F.substr(path, F.lit(len(folders.absolute(spark, folder)) + 2))
+    return files.select(within.alias("file_path"), F.col("length").alias("size_bytes"))
+
+
 def scan_token_files(
     folder: str,
     files: DataFrame,

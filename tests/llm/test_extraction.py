@@ -7,6 +7,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from loanloom.llm import queries
+from loanloom.llm.__main__ import main
 from loanloom.llm.corpus import LAYOUTS, read_corpus
 from loanloom.llm.extraction import extract_main_text, infer_wrappers
 from loanloom.llm.main_text import Extractor
@@ -109,11 +110,12 @@ def test_articles_are_found_in_sites_of_many_kinds(template):
         ("</div><article><p>open <i>ends<p hidden>secret<p>last<a href=", "open ends last"),
         ("<nav>menu</nav><article></article><div class=ad>buy</div><footer>legal</footer>", ""),
         ("<form><main><p>A page inside one form</p></main></form>", "A page inside one form"),
+        ("<div class='with-sidebar'><p>The text</div><div id=sidebar>Longer text", "The text"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>&#" + "9" * 5000 + ";" + "<" * 50_000, "�" + "<" * 50_000),
         ("<p>word" * 30_000, " ".join(["word"] * 30_000)),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_sloppy_and_very_long_markup(markup, text):
     assert Extractor(None).main_text(page_wrapper(markup)) == text
@@ -141,3 +143,9 @@ def test_wrappers_of_an_earlier_crawl_serve_a_single_new_page(spark):
 
 def test_an_empty_table(spark):
     assert tuples(extract_main_text(spark.createDataFrame([], LAYOUTS["pages"]))) == []
+
+
+def test_the_command_line_stores_a_query(spark, sample, tmp_path):
+    main(["page_texts", sample, f"{tmp_path}/texts"])
+    stored = spark.read.parquet(f"{tmp_path}/texts")
+    assert stored.count() == read_corpus(spark, sample, "pages").count()

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from loanloom.llm.token_counts import scan_token_files
+from loanloom.llm.token_counts import list_token_files, scan_token_files
 from tests.llm.samples import with_clashing_columns
 from tests.support import tuples
 
@@ -36,6 +36,7 @@ def test_any_block_size_gives_what_reading_in_turn_gives(spark, tmp_path, dtype,
         (name, (tmp_path / name).write_bytes(np.array(tokens, dtype).tobytes()))
         for name, tokens in FILES.items()
     ]
+    assert set(tuples(list_token_files(spark, str(tmp_path), "*"))) | {sizes[-1]} == set(sizes)
     files = with_clashing_columns(listing(spark, [*sizes, sizes[0], (None, 4), ("unsized", None)]))
     found = scan_token_files(str(tmp_path), files, END, dtype, block_tokens)
     assert tuples(found) == sorted(row for file in FILES.items() for row in read_in_turn(*file))
