@@ -5,6 +5,8 @@ one starts. Stages but the last return their input's columns unchanged, whatever
 An empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.llm.corpus import read_corpus
@@ -14,7 +16,8 @@ from loanloom.llm.mixing import cycled_weights, mix_documents
 from loanloom.llm.pieces import compile_model, encode_pieces
 from loanloom.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS
 from loanloom.llm.simhash import drop_near_duplicates
-from loanloom.sources.scratch import materialize
+from loanloom.session import build_session
+from loanloom.sources.scratch import materialize, tidy_scratch
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("table_folder")
+    parser.add_argument("output", help="a Parquet folder that doesn't exist yet")
+    given = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with tidy_scratch(spark):
+        run(spark, given.table_folder).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
