@@ -91,6 +91,8 @@ class Database:
         # Spark would take a mistyped path for an empty table.
         if not folders.any_match(self.spark, path):
             raise FileNotFoundError(f"there are no files for {table} at {path}")
+        if self._details(table).get("Type") == "MANAGED":
+            raise ValueError(f"{table} is a managed table, whose rows would be lost")
         self._drop(table)
         location = folders.absolute(self.spark, path)
         return self.spark.catalog.createTable(self.identifier(table), location, "parquet", schema)
@@ -142,10 +144,11 @@ class Database:
         except BaseException:
             self._drop(staging)
             raise
-        is_known = self.spark.catalog.tableExists(self.identifier(table))
-        if not is_known and folders.exists(self.spark, f"{self.location}/{table.lower()}"):
-            self._adopt(table, rows.schema)
         self._drop(table)
+        # The table of a stopped run or an earlier session has files, but no entry in the catalog.
+        if folders.exists(self.spark, f"{self.location}/{table.lower()}"):
+            self._adopt(table, rows.schema)
+            self._drop(table)
         with _PLACING:
             self.spark.sql(
                 f"ALTER TABLE {self.identifier(staging)} RENAME TO {self.identifier(table)}"

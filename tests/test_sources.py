@@ -121,6 +121,13 @@ def test_an_external_table_shows_what_its_pattern_matches(spark, database, tmp_p
         database.register("months", f"{tmp_path}/2024-*")
 
 
+def test_an_external_table_never_displaces_a_managed_one(spark, database):
+    database.replace("numbers", spark.range(9))
+    with pytest.raises(ValueError, match="managed table"):
+        database.register("numbers", database.table_location("numbers"))
+    assert database.read("numbers").count() == 9
+
+
 def test_missing_files_are_an_error_and_not_an_empty_table(spark, database, tmp_path):
     with pytest.raises(FileNotFoundError):
         database.register("customers", f"{tmp_path}/mistyped", layouts.CUSTOMERS)
