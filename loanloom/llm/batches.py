@@ -17,6 +17,10 @@ CHUNK_BYTES = 1 << 19
 _ROW_BYTES = 128
 _SPACE = ord(" ")
 
+# Spark's default of 64 MB is held several times over by each task, outside the executor's heap.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 Compute = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
 
@@ -42,7 +46,10 @@ def map_values(
 
     `values` are strings or arrays. `compute` gets whole ones, of about `chunk` bytes or elements
     in all, and returns one sequence per added column. These replace kept columns of their name.
+    A session that has not chosen the size of its Arrow batches is given a small one.
     """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     new = StructType.fromDDL(added)
     types = to_arrow_schema(new).types
     kept = rows.drop(*(set(rows.columns) - set(keep)), *new.names).schema
@@ -58,6 +65,7 @@ def map_values(
                     for column, kind in zip(compute(given), types, strict=True)
                 ]
                 yield pa.record_batch([*carried, *made], names=names)
+            pa.default_memory_pool().release_unused()
 
     inputs = rows.select(values, *(f"`{name.replace('`', '``')}`" for name in kept.names))
     numbered = inputs.toDF(*(f"_{place}" for place in range(len(inputs.columns))))

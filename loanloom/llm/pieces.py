@@ -15,7 +15,7 @@ from loanloom.llm.transducer import Transducer
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # A word is composed once per chunk, so chunks are as large as a task's memory comfortably allows.
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 5 << 19
 
 
 def compile_model(path: str | None = None) -> Transducer:

@@ -24,7 +24,7 @@ from loanloom.llm.merge_order import MergeOrder
 from loanloom.llm.piece_model import SPACE_MARK, Kind, Piece, PieceModel
 
 _CODE_POINT_BITS = 21
-_LATTICE_BYTES = 1 << 18
+_LATTICE_BYTES = 1 << 17
 # Stretches of the lattice are searched side by side up to this many characters, and then one by
 # one.
 _SIDE_BY_SIDE = 96
