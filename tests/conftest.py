@@ -18,7 +18,10 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             # The tables are tiny, so the JVM's optimising compiler costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+            ),
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
