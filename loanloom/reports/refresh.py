@@ -16,6 +16,7 @@ from loanloom.operators.reshape import union_all
 from loanloom.operators.skew import lookup_join
 from loanloom.plans.stages import run_stages
 from loanloom.reports.delinquency import CELL, COUNTED_COLUMNS, bucket_counts, loan_weights
+from loanloom.session import for_each
 from loanloom.sources import folders
 from loanloom.sources.keyed import BatchLog, BucketedTable
 from loanloom.sources.tables import LoanBook
@@ -35,11 +36,15 @@ class StoredLoans:
         self._table = BucketedTable(spark, folder, "loan_id")
         self._customers, self._applications = customers, applications
 
-    def counts(self, moved: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The `bucket_counts` of repayments that have a `weight`, reading only their loans."""
+    def store(self) -> None:
+        """Work out the weights, unless they are stored already."""
         if not self._table.is_finished(0):
             weights = loan_weights(self._customers, self._applications)
             self._table.write(0, weights, self._applications.count())
+
+    def counts(self, moved: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The `bucket_counts` of repayments that have a `weight`, reading only their loans."""
+        self.store()
         return bucket_counts(moved, self._table.read([0], keys=moved), F.col("weight"), by)
 
 
@@ -76,15 +81,13 @@ class DelinquencyRefresh:
         listed = self._spark.read.load(change_log, "binaryFile", recursiveFileLookup=True)
         listed = listed.select("_metadata.file_path", "length", "modificationTime")
         consumed = self._consumed.latest() or listed.limit(0)
-        waiting = sorted(listed.join(consumed, listed.columns, "anti").collect())
-        if waiting:
-            paths = [folders.literal_path(file.file_path) for file in waiting]
+        waiting = listed.join(consumed, listed.columns, "anti").toArrow().sort_by("file_path")
+        if files := waiting.to_pylist():
+            paths = [folders.literal_path(file["file_path"]) for file in files]
             changes = self._spark.read.schema(layouts.REPAYMENT_CHANGES).parquet(*paths)
-            progress = f"{self._folder}/progress/{sha256(repr(waiting).encode()).hexdigest()}"
+            progress = f"{self._folder}/progress/{sha256(repr(files).encode()).hexdigest()}"
             run_stages(self._spark, progress, self._stages(changes))
-            self._consumed.publish(
-                consumed.union(self._spark.createDataFrame(waiting, listed.schema))
-            )
+            self._consumed.publish(consumed.union(self._spark.createDataFrame(waiting)))
         return self.read()
 
     def read(self) -> DataFrame:
@@ -106,14 +109,17 @@ class DelinquencyRefresh:
             self._store_counts(number - 1, self._changes.last_batch())
         last = F.max(packed_change(COUNTED_COLUMNS)).alias("change")
         fresh = changes.where(F.col(MONTH) == month).groupBy(_KEY, MONTH).agg(last)
-        self._store_counts(number, self._changes.append(number, fresh))
+        append = partial(self._changes.append, number, fresh)
+        jobs = [append, self._loans.store, self._file_extract]
+        self._store_counts(number, for_each(self._spark, jobs, lambda job: job())[append])
+
+    def _file_extract(self) -> None:
+        if not self._filed_extract.is_finished(0):
+            self._filed_extract.write(0, self._extract, self._extract.count())
 
     def _store_counts(self, number: int, fresh: DataFrame) -> None:
-        extract = self._extract
-        if number:
-            if not self._filed_extract.is_finished(0):
-                self._filed_extract.write(0, extract, extract.count())
-            extract = self._filed_extract.read([0], keys=fresh)
+        self._file_extract()
+        extract = self._filed_extract.read([0], keys=fresh if number else None)
         moved = _movements(fresh, self._changes.before(number, keys=fresh), extract)
         parts = [fresh.select(MONTH).limit(1)]
         if number:
@@ -129,7 +135,9 @@ def _movements(fresh: DataFrame, applied: DataFrame | None, extract: DataFrame)
     """Repayments with the `weight` by which the fresh changes alter their count from a month on."""
     history = fresh.withColumn("is_fresh", F.lit(True))
     if applied is not None:
-        history = union_all([history, lookup_join(applied, fresh.select(_KEY), _KEY, "semi")])
+        history = union_all([history, applied])
+    # A repayment has a row per refresh at most, so one shuffle by its id serves all steps here.
+    history = history.repartition(_KEY)
     monthly = history.groupBy(_KEY, MONTH).agg(
         F.max("change").alias("now"),
         F.max(F.when(F.col("is_fresh").isNull(), F.col("change"))).alias("so_far"),
@@ -140,7 +148,8 @@ def _movements(fresh: DataFrame, applied: DataFrame | None, extract: DataFrame)
     terms = [("now", up_to, 1), ("now", before, -1), ("so_far", up_to, -1), ("so_far", before, 1)]
     states = F.array(*[F.max(known).over(frame) for known, frame, _ in terms])
     signed = [(F.col("states")[at], sign) for at, (*_, sign) in enumerate(terms)]
-    monthly = monthly.select(_KEY, MONTH, states.alias("states"))
+    altered = F.slice("states", 1, 2) != F.slice("states", 3, 2)
+    monthly = monthly.select(_KEY, MONTH, states.alias("states")).where(altered)
 
     changed = F.inline(F.array(*[movement(state, COUNTED_COLUMNS, sign) for state, sign in signed]))
     # While a repayment has had no change, its rows in the extract count.
@@ -156,7 +165,7 @@ def _accumulate(steps: DataFrame) -> DataFrame:
     A row without a cell only says that its month was refreshed. All rows together are as few as the
     report's, so they share one window.
     """
-    steps = steps.groupBy(MONTH, *CELL).agg(F.sum("step").alias("step"))
+    steps = steps.repartition(1).groupBy(MONTH, *CELL).agg(F.sum("step").alias("step"))
     months = F.array_append(F.collect_set(MONTH).over(Window.partitionBy()), None)
     return (
         steps.withColumn("months", months)
