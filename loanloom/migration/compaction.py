@@ -78,9 +78,8 @@ def compact_table(database: Database, table: str, target: int = TARGET_FILE_BYTE
         rows, path = rows.where(partition.isin(names)), copies.begin(version := copies.unused())
         writer = _in_files(rows, partition, scattered, target).write.partitionBy(columns)
         writer.mode("append").parquet(path)
-        if _checksums(
-            spark.read.schema(layout).parquet(path), partition
-        ) != _checksums(rows, partition):
+        copy = spark.read.schema(layout).parquet(path)
+        if _checksums(copy, partition) != _checksums(rows, partition):
             copies.discard(version)
             raise ReconciliationError(f"the compacted rows of {table} differ from the stored ones")
         copies.finish(version, "verified, and not yet swapped in")
