@@ -16,7 +16,8 @@ _ALGORITHM, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 
 _UNIGRAM, _BPE = 1, 2
-_VARINT, _SIZED, _FIXED_32 = 0, 2, 5
+_VARINT, _FIXED_64, _SIZED, _FIXED_32 = 0, 1, 2, 5
+_FIXED_BYTES = {_FIXED_32: 4, _FIXED_64: 8}
 
 
 class Kind(IntEnum):
@@ -45,6 +46,11 @@ class PieceModel(NamedTuple):
     by_merges: bool
     dummy_prefix: bool
     squeeze_spaces: bool
+    character_map: bytes
+
+    def ids(self, kind: Kind) -> dict[str, int]:
+        """The ids of the pieces of one kind, by their text."""
+        return {piece.text: at for at, piece in enumerate(self.pieces) if piece.kind == kind}
 
 
 def _varint(message: bytes, at: int) -> tuple[int, int]:
@@ -62,9 +68,7 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         if wire == _VARINT:
             value, at = _varint(message, at)
         else:
-            size, at = _varint(message, at) if wire == _SIZED else (
-                4 if wire == _FIXED_32 else 8, at
-            )
+            size, at = _varint(message, at) if wire == _SIZED else (_FIXED_BYTES[wire], at)
             value, at = message[at : at + size], at + size
         yield number, value
 
@@ -81,9 +85,8 @@ def read_piece_model(path: str) -> PieceModel:
     fields = list(_fields(Path(path).read_bytes()))
     pieces = [_piece(value) for number, value in fields if number == _PIECE]
     trainer, normaliser, denormaliser = (
-        dict(
-            _fields(dict(fields).get(part, b""))
-        ) for part in (_TRAINER, _NORMALISER, _DENORMALISER)
+        dict(_fields(b"".join(value for number, value in fields if number == part)))
+        for part in (_TRAINER, _NORMALISER, _DENORMALISER)
     )
     algorithm = trainer.get(_ALGORITHM, _UNIGRAM)
     unsupported = {
@@ -91,13 +94,18 @@ def read_piece_model(path: str) -> PieceModel:
         "no byte fallback": not trainer.get(_BYTE_FALLBACK),
         "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
         "unescaped spaces": not normaliser.get(_ESCAPE_SPACES, True),
-        "a character map": normaliser.get(_CHARACTER_MAP) or denormaliser.get(_CHARACTER_MAP),
-        "pieces that span words": any(" " in piece.text.lstrip(" ") for piece in pieces),
-        "user-defined pieces": any(p.kind in (Kind.USER_DEFINED, Kind.UNUSED) for p in pieces),
+        "rules for decoding": denormaliser.get(_CHARACTER_MAP),
+        "pieces that span words": any(
+            " " in piece.text.lstrip(" ") for piece in pieces if piece.kind == Kind.NORMAL
+        ),
+        "disabled pieces": any(piece.kind == Kind.UNUSED for piece in pieces),
     }
     if found := [feature for feature, present in unsupported.items() if present]:
         raise ValueError(f"{path} can't be compiled, since it has {' and '.join(found)}")
-    prefix, squeeze = (
-        bool(normaliser.get(flag, True)) for flag in (_DUMMY_PREFIX, _SQUEEZE_SPACES)
+    return PieceModel(
+        pieces,
+        by_merges=algorithm == _BPE,
+        dummy_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
+        squeeze_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
+        character_map=normaliser.get(_CHARACTER_MAP, b""),
     )
-    return PieceModel(pieces, algorithm == _BPE, prefix, squeeze)

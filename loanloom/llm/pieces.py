@@ -30,10 +30,10 @@ def encode_pieces(
     """The columns `keep`, the `piece_ids` of each whole text, `n_pieces` and `round_trip`.
 
     `round_trip` tells whether decoding the ids gives the text again. It doesn't where the
-    normaliser changed it: U+2581 is read as a space, and some models squeeze spaces. An empty text
-    has no pieces; a null one has null ids, counts 0 and round-trips. No start or end marks are
-    added, and their spelling in a text is ordinary text. Kept columns named like the added ones are
-    replaced. Repeated rows are all encoded, and an empty table gives no rows.
+    normaliser changed it: U+2581 is read as a space, and some models squeeze spaces or rewrite
+    characters. An empty text has no pieces; a null one has null ids, counts 0 and round-trips. No
+    start or end marks are added, and their spelling in a text is ordinary text. Kept columns named
+    like the added ones are replaced. Repeated rows are all encoded; an empty table gives no rows.
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:

@@ -1,7 +1,7 @@
 """A SentencePiece model as a weighted finite-state transducer over the tropical semiring.
 
-The normaliser rewrites spaces. The lexicon is a trie that reads characters, writes a piece and goes
-back to its root; a character that is no piece takes the fallback arc, which writes its bytes.
+The normaliser feeds the lexicon, a trie that reads characters, writes a piece and goes back to its
+root; a character that is no piece takes the fallback arc, which writes its bytes.
 Composing both with a text gives a lattice with one state per position, and the encoding is its
 shortest path.
 
@@ -19,17 +19,19 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from loanloom.llm.batches import cut_bytes, flat_bytes, padded, spans
+from loanloom.llm.batches import cut_bytes, flat_bytes, spans
 from loanloom.llm.merge_order import MergeOrder
-from loanloom.llm.piece_model import SPACE_MARK, Kind, Piece, PieceModel
+from loanloom.llm.normaliser import Matches, Normaliser, Reserved
+from loanloom.llm.piece_model import Kind, Piece, PieceModel
 
 _CODE_POINT_BITS = 21
 _LATTICE_BYTES = 1 << 17
-# Stretches of the lattice are searched side by side up to this many characters, and then one by
-# one.
+# Stretches of the lattice are searched side by side up to this many characters, and then singly.
 _SIDE_BY_SIDE = 96
 _ARCS_AT_ONCE = 1 << 16
 _UNKNOWN_SURFACE = " ⁇ "
+# In a unigram model, the fallback arc weighs this much more than the least likely piece.
+_FALLBACK_PENALTY = 10.0
 
 
 class _Arcs(NamedTuple):
@@ -49,11 +51,22 @@ def _surface(piece: Piece) -> bytes:
     return {Kind.CONTROL: "", Kind.UNKNOWN: _UNKNOWN_SURFACE}.get(piece.kind, piece.text).encode()
 
 
+def _word_offsets(data: np.ndarray, offsets: np.ndarray, reserved: Matches) -> np.ndarray:
+    """Where texts can be cut without cutting a piece: before spaces, and around reserved pieces."""
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+    for start, stop in zip(reserved.start.tolist(), reserved.stop.tolist()):
+        begins[start:stop] = False
+    begins[np.concatenate([offsets, reserved.start, reserved.stop])] = True
+    return np.flatnonzero(begins)
+
+
 class Transducer:
     """Encodes and decodes Arrow arrays of texts. Its size depends on the vocabulary alone."""
 
     def __init__(self, model: PieceModel):
-        self._dummy_prefix, self._squeeze_spaces = model.dummy_prefix, model.squeeze_spaces
+        self._normaliser, self._dummy_prefix = Normaliser(model), model.dummy_prefix
+        self._reserved = Reserved(model.ids(Kind.USER_DEFINED))
         pieces = model.pieces
         self._fallback = len(pieces)
         surfaces = [*map(_surface, pieces), _UNKNOWN_SURFACE.encode()]
@@ -62,28 +75,21 @@ class Transducer:
         self._byte_pieces = np.array([by_byte[byte] for byte in range(256)], np.int32)
 
         # Arc number n of the trie leads to state n + 1, so a failed lookup leads to the root.
-        ids = {piece.text: at for at, piece in enumerate(pieces) if piece.kind == Kind.NORMAL}
+        ids = model.ids(Kind.NORMAL)
         prefixes = sorted({text[:end] for text in ids for end in range(len(text) + 1)})
         states = {prefix: state for state, prefix in enumerate(prefixes)}
         labels = [states[text[:-1]] << _CODE_POINT_BITS | ord(text[-1]) for text in prefixes[1:]]
         self._trie = pd.Index(labels, np.int64)
         self._written = np.array([ids.get(prefix, -1) for prefix in prefixes], np.int32)
 
-        self._weights, self._order = np.array([*(-piece.score for piece in pieces), 1.0]), None
+        costs = [-piece.score for piece in pieces]
+        fallback_cost = max((costs[at] for at in ids.values()), default=0.0) + _FALLBACK_PENALTY
+        self._weights, self._order = np.array([*costs, fallback_cost]), None
         if model.by_merges:
-            ranks = {text: -pieces[at].score for text, at in ids.items()}
+            ranks = {text: costs[at] for text, at in ids.items()}
             self._order = MergeOrder(ids, ranks, len(pieces))
             self._weights = np.where(self._order.reachable, 1.0, np.inf)
 
-    def _normalise(self, texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.large_string()).fill_null("")
-        if self._squeeze_spaces:
-            texts = pc.replace_substring_regex(pc.ascii_trim(texts, " "), "  +", " ")
-        texts = pc.replace_substring(texts, SPACE_MARK, " ")
-        if self._dummy_prefix:
-            return pc.if_else(pc.equal(texts, ""), texts, padded(texts, before=" "))
-        return texts
-
     def _compose(self, points: np.ndarray, limits: np.ndarray) -> _Arcs:
         """Walk the trie from every character at once, each walk up to its limit at most."""
         sources = np.arange(len(points), dtype=np.int32)
@@ -164,18 +170,20 @@ class Transducer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The piece ids of each text, and null for null."""
-        data, offsets = flat_bytes(self._normalise(texts))
-        # No piece has a space after another character, so each distinct word is composed only once.
-        begins = np.zeros(len(data) + 1, bool)
-        begins[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
-        begins[offsets] = True
-        word_offsets = np.flatnonzero(begins)
+        data, offsets = flat_bytes(self._normaliser.apply(texts))
+        reserved = self._reserved.find(data, offsets).leftmost()
+        word_offsets = _word_offsets(data, offsets, reserved)
+        # Each distinct word is composed only once.
         words = cut_bytes(data, word_offsets).dictionary_encode()
-
         parts = spans(pc.binary_length(words.dictionary).to_numpy(), _LATTICE_BYTES)
         encoded = [self._encode_words(words.dictionary[part]) for part in parts]
-        per_word = pa.concat_arrays([pa.array([], pa.large_list(pa.int32())), *encoded])
-        per_word = per_word.take(words.indices)
+
+        # A reserved piece has a path of one arc, which takes the place of its word's.
+        singly = np.arange(len(reserved.start) + 1)
+        encoded.append(pa.LargeListArray.from_arrays(singly, reserved.output.astype(np.int32)))
+        paths = words.indices.to_numpy().copy()
+        paths[np.searchsorted(word_offsets, reserved.start)] = len(words.dictionary) + singly[:-1]
+        per_word = pa.concat_arrays(encoded).take(paths)
         bounds = per_word.offsets.take(np.searchsorted(word_offsets, offsets))
         return pa.LargeListArray.from_arrays(bounds, per_word.values, mask=texts.is_null())
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from loanloom.llm import queries
 from loanloom.llm.corpus import read_corpus
@@ -56,20 +56,34 @@ def test_pieces_run_together_and_long_runs_without_a_break(transducer, library):
     assert_like_the_library(transducer, library, pieces + texts)
 
 
-def unigram_model(folder: Path, byte_fallback: bool = True) -> str:
-    """A small model file with invented pieces and scores, which squeezes spaces."""
+def field(number: int, content: bytes) -> bytes:
+    head, size = [number << 3 | 2], len(content)
+    while size > 0x7F:
+        head.append(size & 0x7F | 0x80)
+        size >>= 7
+    return bytes([*head, size]) + content
+
+
+def piece_field(text: str, kind: Kind, score: float = 0.0) -> bytes:
+    return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
 
-    def field(number: int, content: bytes) -> bytes:
-        return bytes([number << 3 | 2, len(content)]) + content
 
+def extended(model: Path | str, folder: Path, addition: bytes) -> tuple:
+    """Our transducer and the library's processor for a model with further fields."""
+    path = folder / "extended.model"
+    path.write_bytes(Path(model).read_bytes() + addition)
+    return compile_model(str(path)), SentencePieceProcessor(model_file=str(path))
+
+
+def unigram_model(folder: Path, byte_fallback: bool = True) -> str:
+    """A small model file with invented pieces and scores, which squeezes spaces."""
     chance = random.Random(2)
     texts = {chance.choice(["", "▁"]) + "".join(chance.choices("abc", k=n % 4)) for n in range(150)}
     pieces = [("<unk>", Kind.UNKNOWN), *((f"<0x{byte:02X}>", Kind.BYTE) for byte in range(256))]
     pieces += [(text, Kind.NORMAL) for text in sorted(texts - {""})]
     message = field(2, bytes([0x18, 1, 0x98, 0x02, byte_fallback])) + field(3, b"")
     for text, kind in pieces:
-        score = b"\x15" + struct.pack("<f", -chance.uniform(1, 9))
-        message += field(1, field(1, text.encode()) + score + bytes([0x18, kind]))
+        message += piece_field(text, kind, -chance.uniform(1, 9))
     (folder / "unigram.model").write_bytes(message)
     return str(folder / "unigram.model")
 
@@ -87,6 +101,32 @@ def test_a_unigram_model_takes_the_likeliest_path(tmp_path):
         )
 
 
+def test_a_unigram_model_prefers_its_rarest_piece_to_bytes(tmp_path):
+    rare = piece_field("xy", Kind.NORMAL, -30.0)
+    assert_like_the_library(*extended(unigram_model(tmp_path), tmp_path, rare), ["xy", "xxyy"])
+
+
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+@pytest.mark.parametrize("prefix, squeeze", [(True, True), (True, False), (False, False)])
+def test_a_character_map_and_user_defined_pieces(tmp_path, rules, prefix, squeeze):
+    normaliser = SentencePieceNormalizer(
+        rule_name=rules,
+        add_dummy_prefix=prefix,
+        remove_extra_whitespaces=squeeze,
+        escape_whitespaces=True,
+    )
+    # Made-up pieces that overlap each other, hold a space, or would be rewritten by the map.
+    defined = ["<sep>", "<sep><sep>", "p><", "ﬁ!", "x▁y"]
+    addition = b"".join(piece_field(text, Kind.USER_DEFINED) for text in defined)
+    addition += field(3, normaliser.serialized_normalizer_spec())
+    model = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    blanks, combining = "  \t\n\x01\xa0", "\u0301\u0323\u1100\u1161\u11a8"
+    units = [*defined, "the", "＜ｓｅｐ＞", *"aeExy!ﬁ½ｶﾞ㍿¨İ", *blanks, *combining]
+    chance = random.Random(4)
+    texts = ["".join(chance.choices(units, k=n % 15)) for n in range(3000)]
+    assert_like_the_library(*extended(model, tmp_path, addition), texts)
+
+
 def test_a_model_that_cannot_be_compiled_is_refused(tmp_path):
     with pytest.raises(ValueError, match="no byte fallback"):
         compile_model(unigram_model(tmp_path, byte_fallback=False))
