@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanloom import layouts
-from loanloom.ingest.records import LOADED, QUARANTINE_COLUMNS, export_records
+from loanloom.ingest.records import LOADED, QUARANTINE_COLUMNS, checked_exports
 from loanloom.operators.compare import ReconciliationError
 from loanloom.operators.profile import column_figures, of_type, row_counts
-from loanloom.operators.reshape import stack, union_all
+from loanloom.operators.reshape import stack
 from loanloom.session import for_each
 from loanloom.sources.catalog import Database
 from loanloom.sources.csv_tables import read_csv, write_csv
@@ -20,31 +20,29 @@ from loanloom.sources.scratch import materialize
 QUARANTINE_TABLE = "export_quarantine"
 
 
-def _checked_lines(lines: DataFrame, table: str) -> DataFrame:
-    """One table's lines with their outcome, and with either the typed record or the raw line."""
-    layout = layouts.EXPORT[table]
-    loaded = F.col("outcome") == LOADED
-    money = [F.col(field.name) for field in layout if field.dataType == layouts.MONEY]
-    amount = money[0] if money else F.lit(None).cast(layouts.MONEY)
-    records = export_records(lines, table).withColumn("line", F.when(~loaded, F.col("line")))
-    return records.select(
-        *QUARANTINE_COLUMNS,
-        F.when(loaded, F.col(layouts.PRIMARY_KEYS[table])).alias("record_id"),
-        F.when(loaded, amount).alias("amount"),
-        F.when(loaded, F.struct(*layout.names)).alias(table),
-    )
+def _outcomes(checked: DataFrame) -> DataFrame:
+    """Each line's outcome, and if it was loaded, its record's id and first amount of money."""
+    ids = [f"{table}.{layouts.PRIMARY_KEYS[table]}" for table in layouts.EXPORT]
+    amounts = [
+        f"{table}.{field.name}"
+        for table, layout in layouts.EXPORT.items()
+        for field in [field for field in layout if field.dataType == layouts.MONEY][:1]
+    ]
+    figures = F.coalesce(*ids).alias("record_id"), F.coalesce(*amounts).alias("amount")
+    return checked.select("file_name", "line_no", "table_name", "outcome", "bad_column", *figures)
 
 
 def load_exports(lines: DataFrame, database: Database) -> DataFrame:
     """Replace the four typed tables with the valid lines and the quarantine with the others.
 
-    Lines are parsed once. The job fails unless every line ends up in exactly one table, and it
-    returns the outcome of each.
+    Lines are read and parsed once, and each table then reads only its own staged column. The job
+    fails unless every line ends up in exactly one table, and it returns the outcome of each.
     """
-    lines = data_lines(lines).where(F.col("table_name").isin(*layouts.EXPORT))
-    checked = union_all(_checked_lines(lines, table) for table in layouts.EXPORT)
-    checked = materialize(checked, "checked_lines")
     loaded = F.col("outcome") == LOADED
+    records = {table: F.when(loaded, F.col(table)) for table in layouts.EXPORT}
+    checked = checked_exports(data_lines(lines), list(layouts.EXPORT))
+    checked = checked.withColumns({"line": F.when(~loaded, F.col("line")), **records})
+    checked = materialize(checked, "checked_lines")
     contents = {
         table: checked.where(loaded & (F.col("table_name") == table)).select(f"{table}.*")
         for table in layouts.EXPORT
@@ -52,12 +50,10 @@ def load_exports(lines: DataFrame, database: Database) -> DataFrame:
     contents[QUARANTINE_TABLE] = checked.where(~loaded).select(*QUARANTINE_COLUMNS)
     stored = for_each(database.spark, contents, lambda name: database.replace(name, contents[name]))
 
-    counts = dict(row_counts({"delivered": lines, **stored}).collect())
+    counts = dict(row_counts({"delivered": checked, **stored}).collect())
     if counts.pop("delivered") != sum(counts.values()):
         raise ReconciliationError(f"the stored rows don't add up to the delivered lines: {counts}")
-    return checked.select(
-        "file_name", "line_no", "table_name", "outcome", "bad_column", "record_id", "amount"
-    )
+    return _outcomes(checked)
 
 
 def export_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -1,6 +1,6 @@
 """Turning delivered lines into typed records, in either of the two CSV dialects."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,11 @@ LOADED, MALFORMED, BAD_VALUE, MISSING_VALUE = "loaded", "malformed", "bad_value"
 QUARANTINE_COLUMNS = (*layouts.DELIVERED_LINES.names, "outcome", "bad_column")
 
 
-def _with_fields(lines: DataFrame, table: str, split: Callable[[Column], Column]) -> DataFrame:
-    return computed_once(lines.where(F.col("table_name") == table), fields=split(F.col("line")))
+def _with_fields(
+    lines: DataFrame, tables: Sequence[str], split: Callable[[Column], Column]
+) -> DataFrame:
+    chosen = lines.where(F.col("table_name").isin(*tables))
+    return computed_once(chosen, fields=split(F.col("line")))
 
 
 def legacy_records(lines: DataFrame, table: str) -> DataFrame:
@@ -28,26 +31,26 @@ def legacy_records(lines: DataFrame, table: str) -> DataFrame:
         parse(plain_value(F.get("fields", position)), field.dataType).alias(field.name)
         for position, field in enumerate(layouts.LEGACY[table])
     ]
-    split = _with_fields(lines, table, split_plain)
+    split = _with_fields(lines, [table], split_plain)
     return split.select(*lines.columns, F.size("fields").alias("field_count"), *values)
 
 
-def export_records(lines: DataFrame, table: str) -> DataFrame:
-    """Add the export columns, an `outcome` and the first `bad_column` to one table's data lines.
+def _of_table(table: str, value: Column) -> Column:
+    return F.when(F.col("table_name") == table, value)
 
-    The outcome is the first that applies: broken quoting or field count, a value that doesn't
-    convert, a required value that is missing, or none of these.
-    """
-    layout = layouts.EXPORT[table]
-    fields = {f"{name}_field": F.get("fields", at) for at, name in enumerate(layout.names)}
-    texts = {f"{name}_text": quoted_value(F.col(f"{name}_field")) for name in layout.names}
-    values = {field.name: parse(F.col(f"{field.name}_text"), field.dataType) for field in layout}
-    unquoted = computed_once(_with_fields(lines, table, split_quoted).withColumns(fields), **texts)
-    converted = [field.name for field in layout if field.dataType != layouts.TEXT]
+
+def _record(table: str, texts: Sequence[Column]) -> Column:
+    pairs = zip(layouts.EXPORT[table], texts)
+    return F.struct(*[parse(text, field.dataType).alias(field.name) for field, text in pairs])
+
+
+def _verdict(table: str, texts: Sequence[Column]) -> Column:
+    layout, record = layouts.EXPORT[table], F.col(table)
+    converted = [(f.name, text) for f, text in zip(layout, texts) if f.dataType != layouts.TEXT]
     unreadable = F.coalesce(
-        *[F.when(F.col(n).isNull() & F.col(f"{n}_text").isNotNull(), n) for n in converted]
+        *[F.when(record[name].isNull() & text.isNotNull(), name) for name, text in converted]
     )
-    missing = F.coalesce(*[F.when(F.col(n).isNull(), n) for n in layouts.EXPORT_REQUIRED[table]])
+    missing = F.coalesce(*[F.when(record[n].isNull(), n) for n in layouts.EXPORT_REQUIRED[table]])
     well_formed = F.size("fields").eqNullSafe(len(layout))
     outcome = (
         F.when(~well_formed, MALFORMED)
@@ -56,9 +59,30 @@ def export_records(lines: DataFrame, table: str) -> DataFrame:
         .otherwise(LOADED)
     )
     bad_column = F.when(well_formed, F.coalesce(unreadable, missing))
-    return computed_once(unquoted, **values).select(
-        *lines.columns, outcome.alias("outcome"), bad_column.alias("bad_column"), *layout.names
-    )
+    return F.struct(outcome.alias("outcome"), bad_column.alias("bad_column"))
+
+
+def checked_exports(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Parse the data lines of several tables in one pass.
+
+    Adds an `outcome`, the first `bad_column`, and per table a column that holds the typed record of
+    its own lines. The outcome is the first that applies: broken quoting or field count, a value
+    that doesn't convert, a required value that is missing, or none of these.
+    """
+    places = range(max(len(layouts.EXPORT[table]) for table in tables))
+    fields = {f"field_{at}": F.get("fields", at) for at in places}
+    values = {f"text_{at}": quoted_value(F.col(f"field_{at}")) for at in places}
+    split = _with_fields(lines, tables, split_quoted).withColumns(fields)
+    texts = [F.col(name) for name in values]
+    records = {table: _of_table(table, _record(table, texts)) for table in tables}
+    verdict = F.coalesce(*[_of_table(table, _verdict(table, texts)) for table in tables])
+    parsed = computed_once(computed_once(split, **values), **records)
+    return parsed.select(*lines.columns, F.inline(F.array(verdict)), *tables)
+
+
+def export_records(lines: DataFrame, table: str) -> DataFrame:
+    """The `checked_exports` of one table, with a column for each field of its records."""
+    return checked_exports(lines, [table]).select("*", f"{table}.*").drop(table)
 
 
 def applications_of_both_layouts(legacy_lines: DataFrame, export_lines: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from loanloom import layouts
 from loanloom.analytics import performance
 from loanloom.analytics.borrowers import credit_history
+from loanloom.ingest.records import checked_exports
 from loanloom.quality.cleanse import repayment_verdicts
 from loanloom.reports import customers, delinquency, facts
 from loanloom.reports.refresh import DelinquencyRefresh
 from loanloom.sources.keyed import ROWS_PER_BUCKET_SETTING
-from loanloom.sources.tables import LoanBook, read_book
+from loanloom.sources.tables import LoanBook, read_book, read_table
 from loanloom.streaming.feeds import FEEDS, open_feed
 from loanloom.streaming.live import LiveTable
 from tests.support import final_plan, frame, settings, spark_work, tuples
@@ -47,6 +48,12 @@ def test_tables_that_grow_are_scanned_once_and_never_forced_into_a_broadcast(boo
     assert "Broadcast" not in plan and "SinglePartition" not in plan
 
 
+def test_the_lines_of_all_export_tables_are_parsed_in_one_scan(spark, sample):
+    lines = read_table(spark, sample, "export_csv_lines")
+    plan = final_plan(checked_exports(lines, list(layouts.EXPORT)))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
 def test_cleansing_shares_its_widest_shuffle(book):
     assert "ReusedExchange" in final_plan(repayment_verdicts(book.applications, book.repayments))
 
