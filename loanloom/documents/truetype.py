@@ -29,10 +29,9 @@ def _mapped_characters(cmap: bytes) -> Iterator[tuple[int, int]]:
             for place in range(at + 14, at + 14 + span, 2):
                 places = place, place + span + 2, place + 2 * span + 2, place + 3 * span + 2
                 last, first, shift, jump = (_numbers(cmap, "H", 1, each)[0] for each in places)
-                points = range(first, min(last + 1, 0xFFFF))
-                glyphs = _numbers(
-                    cmap, "H", len(points), places[3] + jump
-                ) if jump and points else points
+                glyphs = points = range(first, min(last + 1, 0xFFFF))
+                if jump and points:
+                    glyphs = _numbers(cmap, "H", len(points), places[3] + jump)
                 yield from (
                     (p, (glyph + shift) & 0xFFFF) for p, glyph in zip(points, glyphs) if glyph
                 )

@@ -57,9 +57,8 @@ def movements(
     supersedes with -1.
     """
     new, old = F.col("new"), F.col("old")
-    changes, moves = fresh.select(
-        key, packed_change(columns).alias("new")
-    ), [movement(new, columns, 1)]
+    changes = fresh.select(key, packed_change(columns).alias("new"))
+    moves = [movement(new, columns, 1)]
     if applied is not None:
         touched = lookup_join(applied, fresh.select(key), key, "semi").groupBy(key)
         superseded = touched.agg(F.max(packed_change(columns)).alias("old"))

@@ -82,9 +82,7 @@ def stream_arrivals(spark: SparkSession, folder: str, files_per_batch: int) -> D
     """The `path` of each file as it lands in the folder; nothing of its content is read yet."""
     layout = "path string, modificationTime timestamp, length long, content binary"
     reader = spark.readStream.format("binaryFile").schema(layout)
-    files = reader.options(
-        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
-    ).load(folder)
+    files = reader.load(folder, maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return files.select(F.col("_metadata.file_path").alias("path"))
 
 
