@@ -128,8 +128,8 @@ def _refit(shells: pd.DataFrame, method: Concentration) -> pd.DataFrame:
 def robust_estimates(vectors: DataFrame, method: Concentration, min_rows: int) -> DataFrame:
     """The `center`, `whitening` matrix and `log_determinant` of each scope with enough rows.
 
-    `vectors` has a text `scope`, a `vector` of finite numbers and a `lot` that is uniform in [0,
-    1). It is scanned once per step, until no scope's determinant falls by a further 2%.
+    `vectors` has a text `scope`, a `vector` of finite numbers and a `lot` uniform in [0, 1).
+    It is scanned once per step, until no scope's determinant falls by a further 2%.
     """
     counts = materialize(vectors.groupBy("scope").count().where(f"count >= {min_rows}"), "scopes")
     subsets = sample_per_class(vectors, counts, "scope", F.col("lot"), _START_ROWS)

@@ -16,8 +16,7 @@ _TAG = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 
-# Elements by their part in HTML. Those in none of these sets, such as b and span, run on in a
-# block.
+# Elements by their part in HTML. All others, such as b and span, run on within a block.
 _BLOCKS = frozenset(
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "

@@ -24,8 +24,7 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 # The statistics of a vector, and the least standard deviation of each after its transformation.
-# Most prose has no symbols, digits or repeats at all; the floors say how little of them is
-# harmless.
+# Most prose has no symbols, digits or repeats at all; the floors say how much is harmless.
 DEVIATION_FLOORS = {
     "n_words": 1.0,
     "word_length": 0.1,

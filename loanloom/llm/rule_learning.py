@@ -144,8 +144,7 @@ def learn_rules(
         return prior_log_odds(labels), {}
     forest = _Forest(names, values, labels)
     proposed = [node for _ in range(trees) for node in forest.grow_tree(depth)]
-    # Rules that part the sample alike are one column of the regression; the shortest stands for
-    # all.
+    # Rules that part the sample alike are one column of the regression, that of the shortest.
     distinct = {}
     for rule, inside in sorted(proposed, key=lambda node: (len(node[0]), node[1].sum())):
         distinct.setdefault(np.packbits(inside ^ inside[0]).tobytes(), (rule, inside))

@@ -18,14 +18,12 @@ from zlib import crc32
 
 from loanloom.llm.html_tokens import CLOSE, LINKS, OPEN, TEXT, block_tokens
 
-# A text is the template's once this many pages with different content have had it, and none has
-# not.
+# A text is the template's once this many pages with different content have it, and none lacks it.
 WITNESSES = 4
 
 # Elements nested deeper than this are read as if their text lay at this depth.
 _MAX_DEPTH = 100
-# A host's wrapper stops taking in new terms beyond this size. Pages then speak for these
-# themselves.
+# A host's wrapper takes in no new terms beyond this size. Each page then speaks for its own.
 _MAX_TERMS = 5_000
 
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
