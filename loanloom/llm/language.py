@@ -5,6 +5,7 @@ byte n-grams. A machine for two related languages sees only those two, so it lea
 rather than what they share. Every machine is trained in a task of its own.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -30,17 +31,26 @@ EXAMPLES_PER_SIDE = 1000
 # The model goes to every task, and takes 64 KB per machine.
 MAX_MACHINES = 2000
 
-# ISO 639-1 codes of languages that are easily confused in writing, by family.
+# ISO 639 codes of languages that are related or easily confused in writing, by family.
 FAMILIES = {
-    "Baltic": ("lt", "lv"),
-    "Celtic": ("br", "cy", "ga", "gd"),
-    "Finnic": ("et", "fi"),
-    "Germanic": ("af", "da", "de", "en", "fo", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv"),
-    "Indo-Iranian": ("fa", "hi", "mr", "ne", "ps", "ur"),
-    "Malayo-Polynesian": ("id", "jv", "ms", "su", "tl"),
-    "Romance": ("ca", "es", "fr", "gl", "it", "oc", "pt", "ro"),
-    "Slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
-    "Turkic": ("az", "kk", "ky", "tk", "tr", "tt", "uz"),
+    "Baltic": "lt lv".split(),
+    "Bantu": "lg ln ny rn rw sn ss st sw tn ts xh zu".split(),
+    "Celtic": "br cy ga gd gv kw".split(),
+    "Cushitic": "aa om so".split(),
+    "Dravidian": "kn ml ta te".split(),
+    "Germanic": "af da de en fo fy is lb li nb nl nn no sv yi".split(),
+    "Han-written": "ja wuu yue zh".split(),
+    "Indo-Aryan": "as bn dv gu hi mr ne or pa sa sd si ur".split(),
+    "Iranian": "ckb fa ku os ps tg".split(),
+    "Malayo-Polynesian": "ceb fj id jv mg mi ms sm su tl to war".split(),
+    "Romance": "an ca co es fr gl ht it la oc pt rm ro sc wa".split(),
+    "Semitic": "am ar arz he mt ti".split(),
+    "Slavic": "be bg bs cs hr mk pl ru sh sk sl sr uk".split(),
+    "Tai": "lo th".split(),
+    "Tibeto-Burman": "bo dz my".split(),
+    "Turkic": "az ba cv kk ky tk tr tt ug uz".split(),
+    "Uralic": "et fi hu kv se".split(),
+    "West African": "ak bm ee ff ha ig wo yo".split(),
 }
 
 # Each example is also learned from excerpts of so many words, to be right on short texts too.
@@ -129,11 +139,12 @@ def _train_machine(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _by_family(languages: list[str], families: Mapping[str, Sequence[str]]) -> list[list[str]]:
-    """Group the languages. One that no family lists is a family of its own."""
+    """Group the languages. A tag like `pt-BR` follows `pt`; an unlisted code is its own family."""
     family_of = {language: name for name, members in families.items() for language in members}
     grouped = defaultdict(list)
     for language in sorted(languages):
-        grouped[family_of.get(language, (language,))].append(language)
+        code = re.split("[-_]", language.lower())[0]
+        grouped[family_of.get(language, family_of.get(code, (code,)))].append(language)
     return list(grouped.values())
 
 

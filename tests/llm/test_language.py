@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm import queries
 from loanloom.llm.corpus import fold, read_corpus
-from loanloom.llm.language import fit_language_model
+from loanloom.llm.language import FAMILIES, fit_language_model
 from loanloom.llm.ngram_svm import Features, train_svm
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, tuples
@@ -57,6 +57,24 @@ def test_close_languages_are_told_apart_within_their_family(spark, model):
     assert tuples(found.where("lang != lang_pred OR score < 0.5")) == []
 
 
+def test_regional_tags_join_the_family_of_their_language(spark):
+    tags = ["ES", "pt-BR", "pt_PT", "zz", "zz-Cyrl"]
+    docs = documents(spark, [(n, prose(n, 30), tag) for n, tag in enumerate(tags)])
+    assert fit_language_model(docs).families == [tags[:3], tags[3:]]
+
+
+def test_all_listed_languages_fit_one_model_and_too_many_families_are_refused(spark):
+    codes = [code for members in FAMILIES.values() for code in members]
+    # Made-up texts: each language has one word, in two letters that no other one uses.
+    words = [chr(0x4E00 + 67 * n) + chr(0xAC00 + 71 * n) for n in range(len(codes))]
+    docs = documents(spark, [(n, f"{words[n]} " * 2, code) for n, code in enumerate(codes)])
+    found = fit_language_model(docs).identify(docs, ["lang"])
+    assert len(set(codes)) == len(codes) == 140
+    assert found.where("lang = lang_pred").count() >= 0.98 * len(codes)
+    with pytest.raises(ValueError, match="group languages in families"):
+        fit_language_model(docs, families={})
+
+
 def test_the_whole_of_a_long_text_decides(spark, model):
     text = prose(1, 20_000, SYLLABLES["it"]) + " " + prose(2, 200_000, SYLLABLES["zz"])
     assert model.identify(documents(spark, [(1, text)])).first().lang_pred == "zz"
