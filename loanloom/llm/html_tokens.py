@@ -22,6 +22,8 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
     "pre section summary table td th tr ul".split()
 )
+_VOID = frozenset("area base br col embed img input link meta source track wbr".split())
+_CUSTOM_NAME = re.compile(r"[a-z][a-z\d]*(?:-[a-z\d]+)+")
 _UNREAD = {
     name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE)
     for name in "audio canvas iframe noframes noscript object script select style svg template "
@@ -37,6 +39,13 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
+# Attributes of an inline element that is hidden or is an advert.
+_SET_APART = re.compile(
+    r"""(?:^|["'])\s++hidden\b
+      | display:\s*none
+      | \sclass\s*=\s*["']?(?:[^"'=]*[\s_-])?(?:ads?|advert[a-z]*|sponsored)(?![a-z\d])""",
+    re.VERBOSE | re.IGNORECASE,
+)
 _LINKED_SHARE = 0.7
 _OVERLONG_REFERENCE = re.compile(r"&#0*[1-9]\d{7,};?")
 _ZERO_PADDING = re.compile(r"&#0+(?=\d)")
@@ -62,39 +71,63 @@ def _tags(html: str) -> Iterator[tuple[str, str, bool, str]]:
     yield html[at:], "hr", False, ""
 
 
+def _has_content(name: str, attributes: str) -> bool:
+    return name not in _VOID and not attributes.endswith("/")
+
+
+def _is_custom_box(name: str, closing: bool, attributes: str, depths: Counter) -> bool:
+    """Whether a tag like `site-footer` bounds a box. Inside a paragraph, it runs on instead."""
+    if closing:
+        return depths[name] > 0
+    return not depths["p"] and _has_content(name, attributes) and bool(_CUSTOM_NAME.fullmatch(name))
+
+
 def block_tokens(html: str) -> Iterator[tuple[str, str, str]]:
     """The tokens (OPEN, name, attributes), (CLOSE, name, "") and (TEXT or LINKS, text, "").
 
     Character references are decoded and white space is squeezed. LINKS is text that lies mostly in
-    links. Comments, scripts, styles and embedded media are left out. Missing end tags are supplied
-    and stray ones ignored.
+    links. Comments, scripts, styles and embedded media are left out, as is the text of inline
+    elements that are hidden or classed as adverts. Missing end tags are supplied and stray ones
+    ignored.
     """
     opened, depths = [], Counter()
     parts, linked, in_link = [], 0, False
+    muted, muted_depth = [], 0
     for before, name, closing, attributes in _tags(html):
-        if before:
+        if before and not muted:
             parts.append(_decoded(before) if "&" in before else before)
             linked += len(parts[-1].strip()) + 2 if in_link else 0
-        if name not in _BLOCKS and name != "hr":
+        is_custom_box = "-" in name and _is_custom_box(name, closing, attributes, depths)
+        if name not in _BLOCKS and name != "hr" and not is_custom_box:
             if name == "a":
                 in_link = not closing and "href" in attributes.lower()
             elif name == "br":
                 parts.append(" ")
+            mutes = name == muted[0] if muted else not closing and _SET_APART.search(attributes)
+            if mutes and closing:
+                muted.pop()
+            elif mutes and _has_content(name, attributes):
+                muted_depth = muted_depth if muted else len(opened)
+                muted.append(name)
             continue
         if parts:
             if text := " ".join("".join(parts).split()):
                 yield LINKS if linked >= _LINKED_SHARE * len(text) else TEXT, text, ""
             parts, linked, in_link = [], 0, in_link and not closing
+        opening = not closing and name != "hr"
         if closing and depths[name]:
             while (ended := opened.pop()) != name:
                 depths[ended] -= 1
                 yield CLOSE, ended, ""
             depths[name] -= 1
             yield CLOSE, name, ""
-        elif not closing and name != "hr":
-            while opened and name in _ENDED_BY.get(opened[-1], ()):
-                depths[opened[-1]] -= 1
-                yield CLOSE, opened.pop(), ""
+        while opening and opened and name in _ENDED_BY.get(opened[-1], ()):
+            depths[opened[-1]] -= 1
+            yield CLOSE, opened.pop(), ""
+        # An inline element ends with the block around it at the latest.
+        if len(opened) < muted_depth:
+            muted.clear()
+        if opening:
             opened.append(name)
             depths[name] += 1
             yield OPEN, name, attributes

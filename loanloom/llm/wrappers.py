@@ -177,7 +177,12 @@ def _repeat(terms: list[Term], first: int, last: int) -> None:
 
 
 def _label(name: str, attributes: str) -> str:
-    """The tag and the words of its class, id and role, without the numbers of single pages."""
+    """The tag and the words of its class, id and role, without the numbers of single pages.
+
+    A custom element is read as a `div` with its name for a class.
+    """
+    if "-" in name:
+        name = "div." + name.replace("-", ".")
     if not attributes:
         return name
     words = _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))

@@ -122,6 +122,27 @@ def test_sloppy_and_very_long_markup(markup, text):
     assert Extractor(inferred([markup] * 2)).main_text(page_wrapper(markup)) == text
 
 
+@pytest.mark.parametrize(
+    "markup, text",
+    [
+        ('<p>One <span class="inline-ad"><span>Buy</span> now</span>two', "One two"),
+        ("<p>un<span hidden>seen</span>broken<i style='display: none'>!</i>.", "unbroken."),
+        ("<article><p>Text</p><a class=sponsored href=x><p>Buy it</p></a><p>More", "Text More"),
+        ("<p>First<ins class='advert'>never closed<p>Second", "First Second"),
+        ("<p>A <img class=ad src=x>cat<input hidden> and <span class=ad />I", "A cat and I"),
+        ("<pre>x <span class=comment># why</span> <b class='head load'>y</b>", "x # why y"),
+        ("<p>An <a id=ad-hoc title='class ad, hidden'>anchor</a>", "An anchor"),
+        ("<main-nav>Home and away</main-nav><x-story>Text</x-story><site-footer>Legal", "Text"),
+        ("<p>Sent <local-time>now</local-time>, by <share-desk@x.example>us", "Sent now, by us"),
+        ("<div><share-icon/>Text</div>", "Text"),
+    ],
+    ids=range(10),
+)
+def test_inline_adverts_hidden_text_and_custom_elements(markup, text):
+    assert Extractor(None).main_text(page_wrapper(markup)) == text
+    assert Extractor(inferred([markup] * 2)).main_text(page_wrapper(markup)) == text
+
+
 def test_a_host_is_learned_across_tasks_and_copies_stay_whole(spark):
     site = [(f"HTTP://Big.example:80/{n}", *page("obfuscated", n)) for n in range(24)]
     copies = [(f"//copies.example/{n}", *page("semantic", 3)) for n in range(6)]
