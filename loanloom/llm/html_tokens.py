@@ -6,6 +6,9 @@ from collections.abc import Iterator
 from html import unescape
 
 OPEN, CLOSE, TEXT, LINKS = "open", "close", "#text", "#links"
+BYLINE = "byline"
+# Words in the names of elements that hold an author or a date.
+BYLINE_WORDS = frozenset("author byline commenter date nickname posted timestamp username".split())
 
 _TAG = re.compile(
     r"""<(?:
@@ -46,6 +49,11 @@ _SET_APART = re.compile(
       | \sclass\s*=\s*["']?(?:[^"'=]*[\s_-])?(?:ads?|advert[a-z]*|sponsored)(?![a-z\d])""",
     re.VERBOSE | re.IGNORECASE,
 )
+_NAMED_BYLINE = re.compile(
+    r"""\s(?:class|itemprop|rel)\s*=\s*["']?(?:[^"'=]*[\s_-])?"""
+    rf"(?:{'|'.join(sorted(BYLINE_WORDS))})(?![a-z\d])",
+    re.IGNORECASE,
+)
 _LINKED_SHARE = 0.7
 _OVERLONG_REFERENCE = re.compile(r"&#0*[1-9]\d{7,};?")
 _ZERO_PADDING = re.compile(r"&#0+(?=\d)")
@@ -83,15 +91,15 @@ def _is_custom_box(name: str, closing: bool, attributes: str, depths: Counter) -
 
 
 def block_tokens(html: str) -> Iterator[tuple[str, str, str]]:
-    """The tokens (OPEN, name, attributes), (CLOSE, name, "") and (TEXT or LINKS, text, "").
+    """The tokens (OPEN, name, attributes), (CLOSE, name, "") and (TEXT or LINKS, text, mark).
 
     Character references are decoded and white space is squeezed. LINKS is text that lies mostly in
     links. Comments, scripts, styles and embedded media are left out, as is the text of inline
     elements that are hidden or classed as adverts. Missing end tags are supplied and stray ones
-    ignored.
+    ignored. The mark is BYLINE if an inline element of the text is named as an author or a time.
     """
     opened, depths = [], Counter()
-    parts, linked, in_link = [], 0, False
+    parts, linked, in_link, mark = [], 0, False, ""
     muted, muted_depth = [], 0
     for before, name, closing, attributes in _tags(html):
         if before and not muted:
@@ -103,6 +111,8 @@ def block_tokens(html: str) -> Iterator[tuple[str, str, str]]:
                 in_link = not closing and "href" in attributes.lower()
             elif name == "br":
                 parts.append(" ")
+            if name == "time" or (attributes and _NAMED_BYLINE.search(attributes)):
+                mark = BYLINE
             mutes = name == muted[0] if muted else not closing and _SET_APART.search(attributes)
             if mutes and closing:
                 muted.pop()
@@ -112,9 +122,9 @@ def block_tokens(html: str) -> Iterator[tuple[str, str, str]]:
             continue
         if parts:
             if text := " ".join("".join(parts).split()):
-                yield LINKS if linked >= _LINKED_SHARE * len(text) else TEXT, text, ""
+                yield LINKS if linked >= _LINKED_SHARE * len(text) else TEXT, text, mark
             parts, linked, in_link = [], 0, in_link and not closing
-        opening = not closing and name != "hr"
+        opening, mark = not closing and name != "hr", ""
         if closing and depths[name]:
             while (ended := opened.pop()) != name:
                 depths[ended] -= 1

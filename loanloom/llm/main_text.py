@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 from loanloom.llm.html_tokens import LINKS, TEXT
+from loanloom.llm.page_records import PROSE_TAGS, is_record
 from loanloom.llm.wrappers import Term
 
 # Tags, and words in class names, ids and roles, by which pages mark what surrounds an article.
@@ -22,7 +23,6 @@ _SURROUNDING_WORDS = frozenset(
 )
 # A name like `has-sidebar` tells what an element has, not what it is.
 _HAVING = frozenset("has no with without".split())
-_PROSE_TAGS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 p pre".split())
 _LIST_TAGS = frozenset("dl li ol ul".split())
 
 # Text counts this much more in an element that is marked as the article or holds the title, and
@@ -37,12 +37,12 @@ class _Region:
     """What a term of a wrapper is for. `weight` is its varying text, over all its occurrences."""
 
     def __init__(self, term: Term):
-        self.tag, *words = term.label.partition(">")[0].split(".")
+        self.tag, *words = term.names()
         self.seen, self.fixed = term.seen, term.template_texts()
         self.parts = {inner.label: _Region(inner) for inner in term.terms}
         parts = [part for part in self.parts.values() if not part.surrounds]
         self.inside = {self.tag}.union(*(part.inside for part in parts))
-        self.is_prose = self.tag in _PROSE_TAGS
+        self.is_prose = self.tag in PROSE_TAGS
         self.is_box = not (term.is_text or self.is_prose or self.tag in _LIST_TAGS)
         self.is_paragraph = not self.is_box or all(inner.is_text for inner in term.terms)
 
@@ -50,7 +50,6 @@ class _Region:
         self.chars = own + sum(part.chars for part in parts)
         self.weight = own + sum(self._share(part) * part.weight for part in parts)
         self.has_title = any(part.tag == "h1" and part.chars for part in parts)
-        self.records = {inner.label for inner in term.repeated_alone() if self._is_record(inner)}
 
         wraps_article = "main" in self.inside or (
             "h1" in self.inside
@@ -64,12 +63,11 @@ class _Region:
         """How much of a part's weight is this element's. A list of boxes counts as one of them."""
         return 1.0 if part.is_paragraph else _NESTED_FACTOR * min(1.0, self.seen / part.seen)
 
-    def _is_record(self, term: Term) -> bool:
-        """Whether a repeated box is like a comment or teaser: several fields, and no section."""
-        part = self.parts[term.label]
-        has_fields = len(part.parts) > 1 and not all(each.is_prose for each in part.parts.values())
-        is_section = not part.inside.isdisjoint(("h1", "h2", "h3"))
-        return part.tag in ("article", "div") and has_fields and not is_section
+    def records(self, page: Term) -> set[str]:
+        """The labels of the page's comments and teasers. One alone counts where lists are usual."""
+        single = [(part, term) for part, term in self.matches(page) if not term.repeated]
+        listed = page.repeated_alone() + [term for part, term in single if part.seen > self.seen]
+        return {term.label for term in listed if is_record(term)}
 
     def matches(self, page: Term) -> Iterator[tuple["_Region", Term]]:
         """The page's terms that may hold the article. An unknown one speaks for itself."""
@@ -108,8 +106,9 @@ def _slot_values(
         yield from (
             (at, text) for at, checksum, text in page.blocks if checksum not in region.fixed
         )
+    records = region.records(page)
     for part, term in region.matches(page):
-        if term.label not in region.records or id(term) in body:
+        if term.label not in records or id(term) in body:
             yield from _slot_values(part, term, body, in_prose or region.is_prose)
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 from zlib import crc32
 
-from loanloom.llm.html_tokens import CLOSE, LINKS, OPEN, TEXT, block_tokens
+from loanloom.llm.html_tokens import BYLINE, CLOSE, LINKS, OPEN, TEXT, block_tokens
 
 # A text is the template's once this many pages with different content have it, and none lacks it.
 WITNESSES = 4
@@ -50,12 +50,18 @@ class Term:
     """The lowest checksums of the contents of pages that had a text here."""
     blocks: list[tuple[int, int, str]] = field(default_factory=list)
     """Only in the wrapper of a single page: the position, checksum and wording of each text."""
+    bylines: int = 0
+    """Only in the wrapper of a single page: how many texts are marked up as an author or a time."""
 
     @property
     def is_text(self) -> bool:
         """Whether the term stands for text rather than for an element."""
         return self.label in (TEXT, LINKS)
 
+    def names(self) -> list[str]:
+        """The tag, and then the words of the class, id and role."""
+        return self.label.partition(">")[0].split(".")
+
     def template_texts(self) -> dict[int, int]:
         """The constants, if enough different pages vouch for them."""
         return self.constants if len(self.witnesses) >= WITNESSES else {}
@@ -122,6 +128,7 @@ class _Alignment:
         ours, theirs = known.constants, other.constants
         if not self.across_pages:
             known.blocks += other.blocks
+            known.bylines += other.bylines
             ours.update({text: chars + ours.get(text, 0) for text, chars in theirs.items()})
         elif ours:
             known.constants = {text: ours[text] + theirs[text] for text in ours if text in theirs}
@@ -217,6 +224,7 @@ def page_wrapper(html: str) -> Term:
             longest = max(longest, (labels[-1:] == ["p"], len(value), checksum))
             text = Term(kind, chars=len(value), constants={checksum: len(value)})
             text.witnesses, text.blocks = witnesses, [(position, checksum, value)]
+            text.bylines = int(attributes == BYLINE)
             contents[-1].append(text)
     # Pages with the same longest paragraph are taken for copies, and count as one witness.
     witnesses.append(longest[-1])

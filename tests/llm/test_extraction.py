@@ -143,6 +143,56 @@ def test_inline_adverts_hidden_text_and_custom_elements(markup, text):
     assert Extractor(inferred([markup] * 2)).main_text(page_wrapper(markup)) == text
 
 
+def with_boxes(number: int, box: str, count: int) -> tuple[str, str]:
+    """An article that ends in boxes with made-up text, and what it says before them."""
+    title, intro = prose(number, 5), prose(50 + number, 90)
+    seeds = range(100 * number + 100, 100 * number + 100 + count)
+    boxes = "".join(box.format(prose(seed, 9), prose(seed + 50, 9)) for seed in seeds)
+    markup = f"<article><h1>{title}</h1><p>{intro}</p>{boxes}</article>"
+    return markup, " ".join(f"{title} {intro}".split())
+
+
+@pytest.mark.parametrize(
+    "section",
+    [
+        "<div class=section><p>{}</p><ul><li>{}</ul></div>",
+        "<div><p>{}</p><figure><img src=x><figcaption>{}</figcaption></figure></div>",
+        "<div class=section><p>{}</p><table><tr><td>2020-01-02<td>{}</table></div>",
+        "<div><b>Next step</b><p>{}<p>{}</div>",
+        "<div><b>By train</b><p>{}<p>{}</div>",
+        "<div><p>{}<p>{}</p><a href=#top>Back to top</a></div>",
+    ],
+    ids=range(6),
+)
+def test_repeated_sections_stay_in_the_article(section):
+    pages = [with_boxes(number, section, count)[0] for number, count in enumerate([3, 1, 2])]
+    for extractor in (Extractor(None), Extractor(inferred(pages))):
+        for markup in pages:
+            whole = " ".join(re.sub("<a .*?</a>|<[^>]*>", " ", markup).split())
+            assert extractor.main_text(page_wrapper(markup)) == whole
+
+
+# The comments and their authors are made up for the test.
+@pytest.mark.parametrize(
+    "record",
+    [
+        "<div class=teaser><div>{}</div><p>{}</div>",
+        "<div><a href=/next>{}</a><p>{}</div>",
+        "<div><div class=author>Ann</div><p>{}<p>{}</div>",
+        "<div><span class=post-author>Ann</span><p>{}<p>{}</div>",
+        "<div><p>{}<p>{}</p><footer><time>Monday</time></footer></div>",
+        "<div>Ann wrote:<p>{}<p>{}</div>",
+        "<div><div>Ann, 3 May 2020</div><p>{}<p>{}</div>",
+    ],
+    ids=range(7),
+)
+def test_boxes_with_signs_of_a_comment_or_teaser_are_left_out(record):
+    counts = enumerate([3, 1, 2, 4, 0])
+    pages, articles = zip(*(with_boxes(number, record, count) for number, count in counts))
+    extractor = Extractor(inferred(pages))
+    assert tuple(extractor.main_text(page_wrapper(markup)) for markup in pages) == articles
+
+
 def test_a_host_is_learned_across_tasks_and_copies_stay_whole(spark):
     site = [(f"HTTP://Big.example:80/{n}", *page("obfuscated", n)) for n in range(24)]
     copies = [(f"//copies.example/{n}", *page("semantic", 3)) for n in range(6)]
