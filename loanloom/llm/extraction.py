@@ -2,8 +2,12 @@
 
 Each task infers wrappers from the pages that it reads, so no HTML is shuffled to learn them. The
 partial wrappers are merged in two steps, which spreads a host that all tasks have seen.
+
+A wrapper that gets full is set aside, and a new one is begun. The wrappers of such a host are then
+merged as a table of terms, so that no task holds them all and no term is lost.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import groupby
@@ -13,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.main_text import Extractor
+from loanloom.llm.main_text import Extractor, article_text
 from loanloom.llm.selection import attach
+from loanloom.llm.term_rows import REGION, batch_rows, root_region, term_regions, with_regions
 from loanloom.llm.wrappers import Inference, Term, page_wrapper
 from loanloom.sources.scratch import materialize
 
-_WRAPPERS = "host string, wrapper string"
+_WRAPPERS = "host string, wrapper string, full boolean"
 _HOSTS_IN_MEMORY = 500
+_FULL_TERMS = 5_000
 _MERGE_SLICES = 256
 
 
@@ -33,46 +39,81 @@ def _html() -> Column:
     return F.coalesce(F.make_valid_utf8("html"), F.lit("")).alias("html")
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for row in zip(*batch.columns):
-            yield tuple(value.as_py() for value in row)
+def _is_full(inference: Inference) -> bool:
+    return inference.size() > _FULL_TERMS
 
 
 def _stored(host: str, inference: Inference) -> pa.RecordBatch:
-    return pa.record_batch({"host": [host], "wrapper": [inference.wrapper.to_json()]})
+    wrapper = inference.wrapper.to_json()
+    return pa.record_batch({"host": [host], "wrapper": [wrapper], "full": [_is_full(inference)]})
+
+
+def _grown(inference: Inference | None, wrapper: Term) -> Inference:
+    if inference is None:
+        return Inference(wrapper)
+    inference.absorb(wrapper)
+    return inference
 
 
 def _infer_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial wrappers of a task's hosts. The one unused for longest makes room for a new host."""
     growing: dict[str, Inference] = {}
-    for host, html in _rows(batches):
-        if host in growing:
-            growing[host] = growing.pop(host)
-            growing[host].absorb(page_wrapper(html))
-            continue
-        if len(growing) == _HOSTS_IN_MEMORY:
+    for host, html in batch_rows(batches):
+        growing[host] = _grown(growing.pop(host, None), page_wrapper(html))
+        if _is_full(growing[host]):
+            yield _stored(host, growing.pop(host))
+        elif len(growing) > _HOSTS_IN_MEMORY:
             yield _stored(oldest := next(iter(growing)), growing.pop(oldest))
-        growing[host] = Inference(page_wrapper(html))
     yield from (_stored(*item) for item in growing.items())
 
 
 def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for host, rows in groupby(_rows(batches), itemgetter(0)):
-        inference = Inference(Term.from_json(next(rows)[1]))
-        for _, wrapper in rows:
-            inference.absorb(Term.from_json(wrapper))
-        yield _stored(host, inference)
+    for host, rows in groupby(batch_rows(batches), itemgetter(0)):
+        inference = None
+        for _, wrapper, full in rows:
+            if full:
+                yield pa.record_batch({"host": [host], "wrapper": [wrapper], "full": [full]})
+            elif _is_full(inference := _grown(inference, Term.from_json(wrapper))):
+                yield _stored(host, inference)
+                inference = None
+        if inference:
+            yield _stored(host, inference)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """The `wrapper` of each `host`, as JSON that `Term.from_json` reads. The result is stored."""
+    """The `wrapper` of each `host`, as JSON that `Term.from_json` reads. The result is stored.
+
+    A host with too many terms for that has a row with the `path` and `region` of each instead.
+    """
     hosted = pages.select(_host(), _html()).where(F.col("host") != "")
-    wrappers = hosted.mapInArrow(_infer_in_task, _WRAPPERS)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SLICES))], ["host"]):
-        gathered = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
+    wrappers, lot = hosted.mapInArrow(_infer_in_task, _WRAPPERS), F.xxhash64("wrapper")
+    for slices in (_MERGE_SLICES, 1):
+        # Full wrappers only pass through, so those of one host need not meet.
+        spread = F.when(F.col("full"), lot).otherwise(F.pmod(lot, F.lit(slices)))
+        gathered = wrappers.repartition("host", spread).sortWithinPartitions("host", "wrapper")
         wrappers = gathered.mapInArrow(_merge_in_task, _WRAPPERS)
-    return materialize(wrappers, "wrappers")
+    wrappers = materialize(wrappers, "wrappers")
+    no_terms = {"path": F.lit(None).cast("string"), "region": F.lit(None).cast(REGION)}
+    whole, full = wrappers.drop("full").withColumns(no_terms), wrappers.where(F.col("full"))
+    if full.isEmpty():
+        return whole
+    large = materialize(full.select("host").distinct(), "large_hosts")
+    regions = term_regions(attach(wrappers, large, "host", "semi"))
+    whole = attach(whole, large, "host", "anti")
+    return materialize(whole.unionByName(regions, allowMissingColumns=True), "wrappers")
+
+
+def _with_wrappers(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add the `wrapper` of each page's host or, for a large host, the page's own `regions`."""
+    whole = wrappers.where(F.col("wrapper").isNotNull()).select("host", "wrapper")
+    whole = whole.withColumn("regions", F.lit(None).cast("string"))
+    regions = wrappers.where(F.col("wrapper").isNull())
+    if regions.isEmpty():
+        return attach(rows, whole, "host", "left")
+    large = materialize(regions.select("host").distinct(), "large_hosts")
+    of_small = attach(attach(rows, large, "host", "anti"), whole, "host", "left")
+    of_large = with_regions(attach(rows, large, "host", "semi"), regions)
+    return of_small.unionByName(of_large, allowMissingColumns=True)
 
 
 def _extract_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,9 +121,15 @@ def _extract_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     def extractor(wrapper: str | None) -> Extractor:
         return Extractor(Term.from_json(wrapper) if wrapper else None)
 
+    def text(host: str, html: str, wrapper: str | None, regions: str | None) -> str:
+        page = page_wrapper(html)
+        if regions:
+            return article_text(root_region(host, page, json.loads(regions)), page)
+        return extractor(wrapper).main_text(page)
+
     for batch in batches:
-        rows = _rows([batch.select(["html", "wrapper"])])
-        texts = [extractor(wrapper).main_text(page_wrapper(html)) for html, wrapper in rows]
+        rows = batch_rows([batch.select(["host", "html", "wrapper", "regions"])])
+        texts = [text(*row) for row in rows]
         yield pa.record_batch({"row": batch["row"], "text": pa.array(texts, pa.string())})
 
 
@@ -100,7 +147,7 @@ def extract_main_text(
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     rows = pages.select(F.struct(*keep).alias("row"), _host(), _html())
     schema = rows.select("row", F.lit(None).cast("string").alias("text")).schema
-    extracted = attach(rows, wrappers, "host", "left").mapInArrow(_extract_in_task, schema)
+    extracted = _with_wrappers(rows, wrappers).mapInArrow(_extract_in_task, schema)
     length = F.length("text").cast("long")
     finished = F.col("row").withField("text", F.col("text")).withField("n_chars", length)
     return extracted.select(finished.alias("row")).select("row.*")

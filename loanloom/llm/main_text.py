@@ -5,7 +5,8 @@ host's pages. So a short article is found where the long ones are, and a long co
 displace it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 from loanloom.llm.html_tokens import LINKS, TEXT
@@ -24,6 +25,8 @@ _SURROUNDING_WORDS = frozenset(
 # A name like `has-sidebar` tells what an element has, not what it is.
 _HAVING = frozenset("has no with without".split())
 _LIST_TAGS = frozenset("dl li ol ul".split())
+_NO_BOXES = PROSE_TAGS | _LIST_TAGS | {TEXT, LINKS}
+_LANDMARKS = frozenset("article h1 main".split())
 
 # Text counts this much more in an element that is marked as the article or holds the title, and
 # this much less for each box between it and the element.
@@ -33,35 +36,58 @@ _NESTED_FACTOR = 0.4
 _WRAPPING_CHARS = 250
 
 
-class _Region:
+@dataclass(slots=True)
+class Region:
     """What a term of a wrapper is for. `weight` is its varying text, over all its occurrences."""
 
-    def __init__(self, term: Term):
-        self.tag, *words = term.names()
-        self.seen, self.fixed = term.seen, term.template_texts()
-        self.parts = {inner.label: _Region(inner) for inner in term.terms}
-        parts = [part for part in self.parts.values() if not part.surrounds]
-        self.inside = {self.tag}.union(*(part.inside for part in parts))
-        self.is_prose = self.tag in PROSE_TAGS
-        self.is_box = not (term.is_text or self.is_prose or self.tag in _LIST_TAGS)
-        self.is_paragraph = not self.is_box or all(inner.is_text for inner in term.terms)
-
-        own = term.chars - sum(self.fixed.values()) if term.label == TEXT else 0
-        self.chars = own + sum(part.chars for part in parts)
-        self.weight = own + sum(self._share(part) * part.weight for part in parts)
-        self.has_title = any(part.tag == "h1" and part.chars for part in parts)
-
-        wraps_article = "main" in self.inside or (
-            "h1" in self.inside
-            and ("article" in self.inside or self.chars > _WRAPPING_CHARS * self.seen)
+    tag: str
+    seen: int
+    fixed: Collection[int]
+    """The checksums of the template's texts."""
+    landmarks: Collection[str]
+    is_paragraph: bool
+    has_title: bool
+    surrounds: bool
+    chars: int
+    weight: float
+    parts: dict[str, "Region"] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, term: Term) -> "Region":
+        """The region of a term, with the `parts` for all terms inside it."""
+        parts = {inner.label: cls.of(inner) for inner in term.terms}
+        region = cls.around(term, parts.values())
+        region.parts = parts
+        return region
+
+    @classmethod
+    def around(cls, term: Term, inner: Collection["Region"]) -> "Region":
+        """The region of a term, given those of the terms directly inside it.
+
+        Inner regions that differ only in `chars`, `weight` and `fixed` may be added up to one.
+        """
+        tag, *words = term.names()
+        fixed = term.template_texts()
+        parts = [part for part in inner if not part.surrounds]
+        landmarks = (_LANDMARKS & {tag}).union(*(part.landmarks for part in parts))
+        is_paragraph = tag in _NO_BOXES or all(part.tag in (TEXT, LINKS) for part in inner)
+
+        own = term.chars - sum(fixed.values()) if term.label == TEXT else 0
+        chars = own + sum(part.chars for part in parts)
+        weight = own + sum(part._share(term.seen) * part.weight for part in parts)
+        titled = any(part.tag == "h1" and part.chars for part in parts)
+
+        wraps_article = "main" in landmarks or (
+            "h1" in landmarks and ("article" in landmarks or chars > _WRAPPING_CHARS * term.seen)
         )
-        names = [word for before, word in pairwise(["", self.tag, *words]) if before not in _HAVING]
+        names = [word for before, word in pairwise(["", tag, *words]) if before not in _HAVING]
         named_apart = not _SURROUNDING_WORDS.isdisjoint(names)
-        self.surrounds = self.tag in _SURROUNDING_TAGS or (named_apart and not wraps_article)
+        surrounds = tag in _SURROUNDING_TAGS or (named_apart and not wraps_article)
+        return cls(tag, term.seen, fixed, landmarks, is_paragraph, titled, surrounds, chars, weight)
 
-    def _share(self, part: "_Region") -> float:
-        """How much of a part's weight is this element's. A list of boxes counts as one of them."""
-        return 1.0 if part.is_paragraph else _NESTED_FACTOR * min(1.0, self.seen / part.seen)
+    def _share(self, outer_seen: int) -> float:
+        """How much of its weight is the outer element's. A list of boxes counts as one of them."""
+        return 1.0 if self.is_paragraph else _NESTED_FACTOR * min(1.0, outer_seen / self.seen)
 
     def records(self, page: Term) -> set[str]:
         """The labels of the page's comments and teasers. One alone counts where lists are usual."""
@@ -69,16 +95,16 @@ class _Region:
         listed = page.repeated_alone() + [term for part, term in single if part.seen > self.seen]
         return {term.label for term in listed if is_record(term)}
 
-    def matches(self, page: Term) -> Iterator[tuple["_Region", Term]]:
+    def matches(self, page: Term) -> Iterator[tuple["Region", Term]]:
         """The page's terms that may hold the article. An unknown one speaks for itself."""
         for term in page.terms:
-            part = self.parts.get(term.label) or _Region(term)
+            part = self.parts.get(term.label) or Region.of(term)
             if not part.surrounds:
                 yield part, term
 
 
 # The way from the top of a page down to one of its elements.
-_Path = tuple[tuple[_Region, Term], ...]
+_Path = tuple[tuple[Region, Term], ...]
 
 
 def _candidates(path: _Path, marked: bool) -> Iterator[tuple[float, _Path]]:
@@ -88,18 +114,18 @@ def _candidates(path: _Path, marked: bool) -> Iterator[tuple[float, _Path]]:
     claim = region.weight / region.seen
     yield (claim + 1) * _MARKED_FACTOR if marked else claim, path
     for part, term in region.matches(page):
-        if part.is_box:
+        if part.tag not in _NO_BOXES:
             yield from _candidates((*path, (part, term)), marked)
 
 
-def _article(body: _Path) -> tuple[_Region, Term]:
+def _article(body: _Path) -> tuple[Region, Term]:
     """The nearest element around the body that is an article, or has a title; or else the body."""
     tagged = [step for step in body if step[0].tag == "article"]
     return (tagged or [step for step in body[1:] if step[0].has_title] or body)[-1]
 
 
 def _slot_values(
-    region: _Region, page: Term, body: set[int], in_prose: bool
+    region: Region, page: Term, body: set[int], in_prose: bool
 ) -> Iterator[tuple[int, str]]:
     """The texts that aren't the template's. Links count only in prose, where they are no menu."""
     if in_prose or page.label != LINKS:
@@ -109,18 +135,22 @@ def _slot_values(
     records = region.records(page)
     for part, term in region.matches(page):
         if term.label not in records or id(term) in body:
-            yield from _slot_values(part, term, body, in_prose or region.is_prose)
+            yield from _slot_values(part, term, body, in_prose or region.tag in PROSE_TAGS)
+
+
+def article_text(root: Region, page: Term) -> str:
+    """The blocks of the page's article, given the regions of at least the page's own terms."""
+    _, body = max(_candidates(((root, page),), False), key=lambda candidate: candidate[0])
+    blocks = _slot_values(*_article(body), {id(term) for _, term in body}, False)
+    return " ".join(text for _, text in sorted(blocks))
 
 
 class Extractor:
     """Extracts the articles of a host's pages. Without a wrapper, each page is its own."""
 
     def __init__(self, wrapper: Term | None):
-        self._root = _Region(wrapper) if wrapper else None
+        self._root = Region.of(wrapper) if wrapper else None
 
     def main_text(self, page: Term) -> str:
         """The blocks of the page's article, in page order and joined by spaces."""
-        candidates = _candidates(((self._root or _Region(page), page),), False)
-        _, body = max(candidates, key=lambda candidate: candidate[0])
-        blocks = _slot_values(*_article(body), {id(term) for _, term in body}, False)
-        return " ".join(text for _, text in sorted(blocks))
+        return article_text(self._root or Region.of(page), page)

@@ -23,8 +23,6 @@ WITNESSES = 4
 
 # Elements nested deeper than this are read as if their text lay at this depth.
 _MAX_DEPTH = 100
-# A host's wrapper takes in no new terms beyond this size. Each page then speaks for its own.
-_MAX_TERMS = 5_000
 
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|["'])\s+hidden\b|display:\s*none|aria-hidden=.?true""", re.IGNORECASE)
@@ -109,11 +107,11 @@ class _Alignment:
     """Generalises a term to accept another too, which it uses up.
 
     Occurrences within one page pool their texts. Across pages, only shared texts stay constant, and
-    at most `room` more terms are taken in.
+    the terms that are taken in are counted in `added`.
     """
 
-    def __init__(self, across_pages: bool, room: float = float("inf")):
-        self.across_pages, self.room = across_pages, room
+    def __init__(self, across_pages: bool):
+        self.across_pages, self.added = across_pages, 0
 
     def merge(self, known: Term, other: Term) -> None:
         known.seen += other.seen
@@ -150,7 +148,8 @@ class _Alignment:
                     skipped.optional = True
                 self.merge(known[found], other)
                 cursor = found + 1
-            elif self._has_room(other):
+            else:
+                self.added += other.size() if self.across_pages else 0
                 other.repeated = other.tied = cursor < len(known) and known[cursor].tied
                 other.optional |= seen_before or other.tied or cursor < len(known)
                 known.insert(cursor, other)
@@ -159,13 +158,8 @@ class _Alignment:
         for skipped in known[cursor:]:
             skipped.optional = True
         for group in groups:
-            if places := [labels.index(label) for label in group if label in labels]:
-                _repeat(known, min(places), max(places))
-
-    def _has_room(self, other: Term) -> bool:
-        if self.across_pages:
-            self.room -= other.size()
-        return self.room >= 0
+            places = [labels.index(label) for label in group]
+            _repeat(known, min(places), max(places))
 
 
 def _repeat(terms: list[Term], first: int, last: int) -> None:
@@ -235,8 +229,12 @@ class Inference:
     """A wrapper that grows with the pages or other wrappers that it is shown."""
 
     def __init__(self, first: Term):
-        self.wrapper = first
-        self._alignment = _Alignment(across_pages=True, room=_MAX_TERMS - first.size())
+        self.wrapper, self._first_size = first, first.size()
+        self._alignment = _Alignment(across_pages=True)
+
+    def size(self) -> int:
+        """The number of terms in the wrapper, without walking it."""
+        return self._first_size + self._alignment.added
 
     def absorb(self, other: Term) -> None:
         """Generalise the wrapper to accept all that `other` accepts. `other` is used up."""

@@ -10,7 +10,8 @@ from loanloom.llm import queries
 from loanloom.llm.__main__ import main
 from loanloom.llm.corpus import LAYOUTS, read_corpus
 from loanloom.llm.extraction import extract_main_text, infer_wrappers
-from loanloom.llm.main_text import Extractor
+from loanloom.llm.main_text import Extractor, Region
+from loanloom.llm.term_rows import root_region, term_regions
 from loanloom.llm.wrappers import Inference, Term, page_wrapper
 from tests.llm.samples import AS_ON_A_CLUSTER, prose, with_clashing_columns
 from tests.support import settings, tuples
@@ -206,6 +207,47 @@ def test_a_host_is_learned_across_tasks_and_copies_stay_whole(spark):
     assert found == [*sorted(expected[:-1]), expected[-1]]
 
 
+def page_with_own_names(number: int) -> tuple[str, str]:
+    """A page whose id no other has, so that all its terms are new to its host."""
+    slug = "".join(chr(ord("a") + int(digit)) for digit in f"{number:04}")
+    markup, article = page("semantic", number + 1)
+    return f'<div id="post-x{slug}">{markup}</div>', article
+
+
+def test_a_wrapper_takes_in_every_term():
+    pages = [page_with_own_names(number)[0] for number in range(300)]
+    assert inferred(pages).size() == 1 + sum(page_wrapper(each).size() - 1 for each in pages) > 5000
+
+
+@pytest.mark.parametrize("tasks, options", [(1, {}), (6, AS_ON_A_CLUSTER)])
+def test_a_template_that_follows_thousands_of_terms_is_learned(spark, tasks, options):
+    site = [*map(page_with_own_names, range(300)), *(page("obfuscated", n) for n in range(8))]
+    rows = [(n, f"https://big.example/{n}", *each) for n, each in enumerate([*site, site[-1]])]
+    rows += [(400 + n, f"https://small.example/{n}", *page("obfuscated", n)) for n in range(8)]
+    rows += [(500, "https://big.example/", None, ""), (501, None, "<p>no url", "no url")]
+    in_order = spark.sparkContext.parallelize([row[:3] for row in rows], tasks)
+    with settings(spark, options):
+        found = tuples(extract_main_text(spark.createDataFrame(in_order, LAYOUTS["pages"])))
+    assert found == [(number, url, text, len(text)) for number, url, _, text in rows]
+
+
+def test_a_table_of_terms_has_the_regions_of_the_whole_wrapper(spark):
+    def flattened(region: Region, term: Term) -> list:
+        marks = [region.tag, region.seen, region.is_paragraph, region.has_title, region.surrounds]
+        marks += [*sorted(region.fixed), *sorted(region.landmarks), region.chars, region.weight]
+        return sum((flattened(region.parts[inner.label], inner) for inner in term.terms), marks)
+
+    pages = [page(template, number)[0] for number in range(8) for template in TEMPLATES]
+    partial = [("site", inferred(pages[at : at + 7]).to_json()) for at in range(0, len(pages), 7)]
+    regions = term_regions(spark.createDataFrame(partial, "host string, wrapper string"))
+    by_path = {row.path: row.region.asDict() for row in regions.collect()}
+    whole = inferred(pages)
+    assert len(by_path) == whole.size()
+    for term in map(page_wrapper, pages):
+        found = flattened(root_region("site", term, by_path), term)
+        assert found == pytest.approx(flattened(Region.of(whole), term), abs=1e-9)
+
+
 def test_wrappers_of_an_earlier_crawl_serve_a_single_new_page(spark):
     rows = [(n, f"https://site.example/{n}", page("obfuscated", n)[0]) for n in range(8)]
     new, earlier = (spark.createDataFrame(part, LAYOUTS["pages"]) for part in (rows[:1], rows[1:]))
