@@ -25,15 +25,16 @@ MAX_REPEAT_PERCENT = 30
 
 # The statistics of a vector, and the least standard deviation of each after its transformation.
 # Most prose has no symbols, digits or repeats at all; the floors say how much is harmless.
+# Among such prose, about 27% of digits or 40% of duplicate lines alone pass the default cutoff.
 DEVIATION_FLOORS = {
     "n_words": 1.0,
     "word_length": 0.1,
     "variety": 0.025,
     "symbol_share": 0.04,
     "capital_share": 0.08,
-    "digit_share": 0.12,
+    "digit_share": 0.08,
     "mark_share": 0.06,
-    "dup_line_share": 0.25,
+    "dup_line_share": 0.1,
     "repeat_share": 0.25,
 }
 

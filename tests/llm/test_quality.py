@@ -72,6 +72,23 @@ def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
         ]
 
 
+def test_duplicate_lines_or_digits_alone_reject_a_document(spark):
+    # Made-up texts, deliberately spoiled in one respect each.
+    def with_refrain(times: int) -> str:
+        lines = [" ".join(words(prose(seed, 27))) for seed in range(8)]
+        refrains = ["\nthere" * len(range(at, times, 8)) for at in range(8)]
+        return "\n".join(line + refrain for line, refrain in zip(lines, refrains))
+
+    def with_digits(letters: str) -> str:
+        return prose(1, 200).translate(str.maketrans(letters, "123"[: len(letters)]))
+
+    rows = [(n, prose(n, 100 + n)) for n in range(200)]
+    rows += [(901, with_refrain(14)), (902, with_digits("ent"))]
+    rows += [(903, with_refrain(3)), (904, with_digits("r"))]
+    rejected = robust_outliers(documents(spark, rows), groups=["lang"]).where("NOT kept")
+    assert tuples(rejected.select("doc_id", "base_failed")) == [(901, False), (902, False)]
+
+
 def estimated(spark, method: Concentration, **scopes: np.ndarray) -> dict:
     rows = [(scope, vector.tolist()) for scope, vectors in scopes.items() for vector in vectors]
     table = pd.DataFrame(rows, columns=["scope", "vector"])
