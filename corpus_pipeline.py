@@ -21,9 +21,10 @@ from loanloom.sources.scratch import materialize, tidy_scratch
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in no language that `lang` teaches.
+    """Drop texts that are null, have no letter, or are mostly in scripts that no `lang` teaches.
 
-    A document with a null `lang` teaches nothing, but is judged like any other.
+    Texts that leave the model in doubt go too. An untaught language in a taught script passes for
+    the nearest taught one. A null `lang` teaches nothing, but its text is judged like any other.
     """
     return fit_language_model(docs).keep_identified(docs)
 

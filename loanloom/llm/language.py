@@ -3,6 +3,8 @@
 Each step is a vote among linear support vector machines, one for every two candidates, over hashed
 byte n-grams. A machine for two related languages sees only those two, so it learns what parts them
 rather than what they share. Every machine is trained in a task of its own.
+
+A vote always has a winner, so a text must first be written mostly in scripts that were taught.
 """
 
 import re
@@ -16,17 +18,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import map_texts
 from loanloom.llm.corpus import uniform
 from loanloom.llm.ngram_svm import DIMENSIONS, Features, ngram_features, train_svm
+from loanloom.llm.scripts import script_shares
 from loanloom.llm.selection import attach, sample_per_class
 from loanloom.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.3
+# A text is undetermined unless this share of its letters is in taught scripts.
+MIN_TAUGHT_SHARE = 0.5
 EXAMPLES_PER_SIDE = 1000
 # The model goes to every task, and takes 64 KB per machine.
 MAX_MACHINES = 2000
@@ -57,6 +62,8 @@ FAMILIES = {
 _EXCERPT_WORDS = (2, 4, 8, 24)
 # Turns a margin into a confidence: 0.5 on the boundary, 0.98 at the margin of 1 that training asks.
 _CONFIDENCE_SLOPE = 4.0
+# A script is taught if it fills this share of an average text of a language. Stray quotes do not.
+_MIN_SCRIPT_SHARE = 0.02
 _LETTER = r"\p{L}"
 
 
@@ -82,17 +89,24 @@ class Contest:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages by family, the contest among families, and that within each."""
+    """The learned languages by family, the contests among and within families, and the scripts."""
 
     families: Sequence[Sequence[str]]
     among: Contest
     within: Sequence[Contest]
+    scripts: frozenset[str]
+
+    def _can_read(self, text: str) -> bool:
+        shares = {"LATIN": 1.0} if text.isascii() else script_shares(text)
+        return sum(shares[name] for name in shares if name in self.scripts) >= MIN_TAUGHT_SHARE
 
     def _identify_chunk(self, texts: pa.Array) -> tuple[list[str], list[float]]:
         languages, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
         lettered = pc.match_substring_regex(texts, _LETTER).fill_null(False)
         for place in np.flatnonzero(lettered) if self.families else ():
-            features = ngram_features(texts[place].as_py())
+            if not self._can_read(text := texts[place].as_py()):
+                continue
+            features = ngram_features(text)
             family, of_family = self.among.winner(features)
             member, of_member = self.within[family].winner(features)
             languages[place], scores[place] = self.families[family][member], of_family * of_member
@@ -101,9 +115,9 @@ class LanguageModel:
     def identify(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The columns `keep`, the `lang_pred` of each whole text, and a confidence `score` to 1.
 
-        A text that is null or has no letter is `und` with score 0, as is every text if no language
-        was learned. Kept columns of these two names are replaced. Repeated rows get equal results,
-        and an empty table gives no rows.
+        A text that is null, has no letter or is mostly in untaught scripts is `und` with score 0,
+        as is every text if no language was learned. Kept columns of these two names are replaced.
+        Repeated rows get equal results, and an empty table gives no rows.
         """
         return map_texts(docs, self._identify_chunk, "lang_pred string, score double", keep)
 
@@ -148,8 +162,24 @@ def _by_family(languages: list[str], families: Mapping[str, Sequence[str]]) -> l
     return list(grouped.values())
 
 
+def _scripts_chunk(texts: pa.Array) -> list[list]:
+    return [[list(script_shares(text).items()) for text in texts.to_pylist()]]
+
+
+def _taught_scripts(sample: DataFrame) -> frozenset[str]:
+    shares = map_texts(sample, _scripts_chunk, "shares map<string, double>", ["lang"])
+    sums = (
+        shares.select("lang", F.explode("shares").alias("script", "share"))
+        .groupBy("lang", "script")
+        .agg(F.sum("share").alias("share"))
+        .withColumn("texts", F.sum("share").over(Window.partitionBy("lang")))
+    )
+    taught = sums.where(F.col("share") >= _MIN_SCRIPT_SHARE * F.col("texts"))
+    return frozenset(row.script for row in taught.collect())
+
+
 def _train_duels(
-    labelled: DataFrame, counts: DataFrame, duels: list[tuple[list[str], list[str]]], size: int
+    sample: DataFrame, duels: list[tuple[list[str], list[str]]], size: int
 ) -> np.ndarray:
     """A column of weights for each duel between two sets of languages."""
     weights = np.zeros((DIMENSIONS, len(duels)), np.float32)
@@ -161,8 +191,7 @@ def _train_duels(
         for side, languages in zip((1, -1), duel)
         for language in languages
     ]
-    roles = labelled.sparkSession.createDataFrame(pa.Table.from_pylist(roles))
-    sample = sample_per_class(labelled, counts, "lang", uniform("doc_id", "text"), size)
+    roles = sample.sparkSession.createDataFrame(pa.Table.from_pylist(roles))
     spread = sample.repartition("lang", "place")
     examples = map_texts(spread, _examples_chunk, "examples array<binary>", ["lang", "place"])
     machines = (
@@ -195,9 +224,12 @@ def fit_language_model(
     if sum(comb(len(candidates), 2) for candidates in fields) > MAX_MACHINES:
         raise ValueError(f"over {MAX_MACHINES} machines are needed; group languages in families")
     duels = [duel for candidates in fields for duel in combinations(candidates, 2)]
-    weights, contests = _train_duels(labelled, counts, duels, examples_per_side), []
+    draw = uniform("doc_id", "text")
+    sample = sample_per_class(labelled, counts, "lang", draw, examples_per_side)
+    sample = materialize(sample, "examples")
+    weights, contests = _train_duels(sample, duels, examples_per_side), []
     for candidates in fields:
         pairs = np.array(list(combinations(range(len(candidates)), 2)))
         own, weights = np.hsplit(weights, [len(pairs)])
         contests.append(Contest(pairs, np.ascontiguousarray(own)))
-    return LanguageModel(learned, contests[0], contests[1:])
+    return LanguageModel(learned, contests[0], contests[1:], _taught_scripts(sample))

@@ -97,6 +97,18 @@ def test_the_filter_keeps_whole_rows_of_known_languages(spark, model):
     assert model.keep_identified(docs, wanted=["it"]).count() == 1
 
 
+@pytest.mark.parametrize("taught", [["da", "es"], ["da", "sv", "es", "pt"]])
+def test_unknown_scripts_are_rejected_however_few_languages_are_taught(spark, taught):
+    # Made-up texts. A foreign quotation in one of them must not teach its script.
+    rows = [(n, prose(n, 60, SYLLABLES[lang]), lang) for lang in taught for n in range(20)]
+    rows += [(20, prose(20, 60, SYLLABLES["da"]) + " " + SYLLABLES["zz"], "da")]
+    rows += [(21, prose(21, 60, SYLLABLES["es"]) + " Łódź 東京", None)]
+    scripts = [SYLLABLES["zz"], "日本 語 の テキ スト", "κα λη με ρα", "مر حب ال عا", "한 국 어 말"]
+    foreign = [(100 + n, prose(n, 60, parts) + " que", None) for n, parts in enumerate(scripts)]
+    docs = documents(spark, rows + foreign)
+    assert_same_rows(fit_language_model(docs).keep_identified(docs), documents(spark, rows))
+
+
 @pytest.mark.parametrize("rows, expected", [([], ("und", 0.0)), ([(1, "abc", "en")], ("en", 1.0))])
 def test_no_language_or_only_one_to_learn(spark, rows, expected):
     learned = fit_language_model(documents(spark, rows))
