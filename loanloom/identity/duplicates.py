@@ -34,11 +34,12 @@ def _candidates(people: DataFrame) -> DataFrame:
     """Pairs of `key` and `other_key` under which two rows may match; none that do are missed.
 
     A form has only a handful of distinct names, however many people share a birth date, and only
-    two hashes per form are shuffled.
+    two hashes per form are shuffled. They must not be broadcast: Spark's estimate of their size
+    ignores that a name explodes into dozens of forms.
     """
     forms = _blanked_forms(people.select("key", "date_of_birth", "name").distinct())
     others = forms.where("NOT shortened").select("form", F.col("key").alias("other_key"))
-    similar = forms.join(others, "form").where("shortened OR key < other_key")
+    similar = forms.join(others.hint("merge"), "form").where("shortened OR key < other_key")
     equal = people.groupBy("key").count().where("count > 1").select("key", "key")
     return similar.select("key", "other_key").distinct().union(equal)
 
@@ -72,10 +73,11 @@ def duplicate_pairs(customers: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("key", F.xxhash64("date_of_birth", "name"))
     )
-    suspects = materialize(lookup_join(people, _candidates(people), "key"), "suspects")
-    others = people.toDF("other_id", "other_birth", "other_name", "other_key")
+    # People take far more memory than their compressed files suggest, so they are shuffled too.
+    suspects = lookup_join(people.hint("merge"), _candidates(people), "key")
+    others = people.toDF("other_id", "other_birth", "other_name", "other_key").hint("merge")
     return (
-        pairing_join(suspects, others, "other_key")
+        pairing_join(materialize(suspects, "suspects"), others, "other_key")
         .where(F.col("date_of_birth") == F.col("other_birth"))
         .withColumn("distance", _distance(F.col("name"), F.col("other_name")))
         .where((F.col("customer_id") != F.col("other_id")) & F.col("distance").isNotNull())

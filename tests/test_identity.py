@@ -4,10 +4,13 @@ from itertools import combinations, product
 
 from pyspark.sql import functions as F
 
+from loanloom.identity import duplicates
 from loanloom.identity.duplicates import duplicate_pairs
 from loanloom.identity.links import link_groups
 from loanloom.operators.skew import pairing_join
-from tests.support import frame, tuples
+from loanloom.sources.scratch import materialize
+from loanloom.sources.tables import read_table
+from tests.support import final_plan, frame, table_rows, tuples, write_tables
 
 
 def edits(first: str, second: str) -> int:
@@ -46,6 +49,27 @@ def test_very_long_names_match_wherever_their_one_edit_is(spark):
     ]
 
 
+def test_neither_people_nor_the_forms_of_their_names_are_broadcast(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def record_plan(rows, label):
+        plans.append(final_plan(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(duplicates, "materialize", record_plan)
+    people = table_rows(
+        "customer_id first_name last_name date_of_birth",
+        ("c1", "Ann", "Lee", "1980-01-01"),
+        ("c2", "Anne", "Lee", "1980-01-01"),
+        ("c3", "ANN", "Lee", "1980-01-01"),
+    )
+    customers = read_table(spark, write_tables(tmp_path, customers=people), "customers")
+    found = duplicate_pairs(customers)
+    plans.append(final_plan(found))
+    assert tuples(found) == [("c1", "c2", 1), ("c1", "c3", 0), ("c2", "c3", 1)]
+    assert [plan.count("BroadcastExchange") for plan in plans] == [0, 0]
+
+
 def test_the_pairs_of_one_shared_key_are_made_in_several_tasks(spark):
     left = spark.range(2000).withColumn("name", F.lit("placeholder"))
     pairs = pairing_join(left, left.withColumnRenamed("id", "other"), "name")
