@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanloom.operators.prefilter import possible_matches
 from loanloom.operators.reshape import union_all
 from loanloom.sources import folders
 from loanloom.sources.versions import VersionedTable, Versions
@@ -51,22 +52,25 @@ class BucketedTable(Versions):
         self.finish(version, json.dumps(note))
 
     def read(self, versions: Sequence[int], keys: DataFrame | None = None) -> DataFrame:
-        """The rows of some versions; with `keys`, only those in the buckets of these keys."""
+        """The rows of some versions; with `keys`, all rows of these keys and only a few others.
+
+        `keys` are read more than once, so they should be cheap to scan.
+        """
         notes = {version: json.loads(self.note(version)) for version in versions}
         # Bucket counts are powers of two, so the finest bucket of a key tells all the others.
         finest = max(note["buckets"] for note in notes.values())
-        wanted = range(finest)
-        if keys is not None and finest > 1:
-            wanted = [
-                bucket for (bucket,) in keys.select(self._bucket(finest)).distinct().collect()
-            ]
+        wanted, narrowed = range(finest), keys is not None and finest > 1
+        if narrowed:
+            wanted = dict(keys.groupBy(self._bucket(finest)).count().collect())
         paths = [
             f"{self.path(version)}/{_BUCKET}={bucket}"
             for version, note in notes.items()
             for bucket in {fine % note["buckets"] for fine in wanted} - set(note["empty"])
         ]
         schema = T.StructType.fromJson(notes[versions[0]]["schema"])
-        return self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        # A large batch touches every bucket, but still only a small share of the rows in them.
+        return possible_matches(rows, keys, self._key, sum(wanted.values())) if narrowed else rows
 
 
 def _runs_before(batch: int) -> list[int]:
@@ -118,7 +122,7 @@ class BatchLog:
         return last if earlier is None else self._merge(earlier.unionByName(last))
 
     def before(self, batch: int, keys: DataFrame | None = None) -> DataFrame | None:
-        """The unmerged rows before the newest batch: of `keys` and their buckets, if given."""
+        """The unmerged rows before the newest batch: of `keys` and a few others, if given."""
         return self._runs.read(_runs_before(batch), keys) if batch else None
 
     def _file(self, batch: int) -> None:

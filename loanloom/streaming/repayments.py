@@ -18,6 +18,7 @@ from loanloom.policy import DEFAULT_DAYS
 from loanloom.reports.delinquency import CELL, COUNTED_COLUMNS, delinquency_rates, with_rates
 from loanloom.reports.refresh import StoredLoans
 from loanloom.sources.keyed import BatchLog
+from loanloom.sources.scratch import tidy_scratch
 from loanloom.sources.tables import LoanBook
 from loanloom.sources.versions import VersionedTable
 from loanloom.streaming.live import LiveTable, PerKeyTable, event_position
@@ -75,12 +76,16 @@ class LiveDelinquencyRates(LiveTable):
     def _apply(self, changes: DataFrame, batch: int) -> None:
         fresh = self._changes.append(batch, _last_changes(changes))
         applied = self._changes.before(batch, keys=fresh)
-        counts = self._loans.counts(movements(fresh, applied, "repayment_id", COUNTED_COLUMNS))
-        if batch:
-            counts = counts.unionByName(self._rates.read([batch - 1]).select(counts.columns))
-            counts = counts.groupBy(*CELL).agg(F.sum("count").alias("count")).where("count > 0")
-            self._rates.expire(batch - 1)
-        self._rates.write(batch, with_rates(counts))
+        # Movements are netted before they are stored: Spark 4.1 can't plan a write of bare ones.
+        moved = movements(fresh, applied, "repayment_id", COUNTED_COLUMNS)
+        moved = moved.groupBy(*COUNTED_COLUMNS).agg(F.sum("weight").alias("weight"))
+        with tidy_scratch(self.spark):
+            counts = self._loans.counts(moved)
+            if batch:
+                counts = counts.unionByName(self._rates.read([batch - 1]).select(counts.columns))
+                counts = counts.groupBy(*CELL).agg(F.sum("count").alias("count")).where("count > 0")
+                self._rates.expire(batch - 1)
+            self._rates.write(batch, with_rates(counts))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         changes = stream.select("repayment_id", *CHANGE_ORDER, "op", *COUNTED_COLUMNS)

@@ -9,6 +9,7 @@ from loanloom import layouts
 from loanloom.analytics import performance
 from loanloom.analytics.borrowers import credit_history
 from loanloom.ingest.records import checked_exports
+from loanloom.operators import prefilter
 from loanloom.quality.cleanse import repayment_verdicts
 from loanloom.reports import customers, delinquency, facts
 from loanloom.reports.refresh import DelinquencyRefresh
@@ -137,3 +138,31 @@ def test_a_small_batch_reads_about_as_much_when_the_history_is_ten_times_longer(
     # Buckets and Parquet pages are scaled down along with the history.
     with settings(spark, {ROWS_PER_BUCKET_SETTING: 1000, "parquet.page.row.count.limit": 100}):
         assert rows_read(39_000) <= 1.5 * rows_read(3_900)
+
+
+def test_a_refresh_that_touches_every_bucket_shuffles_no_more_in_a_larger_book(spark, tmp_path):
+    def bytes_shuffled(history: int) -> int:
+        past = made_up_log(spark, 0, history)
+        loan = {"application_status": F.lit("Approved"), "product_type": F.lit("Auto")}
+        book = LoanBook(past.select("customer_id").distinct(), past.withColumns(loan), past)
+        counts = DelinquencyRefresh(book, f"{tmp_path}/{history}")
+        counts.refresh(past.where("change_id % 2 = 0"))
+        counts.refresh(made_up_log(spark, history, 2))
+        later = {"op": F.lit("delete"), "change_id": F.col("change_id") + 10**6}
+        with spark_work(spark) as work:
+            refreshed = counts.refresh(made_up_log(spark, 0, 1000).withColumns(later))
+        assert tuples(refreshed.agg(F.sum("count"))) == [(history + 2 - 1000,)]
+        return work["bytes_shuffled"]
+
+    large = {ROWS_PER_BUCKET_SETTING: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, large):
+        assert bytes_shuffled(30_000) <= 1.5 * bytes_shuffled(3_000)
+
+
+@pytest.mark.parametrize("max_words, most_others", [(1 << 20, 400), (1, 19_600)])
+def test_a_prefilter_loses_no_match_however_full_it_is(spark, monkeypatch, max_words, most_others):
+    monkeypatch.setattr(prefilter, "_MAX_WORDS", max_words)
+    rows = spark.range(20_000).selectExpr("id", "string(nullif(id div 2, 0)) AS name")
+    wanted = rows.where("id < 400")
+    passed = tuples(prefilter.possible_matches(rows, wanted, "name", 200))
+    assert passed[:400] == tuples(wanted) and len(passed) <= 400 + most_others
