incremental_delinquency_refresh: look up all months at once

Symptom: Every waiting month scanned the whole change log, the extract and the loans again, and shuffled the change history twice.
Evidence: Four months over 1.03 million repayments read 12,470,641 rows in 60 scans and 104 stages; the log was scanned five times and the filed extract five times.
Fix: A run files the log by month in one scan and works out the steps of all its months in one lookup and one shuffle of the history. Each month still stores its own changes and counts, and a stopped run resumes at its first unfinished month.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 646 -> 647 s, shuffle 2.80 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 2.93 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1834 -> 1668 s, shuffle 17.13 -> 15.90 GB, spill 0.00 -> 0.00 GB, read 39.90 -> 17.47 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 586 -> 508 s, shuffle 2.70 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 2.79 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -1,6 +1,7 @@
 """Keeping the delinquency counts current from the change log, without recounting the book."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from hashlib import sha256
@@ -19,13 +20,16 @@ from loanloom.reports.delinquency import CELL, COUNTED_COLUMNS, bucket_counts, l
 from loanloom.session import for_each
 from loanloom.sources import folders
 from loanloom.sources.keyed import BatchLog, BucketedTable
-from loanloom.sources.scratch import materialize, tidy_scratch
+from loanloom.sources.scratch import materialize, scratch_folder, tidy_scratch
 from loanloom.sources.tables import LoanBook
 from loanloom.sources.versions import VersionedTable
 
 MONTH = "refresh_month"
 
 _KEY = "repayment_id"
+# The month whose refresh makes a step. A late change makes steps in later months too.
+_MADE_BY = "made_by"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredLoans:
@@ -58,12 +62,21 @@ class StoredLoans:
         return bucket_counts(moved, self._table.read([0], keys=moved), F.col("weight"), by)
 
 
+@dataclass
+class _Backlog:
+    """What the months of one run share: each one's last changes, and the steps that these make."""
+
+    changes: DataFrame
+    steps: DataFrame | None = None
+
+
 class DelinquencyRefresh:
     """Delinquency counts as they stood at the end of each month in which changes were received.
 
-    A refresh applies changes of one month, and is finished once its counts are stored. It reads
-    only the earlier rows of the repayments that it touches. Changes may be offered again or out of
-    order: one that lands after its month was refreshed corrects that month and all later ones.
+    A refresh applies changes of one month, and is finished once its counts are stored. A run reads
+    only the earlier rows of the repayments that it touches, and only once for all its months.
+    Changes may be offered again or out of order: one that lands after its month was refreshed
+    corrects that month and all later ones.
 
     `book` is the extract on which the log builds, and must be the same in every run.
     """
@@ -79,8 +92,9 @@ class DelinquencyRefresh:
 
     def refresh(self, changes: DataFrame) -> DataFrame:
         """Apply the changes month by month, and return the counts of every month so far."""
-        for stage in self._stages(changes).values():
-            stage()
+        with tidy_scratch(self._spark):
+            for stage in self._stages(changes).values():
+                stage()
         return self.read()
 
     def catch_up(self, change_log: str) -> DataFrame:
@@ -96,7 +110,8 @@ class DelinquencyRefresh:
             paths = [folders.literal_path(file["file_path"]) for file in files]
             changes = self._spark.read.schema(layouts.REPAYMENT_CHANGES).parquet(*paths)
             progress = f"{self._folder}/progress/{sha256(repr(files).encode()).hexdigest()}"
-            run_stages(self._spark, progress, self._stages(changes))
+            with tidy_scratch(self._spark):
+                run_stages(self._spark, progress, self._stages(changes))
             self._consumed.publish(consumed.union(self._spark.createDataFrame(waiting)))
         return self.read()
 
@@ -109,66 +124,115 @@ class DelinquencyRefresh:
         return monthly.select(MONTH, *CELL, "count", rate.alias("delinquency_rate"))
 
     def _stages(self, changes: DataFrame) -> dict[str, Callable[[], None]]:
-        dated = changes.withColumn(MONTH, month_start(utc_day("received_at")))
-        months = sorted(month for (month,) in dated.select(MONTH).distinct().collect())
-        return {str(month): partial(self._refresh_month, dated, month) for month in months}
+        months, last_changes = _filed_by_month(changes)
+        backlog = _Backlog(last_changes)
+        return {str(month): partial(self._refresh_month, backlog, month) for month in months}
 
-    def _refresh_month(self, changes: DataFrame, month: date) -> None:
+    def _refresh_month(self, backlog: _Backlog, month: date) -> None:
         number = self._changes.length()
         if number and not self._counts.is_finished(number - 1):
-            self._store_counts(number - 1, self._changes.last_batch())
-        last = F.max(packed_change(COUNTED_COLUMNS)).alias("change")
-        fresh = changes.where(F.col(MONTH) == month).groupBy(_KEY, MONTH).agg(last)
-        append = partial(self._changes.append, number, fresh)
-        jobs = [append, self._loans.store, self._file_extract]
-        self._store_counts(number, for_each(self._spark, jobs, lambda job: job())[append])
+            stopped = self._changes.last_batch()
+            steps = self._steps(number - 1, stopped)
+            self._store_counts(number - 1, stopped.select(MONTH).limit(1), steps)
+        append = partial(self._changes.append, number, backlog.changes.where(F.col(MONTH) == month))
+        for_each(self._spark, [append, self._loans.store, self._file_extract], lambda job: job())
+        if backlog.steps is None:
+            # A run that resumes starts at its first unfinished month.
+            waiting = backlog.changes.where(F.col(MONTH) >= month)
+            backlog.steps = materialize(self._steps(number, waiting), "steps")
+        refreshed = self._spark.range(1, numPartitions=1).select(F.lit(month).alias(MONTH))
+        self._store_counts(number, refreshed, backlog.steps.where(F.col(_MADE_BY) == month))
 
     def _file_extract(self) -> None:
         if not self._filed_extract.is_finished(0):
             self._filed_extract.write(0, self._extract, self._extract.count())
 
-    def _store_counts(self, number: int, fresh: DataFrame) -> None:
+    def _steps(self, number: int, fresh: DataFrame) -> DataFrame:
+        """The `step` per month and cell that each refresh from `number` on makes."""
         self._file_extract()
         extract = self._filed_extract.read([0], keys=fresh)
         moved = _movements(fresh, self._changes.before(number, keys=fresh), extract)
-        parts = [fresh.select(MONTH).limit(1)]
+        return self._loans.counts(moved, [_MADE_BY, MONTH]).withColumnRenamed("count", "step")
+
+    def _store_counts(self, number: int, refreshed: DataFrame, steps: DataFrame) -> None:
         if number:
-            parts.append(self._counts.read([number - 1]).drop("count"))
+            so_far = self._counts.read([number - 1]).drop("count")
         else:
             opening = self._loans.full_counts(self._filed_extract.read([0]))
-            parts.append(opening.withColumnRenamed("count", "step"))
-        with tidy_scratch(self._spark):
-            parts.append(self._loans.counts(moved, [MONTH]).withColumnRenamed("count", "step"))
-            self._counts.write(number, _accumulate(union_all(parts)))
+            so_far = opening.withColumnRenamed("count", "step")
+        self._counts.write(number, _accumulate(union_all([refreshed, so_far, steps])))
         self._counts.expire(number - 1)
 
 
-def _movements(fresh: DataFrame, applied: DataFrame | None, extract: DataFrame) -> DataFrame:
-    """Repayments with the `weight` by which the fresh changes alter their count from a month on."""
+def _filed_by_month(changes: DataFrame) -> tuple[list[date], DataFrame]:
+    """The months of a log, and each repayment's last `change` in each of them, from one scan.
+
+    The changes go to scratch space in a folder per month, so that a month reads only its own.
+    """
+    spark = changes.sparkSession
+    dated = changes.withColumn(MONTH, month_start(utc_day("received_at")))
+    last = dated.groupBy(MONTH, _KEY).agg(F.max(packed_change(COUNTED_COLUMNS)).alias("change"))
+    folder = scratch_folder(spark, "last_changes")
+    last.write.partitionBy(MONTH).parquet(folder)
+    names = [name.partition("=")[2] for name in folders.subfolders(spark, folder) if "=" in name]
+    months = [None if name == _NULL_PARTITION else date.fromisoformat(name) for name in names]
+    stored = spark.read.schema(last.schema).parquet(folder)
+    return sorted(months), stored.select(_KEY, MONTH, "change")
+
+
+def _states(fresh: DataFrame, applied: DataFrame | None) -> DataFrame:
+    """A repayment's last change at the `start` and `end` of each month that a refresh alters.
+
+    `start_so_far` and `end_so_far` are the same before that refresh. Each month of fresh changes
+    is one refresh, which builds on the applied changes and on the fresh ones of earlier months.
+    """
     history = fresh.withColumn("is_fresh", F.lit(True))
     if applied is not None:
         history = union_all([history, applied])
     # A repayment has a row per refresh at most, so one shuffle by its id serves all steps here.
     history = history.repartition(_KEY)
     monthly = history.groupBy(_KEY, MONTH).agg(
-        F.max("change").alias("now"),
-        F.max(F.when(F.col("is_fresh").isNull(), F.col("change"))).alias("so_far"),
+        F.max(F.when(F.col("is_fresh"), F.col("change"))).alias("fresh"),
+        F.max(F.when(F.col("is_fresh").isNull(), F.col("change"))).alias("applied"),
     )
-    # A month's step is its last change less the one before. The step known so far is taken back.
     up_to = Window.partitionBy(_KEY).orderBy(MONTH).rowsBetween(Window.unboundedPreceding, 0)
     before = up_to.rowsBetween(Window.unboundedPreceding, -1)
-    terms = [("now", up_to, 1), ("now", before, -1), ("so_far", up_to, -1), ("so_far", before, 1)]
-    states = F.array(*[F.max(known).over(frame) for known, frame, _ in terms])
-    signed = [(F.col("states")[at], sign) for at, (*_, sign) in enumerate(terms)]
-    altered = F.slice("states", 1, 2) != F.slice("states", 3, 2)
-    monthly = monthly.select(_KEY, MONTH, states.alias("states")).where(altered)
+    monthly = monthly.withColumns(
+        {
+            "applied_at_start": F.max("applied").over(before),
+            "applied_at_end": F.max("applied").over(up_to),
+            "earlier_fresh": F.max("fresh").over(before),
+        }
+    )
+    # A refresh bears on its own month, and on the later ones in which the repayment has a change.
+    refresh = F.struct(F.col(MONTH).alias(_MADE_BY), "fresh", "earlier_fresh")
+    refreshes = F.collect_list(F.when(F.col("fresh").isNotNull(), refresh)).over(up_to)
+    fresh_at_start = F.when(F.col(_MADE_BY) < F.col(MONTH), F.col("fresh"))
+    return (
+        monthly.withColumn("refreshes", refreshes)
+        .select(_KEY, MONTH, "applied_at_start", "applied_at_end", F.inline("refreshes"))
+        .withColumn("start_so_far", F.greatest("applied_at_start", "earlier_fresh"))
+        .withColumn("end_so_far", F.greatest("applied_at_end", "earlier_fresh"))
+        .withColumn("start", F.greatest("start_so_far", fresh_at_start))
+        .withColumn("end", F.greatest("end_so_far", "fresh"))
+        .where("NOT (start <=> start_so_far AND end <=> end_so_far)")
+    )
+
 
+def _movements(fresh: DataFrame, applied: DataFrame | None, extract: DataFrame) -> DataFrame:
+    """Repayments with the `weight` by which each refresh alters their count from a month on."""
+    monthly = _states(fresh, applied)
+    # A month's step is its last change less the one before. The step known so far is taken back.
+    signs = {"end": 1, "start": -1, "end_so_far": -1, "start_so_far": 1}
+    signed = [(F.col(state), sign) for state, sign in signs.items()]
     changed = F.inline(F.array(*[movement(state, COUNTED_COLUMNS, sign) for state, sign in signed]))
     # While a repayment has had no change, its rows in the extract count.
-    unchanged = add_up(state.isNull().cast("int") * sign for state, sign in signed).alias("weight")
-    first_changes = monthly.select(_KEY, MONTH, unchanged).where("weight != 0")
+    unchanged = add_up(state.isNull().cast("int") * sign for state, sign in signed)
+    # Blanking the other ids, rather than filtering them, lets both halves share one shuffle.
+    first_id = F.when(unchanged != 0, F.col(_KEY)).alias(_KEY)
+    first_changes = monthly.select(first_id, _MADE_BY, MONTH, unchanged.alias("weight"))
     replaced = lookup_join(extract, first_changes, _KEY).drop(_KEY)
-    return monthly.select(MONTH, changed).where("weight != 0").unionByName(replaced)
+    return monthly.select(_MADE_BY, MONTH, changed).where("weight != 0").unionByName(replaced)
 
 
 def _accumulate(steps: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from decimal import Decimal
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +12,12 @@ from loanloom import layouts
 from loanloom.reports import customers, delinquency, facts, monitoring, printout, queries, refresh
 from loanloom.reports.insights import report_insights
 from loanloom.sources.catalog import database_over
-from loanloom.sources.tables import read_book, read_table
+from loanloom.sources.tables import LoanBook, read_book, read_table
+from loanloom.sources.versions import VersionedTable
 from tests.support import (
     Interrupted,
     assert_matches_sql,
+    frame,
     interrupt,
     records,
     table_rows,
@@ -166,6 +169,52 @@ def test_changes_that_land_late_are_counted_and_finished_months_are_not_redone(
     assert_matches_sql(run(), "incremental_delinquency_refresh", messy)
 
 
+def test_months_refreshed_in_one_run_store_what_a_run_for_each_stores(spark, tmp_path, monkeypatch):
+    # Made-up rows with null and repeated ids, a resent change and a month that alters nothing.
+    loan = {"customer_id": "c", "product_type": "Auto", "application_status": "Approved"}
+    extract = [("r1", "a", 0), ("r1", "a", 5), ("r2", "a", None), (None, "a", 0), ("r3", None, 0)]
+    changes = [
+        (2, "2025-07-01", "update", "r1", "a", 40),
+        (2, "2025-07-01", "update", "r1", "a", 40),
+        (3, "2025-07-02", "insert", None, "a", 70),
+        (4, "2025-08-01", "update", None, "a", 100),
+        (5, "2025-08-02", "update", "r2", "a", 5),
+        (8, "2025-08-03", "update", "r1", "a", 70),
+        (6, "2025-09-01", "delete", "r2", None, None),
+        (7, "2025-09-02", "delete", "r1", None, None),
+        (1, "2025-10-01", "update", "r1", "a", 0),
+    ]
+    columns = "repayment_id loan_id days_past_due"
+    book = LoanBook(
+        frame(spark, "customers", [{"customer_id": "c"}]),
+        frame(spark, "loan_applications", [{"application_id": "a", **loan}]),
+        frame(spark, "loan_repayments", table_rows(columns, *extract)),
+    )
+    logged = table_rows(f"change_id received_at op {columns}", *changes)
+    log = frame(spark, "repayment_changes", [{"changed_at": "2025-07-01", **row} for row in logged])
+    monkeypatch.setattr(VersionedTable, "expire", lambda *_: None)
+
+    def versions(store: str, *runs: list[int]) -> list[list[tuple]]:
+        counts = refresh.DelinquencyRefresh(book, f"{tmp_path}/{store}")
+        for months in runs:
+            counts.refresh(log.where(F.month("received_at").isin(months)))
+        stored = VersionedTable(spark, f"{tmp_path}/{store}/counts")
+        return [tuples(stored.read([version])) for version in stored.versions()]
+
+    together = versions("together", [9], [7, 8, 10])
+    assert together == versions("singly", [9], [7], [8], [10])
+    counts = {(day.month, bucket): n for day, _, bucket, _, n in together[-1] if day and n}
+    assert counts == {
+        **{(7, "Current"): 2, (7, "30-59 Days"): 1, (7, "60-89 Days"): 1, (8, "1-29 Days"): 1},
+        **dict.fromkeys(product([8, 9, 10], ["Current", "60-89 Days", "90+ Days"]), 1),
+    }
+
+
+def test_changes_that_were_never_received_refresh_no_month(spark, empty, tmp_path):
+    log = frame(spark, "repayment_changes", [{"repayment_id": "r1"}, {}])
+    assert refresh.DelinquencyRefresh(read_book(spark, empty), str(tmp_path)).refresh(log).isEmpty()
+
+
 def test_the_suggestions_of_the_one_call_query_run_in_its_session(spark, small_book):
     suggested = queries.report_insights(spark, small_book).where("kind = 'question'").collect()
     assert suggested and all(spark.sql(row.query).count() for row in suggested)

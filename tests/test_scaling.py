@@ -159,6 +159,23 @@ def test_a_refresh_that_touches_every_bucket_shuffles_no_more_in_a_larger_book(s
         assert bytes_shuffled(30_000) <= 1.5 * bytes_shuffled(3_000)
 
 
+def test_a_refresh_of_many_months_reads_about_as_much_as_one_of_a_single_month(spark, tmp_path):
+    past = made_up_log(spark, 0, 10_000)
+    loan = {"application_status": F.lit("Approved"), "product_type": F.lit("Auto")}
+    book = LoanBook(past.select("customer_id").distinct(), past.withColumns(loan), past)
+
+    def rows_read(months: int) -> int:
+        received = F.expr(f"received_at + make_ym_interval(0, int(change_id % {months}))")
+        log = made_up_log(spark, 0, 2000).withColumn("received_at", received)
+        with spark_work(spark) as work:
+            refreshed = DelinquencyRefresh(book, f"{tmp_path}/{months}").refresh(log)
+        assert tuples(refreshed.agg(F.sum("count"))) == [(months * 10_000,)]
+        return work["rows_read"]
+
+    with settings(spark, {ROWS_PER_BUCKET_SETTING: 4000}):
+        assert rows_read(5) <= 1.2 * rows_read(1)
+
+
 @pytest.mark.parametrize("max_words, most_others", [(1 << 20, 400), (1, 19_600)])
 def test_a_prefilter_loses_no_match_however_full_it_is(spark, monkeypatch, max_words, most_others):
     monkeypatch.setattr(prefilter, "_MAX_WORDS", max_words)
