warehouse_format_transfer: check each stage while copying it on

Symptom: The source and the ORC and JSON copies were each read twice, once for their checksum and figures and once for the next copy.
Evidence: 1,304,414 input rows became 11,739,726 rows read in 27 scans and 53 stages, with seven passes over each table for its three copies.
Fix: Checksum and figures are observed on the scan that writes the next files; the last stage and copies to connectors keep a scan of their own. A faulty stage still fails the job under its name, but now only after the stage that follows it has been written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 881 -> 762 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.42 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 114 -> 114 MB; at 6 GB of input CPU 3191 -> 2541 s, shuffle 2.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 22.74 -> 14.51 GB, longest task 34 -> 38 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 814 -> 829 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.28 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -1,8 +1,10 @@
 """Copying the main tables between any two systems, and proving that every value survived."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,24 +18,47 @@ from loanloom.session import for_each
 from loanloom.sources.systems import System
 
 
-def _measured(table: str, rows: DataFrame) -> DataFrame:
-    """A table's control figures and `checksum` as one row, worked out now and only once."""
+def _figures(table: str, rows: DataFrame) -> dict[str, Column]:
+    """Aggregates: a table's control figures."""
     texts, dates = (columns_of_type(rows, kind) for kind in (T.StringType, T.DateType))
+    empty_cells = add_up(F.col(name).eqNullSafe("").cast("int") for name in texts)
+    text_length = add_up(F.zeroifnull(F.length(name)).cast("long") for name in texts)
+    return {
+        "row_count": F.count("*"),
+        "null_cells": count_total(null_cells(rows.columns)),
+        "empty_cells": count_total(empty_cells),
+        "text_length": count_total(text_length),
+        "amount_total": F.sum(amount_of(table)),
+        "first_date": F.min(F.array_min(F.array(*dates))),
+        "last_date": F.max(F.array_max(F.array(*dates))),
+    }
 
-    def total(figure: Column, name: str) -> Column:
-        return count_total(figure).alias(name)
 
-    figures = rows.agg(
-        F.count("*").alias("row_count"),
-        total(null_cells(rows.columns), "null_cells"),
-        total(add_up(F.col(name).eqNullSafe("").cast("int") for name in texts), "empty_cells"),
-        total(add_up(F.zeroifnull(F.length(name)).cast("long") for name in texts), "text_length"),
-        F.sum(amount_of(table)).alias("amount_total"),
-        F.min(F.array_min(F.array(*dates))).alias("first_date"),
-        F.max(F.array_max(F.array(*dates))).alias("last_date"),
-        wide_checksum(rows).alias("checksum"),
-    )
-    return rows.sparkSession.createDataFrame(figures.toArrow(), figures.schema)
+def _summary(rows: DataFrame, figures: Mapping[str, Column]) -> list[Column]:
+    """Aggregates: the `checksum`, and the figures as text, which no change of calendar shifts."""
+    texts = [figure.cast("string").alias(name) for name, figure in figures.items()]
+    return [wide_checksum(rows).alias("checksum"), *texts]
+
+
+def _measured(rows: DataFrame, summary: Sequence[Column]) -> dict:
+    return rows.agg(*summary).first().asDict()
+
+
+def _copied(
+    table: str, rows: DataFrame, target: System, summary: Sequence[Column]
+) -> tuple[dict, DataFrame]:
+    """Overwrite a table with the rows; return their summary, and the copy as it reads back."""
+    if not target.is_files():
+        # A connector may run the plan more than once, or where Spark can't observe it.
+        return _measured(rows, summary), target.overwrite(table, rows)
+    seen = Observation()
+    copy = target.overwrite(table, rows.observe(seen, *summary))
+    return seen.get, copy
+
+
+def _as_frame(spark: SparkSession, texts: Mapping[str, str], layout: T.StructType) -> DataFrame:
+    columns = {name: pa.array([texts[name]], pa.string()) for name in layout.names}
+    return layouts.conform(spark.createDataFrame(pa.table(columns)), layout)
 
 
 def transfer_warehouse(
@@ -42,20 +67,27 @@ def transfer_warehouse(
     """Overwrite the three tables in each stage from the one before it, and return control figures.
 
     The figures are those of each `table_name` as its `stage` reads it back. The job fails at the
-    first copy whose rows aren't exactly those of the source.
+    first copy whose rows aren't exactly those of the source. Where a stage is copied on to files,
+    the same scan checks it, so after a failure the stage behind the faulty one is overwritten too.
     """
     systems = [source, *stages.values()]
     if len({system.places() for system in systems}) < len(systems):
         raise ValueError("a copy would overwrite the tables that it comes from")
+    first, *later = stages.values()
 
     def transfer(table: str) -> DataFrame:
-        rows, figures = source.read(spark, table, layouts.BOOK[table]), {}
-        (expected,) = rows.agg(wide_checksum(rows)).first()
-        for stage, target in stages.items():
-            rows = target.overwrite(table, rows)
-            figures[stage] = _measured(table, rows)
-            if figures[stage].first().checksum != expected:
+        rows, reported = source.read(spark, table, layouts.BOOK[table]), {}
+        figures = _figures(table, rows)
+        layout, summary = rows.agg(*figures.values()).toDF(*figures).schema, _summary(rows, figures)
+        expected, rows = _copied(table, rows, first, _summary(rows, {}))
+        for stage, onward in zip_longest(stages, later):
+            if onward is None:
+                found = _measured(rows, summary)
+            else:
+                found, rows = _copied(table, rows, onward, summary)
+            if found["checksum"] != expected["checksum"]:
                 raise ReconciliationError(f"{table} has changed on its way to the stage {stage}")
-        return stack("stage", figures).drop("checksum")
+            reported[stage] = _as_frame(spark, found, layout)
+        return stack("stage", reported)
 
     return stack("table_name", for_each(spark, layouts.BOOK, transfer))

@@ -14,6 +14,7 @@ from loanloom import layouts
 
 # File formats that don't store their columns' types, and have to be told them.
 _UNTYPED_FORMATS = ("csv", "json", "xml")
+_FILE_FORMATS = (*_UNTYPED_FORMATS, "avro", "orc", "parquet")
 _TABLE_PLACEHOLDER = "{table}"
 
 
@@ -41,6 +42,10 @@ class System:
         name, *options = shlex.split(description)
         return cls(name, dict(option.split("=", 1) for option in options))
 
+    def is_files(self) -> bool:
+        """Whether Spark's own file writer stores its tables, rather than a connector."""
+        return self.format.lower() in _FILE_FORMATS
+
     def places(self) -> frozenset[str]:
         """The values of the options that say where its tables are."""
         return frozenset(

@@ -1,5 +1,7 @@
 """Keeping up a migrated warehouse: transfers, deliveries, compaction and the cutover."""
 
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -24,7 +26,10 @@ from tests.support import (
     delivery,
     frame,
     interrupt,
+    spark_work,
+    table_rows,
     tuples,
+    write_tables,
 )
 
 
@@ -48,6 +53,45 @@ def test_a_format_that_loses_values_fails_the_transfer(spark, messy, tmp_path):
         transfer_warehouse(spark, lossy, {"same": System("orc", lossy.options)})
 
 
+@pytest.mark.parametrize("are_files, passes", [(True, 3), (False, 5)])
+def test_a_stage_is_checked_by_the_scan_that_copies_it_on_to_files(
+    spark, tmp_path, monkeypatch, are_files, passes
+):
+    # Made-up rows: repeated, all null, and with a day that the calendar reform skipped.
+    people = [("c", "", "1582-10-10"), ("c", "", "1582-10-10"), (None, " é\n", "9999-12-31"), ()]
+    folder = write_tables(
+        tmp_path,
+        customers=table_rows("customer_id first_name date_of_birth", *people),
+        loan_repayments=table_rows("amount_paid", ("99999999.99",), ("0.02",), ()),
+    )
+    source = System("parquet", {"path": f"{folder}/{{table}}.parquet"})
+    formats = ("json", "parquet")
+    stages = {name: System(name, {"path": f"{folder}/{name}/{{table}}"}) for name in formats}
+    if not are_files:
+        monkeypatch.setattr(System, "is_files", lambda _: False)
+    with spark_work(spark) as work:
+        figures = transfer_warehouse(spark, source, stages)
+    expected = [
+        ("customers", 4, 24, 2, 5, None, date(1582, 10, 10), date.max),
+        ("loan_applications", 0, 0, 0, 0, None, None, None),
+        ("loan_repayments", 3, 19, 0, 0, Decimal("100000000.01"), None, None),
+    ]
+    assert tuples(figures) == [(name, stage, *rest) for name, *rest in expected for stage in stages]
+    assert work["rows_read"] == passes * 7
+
+
+def test_a_faulty_stage_in_the_middle_is_named_and_ends_the_transfer(spark, messy, tmp_path):
+    source = System("parquet", {"path": f"{messy}/{{table}}.parquet"})
+    options = {"months": {"dateFormat": "yyyy-MM"}, "next": {}, "last": {}}
+    stages = {
+        name: System("json", {"path": f"{tmp_path}/{name}/{{table}}", **own})
+        for name, own in options.items()
+    }
+    with pytest.raises(ReconciliationError, match="months"):
+        transfer_warehouse(spark, source, stages)
+    assert not (tmp_path / "last").exists()
+
+
 def test_the_rates_job_reads_and_writes_by_format(spark, messy, tmp_path):
     source = System("parquet", {"path": f"{messy}/{{table}}.parquet"})
     target = System("json", {"path": f"{tmp_path}/{{table}}", "compression": "gzip"})
