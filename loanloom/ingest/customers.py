@@ -1,5 +1,7 @@
 """Maintaining customers from delivered files: their latest details, and their history."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def delivered_versions(lines: DataFrame) -> DataFrame:
     return valid.select(*layouts.CUSTOMERS.names, *DELIVERY_ORDER)
 
 
+def parse_once(lines: DataFrame, persist: Callable[[DataFrame], DataFrame]) -> None:
+    """Persist the parsed lines, so that `rejected_lines` and `delivered_versions` share them."""
+    persist(_customer_records(lines))
+
+
 def upserted(customers: DataFrame, versions: DataFrame) -> DataFrame:
     """Customers after each id's last version has replaced all its rows, with the `action` taken."""
     latest = last_per_key(versions, ["customer_id"], DELIVERY_ORDER).drop(*DELIVERY_ORDER)

@@ -3,7 +3,7 @@
 A row's state is always its last change by `CHANGE_ORDER`, so arrival and repeats can't matter.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +21,23 @@ def is_live() -> Column:
 
 
 def merge_changes(
-    state: DataFrame, changes: DataFrame, key: str, order: Sequence[str] = CHANGE_ORDER
+    state: DataFrame,
+    changes: DataFrame,
+    key: str,
+    order: Sequence[str] = CHANGE_ORDER,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """The state after the changes: one row per changed key, and all other rows as they were.
 
     The result keeps all columns of each row's change (null while untouched) and keeps deleted keys
-    as tombstones, so that an older change in a later log can't undo a newer one.
+    as tombstones, so that an older change in a later log can't undo a newer one. Each key's last
+    change is used twice, and `keep` may store these so that the log is reduced only once.
     """
     untouched = state
     if order[-1] in state.columns:
         untouched = state.where(F.col(order[-1]).isNull())
         changes = changes.unionByName(state.where(F.col(order[-1]).isNotNull()))
-    latest = last_per_key(changes, [key], order)
+    latest = keep(last_per_key(changes, [key], order))
     return union_all([lookup_join(untouched, latest.select(key), key, "anti"), latest])
 
 

@@ -1,11 +1,14 @@
 """The last step of a migration: catching up with the feeds, and publishing everything at once."""
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.ingest.customers import DELIVERY_ORDER, delivered_versions, rejected_lines
+from loanloom.ingest.customers import DELIVERY_ORDER, delivered_versions, parse_once, rejected_lines
 from loanloom.operators.changes import CHANGE_ORDER, is_live, merge_changes
 from loanloom.operators.reshape import union_all
 from loanloom.operators.skew import lookup_join
@@ -19,6 +22,8 @@ from loanloom.sources.versions import Versions
 QUARANTINE_TABLE = "customer_quarantine"
 REVERSALS_TABLE = "reversed_repayments"
 
+_COALESCE_PERSISTED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 # What the status log says about an application.
 _LOGGED = (
     "customer_id",
@@ -52,7 +57,10 @@ def amended_applications(applications: DataFrame, changes: DataFrame) -> DataFra
     latest = changes.groupBy("application_id").agg(change)
     known = applications.select("application_id").distinct()
     added = latest.join(known, "application_id", "anti").select("application_id", "change.*")
-    rows = union_all([lookup_join(applications, latest, "application_id", "left"), added])
+    # With the bare id, this join would push a null filter into a scan of the log of its own.
+    changed_id = F.when(F.col("change").isNotNull(), F.col("application_id"))
+    lookup = latest.withColumn("application_id", changed_id)
+    rows = union_all([lookup_join(applications, lookup, "application_id", "left"), added])
     is_newer = F.coalesce(
         F.col("change.last_change") > F.col("last_change"), F.col("change").isNotNull()
     )
@@ -70,6 +78,21 @@ def published_folder(spark: SparkSession, store: str) -> str | None:
     return None if newest is None else editions.path(newest)
 
 
+@contextmanager
+def _kept_on_disk(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that persists rows until the block ends, taking no memory from the tasks."""
+    with ExitStack() as undo:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            undo.callback(rows.unpersist)
+            return rows.persist(StorageLevel.DISK_ONLY)
+
+        # Otherwise even a few persisted rows are written as one file per shuffle partition.
+        undo.callback(spark.conf.set, _COALESCE_PERSISTED, spark.conf.get(_COALESCE_PERSISTED))
+        spark.conf.set(_COALESCE_PERSISTED, True)
+        yield keep
+
+
 def cut_over(extract: LoanBook, feeds: Feeds, store: str) -> str:
     """Publish the updated tables with both reports as a new edition, and return its folder.
 
@@ -83,25 +106,22 @@ def cut_over(extract: LoanBook, feeds: Feeds, store: str) -> str:
         customers, applications, *stored = (spark.read.parquet(f"{last}/{name}") for name in names)
         repayments, quarantine = union_all(stored[:2]), quarantine.unionByName(stored[2]).distinct()
 
-    versions = delivered_versions(feeds.customer_lines)
-    repayments = merge_changes(
-        repayments, feeds.repayment_changes.drop("received_at"), "repayment_id"
-    )
     editions = Versions(spark, store)
     folder = editions.begin(edition := editions.unused())
 
     def write(tables: dict[str, DataFrame]) -> None:
         for_each(spark, tables, lambda name: write_folder(tables[name], f"{folder}/{name}"))
 
-    write(
-        {
-            "customers": merge_changes(customers, versions, "customer_id", DELIVERY_ORDER),
-            "loan_applications": amended_applications(applications, feeds.application_changes),
-            "loan_repayments": repayments.where(is_live()),
-            REVERSALS_TABLE: repayments.where(~is_live()),
-            QUARANTINE_TABLE: quarantine,
-        }
-    )
+    with _kept_on_disk(spark) as keep:
+        parse_once(feeds.customer_lines, keep)
+        versions = delivered_versions(feeds.customer_lines)
+        customers = merge_changes(customers, versions, "customer_id", DELIVERY_ORDER)
+        applications = amended_applications(applications, feeds.application_changes)
+        changes = feeds.repayment_changes.drop("received_at")
+        repayments = merge_changes(repayments, changes, "repayment_id", keep=keep)
+        # The small tables go first, or two writes at once would both work out the rows they share.
+        write({REVERSALS_TABLE: repayments.where(~is_live()), QUARANTINE_TABLE: quarantine})
+        write(LoanBook(customers, applications, repayments.where(is_live())).by_name())
     updated = read_book(spark, folder)
     write({REPORT_TABLE: customer_report(updated), RATES_TABLE: delinquency_rates(updated)})
     editions.finish(edition)

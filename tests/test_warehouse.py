@@ -26,6 +26,7 @@ from tests.support import (
     delivery,
     frame,
     interrupt,
+    settings,
     spark_work,
     table_rows,
     tuples,
@@ -196,3 +197,53 @@ def test_a_cutover_in_parts_and_after_a_stop_equals_one_at_once(
     assert_matches_sql(spark.read.parquet(f"{last}/customer_report"), "warehouse_cutover", messy)
     quarantine = spark.read.parquet(f"{last}/{cutover.QUARANTINE_TABLE}")
     assert_same_rows(quarantine, cutover.rejected_lines(feeds.customer_lines))
+
+
+def test_a_cutover_reads_each_feed_once_and_writes_few_files(spark, empty, tmp_path):
+    # Made-up feeds in which fifty ids come again and again.
+    ids = [str(number % 50) for number in range(5000)]
+    folder = write_tables(
+        tmp_path,
+        export_csv_lines=delivery("customers", *[f"{key},,,,,,2025-01-01," for key in ids]),
+        application_changes=table_rows("change_id application_id", *enumerate(ids)),
+        repayment_changes=table_rows("change_id repayment_id", *enumerate(ids)),
+    )
+    book, feeds = read_book(spark, empty), cutover.Feeds.read(spark, folder)
+    persisted = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with settings(spark, {"spark.sql.shuffle.partitions": 40}), spark_work(spark) as work:
+        edition = cutover.cut_over(book, feeds, f"{folder}/store")
+    assert work["rows_read"] < 3.5 * len(ids)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= persisted
+    for table in read_book(spark, edition):
+        assert table.count() == 50 and len(table.inputFiles()) <= 2
+
+
+def test_a_cutover_keeps_null_and_repeated_ids(spark, tmp_path):
+    # All rows and lines are made up, and the last line is broken on purpose.
+    folder = write_tables(
+        tmp_path,
+        customers=table_rows("customer_id first_name", ("c", "Old"), ("c", "Old"), ()),
+        loan_applications=table_rows("application_id customer_id", ("a", "x"), ("a", "y"), ()),
+        loan_repayments=table_rows("repayment_id loan_id", ("r", "x"), ("r", "y"), ("s", "a"), ()),
+        export_csv_lines=delivery("customers", *["c,New,,,,,2025-01-01,"] * 2, "", "c,"),
+        application_changes=table_rows(
+            "change_id application_id customer_id", (1, "a", "c"), (2, None, "x"), (3, None, "y")
+        ),
+        repayment_changes=table_rows(
+            "change_id repayment_id loan_id op",
+            *[(1, "r", "a", None), (2, "s", None, "delete"), (3, None, "a", "insert")] * 2,
+        ),
+    )
+    feeds = cutover.Feeds.read(spark, folder)
+    edition = cutover.cut_over(read_book(spark, folder), feeds, f"{folder}/store")
+
+    def stored(table: str, *columns: str) -> list[tuple]:
+        return tuples(spark.read.parquet(f"{edition}/{table}").select(*columns))
+
+    blank = (None, None)
+    applications = stored("loan_applications", "application_id", "customer_id")
+    assert applications == [("a", "c"), ("a", "c"), (None, "y"), blank]
+    assert stored("customers", "customer_id", "first_name") == [("c", "New"), blank]
+    assert stored("loan_repayments", "repayment_id", "loan_id") == [("r", "a"), (None, "a"), blank]
+    assert stored(cutover.REVERSALS_TABLE, "repayment_id") == [("s",)]
+    assert stored(cutover.QUARANTINE_TABLE, "line") == [("c,",)]
